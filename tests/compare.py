@@ -30,7 +30,8 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating, float)):
-        return round(float(v), 6)
+        f = round(float(v), 6)
+        return int(f) if f.is_integer() else f
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (np.integer,)):
@@ -45,6 +46,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
