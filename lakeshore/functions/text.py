@@ -13,12 +13,13 @@ _STRIP_CLASS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_STRIP_PATTERN = rf"^{_STRIP_CLASS}+|{_STRIP_CLASS}+$"
+# \A and \z anchor at the very start and end, unlike ^ and $ near a final newline.
+STRIP_PATTERN = rf"\A{_STRIP_CLASS}+|{_STRIP_CLASS}+\z"
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove white space at both ends, including \\r, \\n and Unicode spaces (Python's strip)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _STRIP_PATTERN, "")
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, STRIP_PATTERN, "")
 
 
 def first_word(col: Column) -> Column:
