@@ -53,6 +53,8 @@ def merge_upsert(
     on: Sequence[str],
     update: Mapping[str, ColumnLike] | None = None,
     insert: Mapping[str, ColumnLike] | None = None,
+    delete_matched: ColumnLike | None = None,
+    insert_when: ColumnLike | None = None,
 ) -> DataFrame:
     """MERGE INTO target USING source ON equal keys: update matched rows, insert unmatched source rows.
 
@@ -61,6 +63,9 @@ def merge_upsert(
     take every source column of the same name and null elsewhere. Null keys never
     match. A target row matched by two source rows raises an error, as in SQL.
     A null source value does overwrite.
+
+    `delete_matched` deletes matched rows where it is true (WHEN MATCHED AND ...
+    THEN DELETE); `insert_when` limits which unmatched source rows are inserted.
     """
     on = list(on)
     tcols = target.columns
@@ -83,6 +88,10 @@ def merge_upsert(
         F.raise_error(F.lit("MERGE: a target row matched more than one source row")),
     ).otherwise(F.lit(True))
     joined = joined.where(check.cast("boolean"))
+    if delete_matched is not None:
+        joined = joined.where(~(matched & F.coalesce(_expr(delete_matched), F.lit(False))))
+    if insert_when is not None:
+        joined = joined.where(in_t | F.coalesce(_expr(insert_when), F.lit(False)))
     types = dict((f.name, f.dataType) for f in target.schema.fields)
     out = []
     for c in tcols:
