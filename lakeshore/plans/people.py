@@ -251,7 +251,7 @@ def people_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     return preview(read_people(spark, data_dir), n, order_by=["id"])
 
 
-PEOPLE_PARTITIONED_TABLE_SQL = PEOPLE_CREATE_TABLE_SQL
+PEOPLE_PARTITIONED_TABLE_SQL = "SELECT " + _P.replace('"gender"', "nullif(gender, '') AS gender") + " FROM people"
 
 
 def create_people_table(spark: SparkSession, name: str, location: str) -> str:

@@ -169,13 +169,24 @@ def live_files_from(actions: DataFrame) -> DataFrame:
     The last action per (table, path), in (version, line_no) order, decides; a
     path removed and added again is live with the later add.
     """
-    ev = file_events(actions)
-    last = ev.groupBy("table_path", "path").agg(
+    return live_columns(last_file_actions(file_events(actions)))
+
+
+def last_file_actions(events: DataFrame) -> DataFrame:
+    """Per (table_path, path), the last add or remove by (version, line_no) as struct `last`.
+
+    One order-independent aggregation, so a stream of log versions can keep it current.
+    """
+    return events.groupBy("table_path", "path").agg(
         F.max_by(
             F.struct("is_add", "size", "partition_values", "stats", "version"),
             F.struct("version", "line_no"),
         ).alias("last")
     )
+
+
+def live_columns(last: DataFrame) -> DataFrame:
+    """Live files from last actions: the paths whose last action is an add, with that add's details."""
     return last.where(F.col("last.is_add")).select(
         "table_path",
         "path",
