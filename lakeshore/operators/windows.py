@@ -46,7 +46,7 @@ def sessionize(
     with map-side partial aggregation). Inside a bucket no two rows are a gap
     apart, so only a bucket's first row can open a session, and it does exactly
     when the previous bucket is empty or ended at least a gap earlier. Sessions
-    are then runs of buckets, found with a window over the bucket table, whose
+    are then runs of buckets, found with one window over the bucket table, whose
     size per key is bounded by the time span, not by the key's row count.
     """
     g = duration_micros(gap)
@@ -60,15 +60,14 @@ def sessionize(
         .groupBy(*keys, F.floor(F.col("__t") / F.lit(g)).cast("long").alias("__b"))
         .agg(F.min("__t").alias("__tmin"), F.max("__t").alias("__tmax"), F.count(F.lit(1)).alias("__n"))
     )
-    previous = buckets.select(*keys, (F.col("__b") + 1).alias("__b"), F.col("__tmax").alias("__prev_max"))
-    flagged = buckets.join(previous, keys + ["__b"], "left").withColumn(
-        "__start",
-        F.when(
-            F.col("__prev_max").isNull() | ((F.col("__tmin") - F.col("__prev_max")) >= F.lit(g)),
-            F.col("__tmin"),
-        ),
-    )
-    upto = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+    prev_b = F.lag("__b").over(by_bucket)
+    prev_max = F.lag("__tmax").over(by_bucket)
+    # Opens a session: first bucket of the key, a gap of empty buckets before it,
+    # or the previous bucket ended at least a gap before this bucket's first row.
+    opens = prev_b.isNull() | (prev_b < F.col("__b") - 1) | ((F.col("__tmin") - prev_max) >= F.lit(g))
+    flagged = buckets.withColumn("__start", F.when(opens, F.col("__tmin")))
+    upto = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     labelled = flagged.withColumn("__session", F.max("__start").over(upto))
     return (
         labelled.groupBy(*keys, "__session")
@@ -89,6 +88,7 @@ def prior_max(
     value: Column | str,
     bucket: Column,
     out: str,
+    strictly_smaller: bool = False,
 ) -> DataFrame:
     """Add `out`: the greatest `value` among earlier rows of the same group in `order`.
 
@@ -96,17 +96,28 @@ def prior_max(
     a time slot). Each (group, bucket) is scanned by its own window, and the maxima
     of all earlier buckets come from a per-group table of bucket maxima, so no task
     ever holds a whole group. The first row of a group gets null.
+
+    With `strictly_smaller`, `order` must be one numeric column and only rows with
+    a strictly smaller value count (a range frame), so exact copies of a row never
+    see each other and need no deduplication beforehand.
+
+    The rows are shuffled once, by (group, bucket); the bucket maxima are taken from
+    the scanned rows without another shuffle of them.
     """
     groups = list(groups)
     val = F.col(value) if isinstance(value, str) else value
     rows = df.withColumn("__b", bucket).withColumn("__v", val)
-    per_bucket = rows.groupBy(*groups, "__b").agg(F.max("__v").alias("__bmax"))
+    within = Window.partitionBy(*groups, "__b").orderBy(*[F.col(o) for o in order])
+    if strictly_smaller:
+        if len(order) != 1:
+            raise ValueError("strictly_smaller needs a single numeric order column")
+        frame = within.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        frame = within.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.withColumn("__local", F.max("__v").over(frame))
+    per_bucket = scanned.groupBy(*groups, "__b").agg(F.max("__v").alias("__bmax"))
     before_bucket = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*groups, "__b", F.max("__bmax").over(before_bucket).alias("__carry"))
-    before_row = (
-        Window.partitionBy(*groups, "__b").orderBy(*[F.col(o) for o in order]).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = rows.withColumn("__local", F.max("__v").over(before_row))
     return (
         scanned.join(carried, groups + ["__b"], "left")
         .withColumn(out, F.greatest(F.col("__local"), F.col("__carry")))

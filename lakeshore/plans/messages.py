@@ -149,23 +149,27 @@ def message_late_rows(
 
     The running maximum is computed per block of `offsets_per_bucket` offsets and
     carried across blocks, so a partition holding a large share of the topic is
-    scanned by many tasks.
+    scanned by many tasks. Only strictly smaller offsets count, so redelivered
+    copies need no deduplication over the whole table; only the late rows are
+    deduplicated.
     """
-    records = distinct_records(read_messages(spark, data_dir)).select("topic", "partition", "offset", "timestamp")
+    rows = read_messages(spark, data_dir).select("topic", "partition", "offset", "timestamp")
     scanned = prior_max(
-        records,
+        rows,
         ["topic", "partition"],
         ["offset"],
         F.unix_micros("timestamp"),
         F.floor(F.col("offset") / F.lit(offsets_per_bucket)).cast("long"),
         "__high_us",
+        strictly_smaller=True,
     )
     late = scanned.where(
         F.col("__high_us").isNotNull()
         & ((F.col("__high_us") - F.unix_micros("timestamp")) > F.lit(int(threshold_seconds * 1_000_000)))
     )
     high = F.timestamp_micros(F.col("__high_us"))
-    return late.select(
+    # Copies of a record share offset and time, so they are late together; keep one.
+    return late.dropDuplicates(RECORD_KEY).select(
         "topic",
         "partition",
         "offset",

@@ -95,22 +95,26 @@ def people_delete_where(spark: SparkSession, data_dir: str, path: str | None = N
 
 # ---------------------------------------------------------------- change feed
 
-def last_change_per_id(changes: DataFrame, order: Sequence[str] = ("changed_at", "change_id")) -> DataFrame:
+def last_change_per_id(
+    changes: DataFrame, order: Sequence[str] = ("changed_at", "change_id"), per: Sequence[str] = ()
+) -> DataFrame:
     """Net changes: repeated rows (same change_id) once; per non-null id only the last change by `order`.
 
-    Null-id changes are all kept, since no key ties them together. The reduction
-    is a ``max_by`` aggregation, so an id changed very often is still reduced by
-    many tasks before the shuffle.
+    With `per` (e.g. ``("batch_id",)``) the reduction is done within each value of
+    those columns, which are kept. Null-id changes are all kept, since no key ties
+    them together. The reduction is a ``max_by`` aggregation, so an id changed very
+    often is still reduced by many tasks before the shuffle.
     """
+    per = list(per)
     distinct = changes.dropDuplicates(["change_id"])
     rec = F.struct(F.col("op"), *[F.col(c) for c in PEOPLE_COLUMNS])
     keyed = (
         distinct.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy(*per, "id")
         .agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("r"))
-        .select("r.*")
+        .select(*per, "r.*")
     )
-    return keyed.unionByName(distinct.where(F.col("id").isNull()).select("op", *PEOPLE_COLUMNS))
+    return keyed.unionByName(distinct.where(F.col("id").isNull()).select(*per, "op", *PEOPLE_COLUMNS))
 
 
 def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
@@ -149,14 +153,20 @@ def people_upsert(spark: SparkSession, data_dir: str, batch: int = 1, path: str
 def apply_change_batches(people: DataFrame, changes: DataFrame, path: str) -> list[int]:
     """Write people as version 0, then each change batch in batch_id order as the next version.
 
-    Only the batch numbers pass through the driver. Returns the versions written.
+    The net change per (batch, id) is computed for all batches in one aggregation
+    and written once, partitioned by batch, so each version reads only its own
+    batch's folder. Only batch numbers pass through the driver. Returns the
+    versions written.
     """
     spark = people.sparkSession
     write_table(people, path)
-    batches = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    net_path = work_dir(spark, "net_changes")
+    last_change_per_id(changes, per=("batch_id",)).write.partitionBy("batch_id").parquet(net_path)
+    net = spark.read.parquet(net_path)
+    batches = sorted(r[0] for r in net.select("batch_id").distinct().collect())
     for b in batches:
-        net = last_change_per_id(changes.where(F.col("batch_id") == b))
-        overwrite_table(apply_changes(read_table(spark, path), net), path)
+        batch = net.where(F.col("batch_id") == F.lit(b)).drop("batch_id")
+        overwrite_table(apply_changes(read_table(spark, path), batch), path)
     return versions(spark, path)
 
 

@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.time import utc_date
-from lakeshore.sources.commit_log import FILE_STATS, parse_actions
+from lakeshore.sources.commit_log import ACTION_KINDS, FILE_STATS, parse_actions, version_of
 from lakeshore.sources.files import load
 
 
-def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_actions(load(spark, data_dir, "commit_log"))
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "commit_log")
+
+
+def read_actions(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ACTION_KINDS) -> DataFrame:
+    """Parsed log lines; only lines mentioning one of `kinds` are parsed (see `parse_actions`)."""
+    return parse_actions(read_log(spark, data_dir), kinds)
+
+
+def log_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (table_path, version) with a log file, read from file names without parsing any line."""
+    return read_log(spark, data_dir).select("table_path", version_of().alias("version")).distinct()
 
 
 def _metric(name: str) -> F.Column:
@@ -64,10 +74,9 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Metrics are reported as written in the log, never recomputed. A version file
     without commitInfo still gives a row, with nulls.
     """
-    a = read_actions(spark, data_dir)
-    per_version = a.groupBy("table_path", "version").agg(
-        F.min_by("commitInfo", F.when(F.col("commitInfo").isNotNull(), F.col("line_no"))).alias("ci")
-    )
+    commits = read_actions(spark, data_dir, ("commitInfo",)).where(F.col("commitInfo").isNotNull())
+    first = commits.groupBy("table_path", "version").agg(F.min_by("commitInfo", "line_no").alias("ci"))
+    per_version = log_versions(spark, data_dir).join(first, ["table_path", "version"], "left")
     return per_version.select(
         "table_path",
         "version",
@@ -116,7 +125,7 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     Strings come without quotes and other values as their JSON text. An add
     without stats gives one row with nulls. Adds of files removed later count too.
     """
-    a = read_actions(spark, data_dir).where(F.col("add").isNotNull())
+    a = read_actions(spark, data_dir, ("add",)).where(F.col("add").isNotNull())
     st = F.from_json(F.col("add.stats"), FILE_STATS)
     adds = a.select(
         "table_path",
@@ -222,7 +231,7 @@ TABLE_LIVE_FILES_SQL = _LIVE_SQL + "SELECT table_path, path, size, num_records,
 
 def table_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files making up each table's latest version."""
-    return live_files_from(read_actions(spark, data_dir)).drop("has_stats")
+    return live_files_from(read_actions(spark, data_dir, ("add", "remove"))).drop("has_stats")
 
 
 TABLE_SNAPSHOT_SUMMARY_SQL = (
@@ -246,15 +255,15 @@ FROM t LEFT JOIN s USING (table_path) LEFT JOIN m ON m.table_path = t.table_path
 
 def table_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: latest version, live file count and bytes, known records, files without stats, partition columns."""
-    a = read_actions(spark, data_dir)
+    a = read_actions(spark, data_dir, ("add", "remove", "metaData"))
     live = live_files_from(a)
-    per_table = a.groupBy("table_path").agg(
-        F.max("version").alias("latest_version"),
-        F.max_by(
-            F.col("metaData.partitionColumns"),
-            F.when(F.col("metaData").isNotNull(), F.struct("version", "line_no")),
-        ).alias("partition_columns"),
+    latest = log_versions(spark, data_dir).groupBy("table_path").agg(F.max("version").alias("latest_version"))
+    schemas = (
+        a.where(F.col("metaData").isNotNull())
+        .groupBy("table_path")
+        .agg(F.max_by(F.col("metaData.partitionColumns"), F.struct("version", "line_no")).alias("partition_columns"))
     )
+    per_table = latest.join(schemas, "table_path", "left")
     sizes = live.groupBy("table_path").agg(
         F.count(F.lit(1)).alias("num_files"),
         F.sum("size").alias("total_bytes"),
@@ -291,7 +300,7 @@ FROM t LEFT JOIN s USING (table_path)
 
 def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_388_608) -> DataFrame:
     """Per table: live files, how many are below `limit_bytes`, their bytes, and how many partitions hold them."""
-    a = read_actions(spark, data_dir)
+    a = read_actions(spark, data_dir, ("add", "remove"))
     live = live_files_from(a)
     small = F.col("size") < F.lit(limit_bytes)
     part_key = F.array_sort(F.map_entries(F.coalesce(F.col("partition_values"), F.create_map().cast("map<string,string>"))))
@@ -307,7 +316,7 @@ def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_3
         .groupBy("table_path")
         .agg(F.count(F.lit(1)).alias("partitions_with_small"))
     )
-    tables = a.select("table_path").distinct()
+    tables = read_log(spark, data_dir).select("table_path").distinct()
     return (
         tables.join(counts, "table_path", "left")
         .join(parts, "table_path", "left")
@@ -347,11 +356,11 @@ def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datet
     the latest version: two aggregations per table instead of a running scan.
     """
     T_ms = int(as_of.timestamp() * 1000)
-    a = read_actions(spark, data_dir)
+    a = read_actions(spark, data_dir, ("commitInfo",))
     commits = a.where(F.col("commitInfo").isNotNull()).select(
         "table_path", "version", F.col("commitInfo.timestamp").alias("t")
     )
-    latest = a.groupBy("table_path").agg(F.max("version").alias("latest"))
+    latest = log_versions(spark, data_dir).groupBy("table_path").agg(F.max("version").alias("latest"))
     bound = commits.groupBy("table_path").agg(
         F.min(F.col("version") + F.greatest(F.lit(0), F.lit(T_ms) - F.col("t") + 1)).alias("first_after"),
         F.max(F.when(F.col("version") == 0, F.col("t"))).alias("t0"),
@@ -412,7 +421,7 @@ FROM f
 
 def table_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's top-level columns, types and partition flags at every version recording a schema."""
-    a = read_actions(spark, data_dir).where(F.col("metaData").isNotNull())
+    a = read_actions(spark, data_dir, ("metaData",)).where(F.col("metaData").isNotNull())
     fields = F.from_json(F.col("metaData.schemaString"), _SCHEMA_FIELDS)["fields"]
     exploded = a.select(
         "table_path",
@@ -453,7 +462,7 @@ FROM v WHERE t IS NOT NULL GROUP BY 1, 2
 
 def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and UTC day of the commit time: commits, reported rows and bytes written, files added and removed."""
-    a = read_actions(spark, data_dir)
+    a = read_actions(spark, data_dir, ("commitInfo", "add", "remove"))
     per_version = a.groupBy("table_path", "version").agg(
         F.max("commitInfo.timestamp").alias("t"),
         F.max(F.try_element_at("commitInfo.operationMetrics", F.lit("numOutputRows")).try_cast("long")).alias("r"),

@@ -92,12 +92,27 @@ def version_of(file_name_col: str = "file_name") -> F.Column:
     return F.substring(F.col(file_name_col), 1, 20).cast("long")
 
 
-def parse_actions(log: DataFrame) -> DataFrame:
-    """One row per log line: table_path, version, line_no and one struct per action kind."""
-    parsed = F.from_json(F.col("line"), ACTION)
+ACTION_KINDS = tuple(f.name for f in ACTION.fields)
+
+
+def parse_actions(log: DataFrame, kinds: tuple[str, ...] = ACTION_KINDS) -> DataFrame:
+    """One row per log line: table_path, version, line_no and one struct per requested action kind.
+
+    Only lines that mention one of the requested kinds (as a quoted JSON key) are
+    parsed, and only with those kinds' fields, so a job reading commit metadata
+    skips the long file-statistics lines entirely. Other lines keep null structs.
+    """
+    unknown = set(kinds) - set(ACTION_KINDS)
+    if unknown:
+        raise ValueError(f"unknown action kinds: {sorted(unknown)}")
+    schema = T.StructType([f for f in ACTION.fields if f.name in kinds])
+    mentions = F.lit(False)
+    for k in kinds:
+        mentions = mentions | F.col("line").contains(f'"{k}"')
+    parsed = F.when(mentions, F.from_json(F.col("line"), schema))
     return log.select(
         "table_path",
         version_of().alias("version"),
         "line_no",
         parsed.alias("a"),
-    ).select("table_path", "version", "line_no", "a.*")
+    ).select("table_path", "version", "line_no", *[F.col("a")[k].alias(k) for k in kinds])

@@ -70,7 +70,7 @@ def _adjusted_brute_force(times, as_of_ms):
 def test_version_as_of_time_matches_recurrence(spark, times, monkeypatch):
     as_of = dt.datetime.fromtimestamp(0.030, dt.timezone.utc)
     log = _log(spark, {v: [{"commitInfo": {"timestamp": t}}] for v, t in enumerate(times)})
-    monkeypatch.setattr(L, "read_actions", lambda s, d: parse_actions(log))
+    monkeypatch.setattr(L, "read_log", lambda s, d: log)
     got = L.table_version_as_of_time(spark, "unused", as_of).collect()
     want = _adjusted_brute_force(times, 30)
     if want is None:
