@@ -5,7 +5,9 @@ a retry, worker type and count, capacity, execution class, version, argument
 names with the word tokens of their values. The start time only splits the
 runs: earlier ones train the model, later ones are scored. Training and
 scoring are Spark ML pipelines (distributed feature encoding and optimisation),
-so they scale with the number of runs. Hour-of-day and weekday encodings were
+so they scale with the number of runs. The regressions persist their own
+training instances, so optimiser iterations do not recompute the latest-run
+aggregation; only the encoder fits make a pass each. Hour-of-day and weekday encodings were
 left out: on short histories they only added noise to held-out scores.
 """
 
