@@ -101,3 +101,51 @@ def inventory_prefix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return objs.groupBy("snapshot_date", "bucket", F.substring_index("key", "/", 1).alias("prefix")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes")
     )
+
+
+INVENTORY_OBJECT_DRIFT_SQL = """
+WITH o AS (SELECT DISTINCT ON (snapshot_date, bucket, key) snapshot_date, bucket, key, size, e_tag, storage_class
+           FROM object_inventory),
+d AS (SELECT snapshot_date AS d, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS p
+      FROM (SELECT DISTINCT snapshot_date FROM object_inventory))
+SELECT d.d AS snapshot_date, c.bucket, c.key, b.size AS size_before, c.size AS size_after,
+       b.storage_class AS storage_class_before, c.storage_class AS storage_class_after,
+       b.e_tag <> c.e_tag AS content_changed
+FROM d JOIN o c ON c.snapshot_date = d.d JOIN o b ON b.snapshot_date = d.p AND b.bucket = c.bucket AND b.key = c.key
+WHERE b.size <> c.size OR b.e_tag <> c.e_tag OR b.storage_class <> c.storage_class
+"""
+
+
+def inventory_object_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects present on consecutive snapshot dates whose size, ETag or storage class changed.
+
+    One row per object and later date: sizes and storage classes before and after,
+    and whether the content (ETag) changed; a class change with the same ETag is a
+    lifecycle transition, a new ETag a rewrite.
+    """
+    inv = read_inventory(spark, data_dir)
+    objs = inv.select("snapshot_date", "bucket", "key", "size", "e_tag", "storage_class").dropDuplicates(
+        ["snapshot_date", *OBJECT]
+    )
+    dates = objs.select("snapshot_date").distinct()
+    pairs = dates.select(
+        F.col("snapshot_date").alias("p"), F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("d")
+    ).where(F.col("d").isNotNull())
+    cur = objs.join(F.broadcast(pairs.select(F.col("d").alias("snapshot_date"))), "snapshot_date").select(
+        F.col("snapshot_date").alias("d"), *OBJECT, F.col("size").alias("size_after"), F.col("e_tag").alias("etag_after"),
+        F.col("storage_class").alias("storage_class_after"),
+    )
+    prev = objs.join(F.broadcast(pairs.withColumnRenamed("p", "snapshot_date")), "snapshot_date").select(
+        "d", *OBJECT, F.col("size").alias("size_before"), F.col("e_tag").alias("etag_before"),
+        F.col("storage_class").alias("storage_class_before"),
+    )
+    both = cur.join(prev, ["d", *OBJECT])
+    changed = (
+        (F.col("size_before") != F.col("size_after"))
+        | (F.col("etag_before") != F.col("etag_after"))
+        | (F.col("storage_class_before") != F.col("storage_class_after"))
+    )
+    return both.where(changed).select(
+        F.col("d").alias("snapshot_date"), *OBJECT, "size_before", "size_after", "storage_class_before",
+        "storage_class_after", (F.col("etag_before") != F.col("etag_after")).alias("content_changed"),
+    )

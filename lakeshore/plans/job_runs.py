@@ -370,3 +370,38 @@ def job_run_etl(spark: SparkSession, data_dir: str, day: dt.date = ETL_DAY, path
     target = path or work_dir(spark, "job_run_etl")
     export_parquet(out, target, compression="snappy")
     return spark.read.schema(out.schema).parquet(target)
+
+
+JOB_RUN_STATE_CHANGES_SQL = """
+WITH e AS (SELECT export_id, exported_at, unnest(JobRuns) AS r FROM job_run_pages),
+c AS (SELECT r.Id AS id, r.JobName AS job_name, r.JobRunState AS state, exported_at, export_id FROM e WHERE r.Id IS NOT NULL)
+SELECT id, arg_min(job_name, (exported_at, export_id)) AS job_name, count(*) AS n_copies,
+       count(DISTINCT state) AS n_states,
+       arg_min(state, (exported_at, export_id)) AS first_state,
+       arg_max(state, (exported_at, export_id)) AS last_state,
+       min(exported_at) AT TIME ZONE 'UTC' AS first_exported_at,
+       max(exported_at) AT TIME ZONE 'UTC' AS last_exported_at
+FROM c GROUP BY id HAVING count(DISTINCT state) > 1
+"""
+
+
+def job_run_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose state differs between their copies in overlapping exports.
+
+    One row per such run: copies, distinct states, the state in the earliest and
+    in the latest export, and those export times; the span shows how long a
+    listing kept reporting a run as RUNNING or STOPPING. Null states do not count
+    as a state of their own.
+    """
+    entries = job_run_entries(read_job_run_pages(spark, data_dir)).where(F.col("Id").isNotNull())
+    order = F.struct("exported_at", "export_id")
+    per_run = entries.groupBy(F.col("Id").alias("id")).agg(
+        F.min_by("JobName", order).alias("job_name"),
+        F.count(F.lit(1)).alias("n_copies"),
+        F.size(F.collect_set("JobRunState")).cast("long").alias("n_states"),
+        F.min_by("JobRunState", order).alias("first_state"),
+        F.max_by("JobRunState", order).alias("last_state"),
+        F.min("exported_at").alias("first_exported_at"),
+        F.max("exported_at").alias("last_exported_at"),
+    )
+    return per_run.where(F.col("n_states") > 1)

@@ -280,14 +280,15 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
     """Add `text` (the payload as UTF-8) and `reason` (null when readable, else why not).
 
     Readable means: present, valid UTF-8 with no byte-order mark or other bytes
-    before the JSON, and one JSON object.
+    before the JSON, and one JSON object. Spark's JSON functions stop after the
+    first complete value, so text after the closing brace is rejected separately.
     """
     raw = F.col("value").cast("string")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(raw), F.lit("invalid_utf8"))
         .when(F.startswith(raw, F.lit("\ufeff")), F.lit("leading_bytes"))
-        .when(F.json_object_keys(raw).isNull(), F.lit("not_a_json_object"))
+        .when(F.json_object_keys(raw).isNull() | ~raw.rlike(r"\}\s*\z"), F.lit("not_a_json_object"))
     )
     return messages.withColumn("text", F.when(reason.isNull(), raw)).withColumn("reason", reason)
 
@@ -395,3 +396,36 @@ def message_archive_partitioned(spark: SparkSession, data_dir: str, path: str |
     target = path or work_dir(spark, "message_archive")
     archive_messages(read_messages(spark, data_dir), target)
     return read_archive(spark, target)
+
+
+MESSAGE_PAYLOAD_QUARANTINE_SUMMARY_SQL = """
+WITH c AS (
+  SELECT topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN TRY(decode(value)) IS NULL THEN 'invalid_utf8'
+         WHEN starts_with(decode(value), chr(65279)) THEN 'leading_bytes'
+         WHEN NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT' THEN 'not_a_json_object'
+    END AS reason
+  FROM messages),
+t AS (SELECT topic, day, count(*) AS rows FROM c GROUP BY 1, 2)
+SELECT c.topic, c.day, c.reason, count(*) AS n, t.rows, count(*) / t.rows AS share
+FROM c JOIN t USING (topic, day) WHERE c.reason IS NOT NULL GROUP BY c.topic, c.day, c.reason, t.rows
+"""
+
+
+def message_payload_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable payloads per topic, UTC day and reason, with the day's row count and their share.
+
+    A producer-health report over every row (copies included): a rising share of
+    truncated or mis-encoded payloads points at a broken producer.
+    """
+    classified = classify_payloads(read_messages(spark, data_dir)).withColumn("day", utc_date("timestamp"))
+    per_reason = (
+        classified.where(F.col("reason").isNotNull())
+        .groupBy("topic", "day", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = classified.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("rows"))
+    return per_reason.join(totals, ["topic", "day"]).select(
+        "topic", "day", "reason", "n", "rows", (F.col("n") / F.col("rows")).alias("share")
+    )

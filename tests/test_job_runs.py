@@ -90,3 +90,9 @@ def test_etl_keeps_runs_without_arguments(spark):
 def test_etl_page_filter_reaches_scan(spark, sf):
     plan = J.job_run_etl_frame(read_job_run_pages(spark, sf))._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(page_no,10)" in plan.replace(" ", "")
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_state_changes_match_duckdb(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(J.job_run_state_changes(spark, d), d, J.JOB_RUN_STATE_CHANGES_SQL)

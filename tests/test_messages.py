@@ -98,3 +98,18 @@ def test_archive_round_trip_and_pruning(spark, odd, tmp_dir):
     assert "PartitionFilters" in plan and "topic" in plan
     with pytest.raises(Exception):
         M.archive_messages(src, path)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_quarantine_summary_matches_duckdb(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(M.message_payload_quarantine_summary(spark, d), d, M.MESSAGE_PAYLOAD_QUARANTINE_SUMMARY_SQL)
+
+
+def test_trailing_text_is_not_an_object(spark):
+    # Made-up payloads: an object followed by more text is not one JSON object.
+    df = spark.createDataFrame(
+        [(bytearray(b'{"id":"a"} tail'),), (bytearray(b'{"id":"b"}\n'),)], "value binary"
+    )
+    reasons = [r.reason for r in M.classify_payloads(df).collect()]
+    assert reasons == ["not_a_json_object", None]

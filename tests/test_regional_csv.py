@@ -104,3 +104,9 @@ def test_inventory_matches_duckdb(spark, request, which, job, sql):
 def test_latest_snapshot_filter_reaches_scan(spark, sf):
     plan = I.removed_watched_objects(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(snapshot_date," in plan.replace(" ", "")
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_object_drift_matches_duckdb(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(I.inventory_object_drift(spark, d), d, I.INVENTORY_OBJECT_DRIFT_SQL)
