@@ -154,6 +154,11 @@ def save_as_table(df: DataFrame, name: str, path: str | None = None, partition_b
     return name
 
 
+def write_partitioned(df: DataFrame, name: str, by: tuple[str, ...] | list[str], path: str | None = None) -> str:
+    """Create and fill a catalog table laid out in one folder per value of the `by` columns."""
+    return save_as_table(df, name, path=path, partition_by=tuple(by))
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -133,3 +133,13 @@ def test_versioned_table_rules(spark, tmp_dir):
     assert [r.name for r in read_table(spark, path).collect()] == ["c"]
     with pytest.raises(VersionNotFoundError):
         read_version(spark, path, 2)
+
+
+def test_write_partitioned_catalog_table(spark, tmp_dir):
+    from lakeshore.sources.tables import write_partitioned
+
+    df = spark.createDataFrame([(1, "M"), (2, None), (3, "F")], "id long, gender string")
+    write_partitioned(df, "part_by_gender_test", ["gender"], path=f"{tmp_dir}/pbg")
+    back = spark.table("part_by_gender_test")
+    assert sorted((r.id, r.gender) for r in back.collect()) == [(1, "M"), (2, None), (3, "F")]
+    assert [c.name for c in spark.catalog.listColumns("part_by_gender_test") if c.isPartition] == ["gender"]
