@@ -25,14 +25,9 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "commit_log")
 
 
-def read_actions(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ACTION_KINDS) -> DataFrame:
-    """Parsed log lines; only lines mentioning one of `kinds` are parsed (see `parse_actions`)."""
-    return parse_actions(read_log(spark, data_dir), kinds)
-
-
-def log_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_versions(lines: DataFrame) -> DataFrame:
     """Every (table_path, version) with a log file, read from file names without parsing any line."""
-    return read_log(spark, data_dir).select("table_path", version_of().alias("version")).distinct()
+    return lines.select("table_path", version_of().alias("version")).distinct()
 
 
 def _metric(name: str) -> F.Column:
@@ -68,15 +63,15 @@ FROM v LEFT JOIN c ON c.table_path = v.table_path AND c.version = v.version AND
 )
 
 
-def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_history_from(lines: DataFrame) -> DataFrame:
     """One row per (table, version) from its commitInfo action: time, operation, mode and reported metrics.
 
     Metrics are reported as written in the log, never recomputed. A version file
     without commitInfo still gives a row, with nulls.
     """
-    commits = read_actions(spark, data_dir, ("commitInfo",)).where(F.col("commitInfo").isNotNull())
+    commits = parse_actions(lines, ("commitInfo",)).where(F.col("commitInfo").isNotNull())
     first = commits.groupBy("table_path", "version").agg(F.min_by("commitInfo", "line_no").alias("ci"))
-    per_version = log_versions(spark, data_dir).join(first, ["table_path", "version"], "left")
+    per_version = log_versions(lines).join(first, ["table_path", "version"], "left")
     return per_version.select(
         "table_path",
         "version",
@@ -93,6 +88,11 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit history of the ``commit_log`` table in `data_dir` (see `commit_history_from`)."""
+    return commit_history_from(read_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- file statistics
 
 FILE_STATISTICS_SQL = (
@@ -119,13 +119,13 @@ FROM e
 )
 
 
-def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_statistics_from(lines: DataFrame) -> DataFrame:
     """One row per added file and column: record count, min, max and null count from the add's stats.
 
     Strings come without quotes and other values as their JSON text. An add
     without stats gives one row with nulls. Adds of files removed later count too.
     """
-    a = read_actions(spark, data_dir, ("add",)).where(F.col("add").isNotNull())
+    a = parse_actions(lines, ("add",)).where(F.col("add").isNotNull())
     st = F.from_json(F.col("add.stats"), FILE_STATS)
     adds = a.select(
         "table_path",
@@ -156,6 +156,11 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File statistics of the ``commit_log`` table in `data_dir` (see `file_statistics_from`)."""
+    return file_statistics_from(read_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- live files
 
 def file_events(actions: DataFrame) -> DataFrame:
@@ -229,9 +234,14 @@ live AS (
 TABLE_LIVE_FILES_SQL = _LIVE_SQL + "SELECT table_path, path, size, num_records, partition_values, added_version FROM live"
 
 
-def table_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_live_files_from(lines: DataFrame) -> DataFrame:
     """The data files making up each table's latest version."""
-    return live_files_from(read_actions(spark, data_dir, ("add", "remove"))).drop("has_stats")
+    return live_files_from(parse_actions(lines, ("add", "remove"))).drop("has_stats")
+
+
+def table_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table live files of the ``commit_log`` table in `data_dir` (see `table_live_files_from`)."""
+    return table_live_files_from(read_log(spark, data_dir))
 
 
 TABLE_SNAPSHOT_SUMMARY_SQL = (
@@ -253,11 +263,11 @@ FROM t LEFT JOIN s USING (table_path) LEFT JOIN m ON m.table_path = t.table_path
 )
 
 
-def table_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_snapshot_summary_from(lines: DataFrame) -> DataFrame:
     """Per table: latest version, live file count and bytes, known records, files without stats, partition columns."""
-    a = read_actions(spark, data_dir, ("add", "remove", "metaData"))
+    a = parse_actions(lines, ("add", "remove", "metaData"))
     live = live_files_from(a)
-    latest = log_versions(spark, data_dir).groupBy("table_path").agg(F.max("version").alias("latest_version"))
+    latest = log_versions(lines).groupBy("table_path").agg(F.max("version").alias("latest_version"))
     schemas = (
         a.where(F.col("metaData").isNotNull())
         .groupBy("table_path")
@@ -281,6 +291,11 @@ def table_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table snapshot summary of the ``commit_log`` table in `data_dir` (see `table_snapshot_summary_from`)."""
+    return table_snapshot_summary_from(read_log(spark, data_dir))
+
+
 TABLE_SMALL_FILES_SQL = (
     _LIVE_SQL
     + """,
@@ -298,9 +313,9 @@ FROM t LEFT JOIN s USING (table_path)
 )
 
 
-def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_388_608) -> DataFrame:
+def table_small_files_from(lines: DataFrame, limit_bytes: int = 8_388_608) -> DataFrame:
     """Per table: live files, how many are below `limit_bytes`, their bytes, and how many partitions hold them."""
-    a = read_actions(spark, data_dir, ("add", "remove"))
+    a = parse_actions(lines, ("add", "remove"))
     live = live_files_from(a)
     small = F.col("size") < F.lit(limit_bytes)
     part_key = F.array_sort(F.map_entries(F.coalesce(F.col("partition_values"), F.create_map().cast("map<string,string>"))))
@@ -316,7 +331,7 @@ def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_3
         .groupBy("table_path")
         .agg(F.count(F.lit(1)).alias("partitions_with_small"))
     )
-    tables = read_log(spark, data_dir).select("table_path").distinct()
+    tables = lines.select("table_path").distinct()
     return (
         tables.join(counts, "table_path", "left")
         .join(parts, "table_path", "left")
@@ -330,6 +345,11 @@ def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_3
     )
 
 
+def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_388_608) -> DataFrame:
+    """Table small files of the ``commit_log`` table in `data_dir` (see `table_small_files_from`)."""
+    return table_small_files_from(read_log(spark, data_dir), limit_bytes=limit_bytes)
+
+
 # ---------------------------------------------------------------- time travel
 
 AS_OF_DEFAULT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -347,7 +367,7 @@ FROM a WHERE adj <= 1709251200000 GROUP BY table_path
 )
 
 
-def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+def table_version_as_of_time_from(lines: DataFrame, as_of: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
     """The version of each table current at `as_of`, with commit clocks forced to increase.
 
     Adjusted times are a(0) = t(0) and a(v) = max(t(v), a(v-1) + 1 ms), which equals
@@ -356,11 +376,11 @@ def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datet
     the latest version: two aggregations per table instead of a running scan.
     """
     T_ms = int(as_of.timestamp() * 1000)
-    a = read_actions(spark, data_dir, ("commitInfo",))
+    a = parse_actions(lines, ("commitInfo",))
     commits = a.where(F.col("commitInfo").isNotNull()).select(
         "table_path", "version", F.col("commitInfo.timestamp").alias("t")
     )
-    latest = log_versions(spark, data_dir).groupBy("table_path").agg(F.max("version").alias("latest"))
+    latest = log_versions(lines).groupBy("table_path").agg(F.max("version").alias("latest"))
     bound = commits.groupBy("table_path").agg(
         F.min(F.col("version") + F.greatest(F.lit(0), F.lit(T_ms) - F.col("t") + 1)).alias("first_after"),
         F.max(F.when(F.col("version") == 0, F.col("t"))).alias("t0"),
@@ -383,6 +403,11 @@ def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datet
     )
 
 
+def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """Table version as of time of the ``commit_log`` table in `data_dir` (see `table_version_as_of_time_from`)."""
+    return table_version_as_of_time_from(read_log(spark, data_dir), as_of=as_of)
+
+
 # ---------------------------------------------------------------- schemas
 
 _SCHEMA_FIELDS = T.StructType(
@@ -419,9 +444,9 @@ FROM f
 )
 
 
-def table_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_schema_history_from(lines: DataFrame) -> DataFrame:
     """Each table's top-level columns, types and partition flags at every version recording a schema."""
-    a = read_actions(spark, data_dir, ("metaData",)).where(F.col("metaData").isNotNull())
+    a = parse_actions(lines, ("metaData",)).where(F.col("metaData").isNotNull())
     fields = F.from_json(F.col("metaData.schemaString"), _SCHEMA_FIELDS)["fields"]
     exploded = a.select(
         "table_path",
@@ -440,6 +465,11 @@ def table_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table schema history of the ``commit_log`` table in `data_dir` (see `table_schema_history_from`)."""
+    return table_schema_history_from(read_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- write volume
 
 TABLE_WRITE_VOLUME_DAILY_SQL = (
@@ -460,9 +490,9 @@ FROM v WHERE t IS NOT NULL GROUP BY 1, 2
 )
 
 
-def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_write_volume_daily_from(lines: DataFrame) -> DataFrame:
     """Per table and UTC day of the commit time: commits, reported rows and bytes written, files added and removed."""
-    a = read_actions(spark, data_dir, ("commitInfo", "add", "remove"))
+    a = parse_actions(lines, ("commitInfo", "add", "remove"))
     per_version = a.groupBy("table_path", "version").agg(
         F.max("commitInfo.timestamp").alias("t"),
         F.max(F.try_element_at("commitInfo.operationMetrics", F.lit("numOutputRows")).try_cast("long")).alias("r"),
@@ -481,3 +511,9 @@ def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("fr").cast("long").alias("files_removed"),
         )
     )
+
+def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table write volume daily of the ``commit_log`` table in `data_dir` (see `table_write_volume_daily_from`)."""
+    return table_write_volume_daily_from(read_log(spark, data_dir))
+
+

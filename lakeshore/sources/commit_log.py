@@ -7,7 +7,9 @@ each line into one row with a nullable struct per action kind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +94,26 @@ def version_of(file_name_col: str = "file_name") -> F.Column:
     return F.substring(F.col(file_name_col), 1, 20).cast("long")
 
 
+def read_log_folders(spark: SparkSession, table_paths: Sequence[str]) -> DataFrame:
+    """Log lines of tables that keep their log in ``<table>/_delta_log/<version>.json``.
+
+    One row per non-empty line: table_path (the table folder as a qualified URI),
+    file_name, line_no (0-based within the file) and line, the same shape as a
+    ``commit_log`` table. All folders are read in one scan; each log file is read
+    whole, so the line order within a version is kept.
+    """
+    globs = [f"{p.rstrip('/')}/_delta_log/*.json" for p in table_paths]
+    files = spark.read.option("wholetext", "true").text(globs)
+    lines = files.select(
+        F.regexp_replace(F.col("_metadata.file_path"), "/_delta_log/[^/]*$", "").alias("table_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(F.split(F.col("value"), "\r?\n")).alias("line_no", "line"),
+    )
+    return lines.where(F.col("line") != "").select(
+        "table_path", "file_name", F.col("line_no").cast("int").alias("line_no"), "line"
+    )
+
+
 ACTION_KINDS = tuple(f.name for f in ACTION.fields)
 
 
