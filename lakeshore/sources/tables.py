@@ -7,6 +7,11 @@ is in its folder, and the latest version is the highest such N. Every change is
 written as a new snapshot, so older versions stay readable and no job ever
 overwrites the folder it reads from.
 
+Each version is first written to a hidden attempt folder and then renamed to
+``v<N>`` in one step, so a write that dies half-way leaves only an ignored
+attempt folder and the same version can be written again. Renaming a folder is
+atomic on HDFS and local disks; object stores copy instead.
+
 This is a naming convention, not a transaction log: one writer at a time is safe,
 and a change rewrites the whole table.
 """
@@ -14,6 +19,7 @@ and a change rewrites the whole table.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -86,7 +92,17 @@ def _write_version(df: DataFrame, path: str, version: int, partition_by: tuple[s
         # split by adaptive execution, so there are neither tiny files nor one huge task.
         df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").option("compression", "snappy").partitionBy(*partition_by)
-    writer.parquet(f"{path}/v{version}")
+    attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
+    writer.parquet(attempt)
+    jvm, fs, _ = _jvm_fs(spark, path)
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/v{version}")
+    if fs.exists(target) and _exists(spark, f"{path}/v{version}/_SUCCESS"):
+        raise TableExistsError(f"version {version} of {path} was written by another writer")
+    if fs.exists(target):
+        # A folder left by an attempt that died before committing: keep it aside, unread.
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}/_attempts/failed-v{version}-{uuid.uuid4().hex}"))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise TableExistsError(f"could not commit version {version} of {path}")
     return version
 
 

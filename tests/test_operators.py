@@ -143,3 +143,14 @@ def test_write_partitioned_catalog_table(spark, tmp_dir):
     back = spark.table("part_by_gender_test")
     assert sorted((r.id, r.gender) for r in back.collect()) == [(1, "M"), (2, None), (3, "F")]
     assert [c.name for c in spark.catalog.listColumns("part_by_gender_test") if c.isPartition] == ["gender"]
+
+
+def test_version_write_recovers_from_a_dead_attempt(spark, tmp_dir):
+    import os
+
+    path = f"{tmp_dir}/t2"
+    write_table(spark.range(3), path)
+    os.makedirs(f"{path}/v1/part-dead")  # made-up leftover of a write that died before committing
+    assert versions(spark, path) == [0]
+    assert overwrite_table(spark.range(5), path) == 1
+    assert read_table(spark, path).count() == 5 and versions(spark, path) == [0, 1]
