@@ -311,6 +311,18 @@ def parse_payloads(classified: DataFrame) -> DataFrame:
     )
 
 
+MESSAGE_PAYLOAD_PARSE_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", "timestamp", TRY(decode(value)) AS t FROM messages WHERE value IS NOT NULL),
+ok AS (SELECT * FROM d WHERE t IS NOT NULL AND NOT starts_with(t, chr(65279)) AND json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       json_extract_string(t, '$.id') AS event_id, json_extract_string(t, '$.src') AS src,
+       TRY_CAST(json_extract_string(t, '$.at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS at,
+       json_extract_string(t, '$.kind') AS kind, TRY_CAST(json_extract(t, '$.reading.v') AS DOUBLE) AS v,
+       json_extract_string(t, '$.reading.unit') AS unit, json_extract_string(t, '$.note') AS note
+FROM ok
+"""
+
+
 def message_payload_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Readable payloads as typed columns; unreadable rows are written with a reason to a quarantine table.
 

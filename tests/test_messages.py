@@ -14,6 +14,7 @@ CASES = [
     (M.message_late_rows, M.MESSAGE_LATE_ROWS_SQL),
     (M.message_key_topk, M.MESSAGE_KEY_TOPK_SQL),
     (M.message_key_sessions, M.MESSAGE_KEY_SESSIONS_SQL),
+    (M.message_payload_parse, M.MESSAGE_PAYLOAD_PARSE_SQL),
 ]
 
 
@@ -84,7 +85,9 @@ def test_payload_parse_fields(spark):
     ).withColumn("timestamp", F.current_timestamp())
     out = {r.offset: r for r in M.parse_payloads(M.classify_payloads(df)).collect()}
     assert set(out) == {0, 1}
-    assert out[0].v == 1.0 and out[0].note == "" and out[0].src is None and out[0].at is not None
+    assert out[0].v == 1.0 and out[0].note == "" and out[0].src is None
+    at = spark.createDataFrame([(out[0].at,)], "t timestamp").select(F.unix_micros("t")).first()[0]
+    assert at == 1704164645 * 1_000_000  # 2024-01-02T03:04:05Z
     assert out[1].kind is None and out[1].v is None
 
 
