@@ -33,8 +33,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are equal in every column."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).
+
+    Redelivered copies of a record are equal in every column, so a plain distinct
+    over all columns keeps exactly one per record. Unlike ``dropDuplicates`` on
+    the key, whose ``first()`` buffers force a sort-based aggregation, it runs as a
+    hash aggregation. Where copies may differ, use ``dropDuplicates(RECORD_KEY)``.
+    """
+    return messages.distinct()
 
 
 # ---------------------------------------------------------------- window counts
