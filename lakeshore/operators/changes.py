@@ -55,6 +55,7 @@ def merge_upsert(
     insert: Mapping[str, ColumnLike] | None = None,
     delete_matched: ColumnLike | None = None,
     insert_when: ColumnLike | None = None,
+    source_unique: bool = False,
 ) -> DataFrame:
     """MERGE INTO target USING source ON equal keys: update matched rows, insert unmatched source rows.
 
@@ -66,6 +67,8 @@ def merge_upsert(
 
     `delete_matched` deletes matched rows where it is true (WHEN MATCHED AND ...
     THEN DELETE); `insert_when` limits which unmatched source rows are inserted.
+    `source_unique=True` skips the duplicate-match check for a source that has at
+    most one row per non-null key by construction.
     """
     on = list(on)
     tcols = target.columns
@@ -76,7 +79,8 @@ def merge_upsert(
     # Count source rows per key. The window partitions the source by the merge keys,
     # which is the partitioning the join needs, so it adds no shuffle of its own.
     per_key = Window.partitionBy(*[F.col(_q(k)) for k in on])
-    s = source.withColumn("__src_rows", F.count(F.lit(1)).over(per_key)).withColumn("__in_src", F.lit(True)).alias("s")
+    counted = source.withColumn("__src_rows", F.lit(1) if source_unique else F.count(F.lit(1)).over(per_key))
+    s = counted.withColumn("__in_src", F.lit(True)).alias("s")
     t = target.withColumn("__in_tgt", F.lit(True)).alias("t")
     cond = [F.col(f"t.{_q(k)}") == F.col(f"s.{_q(k)}") for k in on]
     joined = t.join(s, cond, "full")

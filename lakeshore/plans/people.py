@@ -118,7 +118,10 @@ def last_change_per_id(
 
 
 def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
-    """Merge net changes on id: upserts replace or insert the whole row (nulls included), deletes remove it."""
+    """Merge net changes on id: upserts replace or insert the whole row (nulls included), deletes remove it.
+
+    `net` comes from `last_change_per_id`, so it holds at most one row per non-null id.
+    """
     return merge_upsert(
         table,
         net,
@@ -127,6 +130,7 @@ def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
         insert={c: F.col(f"s.`{c}`") for c in PEOPLE_COLUMNS},
         delete_matched=F.col("s.op") == "delete",
         insert_when=F.col("s.op") == "upsert",
+        source_unique=True,
     )
 
 

@@ -65,13 +65,15 @@ def test_etl_day_bounds(spark, tmp_dir):
          "JobRunState": "SUCCEEDED", "DPUSeconds": 1.0}
         for i, (s, args) in enumerate(zip(starts, [{"--S3Path": "x", "a": "b"}, None, {}]))
     ]
+    late = [dict(runs[0], Id="on_page_10")]
     pages = spark.createDataFrame(
-        [(1, "j", p, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), None, runs if p == 0 else []) for p in range(11)],
+        [(1, "j", p, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), None, runs if p == 0 else late if p == 10 else [])
+         for p in range(11)],
         JOB_RUN_PAGE_SCHEMA,
     )
     out = J.job_run_etl_frame(pages, dt.date(2024, 1, 15))
     rows = out.collect()
-    assert {r.id for r in rows} == {"r0"}
+    assert {r.id for r in rows} == {"r0"}  # the eleventh page is left out
     assert {(r.argument_key, r.argument_value) for r in rows} == {("--S3Path", "x"), ("a", "b")}
     assert "dpu_seconds" in out.columns and "job_run_state" in out.columns
     assert rows[0].started_on == dt.datetime(2024, 1, 15, 0, 0, 0)

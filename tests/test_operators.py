@@ -154,3 +154,16 @@ def test_version_write_recovers_from_a_dead_attempt(spark, tmp_dir):
     assert versions(spark, path) == [0]
     assert overwrite_table(spark.range(5), path) == 1
     assert read_table(spark, path).count() == 5 and versions(spark, path) == [0, 1]
+
+
+def test_read_csv_in_euc_kr(spark, tmp_dir):
+    from lakeshore.operators.basic import distinct_values
+    from lakeshore.sources.files import read_csv
+
+    # Made-up regional file with a Hangul header, saved in EUC-KR.
+    with open(f"{tmp_dir}/r.csv", "wb") as fh:
+        fh.write("시도,값\n서울,1\n부산,2\n서울,3\n".encode("euc-kr"))
+    df = read_csv(spark, f"{tmp_dir}/r.csv", encoding="EUC-KR")
+    assert df.columns == ["시도", "값"] and dict(df.dtypes)["값"] == "string"
+    assert sorted(r[0] for r in distinct_values(df, "시도").collect()) == ["부산", "서울"]
+    assert df.where("`시도` = '서울'").count() == 2
