@@ -121,7 +121,8 @@ def inventory_object_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per object and later date: sizes and storage classes before and after,
     and whether the content (ETag) changed; a class change with the same ETag is a
-    lifecycle transition, a new ETag a rewrite.
+    lifecycle transition, a new ETag a rewrite. As in `inventory_daily_changes`,
+    only the table of distinct dates is ordered in one partition and broadcast.
     """
     inv = read_inventory(spark, data_dir)
     objs = inv.select("snapshot_date", "bucket", "key", "size", "e_tag", "storage_class").dropDuplicates(

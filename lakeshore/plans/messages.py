@@ -282,26 +282,43 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
+
+
 def classify_payloads(messages: DataFrame) -> DataFrame:
-    """Add `text` (the payload as UTF-8) and `reason` (null when readable, else why not).
+    """Add `payload` (the parsed fields, null when unreadable) and `reason` (null when readable, else why not).
 
     Readable means: present, valid UTF-8 with no byte-order mark or other bytes
-    before the JSON, and one JSON object. Spark's JSON functions stop after the
-    first complete value, so text after the closing brace is rejected separately.
+    before the JSON, and one JSON object. Each payload is parsed once; only the
+    rare payloads the parser flags are checked again, to tell a malformed or
+    non-object text from an object whose field has an unexpected type (which is
+    readable, with that field null). Spark's JSON reader stops after the first
+    complete value, so text after the closing brace is rejected separately.
     """
     raw = F.col("value").cast("string")
+    parsed = F.from_json(raw, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # The parse sits in a one-row generator: filters on its fields then stay above
+    # it instead of being pushed below with a second copy of the parse.
+    with_parse = messages.withColumn("__raw", raw).select("*", F.explode(F.array(parsed)).alias("__p"))
+    is_object = F.when(F.col("__p._corrupt_record").isNull(), F.lit(True)).otherwise(
+        F.json_object_keys(F.col("__raw")).isNotNull()
+    )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(raw), F.lit("invalid_utf8"))
-        .when(F.startswith(raw, F.lit("\ufeff")), F.lit("leading_bytes"))
-        .when(F.json_object_keys(raw).isNull() | ~raw.rlike(r"\}\s*\z"), F.lit("not_a_json_object"))
+        .when(~F.is_valid_utf8(F.col("__raw")), F.lit("invalid_utf8"))
+        .when(F.startswith(F.col("__raw"), F.lit("\ufeff")), F.lit("leading_bytes"))
+        .when(~is_object | ~F.col("__raw").rlike(r"\}\s*\z"), F.lit("not_a_json_object"))
+    )
+    return (
+        with_parse.withColumn("reason", reason)
+        .withColumn("payload", F.when(F.col("reason").isNull(), F.col("__p")))
+        .drop("__raw", "__p")
     )
-    return messages.withColumn("text", F.when(reason.isNull(), raw)).withColumn("reason", reason)
 
 
 def parse_payloads(classified: DataFrame) -> DataFrame:
     """Typed payload columns of readable rows."""
-    p = F.from_json(F.col("text"), PAYLOAD_SCHEMA)
+    p = F.col("payload")
     return classified.where(F.col("reason").isNull()).select(
         "topic",
         "partition",
@@ -346,14 +363,16 @@ def message_payload_parse(spark: SparkSession, data_dir: str, quarantine_path: s
 def message_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of reading values per topic and event kind.
 
-    Uses one readable payload per distinct record; the percentile sketch merges
-    across tasks, so a hot topic is summarised by many tasks (rank error 1/accuracy).
+    Uses one readable payload per distinct record. Payloads are parsed where they
+    are read (no shuffle), and only the narrow (record, kind, value) rows are
+    deduplicated, never the payload bytes. The percentile sketch merges across
+    tasks, so a hot topic is summarised by many tasks (rank error 1/accuracy).
     """
-    parsed = parse_payloads(classify_payloads(distinct_records(read_messages(spark, data_dir))))
+    parsed = parse_payloads(classify_payloads(read_messages(spark, data_dir)))
+    values = parsed.where(F.col("v").isNotNull()).select(*RECORD_KEY, "kind", "v").distinct()
     q = F.percentile_approx("v", [0.5, 0.95], accuracy)
     return (
-        parsed.where(F.col("v").isNotNull())
-        .groupBy("topic", "kind")
+        values.groupBy("topic", "kind")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("topic", "kind", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )

@@ -116,3 +116,22 @@ def test_trailing_text_is_not_an_object(spark):
     )
     reasons = [r.reason for r in M.classify_payloads(df).collect()]
     assert reasons == ["not_a_json_object", None]
+
+
+def test_value_quantiles_within_rank_bound(spark, sf):
+    got = M.message_value_quantiles_approx(spark, sf).toPandas()
+    vals = duckdb_frame(
+        sf,
+        """SELECT DISTINCT topic, "partition", "offset", json_extract_string(decode(value), '$.kind') AS kind,
+                  TRY_CAST(json_extract(decode(value), '$.reading.v') AS DOUBLE) AS v
+           FROM messages WHERE value IS NOT NULL AND TRY(decode(value)) IS NOT NULL
+             AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'""",
+    )
+    vals = vals[vals.v.notna()]
+    assert len(got) == vals.groupby(["topic", "kind"], dropna=False).ngroups
+    for row in got.itertuples():
+        xs = sorted(vals[(vals.topic == row.topic) & ((vals.kind == row.kind) if row.kind is not None else vals.kind.isna())].v)
+        assert row.n == len(xs)
+        for q, v in ((0.5, row.p50), (0.95, row.p95)):
+            ranks = [(i + 1) / len(xs) for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(r - q) for r in ranks) <= 0.01 + 1 / len(xs)
