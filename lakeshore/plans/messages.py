@@ -346,18 +346,76 @@ FROM ok
 """
 
 
-def message_payload_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Readable payloads as typed columns; unreadable rows are written with a reason to a quarantine table.
+PARSED_COLUMNS = ["topic", "partition", "offset", "timestamp", "event_id", "src", "at", "kind", "v", "unit", "note"]
 
-    Returns the parsed rows. The quarantine table holds topic, partition, offset
-    and reason, so that parsed plus quarantined rows account for every input row.
+
+def write_parsed_payloads(messages: DataFrame, path: str) -> str:
+    """Classify and parse every payload once and write one table partitioned by status.
+
+    ``status=parsed`` holds the typed payload columns of readable rows;
+    ``status=quarantine`` holds unreadable rows with their reason. Together they
+    account for every input row, and each payload is read and parsed in one pass.
     """
-    classified = classify_payloads(read_messages(spark, data_dir))
-    path = quarantine_path or work_dir(spark, "message_quarantine")
-    export_parquet(
-        classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason"), path
+    classified = classify_payloads(messages)
+    p = F.col("payload")
+    out = classified.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        p["id"].alias("event_id"),
+        p["src"].alias("src"),
+        F.try_to_timestamp(p["at"]).alias("at"),
+        p["kind"].alias("kind"),
+        p["reading"]["v"].alias("v"),
+        p["reading"]["unit"].alias("unit"),
+        p["note"].alias("note"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    return parse_payloads(classified)
+    out.write.mode("errorifexists").option("compression", "snappy").partitionBy("status").parquet(path)
+    return path
+
+
+_PARSED_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("src", T.StringType()),
+        T.StructField("at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("v", T.DoubleType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("note", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def read_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """Readable payloads of a table written by `write_parsed_payloads` (reads only the parsed partition)."""
+    df = spark.read.schema(_PARSED_TABLE_SCHEMA).parquet(path)
+    return df.where(F.col("status") == "parsed").select(*PARSED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Unreadable payloads of a table written by `write_parsed_payloads`: topic, partition, offset, reason."""
+    df = spark.read.schema(_PARSED_TABLE_SCHEMA).parquet(path)
+    return df.where(F.col("status") == "quarantine").select("topic", "partition", "offset", "reason")
+
+
+def message_payload_parse(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Readable payloads as typed columns; unreadable rows go with a reason to the quarantine partition.
+
+    Returns the parsed rows; `read_quarantine` on the same path returns the rest.
+    """
+    target = path or work_dir(spark, "message_payloads")
+    write_parsed_payloads(read_messages(spark, data_dir), target)
+    return read_parsed(spark, target)
 
 
 def message_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -454,15 +512,15 @@ def message_payload_quarantine_summary(spark: SparkSession, data_dir: str) -> Da
     """Unreadable payloads per topic, UTC day and reason, with the day's row count and their share.
 
     A producer-health report over every row (copies included): a rising share of
-    truncated or mis-encoded payloads points at a broken producer.
+    truncated or mis-encoded payloads points at a broken producer. One pass counts
+    rows per (topic, day, reason), readable rows included; the day totals then
+    come from that small table.
     """
     classified = classify_payloads(read_messages(spark, data_dir)).withColumn("day", utc_date("timestamp"))
-    per_reason = (
-        classified.where(F.col("reason").isNotNull())
-        .groupBy("topic", "day", "reason")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = classified.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("rows"))
-    return per_reason.join(totals, ["topic", "day"]).select(
-        "topic", "day", "reason", "n", "rows", (F.col("n") / F.col("rows")).alias("share")
+    counts = classified.groupBy("topic", "day", "reason").agg(F.count(F.lit(1)).alias("n"))
+    per_day = Window.partitionBy("topic", "day")
+    return (
+        counts.withColumn("rows", F.sum("n").over(per_day))
+        .where(F.col("reason").isNotNull())
+        .select("topic", "day", "reason", "n", F.col("rows").cast("long").alias("rows"), (F.col("n") / F.col("rows")).alias("share"))
     )

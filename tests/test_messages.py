@@ -59,12 +59,14 @@ def test_hourly_distinct_keys_within_five_percent(spark, sf):
 
 
 def test_payload_parse_accounts_for_every_row(spark, odd, tmp_dir):
-    q = f"{tmp_dir}/quarantine"
-    parsed = M.message_payload_parse(spark, odd, quarantine_path=q)
+    q = f"{tmp_dir}/payloads"
+    parsed = M.message_payload_parse(spark, odd, path=q)
     n_in = M.read_messages(spark, odd).count()
-    n_q = spark.read.parquet(q).count()
-    assert parsed.count() + n_q == n_in
-    reasons = {r.reason for r in spark.read.parquet(q).select("reason").distinct().collect()}
+    quarantine = M.read_quarantine(spark, q)
+    assert parsed.count() + quarantine.count() == n_in
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "status" in plan
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"null_value", "invalid_utf8", "leading_bytes", "not_a_json_object"}
 
 
