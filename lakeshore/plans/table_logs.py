@@ -517,3 +517,46 @@ def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_write_volume_daily_from(read_log(spark, data_dir))
 
 
+
+
+# ---------------------------------------------------------------- partitions
+
+TABLE_PARTITION_STATS_SQL = (
+    _LIVE_SQL
+    + """
+SELECT table_path, map_from_entries(list_sort(map_entries(coalesce(partition_values, MAP {})))) AS partition_values,
+       count(*) AS live_files, sum(size) AS bytes,
+       coalesce(sum(num_records) FILTER (WHERE has_stats), 0) AS records,
+       count(*) FILTER (WHERE NOT has_stats) AS files_without_stats
+FROM live GROUP BY table_path, list_sort(map_entries(coalesce(partition_values, MAP {})))
+"""
+)
+
+
+def table_partition_stats_from(lines: DataFrame) -> DataFrame:
+    """Per table and partition of its latest version: live files, bytes, known records, files without stats.
+
+    Partitions are compared as sets of (column, value) pairs, so key order in
+    the log does not split a partition; an unpartitioned table has one row with
+    an empty map. Shows skewed partitions and partitions made of tiny files.
+    """
+    live = live_files_from(parse_actions(lines, ("add", "remove")))
+    entries = F.array_sort(
+        F.map_entries(F.coalesce(F.col("partition_values"), F.create_map().cast("map<string,string>")))
+    )
+    return (
+        live.groupBy("table_path", entries.alias("pv"))
+        .agg(
+            F.count(F.lit(1)).alias("live_files"),
+            F.sum("size").cast("long").alias("bytes"),
+            F.coalesce(F.sum(F.when(F.col("has_stats"), F.col("num_records"))), F.lit(0)).cast("long").alias("records"),
+            F.count_if(~F.col("has_stats")).alias("files_without_stats"),
+        )
+        .select("table_path", F.map_from_entries("pv").alias("partition_values"), "live_files", "bytes", "records",
+                "files_without_stats")
+    )
+
+
+def table_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table partition stats of the ``commit_log`` table in `data_dir` (see `table_partition_stats_from`)."""
+    return table_partition_stats_from(read_log(spark, data_dir))

@@ -19,6 +19,7 @@ CASES = [
     (L.table_version_as_of_time, L.TABLE_VERSION_AS_OF_TIME_SQL),
     (L.table_schema_history, L.TABLE_SCHEMA_HISTORY_SQL),
     (L.table_write_volume_daily, L.TABLE_WRITE_VOLUME_DAILY_SQL),
+    (L.table_partition_stats, L.TABLE_PARTITION_STATS_SQL),
 ]
 
 
