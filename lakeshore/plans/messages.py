@@ -22,7 +22,6 @@ from lakeshore.functions.time import floor_time, seconds_between, utc_date
 from lakeshore.operators.windows import prior_max, sessionize, tumbling_counts
 from lakeshore.session import work_dir
 from lakeshore.sources.files import load
-from lakeshore.sources.tables import export_parquet
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.time import utc_date
-from lakeshore.sources.commit_log import ACTION_KINDS, FILE_STATS, parse_actions, version_of
+from lakeshore.sources.commit_log import FILE_STATS, parse_actions, version_of
 from lakeshore.sources.files import load
 
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.operators.grouping import chain_roots
 from lakeshore.plans import job_runs as J
