@@ -250,3 +250,28 @@ def dag_conf_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("id", F.posexplode(items).alias("position", "table_name")).select(
         "id", F.col("position").cast("int").alias("position"), "table_name"
     )
+
+
+DAG_RUN_START_DELAY_SQL = """
+SELECT dag_id, CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS runs,
+       avg((epoch_us(start_date) - epoch_us(data_interval_end)) / 1e6) AS mean_delay_seconds,
+       max((epoch_us(start_date) - epoch_us(data_interval_end)) / 1e6) AS max_delay_seconds
+FROM dag_runs
+WHERE run_type = 'scheduled' AND start_date IS NOT NULL AND data_interval_end IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def dag_run_start_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduler latency per workflow and UTC day of the interval end: how long scheduled runs waited to start.
+
+    Delay is start_date minus data_interval_end in seconds (a scheduled run can
+    only start once its interval is over); queued runs without a start are left out.
+    """
+    runs = read_dag_runs(spark, data_dir).where(
+        (F.col("run_type") == "scheduled") & F.col("start_date").isNotNull() & F.col("data_interval_end").isNotNull()
+    )
+    delay = seconds_between("data_interval_end", "start_date")
+    return runs.groupBy("dag_id", utc_date("data_interval_end").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg(delay).alias("mean_delay_seconds"), F.max(delay).alias("max_delay_seconds")
+    )

@@ -523,3 +523,37 @@ def message_payload_quarantine_summary(spark: SparkSession, data_dir: str) -> Da
         .where(F.col("reason").isNotNull())
         .select("topic", "day", "reason", "n", F.col("rows").cast("long").alias("rows"), (F.col("n") / F.col("rows")).alias("share"))
     )
+
+
+MESSAGE_PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, "partition", count(*) AS n FROM messages GROUP BY 1, 2)
+SELECT topic, count(*) AS partitions, sum(n) AS rows, arg_max("partition", (n, -"partition")) AS busiest_partition,
+       max(n) AS busiest_rows, max(n) / sum(n) AS busiest_share, max(n) / avg(n) AS skew_ratio
+FROM p GROUP BY topic
+"""
+
+
+def message_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: partitions seen, rows, the busiest partition (ties: lowest number), its share and its ratio to the mean.
+
+    A partition far above the mean usually carries a hot key and limits consumer
+    parallelism. Rows are counted per partition with partial aggregation; the
+    per-topic step works on one row per partition.
+    """
+    per_partition = read_messages(spark, data_dir).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"))
+    per_topic = per_partition.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("n").alias("rows"),
+        F.max_by("partition", F.struct(F.col("n"), -F.col("partition"))).alias("busiest_partition"),
+        F.max("n").alias("busiest_rows"),
+        F.avg("n").alias("mean_rows"),
+    )
+    return per_topic.select(
+        "topic",
+        "partitions",
+        F.col("rows").cast("long").alias("rows"),
+        "busiest_partition",
+        "busiest_rows",
+        (F.col("busiest_rows") / F.col("rows")).alias("busiest_share"),
+        (F.col("busiest_rows") / F.col("mean_rows")).alias("skew_ratio"),
+    )

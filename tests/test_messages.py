@@ -15,6 +15,7 @@ CASES = [
     (M.message_key_topk, M.MESSAGE_KEY_TOPK_SQL),
     (M.message_key_sessions, M.MESSAGE_KEY_SESSIONS_SQL),
     (M.message_payload_parse, M.MESSAGE_PAYLOAD_PARSE_SQL),
+    (M.message_partition_skew, M.MESSAGE_PARTITION_SKEW_SQL),
 ]
 
 
