@@ -167,3 +167,39 @@ def test_read_csv_in_euc_kr(spark, tmp_dir):
     assert df.columns == ["시도", "값"] and dict(df.dtypes)["값"] == "string"
     assert sorted(r[0] for r in distinct_values(df, "시도").collect()) == ["부산", "서울"]
     assert df.where("`시도` = '서울'").count() == 2
+
+
+def test_hot_key_sessions_and_prior_max_against_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(11)
+    # One hot key with 30000 rows over two days, plus small keys; gaps around the 30-minute edge.
+    hot = np.cumsum(rng.choice([0, 1, 60, 1799, 1800, 1801, 7200], size=30000, p=[.05, .3, .4, .1, .05, .05, .05]))
+    cold = rng.integers(0, 2 * 86400, size=3000)
+    pdf = pd.DataFrame({
+        "k": ["hot"] * len(hot) + [f"c{i % 50}" for i in range(len(cold))],
+        "s": np.concatenate([hot, cold]).astype("int64"),
+    })
+    pdf["us"] = pdf.s * 1_000_000
+    df = spark.createDataFrame(pdf[["k", "us"]]).withColumn("ts", F.timestamp_micros("us"))
+    got = sessionize(df, ["k"], "ts", "30 minutes").select(
+        "k", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"), "n"
+    ).toPandas().sort_values(["k", "s"]).reset_index(drop=True)
+    want = []
+    for k, grp in pdf.sort_values("us").groupby("k"):
+        t = grp.us.to_numpy()
+        starts = np.r_[True, np.diff(t) >= GAP]
+        sid = np.cumsum(starts)
+        for i in np.unique(sid):
+            part = t[sid == i]
+            want.append((k, part[0], part[-1] + GAP, len(part)))
+    want = pd.DataFrame(want, columns=["k", "s", "e", "n"]).sort_values(["k", "s"]).reset_index(drop=True)
+    assert got.astype(str).equals(want.astype(str))
+
+    off = spark.createDataFrame(pd.DataFrame({"g": ["hot"] * 20000, "o": np.arange(20000), "v": rng.integers(0, 10**9, 20000)}))
+    pm = prior_max(off, ["g"], ["o"], "v", F.floor(F.col("o") / 333).cast("long"), "m", strictly_smaller=True)
+    res = pm.orderBy("o").toPandas()
+    expect = pd.Series(res.v).cummax().shift(1)
+    assert (res.m.iloc[1:].astype("int64").to_numpy() == expect.iloc[1:].astype("int64").to_numpy()).all()
+    assert pd.isna(res.m.iloc[0])
