@@ -47,6 +47,10 @@ def delete_where(df: DataFrame, condition: ColumnLike) -> DataFrame:
     return df.where(~F.coalesce(_expr(condition), F.lit(False)))
 
 
+# Largest source (in rows) whose keys are broadcast to split the target without a shuffle.
+BROADCAST_SOURCE_ROWS = 5_000_000
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -56,6 +60,7 @@ def merge_upsert(
     delete_matched: ColumnLike | None = None,
     insert_when: ColumnLike | None = None,
     source_unique: bool = False,
+    broadcast_source_rows: int | None = BROADCAST_SOURCE_ROWS,
 ) -> DataFrame:
     """MERGE INTO target USING source ON equal keys: update matched rows, insert unmatched source rows.
 
@@ -69,8 +74,38 @@ def merge_upsert(
     THEN DELETE); `insert_when` limits which unmatched source rows are inserted.
     `source_unique=True` skips the duplicate-match check for a source that has at
     most one row per non-null key by construction.
+
+    Plan: the source rows are counted first. When there are at most
+    `broadcast_source_rows`, only the source's keys are broadcast and the target is
+    split by them with a semi and an anti join, so the target is never shuffled;
+    just the touched target rows meet the source in a small join. A larger source
+    (or ``broadcast_source_rows=None``) takes one shuffled full outer join.
     """
     on = list(on)
+    small = broadcast_source_rows is not None and source.count() <= broadcast_source_rows
+    if not small:
+        return _merge_rows(target, source, on, update, insert, delete_matched, insert_when, source_unique)
+    keys = source.select(*on)
+    for k in on:
+        keys = keys.where(F.col(_q(k)).isNotNull())
+    keys = F.broadcast(keys.distinct())
+    untouched = target.join(keys, on, "left_anti")
+    touched = target.join(keys, on, "left_semi")
+    merged = _merge_rows(touched, source, on, update, insert, delete_matched, insert_when, source_unique)
+    return untouched.select(*[_q(c) for c in target.columns]).unionByName(merged)
+
+
+def _merge_rows(
+    target: DataFrame,
+    source: DataFrame,
+    on: list[str],
+    update: Mapping[str, ColumnLike] | None,
+    insert: Mapping[str, ColumnLike] | None,
+    delete_matched: ColumnLike | None,
+    insert_when: ColumnLike | None,
+    source_unique: bool,
+) -> DataFrame:
+    """The merge as one full outer join of target and source on the keys."""
     tcols = target.columns
     if update is None:
         update = {c: F.col(f"s.{_q(c)}") for c in tcols if c in source.columns and c not in on}

@@ -68,3 +68,18 @@ def test_anti_join_matches_not_exists(spark, target, source):
     want = _duck(target, source, "DELETE FROM t WHERE EXISTS (SELECT 1 FROM s WHERE s.k = t.k)")
     got = rows_to_delete(_frame(spark, target), _frame(spark, source), "k").select("k", "v")
     assert _spark_rows(got) == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(target=rows, source=rows)
+def test_merge_plans_agree(spark, target, source):
+    seen, src = set(), []
+    for k, v in source:
+        if k is None or k not in seen:
+            src.append((k, v))
+            if k is not None:
+                seen.add(k)
+    t, s = _frame(spark, target), _frame(spark, src)
+    small = _spark_rows(merge_upsert(t, s, ["k"]))
+    shuffled = _spark_rows(merge_upsert(t, s, ["k"], broadcast_source_rows=None))
+    assert small == shuffled
