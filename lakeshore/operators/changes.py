@@ -156,6 +156,23 @@ def rows_to_delete(target: DataFrame, source: DataFrame, on: Sequence[str] | str
     return t.join(s, cond, "left_anti")
 
 
-def removed_objects(watched: DataFrame, listing: DataFrame, keys: Sequence[str] = ("bucket", "key")) -> DataFrame:
-    """Watched objects missing from an object listing, compared exactly."""
-    return rows_to_delete(watched, listing, list(keys))
+def removed_objects(
+    watched: DataFrame,
+    listing: DataFrame,
+    keys: Sequence[str] = ("bucket", "key"),
+    broadcast_watch_rows: int | None = BROADCAST_SOURCE_ROWS,
+) -> DataFrame:
+    """Watched objects missing from an object listing, compared exactly; every watch row counts.
+
+    Watch lists are usually far smaller than a listing. When the watched rows are
+    at most `broadcast_watch_rows` (counted first), their keys are broadcast and
+    the listing is reduced to watched objects by a semi join without shuffling it;
+    the anti join then runs between two small sides. Beyond the limit it is one
+    anti join of the full sides.
+    """
+    keys = list(keys)
+    if broadcast_watch_rows is None or watched.count() > broadcast_watch_rows:
+        return rows_to_delete(watched, listing, keys)
+    wanted = F.broadcast(watched.select(*keys).distinct())
+    present = listing.select(*keys).join(wanted, keys, "left_semi")
+    return rows_to_delete(watched, present, keys)
