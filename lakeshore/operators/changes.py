@@ -61,6 +61,7 @@ def merge_upsert(
     insert_when: ColumnLike | None = None,
     source_unique: bool = False,
     broadcast_source_rows: int | None = BROADCAST_SOURCE_ROWS,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """MERGE INTO target USING source ON equal keys: update matched rows, insert unmatched source rows.
 
@@ -79,10 +80,15 @@ def merge_upsert(
     `broadcast_source_rows`, only the source's keys are broadcast and the target is
     split by them with a semi and an anti join, so the target is never shuffled;
     just the touched target rows meet the source in a small join. A larger source
-    (or ``broadcast_source_rows=None``) takes one shuffled full outer join.
+    (or ``broadcast_source_rows=None``) takes one shuffled full outer join. A caller
+    that already knows the source's row count passes it as `source_rows`.
     """
     on = list(on)
-    small = broadcast_source_rows is not None and source.count() <= broadcast_source_rows
+    if broadcast_source_rows is None:
+        small = False
+    else:
+        n = source_rows if source_rows is not None else source.count()
+        small = n <= broadcast_source_rows
     if not small:
         return _merge_rows(target, source, on, update, insert, delete_matched, insert_when, source_unique)
     keys = source.select(*on)

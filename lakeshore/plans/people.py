@@ -117,10 +117,11 @@ def last_change_per_id(
     return keyed.unionByName(distinct.where(F.col("id").isNull()).select(*per, "op", *PEOPLE_COLUMNS))
 
 
-def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
+def apply_changes(table: DataFrame, net: DataFrame, net_rows: int | None = None) -> DataFrame:
     """Merge net changes on id: upserts replace or insert the whole row (nulls included), deletes remove it.
 
-    `net` comes from `last_change_per_id`, so it holds at most one row per non-null id.
+    `net` comes from `last_change_per_id`, so it holds at most one row per non-null id;
+    `net_rows`, when known, spares the merge from counting it.
     """
     return merge_upsert(
         table,
@@ -131,6 +132,7 @@ def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
         delete_matched=F.col("s.op") == "delete",
         insert_when=F.col("s.op") == "upsert",
         source_unique=True,
+        source_rows=net_rows,
     )
 
 
@@ -159,18 +161,18 @@ def apply_change_batches(people: DataFrame, changes: DataFrame, path: str) -> li
 
     The net change per (batch, id) is computed for all batches in one aggregation
     and written once, partitioned by batch, so each version reads only its own
-    batch's folder. Only batch numbers pass through the driver. Returns the
-    versions written.
+    batch's folder. Only batch numbers and their sizes pass through the driver;
+    the sizes choose each merge's plan. Returns the versions written.
     """
     spark = people.sparkSession
     write_table(people, path)
     net_path = work_dir(spark, "net_changes")
     last_change_per_id(changes, per=("batch_id",)).write.partitionBy("batch_id").parquet(net_path)
     net = spark.read.parquet(net_path)
-    batches = sorted(r[0] for r in net.select("batch_id").distinct().collect())
-    for b in batches:
+    sizes = {r[0]: r[1] for r in net.groupBy("batch_id").count().collect()}
+    for b in sorted(sizes):
         batch = net.where(F.col("batch_id") == F.lit(b)).drop("batch_id")
-        overwrite_table(apply_changes(read_table(spark, path), batch), path)
+        overwrite_table(apply_changes(read_table(spark, path), batch, sizes[b]), path)
     return versions(spark, path)
 
 
