@@ -203,3 +203,32 @@ def test_hot_key_sessions_and_prior_max_against_pandas(spark):
     expect = pd.Series(res.v).cummax().shift(1)
     assert (res.m.iloc[1:].astype("int64").to_numpy() == expect.iloc[1:].astype("int64").to_numpy()).all()
     assert pd.isna(res.m.iloc[0])
+
+
+def test_literal_rows_infer_types(spark):
+    from lakeshore.sources.files import from_rows
+
+    # Made-up people rows as plain values: trailing space, non-ASCII, a null.
+    df = from_rows(spark, [("Alice ", 34), ("Bøb", None), (None, 29)], ["name", "age"])
+    assert dict(df.dtypes) == {"name": "string", "age": "bigint"}
+    assert [tuple(r) for r in df.collect()] == [("Alice ", 34), ("Bøb", None), (None, 29)]
+    assert all(f.nullable for f in df.schema.fields)
+
+
+def test_id_range_is_half_open(spark):
+    from lakeshore.sources.files import id_range
+
+    df = id_range(spark, 5, 10)
+    assert df.columns == ["id"] and [r.id for r in df.collect()] == [5, 6, 7, 8, 9]
+
+
+def test_read_job_runs_page_cap_and_job(spark, tmp_dir):
+    from lakeshore.sources.job_runs import JOB_RUN_PAGE_SCHEMA, read_job_runs
+
+    t = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    pages = [(1, "a", p, t, None, [{"Id": f"a{p}", "JobName": "a"}]) for p in range(11)]
+    pages += [(2, "b", 0, t, None, [{"Id": "b0", "JobName": "b"}])]
+    spark.createDataFrame(pages, JOB_RUN_PAGE_SCHEMA).write.parquet(f"{tmp_dir}/job_run_pages.parquet")
+    ids = sorted(r.Id for r in read_job_runs(spark, tmp_dir, job_name="a").collect())
+    assert ids == sorted(f"a{p}" for p in range(10))
+    assert read_job_runs(spark, tmp_dir, max_pages=None).count() == 12
