@@ -240,7 +240,7 @@ def table_live_files_from(lines: DataFrame) -> DataFrame:
 
 
 def table_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table live files of the ``commit_log`` table in `data_dir` (see `table_live_files_from`)."""
+    """Live files of each table in the ``commit_log`` table in `data_dir` (see `table_live_files_from`)."""
     return table_live_files_from(read_log(spark, data_dir))
 
 
@@ -292,7 +292,7 @@ def table_snapshot_summary_from(lines: DataFrame) -> DataFrame:
 
 
 def table_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table snapshot summary of the ``commit_log`` table in `data_dir` (see `table_snapshot_summary_from`)."""
+    """Latest-version summary of each table in the ``commit_log`` table in `data_dir` (see `table_snapshot_summary_from`)."""
     return table_snapshot_summary_from(read_log(spark, data_dir))
 
 
@@ -346,7 +346,7 @@ def table_small_files_from(lines: DataFrame, limit_bytes: int = 8_388_608) -> Da
 
 
 def table_small_files(spark: SparkSession, data_dir: str, limit_bytes: int = 8_388_608) -> DataFrame:
-    """Table small files of the ``commit_log`` table in `data_dir` (see `table_small_files_from`)."""
+    """Small live files of each table in the ``commit_log`` table in `data_dir` (see `table_small_files_from`)."""
     return table_small_files_from(read_log(spark, data_dir), limit_bytes=limit_bytes)
 
 
@@ -404,7 +404,7 @@ def table_version_as_of_time_from(lines: DataFrame, as_of: dt.datetime = AS_OF_D
 
 
 def table_version_as_of_time(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
-    """Table version as of time of the ``commit_log`` table in `data_dir` (see `table_version_as_of_time_from`)."""
+    """Version current at `as_of` of each table in the ``commit_log`` table in `data_dir` (see `table_version_as_of_time_from`)."""
     return table_version_as_of_time_from(read_log(spark, data_dir), as_of=as_of)
 
 
@@ -466,7 +466,7 @@ def table_schema_history_from(lines: DataFrame) -> DataFrame:
 
 
 def table_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table schema history of the ``commit_log`` table in `data_dir` (see `table_schema_history_from`)."""
+    """Schema history of each table in the ``commit_log`` table in `data_dir` (see `table_schema_history_from`)."""
     return table_schema_history_from(read_log(spark, data_dir))
 
 
@@ -513,7 +513,7 @@ def table_write_volume_daily_from(lines: DataFrame) -> DataFrame:
     )
 
 def table_write_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table write volume daily of the ``commit_log`` table in `data_dir` (see `table_write_volume_daily_from`)."""
+    """Daily write volume of each table in the ``commit_log`` table in `data_dir` (see `table_write_volume_daily_from`)."""
     return table_write_volume_daily_from(read_log(spark, data_dir))
 
 
@@ -558,5 +558,5 @@ def table_partition_stats_from(lines: DataFrame) -> DataFrame:
 
 
 def table_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table partition stats of the ``commit_log`` table in `data_dir` (see `table_partition_stats_from`)."""
+    """Per-partition stats of each table in the ``commit_log`` table in `data_dir` (see `table_partition_stats_from`)."""
     return table_partition_stats_from(read_log(spark, data_dir))
