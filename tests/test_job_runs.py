@@ -97,3 +97,13 @@ def test_etl_page_filter_reaches_scan(spark, sf):
 def test_state_changes_match_duckdb(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(J.job_run_state_changes(spark, d), d, J.JOB_RUN_STATE_CHANGES_SQL)
+
+
+def test_etl_writes_snappy_parquet(spark, sf, tmp_dir):
+    import os
+
+    path = f"{tmp_dir}/etl"
+    out = J.job_run_etl(spark, sf, path=path)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".snappy.parquet") for f in files)
+    assert out.count() == spark.read.parquet(path).count()
