@@ -275,3 +275,55 @@ def dag_run_start_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.groupBy("dag_id", utc_date("data_interval_end").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.avg(delay).alias("mean_delay_seconds"), F.max(delay).alias("max_delay_seconds")
     )
+
+
+DAG_RUN_BACKFILL_PLAN_SQL = """
+WITH s AS (SELECT dag_id, data_interval_start AS st, data_interval_end AS en FROM dag_runs
+           WHERE run_type = 'scheduled' AND data_interval_start IS NOT NULL AND data_interval_end IS NOT NULL),
+c AS (SELECT *, max(en) OVER (PARTITION BY dag_id ORDER BY st, en ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS covered FROM s),
+gaps AS (SELECT dag_id, epoch_us(covered) AS g0, epoch_us(st) AS g1 FROM c WHERE st > covered),
+lens AS (SELECT dag_id, epoch_us(en) - epoch_us(st) AS l, count(*) AS n FROM s GROUP BY 1, 2),
+len AS (SELECT dag_id, arg_max(l, (n, -l)) AS l FROM lens WHERE l > 0 GROUP BY 1),
+p AS (SELECT g.dag_id, g.g0, g.g1, len.l, unnest(range(0, CAST(ceil((g.g1 - g.g0) / len.l) AS BIGINT))) AS i
+      FROM gaps g JOIN len USING (dag_id))
+SELECT dag_id, make_timestamp(g0 + i * l) AS interval_start, make_timestamp(least(g0 + (i + 1) * l, g1)) AS interval_end
+FROM p
+"""
+
+
+def dag_run_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals a backfill must create to close each schedule gap, at the workflow's usual interval length.
+
+    The interval length of a workflow is the most common (end - start) of its
+    scheduled runs (ties: the shorter). Each gap found by `dag_schedule_gaps` is
+    cut into consecutive intervals of that length from the gap's start, the last
+    one ending at the gap's end. One row per interval: dag_id, interval_start,
+    interval_end. Each gap expands by a generator, so no rows meet in a join
+    except the one-row-per-workflow length table.
+    """
+    runs = read_dag_runs(spark, data_dir).where(
+        (F.col("run_type") == "scheduled") & F.col("data_interval_start").isNotNull() & F.col("data_interval_end").isNotNull()
+    )
+    span = F.unix_micros("data_interval_end") - F.unix_micros("data_interval_start")
+    lengths = (
+        runs.select("dag_id", span.alias("l"))
+        .where(F.col("l") > 0)
+        .groupBy("dag_id", "l")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("dag_id")
+        .agg(F.max_by("l", F.struct(F.col("n"), -F.col("l"))).alias("l"))
+    )
+    gaps = dag_schedule_gaps(spark, data_dir).select(
+        "dag_id", F.unix_micros("gap_start").alias("g0"), F.unix_micros("gap_end").alias("g1")
+    )
+    steps = F.ceil((F.col("g1") - F.col("g0")) / F.col("l")).cast("long")
+    planned = gaps.join(lengths, "dag_id").select(
+        "dag_id", "g0", "g1", "l", F.explode(F.sequence(F.lit(0).cast("long"), steps - 1)).alias("i")
+    )
+    start = F.col("g0") + F.col("i") * F.col("l")
+    return planned.select(
+        "dag_id",
+        F.timestamp_micros(start).alias("interval_start"),
+        F.timestamp_micros(F.least(start + F.col("l"), F.col("g1"))).alias("interval_end"),
+    )

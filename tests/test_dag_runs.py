@@ -17,6 +17,7 @@ CASES = [
     (D.dag_schedule_gaps, D.DAG_SCHEDULE_GAPS_SQL),
     (D.dag_conf_target_tables, D.DAG_CONF_TARGET_TABLES_SQL),
     (D.dag_run_start_delay, D.DAG_RUN_START_DELAY_SQL),
+    (D.dag_run_backfill_plan, D.DAG_RUN_BACKFILL_PLAN_SQL),
 ]
 
 
