@@ -405,3 +405,82 @@ def job_run_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("exported_at").alias("last_exported_at"),
     )
     return per_run.where(F.col("n_states") > 1)
+
+
+SLA_WINDOW_DAYS = 28
+SLA_MIN_HISTORY = 5
+
+JOB_RUN_SLA_BREACHES_SQL = (
+    _LATEST_SQL
+    + """,
+ok AS (SELECT JobName, CAST(timezone('Asia/Seoul', StartedOn) AS DATE) AS d, ExecutionTime AS x FROM lat
+       WHERE JobRunState = 'SUCCEEDED' AND ExecutionTime IS NOT NULL AND StartedOn IS NOT NULL),
+r AS (SELECT Id, JobName, CAST(timezone('Asia/Seoul', StartedOn) AS DATE) AS d, StartedOn, JobRunState, ExecutionTime
+      FROM lat WHERE ExecutionTime IS NOT NULL AND StartedOn IS NOT NULL),
+b AS (SELECT r.Id, count(*) AS n, quantile_cont(ok.x, 0.95) AS p95
+      FROM r JOIN ok ON ok.JobName = r.JobName AND ok.d < r.d AND ok.d >= r.d - 28 GROUP BY r.Id)
+SELECT r.Id AS id, r.JobName AS job_name, r.d AS run_date, r.StartedOn AT TIME ZONE 'UTC' AS started_on,
+       r.JobRunState AS job_run_state, r.ExecutionTime AS execution_time, b.n AS baseline_runs,
+       b.p95 AS baseline_p95_seconds, CASE WHEN b.p95 > 0 THEN r.ExecutionTime / b.p95 END AS excess_ratio
+FROM r JOIN b USING (Id)
+WHERE b.n >= 5 AND r.ExecutionTime > b.p95
+"""
+)
+
+
+def sla_breaches(latest: DataFrame, window_days: int = SLA_WINDOW_DAYS, min_history: int = SLA_MIN_HISTORY) -> DataFrame:
+    """Runs slower than the 95th percentile of their job's successful runs on the preceding days.
+
+    `latest` holds one record per run (CamelCase fields, as from `latest_runs`).
+    A run's baseline is every successful run of the same job that started on one
+    of the `window_days` Seoul days before the run's own day, so only earlier work
+    sets the bar and a run never judges itself. Runs with fewer than `min_history`
+    baseline runs are not judged. The percentile is exact (linear interpolation).
+
+    Successful runs are first reduced to counts per (job, day, execution time);
+    that histogram is copied forward to the days it serves and merged per
+    (job, day) with a weighted percentile, which aggregates map-side. A job
+    holding a third of all runs is thereby split over its days, and every run
+    meets its baseline in one equi-join on (job, day). The narrowed runs are
+    checkpointed once, so both sides read them instead of resolving runs twice.
+    """
+    timed = (
+        latest.where(F.col("ExecutionTime").isNotNull() & F.col("StartedOn").isNotNull())
+        .select("Id", "JobName", "StartedOn", "JobRunState", "ExecutionTime", local_date("StartedOn", SEOUL).alias("run_date"))
+        .checkpoint()
+    )
+    hist = (
+        timed.where(F.col("JobRunState") == "SUCCEEDED")
+        .groupBy("JobName", "run_date", "ExecutionTime")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    served = hist.select(
+        "JobName",
+        F.explode(F.sequence(F.date_add("run_date", 1), F.date_add("run_date", window_days))).alias("run_date"),
+        "ExecutionTime",
+        "n",
+    )
+    baseline = served.groupBy("JobName", "run_date").agg(
+        F.sum("n").alias("baseline_runs"),
+        F.percentile(F.col("ExecutionTime"), F.lit(0.95), F.col("n")).alias("baseline_p95_seconds"),
+    )
+    judged = timed.join(baseline, ["JobName", "run_date"]).where(
+        (F.col("baseline_runs") >= min_history) & (F.col("ExecutionTime") > F.col("baseline_p95_seconds"))
+    )
+    p95 = F.col("baseline_p95_seconds")
+    return judged.select(
+        F.col("Id").alias("id"),
+        F.col("JobName").alias("job_name"),
+        "run_date",
+        F.col("StartedOn").alias("started_on"),
+        F.col("JobRunState").alias("job_run_state"),
+        F.col("ExecutionTime").alias("execution_time"),
+        "baseline_runs",
+        "baseline_p95_seconds",
+        F.when(p95 > 0, F.col("ExecutionTime") / p95).alias("excess_ratio"),
+    )
+
+
+def job_run_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose execution time exceeds their job's trailing 95th percentile over the previous 28 days' successes."""
+    return sla_breaches(_latest(spark, data_dir))

@@ -17,6 +17,7 @@ CASES = [
     (J.job_run_retry_chains, J.JOB_RUN_RETRY_CHAINS_SQL),
     (J.job_run_page_validation, J.JOB_RUN_PAGE_VALIDATION_SQL),
     (J.job_run_etl, J.JOB_RUN_ETL_SQL),
+    (J.job_run_sla_breaches, J.JOB_RUN_SLA_BREACHES_SQL),
 ]
 
 
@@ -107,3 +108,25 @@ def test_etl_writes_snappy_parquet(spark, sf, tmp_dir):
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert files and all(f.endswith(".snappy.parquet") for f in files)
     assert out.count() == spark.read.parquet(path).count()
+
+
+def test_sla_breaches_rules(spark):
+    # Made-up runs of one job. Days are Seoul days; 16:00 UTC is already the next day in Seoul.
+    utc = dt.timezone.utc
+    rows = [(i, "a", dt.datetime(2024, 1, d, 3, tzinfo=utc), "SUCCEEDED", x) for i, (d, x) in enumerate(
+        [(1, 10), (2, 20), (3, 30), (4, 40), (5, 50)], start=1)]
+    rows += [
+        (6, "a", dt.datetime(2024, 1, 5, 16, tzinfo=utc), "SUCCEEDED", 1),  # Seoul 6 Jan: not in its own baseline
+        (7, "a", dt.datetime(2024, 1, 6, 3, tzinfo=utc), "SUCCEEDED", 49),  # above p95 = 48
+        (8, "a", dt.datetime(2024, 1, 6, 4, tzinfo=utc), "SUCCEEDED", 48),  # equal: no breach
+        (9, "a", dt.datetime(2024, 1, 6, 5, tzinfo=utc), "FAILED", 60),
+        (10, "a", dt.datetime(2024, 1, 5, 5, tzinfo=utc), "FAILED", 1000),  # four earlier runs only
+        (11, "a", dt.datetime(2024, 2, 10, 3, tzinfo=utc), "SUCCEEDED", 1000),  # window over by then
+        (12, "a", dt.datetime(2024, 1, 7, 3, tzinfo=utc), "RUNNING", None),
+    ]
+    latest = spark.createDataFrame(rows, "Id long, JobName string, StartedOn timestamp, JobRunState string, ExecutionTime int")
+    got = {r.id: r for r in J.sla_breaches(latest).collect()}
+    assert sorted(got) == [7, 9]
+    assert got[7].baseline_runs == 5 and got[7].baseline_p95_seconds == pytest.approx(48.0)
+    assert got[9].run_date == dt.date(2024, 1, 6) and got[9].excess_ratio == pytest.approx(60 / 48)
+    assert not J.sla_breaches(latest, min_history=6).collect()
