@@ -123,3 +123,29 @@ def prior_max(
         .withColumn(out, F.greatest(F.col("__local"), F.col("__carry")))
         .drop("__b", "__v", "__local", "__carry")
     )
+
+
+def prior_sum(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column | str, bucket: Column, out: str) -> DataFrame:
+    """Add `out`: the sum of `value` over earlier rows of the same group in `order` (0 for the first row).
+
+    `bucket` must not decrease along `order` within a group. As in `prior_max`,
+    each (group, bucket) is scanned by its own window and the totals of all
+    earlier buckets are carried in from a per-group table of bucket totals, so a
+    group holding a third of all rows is still summed by many tasks. Null values
+    count as 0.
+    """
+    groups = list(groups)
+    val = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumn("__b", bucket).withColumn("__v", F.coalesce(val, F.lit(0)))
+    within = Window.partitionBy(*groups, "__b").orderBy(*[F.col(o) for o in order])
+    scanned = rows.withColumn(
+        "__local", F.coalesce(F.sum("__v").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    per_bucket = scanned.groupBy(*groups, "__b").agg(F.sum("__v").alias("__bsum"))
+    before_bucket = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*groups, "__b", F.coalesce(F.sum("__bsum").over(before_bucket), F.lit(0)).alias("__carry"))
+    return (
+        scanned.join(carried, groups + ["__b"], "left")
+        .withColumn(out, F.col("__local") + F.col("__carry"))
+        .drop("__b", "__v", "__local", "__carry")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.time import utc_date
+from lakeshore.operators.windows import prior_sum
 from lakeshore.sources.commit_log import FILE_STATS, parse_actions, version_of
 from lakeshore.sources.files import load
 
@@ -560,3 +561,61 @@ def table_partition_stats_from(lines: DataFrame) -> DataFrame:
 def table_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-partition stats of each table in the ``commit_log`` table in `data_dir` (see `table_partition_stats_from`)."""
     return table_partition_stats_from(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- compaction
+
+COMPACTION_SMALL_BYTES = 8_388_608
+COMPACTION_TARGET_BYTES = 134_217_728
+COMPACTION_BUCKETS = 64
+
+
+def compaction_order_bucket(path: F.Column, buckets: int = COMPACTION_BUCKETS) -> F.Column:
+    """The slice of a partition's small files that a file falls in; files are binned in (slice, path) order."""
+    return F.pmod(F.xxhash64(path), F.lit(buckets))
+
+
+def table_compaction_plan_from(
+    lines: DataFrame,
+    small_bytes: int = COMPACTION_SMALL_BYTES,
+    target_bytes: int = COMPACTION_TARGET_BYTES,
+    buckets: int = COMPACTION_BUCKETS,
+) -> DataFrame:
+    """Which small live files of each table partition to rewrite together, in bins of about `target_bytes`.
+
+    Live files under `small_bytes` are laid end to end per (table, partition) in
+    (slice, path) order, where the slice is a hash of the path into `buckets`
+    values; a file goes to bin floor(start offset / target_bytes), so a bin holds
+    at least `target_bytes` of input unless it is the partition's last, and at
+    most `target_bytes` plus one small file. The offsets are running sums split
+    by slice (see `prior_sum`), so a partition holding a third of all files is
+    still binned by many tasks. Only bins of two or more files are returned: one
+    row per file with its bin's file count and bytes; rewriting a bin replaces
+    bin_files files with one.
+    """
+    live = live_files_from(parse_actions(lines, ("add", "remove")))
+    entries = F.array_sort(
+        F.map_entries(F.coalesce(F.col("partition_values"), F.create_map().cast("map<string,string>")))
+    )
+    small = live.where(F.col("size").isNotNull() & (F.col("size") < F.lit(small_bytes))).select(
+        "table_path", entries.alias("pv"), "path", F.col("size").cast("long").alias("size"),
+        compaction_order_bucket(F.col("path"), buckets).alias("slice"),
+    )
+    placed = prior_sum(small, ["table_path", "pv"], ["slice", "path"], "size", F.col("slice"), "offset").withColumn(
+        "bin", F.floor(F.col("offset") / F.lit(target_bytes)).cast("long")
+    )
+    bins = placed.groupBy("table_path", "pv", "bin").agg(
+        F.count(F.lit(1)).alias("bin_files"), F.sum("size").cast("long").alias("bin_bytes")
+    )
+    return (
+        placed.join(bins.where(F.col("bin_files") >= 2), ["table_path", "pv", "bin"])
+        .select(
+            "table_path", F.map_from_entries("pv").alias("partition_values"), "bin", "path", "size", "bin_files",
+            "bin_bytes",
+        )
+    )
+
+
+def table_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compaction bins of small live files per table partition in the ``commit_log`` table in `data_dir`."""
+    return table_compaction_plan_from(read_log(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.text import snake_case
 from lakeshore.operators.basic import filter_local_date, flatten_nested, snake_case_columns
 from lakeshore.operators.grouping import ordered_concat
-from lakeshore.operators.windows import prior_max, sessionize, tumbling_counts
+from lakeshore.operators.windows import prior_max, prior_sum, sessionize, tumbling_counts
 from lakeshore.sources.tables import VersionNotFoundError, overwrite_table, read_table, read_version, versions, write_table
 
 GAP = 30 * 60 * 1_000_000
@@ -65,6 +65,19 @@ def test_prior_max_matches_brute_force(spark, rows, width):
     assert sorted(tuple(r) for r in got.select("g", "o", "v", "m").collect()) == want
 
 
+@settings(max_examples=10, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "q"]), st.integers(0, 1000), st.one_of(st.none(), st.integers(0, 50))),
+                  min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])),
+    width=st.sampled_from([1, 7, 100, 5000]),
+)
+def test_prior_sum_matches_brute_force(spark, rows, width):
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = prior_sum(df, ["g"], ["o"], "v", F.floor(F.col("o") / width).cast("long"), "s")
+    want = sorted((g, o, v, sum(v2 or 0 for g2, o2, v2 in rows if g2 == g and o2 < o)) for g, o, v in rows)
+    assert sorted(tuple(r) for r in got.select("g", "o", "v", "s").collect()) == want
+
+
 def test_prior_max_rows_frame_with_ties(spark):
     rows = [("g", 1, 1, 5), ("g", 1, 2, 7), ("g", 2, 0, 1), ("g", 9, 9, 3)]
     df = spark.createDataFrame(rows, "g string, a long, b long, v long")

@@ -111,3 +111,32 @@ def test_log_folders_feed_the_same_jobs(spark, tmp_dir):
     assert history == {0: ("WRITE", "ErrorIfExists", 2), 1: ("DELETE", None, None)}
     cols = [(r.position, r.column_name, r.column_type) for r in L.table_schema_history_from(lines).collect()]
     assert cols == [(0, "name", "string"), (1, "age", "long")]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_compaction_plan_matches_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    small, target = 8_388_608, 10_000_000
+    lines = L.read_log(spark, data_dir)
+    got = L.table_compaction_plan_from(lines, small_bytes=small, target_bytes=target).toPandas()
+    live = (
+        L.table_live_files_from(lines)
+        .where(F.col("size") < small)
+        .select("table_path", "partition_values", "path", "size", L.compaction_order_bucket(F.col("path")).alias("slice"))
+        .toPandas()
+    )
+    live["pv"] = live.partition_values.map(lambda m: tuple(sorted((m or {}).items())))
+    want = []
+    for (table, pv), grp in live.groupby(["table_path", "pv"]):
+        grp = grp.sort_values(["slice", "path"])
+        bins = ((grp["size"].cumsum() - grp["size"]) // target).tolist()
+        for b in set(bins):
+            members = grp[[x == b for x in bins]]
+            if len(members) >= 2:
+                want += [(table, pv, b, p, int(z), len(members), int(members["size"].sum()))
+                         for p, z in zip(members.path, members["size"])]
+    have = [(r.table_path, tuple(sorted((r.partition_values or {}).items())), r.bin, r.path, r.size, r.bin_files, r.bin_bytes)
+            for r in got.itertuples()]
+    assert sorted(have) == sorted(want)
+    assert want, "the sample tables should give at least one bin"
+    assert (got.bin_bytes < target + small).all()
