@@ -619,3 +619,75 @@ def table_compaction_plan_from(
 def table_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compaction bins of small live files per table partition in the ``commit_log`` table in `data_dir`."""
     return table_compaction_plan_from(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- vacuum
+
+VACUUM_RETENTION_HOURS = 168
+
+TABLE_VACUUM_CANDIDATES_SQL = (
+    _LINES_SQL
+    + """,
+e AS (SELECT table_path, version, line_no, coalesce(json_type(line, '$.add') = 'OBJECT', false) AS is_add,
+             coalesce(json_extract_string(line, '$.add.path'), json_extract_string(line, '$.remove.path')) AS path,
+             CAST(json_extract(line, '$.remove.deletionTimestamp') AS BIGINT) AS del_ts,
+             CAST(json_extract(line, '$.remove.size') AS BIGINT) AS size
+      FROM l WHERE json_type(line, '$.add') = 'OBJECT' OR json_type(line, '$.remove') = 'OBJECT'),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_path, path ORDER BY version DESC, line_no DESC) AS rn FROM e),
+n AS (SELECT table_path, max(CAST(json_extract(line, '$.commitInfo.timestamp') AS BIGINT)) AS now_ms
+      FROM l WHERE json_type(line, '$.commitInfo') = 'OBJECT' GROUP BY 1)
+SELECT r.table_path, r.path, r.version AS removed_version,
+       make_timestamp(coalesce(r.del_ts, 0) * 1000) AS deleted_at, r.size
+FROM r JOIN n USING (table_path)
+WHERE r.rn = 1 AND NOT r.is_add AND coalesce(r.del_ts, 0) < n.now_ms - 604800000
+"""
+)
+
+
+def table_vacuum_candidates_from(lines: DataFrame, retention_hours: int = VACUUM_RETENTION_HOURS) -> DataFrame:
+    """Removed files a vacuum may delete: tombstones older than the retention before the table's newest commit.
+
+    A file qualifies when its last action, in (version, line_no) order, is a
+    remove whose deletion time lies more than `retention_hours` before the
+    greatest commit timestamp of its table; a remove without a deletion time
+    counts as removed at time 0. A path added again after its removal is live and
+    never listed. Tables without commit timestamps have no reference time and
+    give no rows. The last action per file is one aggregation with map-side
+    partial aggregation; the reference times are one row per table.
+    """
+    a = parse_actions(lines, ("commitInfo", "add", "remove"))
+    events = a.where(F.col("add").isNotNull() | F.col("remove").isNotNull()).select(
+        "table_path",
+        F.coalesce(F.col("add.path"), F.col("remove.path")).alias("path"),
+        "version",
+        "line_no",
+        F.col("add").isNotNull().alias("is_add"),
+        F.coalesce(F.col("remove.deletionTimestamp"), F.lit(0)).alias("del_ts"),
+        F.col("remove.size").alias("size"),
+    )
+    last = events.groupBy("table_path", "path").agg(
+        F.max_by(F.struct("is_add", "version", "del_ts", "size"), F.struct("version", "line_no")).alias("last")
+    )
+    now = (
+        a.where(F.col("commitInfo.timestamp").isNotNull())
+        .groupBy("table_path")
+        .agg(F.max("commitInfo.timestamp").alias("now_ms"))
+    )
+    retention_ms = retention_hours * 3_600_000
+    return (
+        last.where(~F.col("last.is_add"))
+        .join(now, "table_path")
+        .where(F.col("last.del_ts") < F.col("now_ms") - F.lit(retention_ms))
+        .select(
+            "table_path",
+            "path",
+            F.col("last.version").alias("removed_version"),
+            F.timestamp_millis(F.col("last.del_ts")).alias("deleted_at"),
+            F.col("last.size").alias("size"),
+        )
+    )
+
+
+def table_vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacuum dry run over the ``commit_log`` table in `data_dir` (see `table_vacuum_candidates_from`)."""
+    return table_vacuum_candidates_from(read_log(spark, data_dir))

@@ -20,6 +20,7 @@ CASES = [
     (L.table_schema_history, L.TABLE_SCHEMA_HISTORY_SQL),
     (L.table_write_volume_daily, L.TABLE_WRITE_VOLUME_DAILY_SQL),
     (L.table_partition_stats, L.TABLE_PARTITION_STATS_SQL),
+    (L.table_vacuum_candidates, L.TABLE_VACUUM_CANDIDATES_SQL),
 ]
 
 
@@ -140,3 +141,27 @@ def test_compaction_plan_matches_brute_force(spark, request, which):
     assert sorted(have) == sorted(want)
     assert want, "the sample tables should give at least one bin"
     assert (got.bin_bytes < target + small).all()
+
+
+def test_vacuum_candidates_rules(spark):
+    # A made-up log: times in milliseconds, the newest commit at day 10.
+    day = 86_400_000
+
+    def remove(path, ts=None):
+        r = {"path": path, "size": 7}
+        if ts is not None:
+            r["deletionTimestamp"] = ts
+        return {"remove": r}
+
+    log = _log(spark, {
+        0: [{"commitInfo": {"timestamp": 1 * day}}, {"add": {"path": "a", "size": 1}}, {"add": {"path": "b", "size": 2}},
+         {"add": {"path": "c", "size": 3}}, {"add": {"path": "d", "size": 4}}],
+        1: [{"commitInfo": {"timestamp": 2 * day}}, remove("a", 2 * day), remove("b", 2 * day), remove("c"),
+         remove("d", 3 * day)],
+        2: [{"commitInfo": {"timestamp": 10 * day}}, {"add": {"path": "b", "size": 5}}],
+    })
+    got = {r.path: r for r in L.table_vacuum_candidates_from(log).collect()}
+    assert sorted(got) == ["a", "c"]  # b was added again; d is exactly at the retention edge
+    assert got["a"].removed_version == 1 and got["a"].size == 7
+    assert got["c"].deleted_at == dt.datetime(1970, 1, 1)
+    assert sorted(r.path for r in L.table_vacuum_candidates_from(log, retention_hours=0).collect()) == ["a", "c", "d"]
