@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.time import local_date
+from lakeshore.functions.time import duration_micros, local_date
 from lakeshore.operators.basic import filter_local_date, snake_case_columns, to_local_time
 from lakeshore.operators.grouping import chain_roots
+from lakeshore.operators.windows import prior_sum
 from lakeshore.session import work_dir
 from lakeshore.sources.job_runs import JOB_RUN_FIELDS, job_run_entries, read_job_run_pages
 from lakeshore.sources.tables import export_parquet
@@ -484,3 +485,52 @@ def sla_breaches(latest: DataFrame, window_days: int = SLA_WINDOW_DAYS, min_hist
 def job_run_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose execution time exceeds their job's trailing 95th percentile over the previous 28 days' successes."""
     return sla_breaches(_latest(spark, data_dir))
+
+
+JOB_RUN_PEAK_CONCURRENCY_SQL = (
+    _LATEST_SQL
+    + """,
+r AS (SELECT JobName, StartedOn AS s, CompletedOn AS e FROM lat
+      WHERE StartedOn IS NOT NULL AND CompletedOn IS NOT NULL AND CompletedOn > StartedOn),
+c AS (SELECT a.JobName, a.s, count(*) AS running
+      FROM r a JOIN r b ON b.JobName = a.JobName AND b.s <= a.s AND b.e > a.s GROUP BY a.JobName, a.s)
+SELECT JobName AS job_name, CAST(timezone('Asia/Seoul', s) AS DATE) AS run_date,
+       (SELECT count(*) FROM r x WHERE x.JobName = c.JobName
+          AND CAST(timezone('Asia/Seoul', x.s) AS DATE) = CAST(timezone('Asia/Seoul', c.s) AS DATE)) AS runs_started,
+       max(running) AS peak_concurrency
+FROM c GROUP BY 1, 2, 3
+"""
+)
+
+
+def peak_concurrency(latest: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Per job and Seoul day: runs started and the most runs of the job running at once at any of those starts.
+
+    Only runs with both times and a positive duration count; a run is running
+    from its start up to, not including, its completion. Starts and completions
+    become +1 and -1 events, and the number running after each event is a running
+    sum ordered by time (completions first at equal times), computed per time
+    bucket with earlier buckets' totals carried in (see `prior_sum`), so a job
+    holding a third of all runs is swept by many tasks.
+    """
+    runs = latest.where(
+        F.col("StartedOn").isNotNull() & F.col("CompletedOn").isNotNull() & (F.col("CompletedOn") > F.col("StartedOn"))
+    )
+    events = runs.select("JobName", F.col("StartedOn").alias("t"), F.lit(1).alias("delta")).unionByName(
+        runs.select("JobName", F.col("CompletedOn").alias("t"), F.lit(-1).alias("delta"))
+    )
+    width = duration_micros(bucket)
+    swept = prior_sum(
+        events, ["JobName"], ["t", "delta"], "delta", F.floor(F.unix_micros("t") / F.lit(width)).cast("long"), "before"
+    )
+    starts = swept.where(F.col("delta") == 1).select(
+        "JobName", local_date("t", SEOUL).alias("run_date"), (F.col("before") + 1).alias("running")
+    )
+    return starts.groupBy(F.col("JobName").alias("job_name"), "run_date").agg(
+        F.count(F.lit(1)).alias("runs_started"), F.max("running").cast("long").alias("peak_concurrency")
+    )
+
+
+def job_run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs of each job overlapped at most on each Seoul day, to size worker pools and spot pile-ups."""
+    return peak_concurrency(_latest(spark, data_dir))

@@ -18,6 +18,7 @@ CASES = [
     (J.job_run_page_validation, J.JOB_RUN_PAGE_VALIDATION_SQL),
     (J.job_run_etl, J.JOB_RUN_ETL_SQL),
     (J.job_run_sla_breaches, J.JOB_RUN_SLA_BREACHES_SQL),
+    (J.job_run_peak_concurrency, J.JOB_RUN_PEAK_CONCURRENCY_SQL),
 ]
 
 
@@ -130,3 +131,22 @@ def test_sla_breaches_rules(spark):
     assert got[7].baseline_runs == 5 and got[7].baseline_p95_seconds == pytest.approx(48.0)
     assert got[9].run_date == dt.date(2024, 1, 6) and got[9].excess_ratio == pytest.approx(60 / 48)
     assert not J.sla_breaches(latest, min_history=6).collect()
+
+
+@pytest.mark.parametrize("bucket", ["1 minute", "1 hour", "1 day"])
+def test_peak_concurrency_rules(spark, bucket):
+    # Made-up runs of one job on one Seoul day (UTC morning).
+    def t(h, m=0):
+        return dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "a", t(0), t(2)),
+        (2, "a", t(1), t(1, 30)),
+        (3, "a", t(1, 30), t(3)),  # starts as run 2 ends: 2 is no longer running
+        (4, "a", t(1, 30), t(1, 45)),  # starts with run 3: three running
+        (5, "a", t(5), t(5)),  # zero length: not counted
+        (6, "a", t(6), None),
+    ]
+    latest = spark.createDataFrame(rows, "Id long, JobName string, StartedOn timestamp, CompletedOn timestamp")
+    got = J.peak_concurrency(latest, bucket).collect()
+    assert [(r.job_name, r.run_date, r.runs_started, r.peak_concurrency) for r in got] == [("a", dt.date(2024, 1, 1), 4, 3)]
