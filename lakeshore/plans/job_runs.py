@@ -10,6 +10,7 @@ runs is still spread over every task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +30,26 @@ FINAL_STATES = ("SUCCEEDED", "FAILED", "TIMEOUT", "ERROR", "STOPPED")
 _ENTRY_FIELDS = [f.name for f in JOB_RUN_FIELDS]
 
 
-def latest_runs(pages: DataFrame) -> DataFrame:
+def latest_runs(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct run Id from the copy with the greatest LastModifiedOn.
 
     Ties go to the later export time, then the greater export id; a null
     LastModifiedOn loses to any other. All pages count. Columns are the entry's
-    fields (CamelCase) plus export_id and exported_at of the winning copy.
+    fields (CamelCase; only `fields` when given) plus export_id and exported_at
+    of the winning copy. Naming the fields a job needs keeps the scan narrow.
     """
-    entries = job_run_entries(pages).where(F.col("Id").isNotNull())
+    keep = list(_ENTRY_FIELDS if fields is None else dict.fromkeys(["Id", *fields]))
+    read = None if fields is None else list(dict.fromkeys([*keep, "LastModifiedOn"]))
+    entries = job_run_entries(pages, fields=read).where(F.col("Id").isNotNull())
     rank = F.struct(
         F.col("LastModifiedOn").isNotNull(), F.col("LastModifiedOn"), F.col("exported_at"), F.col("export_id")
     )
-    copy = F.struct(*[F.col(c) for c in _ENTRY_FIELDS], F.col("export_id"), F.col("exported_at"))
+    copy = F.struct(*[F.col(c) for c in keep], F.col("export_id"), F.col("exported_at"))
     return entries.groupBy("Id").agg(F.max_by(copy, rank).alias("w")).select("w.*")
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_runs(read_job_run_pages(spark, data_dir))
+def _latest(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return latest_runs(read_job_run_pages(spark, data_dir), fields or None)
 
 
 _LATEST_SQL = """
@@ -72,7 +76,9 @@ FROM lat
 
 def job_run_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every run: the most recently modified copy across exports, times in UTC."""
-    return _latest(spark, data_dir).select(
+    fields = ("JobName", "Attempt", "PreviousRunId", "StartedOn", "CompletedOn", "LastModifiedOn", "JobRunState",
+              "ExecutionTime", "DPUSeconds", "ErrorMessage")
+    return _latest(spark, data_dir, *fields).select(
         F.col("Id").alias("id"),
         F.col("JobName").alias("job_name"),
         F.col("Attempt").alias("attempt"),
@@ -110,7 +116,7 @@ FROM lat
 
 def job_run_arguments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected arguments of each run's winning copy as their own columns, plus the argument count."""
-    lat = _latest(spark, data_dir)
+    lat = _latest(spark, data_dir, "JobName", "Arguments")
     args = F.col("Arguments")
     return lat.select(
         F.col("Id").alias("id"),
@@ -131,7 +137,7 @@ FROM lat WHERE JobRunState IN ('FAILED', 'TIMEOUT', 'ERROR') GROUP BY 1, 2, 3
 
 def job_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs per job, failure state and exact error message (null messages grouped together)."""
-    lat = _latest(spark, data_dir).where(F.col("JobRunState").isin(*FAILED_STATES))
+    lat = _latest(spark, data_dir, "JobName", "JobRunState", "ErrorMessage").where(F.col("JobRunState").isin(*FAILED_STATES))
     return lat.groupBy(
         F.col("JobName").alias("job_name"), F.col("JobRunState").alias("job_run_state"), F.col("ErrorMessage").alias("error_message")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -143,7 +149,9 @@ def job_duration_percentiles_approx(spark: SparkSession, data_dir: str, accuracy
     The percentile sketch is merged across tasks (rank error about 1/accuracy),
     so a job with a third of all runs is still summarised in parallel.
     """
-    lat = _latest(spark, data_dir).where((F.col("JobRunState") == "SUCCEEDED") & F.col("ExecutionTime").isNotNull())
+    lat = _latest(spark, data_dir, "JobName", "JobRunState", "ExecutionTime").where(
+        (F.col("JobRunState") == "SUCCEEDED") & F.col("ExecutionTime").isNotNull()
+    )
     q = F.percentile_approx(F.col("ExecutionTime"), [0.5, 0.95], accuracy)
     return lat.groupBy(F.col("JobName").alias("job_name")).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "job_name", "n", F.col("q")[0].cast("double").alias("p50_seconds"), F.col("q")[1].cast("double").alias("p95_seconds")
@@ -169,7 +177,9 @@ FROM lat WHERE StartedOn IS NOT NULL GROUP BY 1, 2
 
 def job_run_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and Seoul calendar day of the start: runs, how they ended, execution and DPU seconds."""
-    lat = _latest(spark, data_dir).where(F.col("StartedOn").isNotNull())
+    lat = _latest(
+        spark, data_dir, "JobName", "StartedOn", "CompletedOn", "JobRunState", "ExecutionTime", "DPUSeconds"
+    ).where(F.col("StartedOn").isNotNull())
     state = F.col("JobRunState")
     return lat.groupBy(F.col("JobName").alias("job_name"), local_date("StartedOn", SEOUL).alias("run_date")).agg(
         F.count(F.lit(1)).alias("runs"),
@@ -218,7 +228,7 @@ def job_run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     found by pointer jumping (see `chain_roots`), so chain depth is not bounded;
     runs on a parent cycle have no root and are left out.
     """
-    lat = _latest(spark, data_dir)
+    lat = _latest(spark, data_dir, "JobName", "Attempt", "PreviousRunId", "StartedOn", "JobRunState")
     roots = chain_roots(lat.select(F.col("Id").alias("id"), F.col("PreviousRunId").alias("parent")))
     members = roots.join(lat.withColumnRenamed("Id", "id"), "id")
     order = F.struct(F.col("Attempt"), F.col("StartedOn"), F.col("id"))
@@ -484,7 +494,7 @@ def sla_breaches(latest: DataFrame, window_days: int = SLA_WINDOW_DAYS, min_hist
 
 def job_run_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose execution time exceeds their job's trailing 95th percentile over the previous 28 days' successes."""
-    return sla_breaches(_latest(spark, data_dir))
+    return sla_breaches(_latest(spark, data_dir, "JobName", "StartedOn", "JobRunState", "ExecutionTime"))
 
 
 JOB_RUN_PEAK_CONCURRENCY_SQL = (
@@ -533,4 +543,4 @@ def peak_concurrency(latest: DataFrame, bucket: str = "1 hour") -> DataFrame:
 
 def job_run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs of each job overlapped at most on each Seoul day, to size worker pools and spot pile-ups."""
-    return peak_concurrency(_latest(spark, data_dir))
+    return peak_concurrency(_latest(spark, data_dir, "JobName", "StartedOn", "CompletedOn"))

@@ -7,6 +7,8 @@ so that a read never depends on inference.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,15 +54,19 @@ def read_job_run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "job_run_pages", JOB_RUN_PAGE_SCHEMA)
 
 
-def job_run_entries(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+def job_run_entries(pages: DataFrame, max_pages: int | None = None, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per JobRuns entry, with its page's export_id, page_no and exported_at.
 
     With `max_pages`, only pages numbered below it in each export count (the
     listing's first pages); the filter sits on the page column so it reaches the scan.
+    With `fields`, only those entry fields are taken, as per-field arrays zipped
+    back together, so the Parquet scan reads just those nested columns instead of
+    every field of every run (argument maps and error texts included).
     """
     if max_pages is not None:
         pages = pages.where(F.col("page_no") < F.lit(max_pages))
-    return pages.select("export_id", "job_name", "page_no", "exported_at", F.inline("JobRuns"))
+    runs = F.col("JobRuns") if fields is None else F.arrays_zip(*[F.col("JobRuns")[f].alias(f) for f in fields])
+    return pages.select("export_id", "job_name", "page_no", "exported_at", F.inline(runs))
 
 
 def read_job_runs(spark: SparkSession, data_dir: str, job_name: str | None = None, max_pages: int | None = 10) -> DataFrame:
