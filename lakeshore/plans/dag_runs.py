@@ -327,3 +327,47 @@ def dag_run_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_micros(start).alias("interval_start"),
         F.timestamp_micros(F.least(start + F.col("l"), F.col("g1"))).alias("interval_end"),
     )
+
+
+STUCK_AFTER_HOURS = 24
+
+DAG_RUN_STUCK_RUNS_SQL = """
+WITH n AS (SELECT greatest(max(start_date), max(end_date)) AS as_of FROM dag_runs),
+w AS (SELECT *, CASE WHEN state = 'running' THEN start_date
+                     WHEN state = 'queued' THEN coalesce(data_interval_end, logical_date) END AS since
+      FROM dag_runs)
+SELECT id, dag_id, run_id, run_type, state, since AS waiting_since,
+       (epoch_us(as_of) - epoch_us(since)) / 3.6e9 AS hours_waiting, as_of
+FROM w, n WHERE since IS NOT NULL AND epoch_us(since) < epoch_us(as_of) - 24 * 3600000000
+"""
+
+
+def stuck_runs(runs: DataFrame, as_of_micros: int | None, hours: int = STUCK_AFTER_HOURS) -> DataFrame:
+    """Runs still running or queued more than `hours` before `as_of_micros` (UTC epoch microseconds).
+
+    A running run waits from its start; a queued run from the end of its data
+    interval, or its logical date when it has none. Other states and runs
+    without such a time are never stuck. A row-wise filter: no shuffle.
+    """
+    since = (
+        F.when(F.col("state") == "running", F.col("start_date"))
+        .when(F.col("state") == "queued", F.coalesce(F.col("data_interval_end"), F.col("logical_date")))
+    )
+    as_of = F.lit(as_of_micros).cast("long")
+    waited = runs.select("id", "dag_id", "run_id", "run_type", "state", since.alias("waiting_since"))
+    return waited.where(F.unix_micros("waiting_since") < as_of - F.lit(hours * 3_600_000_000)).select(
+        "*",
+        ((as_of - F.unix_micros("waiting_since")) / F.lit(3.6e9)).alias("hours_waiting"),
+        F.timestamp_micros(as_of).alias("as_of"),
+    )
+
+
+def dag_run_stuck_runs(spark: SparkSession, data_dir: str, hours: int = STUCK_AFTER_HOURS) -> DataFrame:
+    """Runs left running or queued over a day before the newest start or end in the export, for operators to clear.
+
+    The reference time is one aggregate over two columns, read first and used as
+    a literal, so the filter stays a narrow scan of the run table.
+    """
+    runs = read_dag_runs(spark, data_dir)
+    newest = runs.select(F.unix_micros(F.greatest(F.max("start_date"), F.max("end_date"))).alias("t")).first()
+    return stuck_runs(runs, newest.t if newest is not None else None, hours)

@@ -18,6 +18,7 @@ CASES = [
     (D.dag_conf_target_tables, D.DAG_CONF_TARGET_TABLES_SQL),
     (D.dag_run_start_delay, D.DAG_RUN_START_DELAY_SQL),
     (D.dag_run_backfill_plan, D.DAG_RUN_BACKFILL_PLAN_SQL),
+    (D.dag_run_stuck_runs, D.DAG_RUN_STUCK_RUNS_SQL),
 ]
 
 
@@ -78,3 +79,25 @@ def test_fan_out_nine_rows(spark):
     out = D.fan_out(df, "t").collect()
     assert len(out) == 9 and {r.table_name for r in out} == {"ea01", "eb01", "ec01"}
     assert {r.execution_date.microsecond for r in out} == {0, 1, 2}
+
+
+def test_stuck_runs_rules(spark):
+    # Made-up runs; the reference time is 2 Jan 2024 00:00 UTC.
+    day = _utc(2024, 1, 1)
+    rows = [
+        (1, "running", day - dt.timedelta(hours=1), None, None),  # 25 hours: stuck
+        (2, "running", day, None, None),  # exactly 24 hours: not stuck
+        (3, "queued", None, day - dt.timedelta(hours=2), None),  # queued since its interval end
+        (4, "queued", None, None, day - dt.timedelta(hours=3)),  # no interval: logical date
+        (5, "success", day - dt.timedelta(days=9), None, None),
+        (6, "running", None, None, None),
+    ]
+    runs = spark.createDataFrame(
+        [(i, "d", f"r{i}", "manual", s, st, e, lg) for i, s, st, e, lg in rows],
+        "id long, dag_id string, run_id string, run_type string, state string, start_date timestamp, "
+        "data_interval_end timestamp, logical_date timestamp",
+    )
+    as_of = int(_utc(2024, 1, 2).timestamp() * 1_000_000)
+    got = {r.id: r.hours_waiting for r in D.stuck_runs(runs, as_of).collect()}
+    assert got == {1: 25.0, 3: 26.0, 4: 27.0}
+    assert not D.stuck_runs(runs, None).collect()
