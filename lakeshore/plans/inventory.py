@@ -150,3 +150,69 @@ def inventory_object_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("d").alias("snapshot_date"), *OBJECT, "size_before", "size_after", "storage_class_before",
         "storage_class_after", (F.col("etag_before") != F.col("etag_after")).alias("content_changed"),
     )
+
+
+INVENTORY_STORAGE_CLASS_DAILY_SQL = """
+WITH o AS (SELECT DISTINCT ON (snapshot_date, bucket, key) snapshot_date, bucket, key, size, storage_class
+           FROM object_inventory),
+a AS (SELECT snapshot_date AS d, bucket, storage_class, count(*) AS objects, coalesce(sum(size), 0) AS bytes
+      FROM o GROUP BY 1, 2, 3),
+dd AS (SELECT snapshot_date AS d, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS p
+       FROM (SELECT DISTINCT snapshot_date FROM object_inventory)),
+cur AS (SELECT a.*, dd.p FROM a JOIN dd USING (d)),
+prv AS (SELECT dd.d, a.bucket, a.storage_class, a.objects, a.bytes FROM a JOIN dd ON a.d = dd.p)
+SELECT coalesce(c.d, v.d) AS snapshot_date, coalesce(c.bucket, v.bucket) AS bucket,
+       coalesce(c.storage_class, v.storage_class) AS storage_class,
+       coalesce(c.objects, 0) AS objects, coalesce(c.bytes, 0) AS bytes,
+       CASE WHEN v.d IS NOT NULL OR c.p IS NOT NULL THEN coalesce(c.objects, 0) - coalesce(v.objects, 0) END
+           AS objects_change,
+       CASE WHEN v.d IS NOT NULL OR c.p IS NOT NULL THEN coalesce(c.bytes, 0) - coalesce(v.bytes, 0) END AS bytes_change
+FROM cur c FULL JOIN prv v
+  ON c.d = v.d AND c.bucket IS NOT DISTINCT FROM v.bucket AND c.storage_class IS NOT DISTINCT FROM v.storage_class
+"""
+
+
+def inventory_storage_class_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects and bytes per snapshot date, bucket and storage class, with the change from the previous date.
+
+    Shows lifecycle transitions and growth per class. A class present the day
+    before but gone has a row with 0 objects; on the first date the changes are
+    null. Objects are counted once per day and then reduced to one row per
+    (date, bucket, class) with partial aggregation; only that small table is
+    joined with itself, shifted by one snapshot date (null-safe on its keys).
+    """
+    inv = read_inventory(spark, data_dir)
+    objs = inv.select("snapshot_date", "bucket", "key", "size", "storage_class").dropDuplicates(["snapshot_date", *OBJECT])
+    per_day = objs.groupBy(F.col("snapshot_date").alias("d"), "bucket", "storage_class").agg(
+        F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes")
+    )
+    dates = objs.select("snapshot_date").distinct()
+    days = dates.select(
+        F.col("snapshot_date").alias("d"), F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("p")
+    )
+    cur = per_day.join(F.broadcast(days), "d").alias("c")
+    prev = (
+        per_day.withColumnRenamed("d", "p")
+        .join(F.broadcast(days.where(F.col("p").isNotNull())), "p")
+        .select("d", "bucket", "storage_class", "objects", "bytes")
+        .alias("v")
+    )
+    on = (
+        (F.col("c.d") == F.col("v.d"))
+        & F.col("c.bucket").eqNullSafe(F.col("v.bucket"))
+        & F.col("c.storage_class").eqNullSafe(F.col("v.storage_class"))
+    )
+    both = cur.join(prev, on, "full")
+    day = F.coalesce(F.col("c.d"), F.col("v.d"))
+    has_prev = F.col("v.d").isNotNull() | F.col("c.p").isNotNull()
+    objects = F.coalesce(F.col("c.objects"), F.lit(0))
+    size = F.coalesce(F.col("c.bytes"), F.lit(0))
+    return both.select(
+        day.alias("snapshot_date"),
+        F.coalesce(F.col("c.bucket"), F.col("v.bucket")).alias("bucket"),
+        F.coalesce(F.col("c.storage_class"), F.col("v.storage_class")).alias("storage_class"),
+        objects.cast("long").alias("objects"),
+        size.alias("bytes"),
+        F.when(has_prev, objects - F.coalesce(F.col("v.objects"), F.lit(0))).cast("long").alias("objects_change"),
+        F.when(has_prev, size - F.coalesce(F.col("v.bytes"), F.lit(0))).cast("long").alias("bytes_change"),
+    )

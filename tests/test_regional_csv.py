@@ -110,3 +110,9 @@ def test_latest_snapshot_filter_reaches_scan(spark, sf):
 def test_object_drift_matches_duckdb(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(I.inventory_object_drift(spark, d), d, I.INVENTORY_OBJECT_DRIFT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_storage_class_daily_matches_duckdb(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(I.inventory_storage_class_daily(spark, d), d, I.INVENTORY_STORAGE_CLASS_DAILY_SQL)
