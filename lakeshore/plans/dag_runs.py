@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import json_object, json_type_at
 from lakeshore.functions.time import add_micros, bucket_index, local_date, seconds_between, utc_date
+from lakeshore.operators.grouping import trailing_percentile
 from lakeshore.operators.windows import prior_max
 from lakeshore.session import work_dir
 from lakeshore.sources.files import load
@@ -371,3 +372,53 @@ def dag_run_stuck_runs(spark: SparkSession, data_dir: str, hours: int = STUCK_AF
     runs = read_dag_runs(spark, data_dir)
     newest = runs.select(F.unix_micros(F.greatest(F.max("start_date"), F.max("end_date"))).alias("t")).first()
     return stuck_runs(runs, newest.t if newest is not None else None, hours)
+
+
+SLA_WINDOW_DAYS = 28
+SLA_MIN_HISTORY = 5
+
+DAG_RUN_SLA_MISSES_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid, id, dag_id, run_id, state, data_interval_end, end_date,
+                  CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) AS d,
+                  CAST(floor((epoch_us(end_date) - epoch_us(data_interval_end)) / 1e6) AS BIGINT) AS delay
+           FROM dag_runs
+           WHERE run_type = 'scheduled' AND end_date IS NOT NULL AND data_interval_end IS NOT NULL),
+ok AS (SELECT dag_id, d, delay FROM s WHERE state = 'success'),
+b AS (SELECT s.rid, count(*) AS n, quantile_cont(ok.delay, 0.95) AS p95
+      FROM s JOIN ok ON ok.dag_id = s.dag_id AND ok.d < s.d AND ok.d >= s.d - 28 GROUP BY s.rid)
+SELECT s.id, s.dag_id, s.run_id, s.state, s.d AS interval_end_date, s.data_interval_end, s.end_date,
+       s.delay AS end_delay_seconds, b.n AS baseline_runs, b.p95 AS baseline_p95_seconds
+FROM s JOIN b USING (rid)
+WHERE b.n >= 5 AND s.delay > b.p95
+"""
+
+
+def dag_run_sla_misses(
+    spark: SparkSession, data_dir: str, window_days: int = SLA_WINDOW_DAYS, min_history: int = SLA_MIN_HISTORY
+) -> DataFrame:
+    """Scheduled runs that finished later after their interval than the workflow usually does.
+
+    A run's end delay is the whole seconds from its data interval end to its
+    end. Its bar is the exact 95th percentile of the delays of the workflow's
+    successful scheduled runs whose interval ended on the `window_days` UTC days
+    before its own (see `trailing_percentile`); runs with fewer than
+    `min_history` such runs are not judged. Every finished scheduled run is
+    judged, failed ones included, in one equi-join on (workflow, day).
+    """
+    runs = read_dag_runs(spark, data_dir).where(
+        (F.col("run_type") == "scheduled") & F.col("end_date").isNotNull() & F.col("data_interval_end").isNotNull()
+    )
+    delay = F.floor((F.unix_micros("end_date") - F.unix_micros("data_interval_end")) / F.lit(1_000_000)).cast("long")
+    timed = runs.select(
+        "id", "dag_id", "run_id", "state", utc_date("data_interval_end").alias("interval_end_date"),
+        "data_interval_end", "end_date", delay.alias("end_delay_seconds"),
+    )
+    baseline = trailing_percentile(
+        timed.where(F.col("state") == "success"), ["dag_id"], "interval_end_date", "end_delay_seconds", window_days, 0.95
+    ).withColumnRenamed("baseline_value", "baseline_p95_seconds")
+    return timed.join(baseline, ["dag_id", "interval_end_date"]).where(
+        (F.col("baseline_runs") >= min_history) & (F.col("end_delay_seconds") > F.col("baseline_p95_seconds"))
+    ).select(
+        "id", "dag_id", "run_id", "state", "interval_end_date", "data_interval_end", "end_date", "end_delay_seconds",
+        "baseline_runs", "baseline_p95_seconds",
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.time import duration_micros, local_date
 from lakeshore.operators.basic import filter_local_date, snake_case_columns, to_local_time
-from lakeshore.operators.grouping import chain_roots
+from lakeshore.operators.grouping import chain_roots, trailing_percentile
 from lakeshore.operators.windows import prior_sum
 from lakeshore.session import work_dir
 from lakeshore.sources.job_runs import JOB_RUN_FIELDS, job_run_entries, read_job_run_pages
@@ -448,11 +448,9 @@ def sla_breaches(latest: DataFrame, window_days: int = SLA_WINDOW_DAYS, min_hist
     sets the bar and a run never judges itself. Runs with fewer than `min_history`
     baseline runs are not judged. The percentile is exact (linear interpolation).
 
-    Successful runs are first reduced to counts per (job, day, execution time);
-    that histogram is copied forward to the days it serves and merged per
-    (job, day) with a weighted percentile, which aggregates map-side. A job
-    holding a third of all runs is thereby split over its days, and every run
-    meets its baseline in one equi-join on (job, day). The narrowed runs are
+    The baselines come from `trailing_percentile` (per-day histograms copied
+    forward and merged map-side), so a job holding a third of all runs is split
+    over its days, and every run meets its baseline in one equi-join on (job, day). The narrowed runs are
     checkpointed once, so both sides read them instead of resolving runs twice.
     """
     timed = (
@@ -460,21 +458,9 @@ def sla_breaches(latest: DataFrame, window_days: int = SLA_WINDOW_DAYS, min_hist
         .select("Id", "JobName", "StartedOn", "JobRunState", "ExecutionTime", local_date("StartedOn", SEOUL).alias("run_date"))
         .checkpoint()
     )
-    hist = (
-        timed.where(F.col("JobRunState") == "SUCCEEDED")
-        .groupBy("JobName", "run_date", "ExecutionTime")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    served = hist.select(
-        "JobName",
-        F.explode(F.sequence(F.date_add("run_date", 1), F.date_add("run_date", window_days))).alias("run_date"),
-        "ExecutionTime",
-        "n",
-    )
-    baseline = served.groupBy("JobName", "run_date").agg(
-        F.sum("n").alias("baseline_runs"),
-        F.percentile(F.col("ExecutionTime"), F.lit(0.95), F.col("n")).alias("baseline_p95_seconds"),
-    )
+    baseline = trailing_percentile(
+        timed.where(F.col("JobRunState") == "SUCCEEDED"), ["JobName"], "run_date", "ExecutionTime", window_days, 0.95
+    ).withColumnRenamed("baseline_value", "baseline_p95_seconds")
     judged = timed.join(baseline, ["JobName", "run_date"]).where(
         (F.col("baseline_runs") >= min_history) & (F.col("ExecutionTime") > F.col("baseline_p95_seconds"))
     )

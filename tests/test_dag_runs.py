@@ -19,6 +19,7 @@ CASES = [
     (D.dag_run_start_delay, D.DAG_RUN_START_DELAY_SQL),
     (D.dag_run_backfill_plan, D.DAG_RUN_BACKFILL_PLAN_SQL),
     (D.dag_run_stuck_runs, D.DAG_RUN_STUCK_RUNS_SQL),
+    (D.dag_run_sla_misses, D.DAG_RUN_SLA_MISSES_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.text import snake_case
 from lakeshore.operators.basic import filter_local_date, flatten_nested, snake_case_columns
-from lakeshore.operators.grouping import ordered_concat
+from lakeshore.operators.grouping import ordered_concat, trailing_percentile
 from lakeshore.operators.windows import prior_max, prior_sum, sessionize, tumbling_counts
 from lakeshore.sources.tables import VersionNotFoundError, overwrite_table, read_table, read_version, versions, write_table
 
@@ -245,3 +245,28 @@ def test_read_job_runs_page_cap_and_job(spark, tmp_dir):
     ids = sorted(r.Id for r in read_job_runs(spark, tmp_dir, job_name="a").collect())
     assert ids == sorted(f"a{p}" for p in range(10))
     assert read_job_runs(spark, tmp_dir, max_pages=None).count() == 12
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "q"]), st.integers(0, 20), st.one_of(st.none(), st.integers(0, 30))),
+        min_size=1, max_size=60,
+    ),
+    days=st.sampled_from([1, 3, 28]),
+)
+def test_trailing_percentile_matches_brute_force(spark, rows, days):
+    import numpy as np
+
+    base = dt.date(2024, 1, 1)
+    df = spark.createDataFrame([(k, base + dt.timedelta(days=d), v) for k, d, v in rows], "k string, day date, v long")
+    got = {(r.k, r.day): (r.baseline_runs, r.baseline_value) for r in trailing_percentile(df, ["k"], "day", "v", days, 0.95).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        for d in range(0, 20 + days + 1):
+            xs = [v for k2, d2, v in rows if k2 == k and v is not None and d - days <= d2 < d]
+            if xs:
+                want[(k, base + dt.timedelta(days=d))] = (len(xs), float(np.percentile(xs, 95)))
+    assert got.keys() == want.keys()
+    for key, (n, p) in want.items():
+        assert got[key][0] == n and got[key][1] == pytest.approx(p)
