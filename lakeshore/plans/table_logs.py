@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -691,3 +691,85 @@ def table_vacuum_candidates_from(lines: DataFrame, retention_hours: int = VACUUM
 def table_vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacuum dry run over the ``commit_log`` table in `data_dir` (see `table_vacuum_candidates_from`)."""
     return table_vacuum_candidates_from(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- file counts per version
+
+TABLE_VERSION_FILE_COUNTS_SQL = (
+    _LINES_SQL
+    + """,
+e AS (SELECT table_path, version, line_no, coalesce(json_type(line, '$.add') = 'OBJECT', false) AS is_add,
+             coalesce(json_extract_string(line, '$.add.path'), json_extract_string(line, '$.remove.path')) AS path,
+             coalesce(CAST(json_extract(line, '$.add.size') AS BIGINT), 0) AS add_size
+      FROM l WHERE json_type(line, '$.add') = 'OBJECT' OR json_type(line, '$.remove') = 'OBJECT'),
+s AS (SELECT *, coalesce(lag(is_add) OVER w, false) AS was_live, coalesce(lag(add_size) OVER w, 0) AS was_size
+      FROM e WINDOW w AS (PARTITION BY table_path, path ORDER BY version, line_no)),
+per AS (SELECT table_path, version,
+               count(*) FILTER (WHERE is_add) AS files_added,
+               count(*) FILTER (WHERE NOT is_add) AS files_removed,
+               sum(CASE WHEN is_add THEN 1 ELSE 0 END - CASE WHEN was_live THEN 1 ELSE 0 END) AS d_files,
+               sum(CASE WHEN is_add THEN add_size ELSE 0 END - CASE WHEN was_live THEN was_size ELSE 0 END) AS d_bytes,
+               sum(CASE WHEN is_add THEN add_size ELSE 0 END) AS bytes_added
+        FROM s GROUP BY 1, 2),
+v AS (SELECT DISTINCT table_path, version FROM l)
+SELECT v.table_path, v.version, coalesce(files_added, 0) AS files_added, coalesce(files_removed, 0) AS files_removed,
+       coalesce(bytes_added, 0) AS bytes_added,
+       sum(coalesce(d_files, 0)) OVER (PARTITION BY v.table_path ORDER BY v.version) AS live_files,
+       sum(coalesce(d_bytes, 0)) OVER (PARTITION BY v.table_path ORDER BY v.version) AS live_bytes
+FROM v LEFT JOIN per USING (table_path, version)
+"""
+)
+
+
+def table_version_file_counts_from(lines: DataFrame, bucket_versions: int = 1000) -> DataFrame:
+    """Per table and log version: add and remove actions, bytes added, and live files and bytes after it.
+
+    Counts come from the actions themselves, not from what the commit reports.
+    A file's action changes the live count only when it changes that file's
+    state (an add of a live path replaces it; a remove of a path not live does
+    nothing), found with a window over each path's own actions. The live totals
+    are running sums over versions, computed per range of `bucket_versions`
+    versions with earlier ranges carried in (see `prior_sum`), so a table with a
+    very long log is still summed by many tasks.
+    """
+    ev = file_events(parse_actions(lines, ("add", "remove"))).select(
+        "table_path", "path", "version", "line_no", "is_add", F.coalesce(F.col("size"), F.lit(0)).alias("add_size")
+    )
+    w = Window.partitionBy("table_path", "path").orderBy("version", "line_no")
+    was_live = F.coalesce(F.lag("is_add").over(w), F.lit(False))
+    was_size = F.coalesce(F.lag("add_size").over(w), F.lit(0))
+    one = F.lit(1)
+    zero = F.lit(0)
+    steps = ev.select(
+        "table_path", "version", "is_add", "add_size",
+        (F.when(F.col("is_add"), one).otherwise(zero) - F.when(was_live, one).otherwise(zero)).alias("d_files"),
+        (F.when(F.col("is_add"), F.col("add_size")).otherwise(zero) - F.when(was_live, was_size).otherwise(zero)).alias(
+            "d_bytes"
+        ),
+    )
+    per = steps.groupBy("table_path", "version").agg(
+        F.count_if(F.col("is_add")).alias("files_added"),
+        F.count_if(~F.col("is_add")).alias("files_removed"),
+        F.sum(F.when(F.col("is_add"), F.col("add_size")).otherwise(zero)).alias("bytes_added"),
+        F.sum("d_files").alias("d_files"),
+        F.sum("d_bytes").alias("d_bytes"),
+    )
+    versions = lines.select("table_path", version_of().alias("version")).distinct()
+    rows = versions.join(per, ["table_path", "version"], "left").select(
+        "table_path", "version",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("files_added", "files_removed", "bytes_added",
+                                                                          "d_files", "d_bytes")],
+    )
+    bucket = F.floor(F.col("version") / F.lit(bucket_versions)).cast("long")
+    rows = prior_sum(rows, ["table_path"], ["version"], "d_files", bucket, "files_before")
+    rows = prior_sum(rows, ["table_path"], ["version"], "d_bytes", bucket, "bytes_before")
+    return rows.select(
+        "table_path", "version", "files_added", "files_removed", "bytes_added",
+        (F.col("files_before") + F.col("d_files")).alias("live_files"),
+        (F.col("bytes_before") + F.col("d_bytes")).alias("live_bytes"),
+    )
+
+
+def table_version_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File actions and live totals per version of each table in the ``commit_log`` table in `data_dir`."""
+    return table_version_file_counts_from(read_log(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     (L.table_write_volume_daily, L.TABLE_WRITE_VOLUME_DAILY_SQL),
     (L.table_partition_stats, L.TABLE_PARTITION_STATS_SQL),
     (L.table_vacuum_candidates, L.TABLE_VACUUM_CANDIDATES_SQL),
+    (L.table_version_file_counts, L.TABLE_VERSION_FILE_COUNTS_SQL),
 ]
 
 
@@ -165,3 +166,12 @@ def test_vacuum_candidates_rules(spark):
     assert got["a"].removed_version == 1 and got["a"].size == 7
     assert got["c"].deleted_at == dt.datetime(1970, 1, 1)
     assert sorted(r.path for r in L.table_vacuum_candidates_from(log, retention_hours=0).collect()) == ["a", "c", "d"]
+
+
+def test_version_file_counts_end_at_live_files(spark, sf):
+    counts = L.table_version_file_counts(spark, sf)
+    last = counts.groupBy("table_path").agg(F.max_by(F.struct("live_files", "live_bytes"), "version").alias("x"))
+    got = {r.table_path: (r.x.live_files, r.x.live_bytes) for r in last.collect()}
+    live = L.table_live_files(spark, sf).groupBy("table_path").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("b"))
+    want = {r.table_path: (r.n, r.b) for r in live.collect()}
+    assert {t: v for t, v in got.items() if v != (0, 0)} == want
