@@ -116,3 +116,30 @@ def test_object_drift_matches_duckdb(spark, request, which):
 def test_storage_class_daily_matches_duckdb(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(I.inventory_storage_class_daily(spark, d), d, I.INVENTORY_STORAGE_CLASS_DAILY_SQL)
+
+
+def test_storage_class_daily_rules(spark, tmp_dir):
+    # A made-up inventory over three days: one object moves to GLACIER, one is listed twice, one vanishes.
+    d1, d2, d3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
+    rows = [
+        (d1, "b", "a.txt", 10, "STANDARD"),
+        (d1, "b", "c.txt", 5, "STANDARD"),
+        (d2, "b", "a.txt", 10, "GLACIER"),
+        (d2, "b", "c.txt", 5, "STANDARD"),
+        (d2, "b", "c.txt", 5, "STANDARD"),
+        (d3, "b", "a.txt", 10, "GLACIER"),
+    ]
+    spark.createDataFrame(rows, "snapshot_date date, bucket string, key string, size long, storage_class string").write.parquet(
+        f"{tmp_dir}/object_inventory.parquet"
+    )
+    got = {
+        (r.snapshot_date, r.storage_class): (r.objects, r.bytes, r.objects_change, r.bytes_change)
+        for r in I.inventory_storage_class_daily(spark, tmp_dir).collect()
+    }
+    assert got == {
+        (d1, "STANDARD"): (2, 15, None, None),
+        (d2, "STANDARD"): (1, 5, -1, -10),
+        (d2, "GLACIER"): (1, 10, 1, 10),
+        (d3, "GLACIER"): (1, 10, 0, 0),
+        (d3, "STANDARD"): (0, 0, -1, -5),
+    }
