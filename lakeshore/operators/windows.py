@@ -134,18 +134,30 @@ def prior_sum(df: DataFrame, groups: Sequence[str], order: Sequence[str], value:
     group holding a third of all rows is still summed by many tasks. Null values
     count as 0.
     """
+    return prior_sums(df, groups, order, {out: value}, bucket)
+
+
+def prior_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str], values: dict[str, Column | str], bucket: Column) -> DataFrame:
+    """`prior_sum` for several values at once: one output column per entry of `values`, in one scan and one join."""
     groups = list(groups)
-    val = F.col(value) if isinstance(value, str) else value
-    rows = df.withColumn("__b", bucket).withColumn("__v", F.coalesce(val, F.lit(0)))
+    outs = list(values)
+    rows = df.withColumn("__b", bucket)
+    for i, out in enumerate(outs):
+        val = values[out]
+        rows = rows.withColumn(f"__v{i}", F.coalesce(F.col(val) if isinstance(val, str) else val, F.lit(0)))
     within = Window.partitionBy(*groups, "__b").orderBy(*[F.col(o) for o in order])
-    scanned = rows.withColumn(
-        "__local", F.coalesce(F.sum("__v").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.select(
+        "*", *[F.coalesce(F.sum(f"__v{i}").over(earlier), F.lit(0)).alias(f"__local{i}") for i in range(len(outs))]
     )
-    per_bucket = scanned.groupBy(*groups, "__b").agg(F.sum("__v").alias("__bsum"))
+    per_bucket = scanned.groupBy(*groups, "__b").agg(*[F.sum(f"__v{i}").alias(f"__bsum{i}") for i in range(len(outs))])
     before_bucket = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*groups, "__b", F.coalesce(F.sum("__bsum").over(before_bucket), F.lit(0)).alias("__carry"))
-    return (
-        scanned.join(carried, groups + ["__b"], "left")
-        .withColumn(out, F.col("__local") + F.col("__carry"))
-        .drop("__b", "__v", "__local", "__carry")
+    carried = per_bucket.select(
+        *groups, "__b",
+        *[F.coalesce(F.sum(f"__bsum{i}").over(before_bucket), F.lit(0)).alias(f"__carry{i}") for i in range(len(outs))],
     )
+    joined = scanned.join(carried, groups + ["__b"], "left")
+    for i, out in enumerate(outs):
+        joined = joined.withColumn(out, F.col(f"__local{i}") + F.col(f"__carry{i}"))
+    tmp = ["__b"] + [f"__{k}{i}" for i in range(len(outs)) for k in ("v", "local", "carry")]
+    return joined.drop(*tmp)

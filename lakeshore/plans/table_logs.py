@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.time import utc_date
-from lakeshore.operators.windows import prior_sum
+from lakeshore.operators.windows import prior_sum, prior_sums
 from lakeshore.sources.commit_log import FILE_STATS, parse_actions, version_of
 from lakeshore.sources.files import load
 
@@ -729,7 +729,7 @@ def table_version_file_counts_from(lines: DataFrame, bucket_versions: int = 1000
     state (an add of a live path replaces it; a remove of a path not live does
     nothing), found with a window over each path's own actions. The live totals
     are running sums over versions, computed per range of `bucket_versions`
-    versions with earlier ranges carried in (see `prior_sum`), so a table with a
+    versions with earlier ranges carried in (see `prior_sums`), so a table with a
     very long log is still summed by many tasks.
     """
     ev = file_events(parse_actions(lines, ("add", "remove"))).select(
@@ -761,8 +761,7 @@ def table_version_file_counts_from(lines: DataFrame, bucket_versions: int = 1000
                                                                           "d_files", "d_bytes")],
     )
     bucket = F.floor(F.col("version") / F.lit(bucket_versions)).cast("long")
-    rows = prior_sum(rows, ["table_path"], ["version"], "d_files", bucket, "files_before")
-    rows = prior_sum(rows, ["table_path"], ["version"], "d_bytes", bucket, "bytes_before")
+    rows = prior_sums(rows, ["table_path"], ["version"], {"files_before": "d_files", "bytes_before": "d_bytes"}, bucket)
     return rows.select(
         "table_path", "version", "files_added", "files_removed", "bytes_added",
         (F.col("files_before") + F.col("d_files")).alias("live_files"),
