@@ -42,15 +42,17 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
 def code_words(texts: pa.Array, lower: bool = False) -> CodedWords:
     """Split texts at ASCII white space; null and blank texts have no words. `lower` lower-cases A-Z only."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     filled = pc.not_equal(words, "")
     kept = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False), dtype=np.int64)])
     starts = lists.offsets.to_numpy().astype(np.int64)
     coded = words.filter(filled).dictionary_encode()
-    return CodedWords(coded.indices.to_numpy().astype(np.int64), kept[starts - starts[0]], coded.dictionary)
+    codes, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    if lower:
+        lowered = pc.ascii_lower(distinct).dictionary_encode()
+        codes, distinct = lowered.indices.to_numpy().astype(np.int64)[codes], lowered.dictionary
+    return CodedWords(codes, kept[starts - starts[0]], distinct)
 
 
 def hash_words(distinct: pa.Array) -> np.ndarray:
