@@ -10,10 +10,12 @@ Only a prefix is posted: of two documents that agree in 16 of 32 coordinates, on
 of the 17 rarest values of each is shared, so frequent values, such as those from
 passages that many documents quote, are skipped.
 
-Equal sets are one node of the link graph from the start. In a posting list,
-every document is first compared with a few leaders of the list, which joins
-large groups of copies in linear time; then only documents that are still in
-different components are compared with each other.
+Equal sets are one node of the link graph from the start. Shingles that no other
+posted document has bound the overlap a document can reach, which rules out most
+variants of a much copied text without comparing them. In a posting list, every
+document is first compared with a few leaders, those with the fewest shingles of
+their own, which joins large groups of copies in linear time; then only documents
+that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -139,6 +141,23 @@ def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
     return likely.join(a, "a").join(b, "b").where(100 * both >= SIMILAR_PERCENT * either).select("a", "b")
 
 
+def _linkable_posts(posts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to posts the size of their set and how many of its shingles others have; drop those that can have no link.
+
+    Two similar sets overlap in at least 85 % of each, and only in shingles that both have.
+    """
+    owners = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = owners.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("id")).where("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size")).join(alone, "id", "left")
+    sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return posts.join(sizes.where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("size")), "id")
+
+
+def _can_link(a: Column, b: Column) -> Column:
+    """Whether two sets, given as (size, shared), can overlap enough."""
+    return (100 + SIMILAR_PERCENT) * F.least(a["shared"], b["shared"]) >= SIMILAR_PERCENT * (a["size"] + b["size"])
+
+
 def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -162,18 +181,22 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     posted = posts.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(full_sets(documents.join(posted, "doc_id", "left_semi")), "shingle-sets")
 
-    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("order"), "id"))["id"] for i in range(LEADERS)]
-    leaders = posts.groupBy("coordinate", "value").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
-    led = posts.join(leaders, ["coordinate", "value"]).select("id", F.explode("leaders").alias("leader"))
-    to_leaders = led.where("id <> leader").select(_ordered(F.col("id"), F.col("leader"))).distinct()
-    links = saved(_similar(to_leaders, nodes, sets), "links")
+    posts = saved(_linkable_posts(posts, sets), "linkable-posts").withColumn("set", F.struct("size", "shared"))
+
+    own = 1 - F.col("shared") / F.col("size")
+    chosen = [F.min(F.struct(own.alias("own"), F.xxhash64("id", F.lit(i)).alias("order"), "id", "set")) for i in range(LEADERS)]
+    leaders = posts.groupBy("coordinate", "value").agg(*[x.alias(f"l{i}") for i, x in enumerate(chosen)])
+    leaders = leaders.select("coordinate", "value", F.array_distinct(F.array(*[F.struct(f"l{i}.id", f"l{i}.set") for i in range(LEADERS)])).alias("l"))
+    led = posts.join(leaders, ["coordinate", "value"]).select("id", "set", F.explode("l").alias("l"))
+    led = led.where((F.col("id") != F.col("l.id")) & _can_link(F.col("set"), F.col("l.set")))
+    links = saved(_similar(led.select(_ordered(F.col("id"), F.col("l.id"))).distinct(), nodes, sets), "links")
 
     reached = connected_components(links)
-    grouped = posts.join(reached, "id", "left").select("coordinate", "value", "id", F.coalesce("component", "id").alias("component"))
+    grouped = posts.join(reached, "id", "left").select("coordinate", "value", "id", "set", F.coalesce("component", "id").alias("component"))
     open_lists = grouped.groupBy("coordinate", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     left = saved(grouped.join(open_lists.select("coordinate", "value"), ["coordinate", "value"], "left_semi"), "open-lists")
-    other = left.toDF("coordinate", "value", "other", "other_component")
-    across = left.join(other, ["coordinate", "value"]).where("component < other_component")
+    other = left.toDF("coordinate", "value", "other", "other_set", "other_component")
+    across = left.join(other, ["coordinate", "value"]).where((F.col("component") < F.col("other_component")) & _can_link(F.col("set"), F.col("other_set")))
     more = _similar(across.select(_ordered(F.col("id"), F.col("other"))).distinct(), nodes, sets)
     reached = connected_components(saved(links.union(more), "links"))
     ids = classes.select("set_digest", "id").join(reached, "id", "left")
