@@ -13,8 +13,10 @@ words seen once there say nothing of their own. The root gives known words their
 share of the tokens, less the share of words seen once, which is kept for unknown
 words. All unknown words are one symbol.
 
-Word and follower counts are tables that grow with the corpus and are joined,
-never broadcast; a text meets them only for its rarer words and retained states.
+What is known of the words is a table that grows with the corpus: each word's
+count, and its probability in every state in which it was seen twice. It is joined
+once, never broadcast, and only with a text's rarer words and those that follow a
+retained context.
 """
 
 from __future__ import annotations
@@ -58,13 +60,12 @@ class States:
 
 @dataclass
 class SuffixTree:
-    """`words` has (word, count) and `followers` has (state, word, p) for followers seen at least twice."""
+    """`words` has (word, count, follows): a map from each state in which the word was seen twice to its probability there."""
 
     tokens: int
     distinct: int
     unknown_share: float
     words: DataFrame
-    followers: DataFrame
     states: States
 
 
@@ -132,42 +133,46 @@ def _root_probability(count: Column, tree: SuffixTree) -> Column:
     return F.coalesce(count * (1 - tree.unknown_share) / tree.tokens, F.lit(tree.unknown_share))
 
 
+def _paths(states: States) -> pa.Table:
+    """For every state, the states to ask for a word, itself first, and the weight of what each says; the root is last."""
+    place = {key: i for i, key in enumerate(states.key.tolist())}
+    rows = []
+    for key in place:
+        path, weight, at = [], 1.0, key
+        while at != ROOT:
+            path.append((at, weight))
+            weight *= states.backoff[place[at]]
+            at = int(states.parent[place[at]])
+        path += [(ROOT, weight)] * (LONGEST_CONTEXT + 1 - len(path))
+        rows.append(path)
+    columns = {"path_of": _signed(states.key)}
+    for i in range(LONGEST_CONTEXT + 1):
+        columns[f"state{i}"] = _signed(np.array([row[i][0] for row in rows], dtype=np.uint64))
+        columns[f"weight{i}"] = pa.array([row[i][1] for row in rows], pa.float64())
+    return pa.table(columns)
+
+
 def _resolved(rows: DataFrame, tree: SuffixTree) -> DataFrame:
     """Add to rows (state, word) the word's training `count` (null if unknown) and its probability `p` in the state.
 
-    Rows whose state does not know the word move to the state's suffix until they reach the root.
+    The paths of all states, whose number CONTEXT_SHARE bounds, are broadcast.
     """
-    spark, states = rows.sparkSession, tree.states
-    table = pa.table({"state": _signed(states.key), "step": states.backoff, "suffix": _signed(states.parent)})
-    known = spark.createDataFrame(table)
-    rows = rows.withColumns({"own": F.lit(None).cast("double"), "weight": F.lit(1.0)})
-    for _ in range(LONGEST_CONTEXT if len(states.key) else 0):
-        waiting = rows.where(F.col("own").isNull() & (F.col("state") != ROOT))
-        done = rows.where(F.col("own").isNotNull() | (F.col("state") == ROOT))
-        moved = waiting.join(tree.followers, ["state", "word"], "left").join(known, "state")
-        there = F.col("p").isNotNull()
-        moved = moved.withColumns(
-            {
-                "own": F.when(there, F.col("p") * F.col("weight")),
-                "weight": F.when(there, F.col("weight")).otherwise(F.col("weight") * F.col("step")),
-                "state": F.when(there, F.col("state")).otherwise(F.col("suffix")),
-            }
-        )
-        rows = done.unionByName(moved.select(rows.columns))
-    found = rows.join(tree.words, "word", "left")
-    return found.withColumn("p", F.coalesce("own", F.col("weight") * _root_probability(F.col("count"), tree))).drop("own", "weight")
+    paths = F.broadcast(rows.sparkSession.createDataFrame(_paths(tree.states)))
+    found = rows.join(tree.words, "word", "left").join(paths, F.col("state") == F.col("path_of"), "left")
+    told = [F.try_element_at("follows", F.col(f"state{i}")) * F.col(f"weight{i}") for i in range(LONGEST_CONTEXT)]
+    root = _root_probability(F.col("count"), tree) * F.coalesce(f"weight{LONGEST_CONTEXT}", F.lit(1.0))
+    return found.withColumn("p", F.coalesce(*told, root)).select(*rows.columns, "count", "p")
 
 
 def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
     """Learn a tree from all rows of (text). Each context length takes one pass over the texts."""
     texts = texts.select(F.col("text").cast("string").alias("text"))
-    words = saved(_word_counts(texts), "word-counts")
+    words = saved(_word_counts(texts).withColumn("follows", F.lit(None).cast("map<bigint,double>")), "word-counts")
     total, distinct, once = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum((F.col("count") == 1).cast("long")), F.lit(0))
     ).first()
     nothing = np.empty(0, dtype=np.uint64)
-    followers = texts.sparkSession.createDataFrame([], "state long, word long, p double")
-    tree = SuffixTree(total, distinct, (once + 1) / (total + 2), words, followers, States(nothing, np.empty(0), nothing))
+    tree = SuffixTree(total, distinct, (once + 1) / (total + 2), words, States(nothing, np.empty(0), nothing))
 
     frequent = words.where((F.col("count") >= CONTEXT_SHARE * total) & (F.col("word") != int(_END.astype(np.int64))))
     keys = _unsigned(frequent.select("word").toArrow()["word"])
@@ -211,9 +216,11 @@ def _retain(tree: SuffixTree, counted: DataFrame, keys: np.ndarray, suffixes: np
     states = States(*(values[order] for values in joined))
     retained = spark.createDataFrame(pa.table({"context": kept["state"]}))
     probability = (F.col("n") - 1) / F.col("size") + F.col("backoff") * F.col("p")
-    new = known.join(retained, "context").select(F.col("context").alias("state"), "word", probability.alias("p"))
-    followers = saved(tree.followers.union(new), "followers")
-    return SuffixTree(tree.tokens, tree.distinct, tree.unknown_share, tree.words, followers, states)
+    new = known.join(retained, "context").groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("context", probability))).alias("new"))
+    nothing = F.create_map().cast("map<bigint,double>")
+    follows = F.when(F.col("new").isNull(), F.col("follows")).otherwise(F.map_concat(F.coalesce("follows", nothing), "new"))
+    words = saved(tree.words.join(new, "word", "left").select("word", "count", follows.alias("follows")), "words")
+    return SuffixTree(tree.tokens, tree.distinct, tree.unknown_share, words, states)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -223,7 +230,7 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     that of single words with 0.1 added to every count. A null or blank text is
     its end alone. Rows that repeat both doc_id and text give one row.
     """
-    common = tree.words.where(F.col("count") >= COMMON_SHARE * tree.tokens).toArrow()
+    common = tree.words.where(F.col("count") >= COMMON_SHARE * tree.tokens).select("word", "count").toArrow()
     order = np.argsort(_unsigned(common["word"]))
     counts = common["count"].to_numpy()[order]
     base_total = tree.tokens + BASE_COUNT * (tree.distinct + 1)
