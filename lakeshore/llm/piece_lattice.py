@@ -30,9 +30,9 @@ from sentencepiece import SentencePieceProcessor
 from lakeshore.llm.words import spread, text_slices
 
 # Words remembered by a worker; when more have been seen, it starts afresh.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 16
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 # A character that no piece covers is spelled in bytes and costs this much more than the worst piece.
 SPELLING_COST = 10.0
@@ -59,6 +59,8 @@ class PieceLattice:
             self.spellings[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.spellings[i] = bytes([byte])
+        self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
+        self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
         self.known: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
 
     def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
@@ -109,6 +111,12 @@ class PieceLattice:
                 self.known[word, n] = self.segmentations(word, n)
         return [self.known[word, n] for word in words]
 
+    def texts(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts that runs of ids spell, without the space that was added before them."""
+        raw, ends = spread(self.spelled_bytes, self.spelled_sizes, ids)
+        raw, ends = raw.tobytes(), ends[offsets]
+        return [raw[start + 1 : end].decode("utf-8", "surrogatepass") for start, end in zip(ends[:-1], ends[1:], strict=True)]
+
 
 @functools.lru_cache(maxsize=2)
 def piece_lattice(model: bytes) -> PieceLattice:
@@ -144,12 +152,13 @@ def _cheapest(losses: np.ndarray, codes: np.ndarray, found: list, n: int) -> lis
 
 
 def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
-    """Encode rows of (doc_id, text): doc_id, text, n_pieces, score, ids and alternatives.
+    """Encode rows of (doc_id, text): doc_id, n_pieces, score, exact, ids and alternatives.
 
     `ids` is the best segmentation. `alternatives` holds the next best ones, n - 1
     at most, each with its score and its edits of `ids`: at place `at`, `drop` ids
-    are replaced by `put`. As SentencePiece does, a space is added before the
-    text. Null and empty texts have no pieces and score 0.
+    are replaced by `put`. `exact` tells whether the ids, decoded, give the text
+    again. As SentencePiece does, a space is added before the text. Null and empty
+    texts have no pieces and score 0.
     """
     if n < 2:
         raise ValueError("ask for at least two segmentations")
@@ -157,7 +166,8 @@ def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model.value)
         for batch in text_slices(batches, limit=SLICE_BYTES):
-            chains = [_LINKS.findall(" " + text) if text else [] for text in batch.column("text").to_pylist()]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            chains = [_LINKS.findall(" " + text) if text else [] for text in texts]
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in chains], dtype=np.int64)])
             codes, distinct = pd.factorize(np.array([word for chain in chains for word in chain], dtype=object))
             del chains
@@ -184,14 +194,15 @@ def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
                     ]
                 )
             lists = pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids))
+            exact = [a == b for a, b in zip(lattice.texts(ids, ends[offsets]), texts, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(ends[offsets])), pa.array(scores), lists, pa.array(alternatives, _EDITS)],
-                names=["doc_id", "text", "n_pieces", "score", "ids", "alternatives"],
+                [batch.column("doc_id"), pa.array(np.diff(ends[offsets])), pa.array(scores), pa.array(exact, pa.bool_()), lists, pa.array(alternatives, _EDITS)],
+                names=["doc_id", "n_pieces", "score", "exact", "ids", "alternatives"],
             )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     edits = "array<struct<score: double, edits: array<struct<at: int, drop: int, put: array<int>>>>>"
-    return rows.mapInArrow(segment, f"doc_id long, text string, n_pieces long, score double, ids array<int>, alternatives {edits}")
+    return rows.mapInArrow(segment, f"doc_id long, n_pieces long, score double, exact boolean, ids array<int>, alternatives {edits}")
 
 
 def edited(ids: list[int], edits: list) -> list[int]:
@@ -207,17 +218,12 @@ def restore_texts(encoded: DataFrame, model) -> DataFrame:
 
     @F.pandas_udf("string")
     def restore(column: pd.Series) -> pd.Series:
-        spellings = piece_lattice(model.value).spellings
-        return pd.Series(
-            [None if ids is None else b"".join([spellings[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass") for ids in column], dtype=object
-        )
+        lattice = piece_lattice(model.value)
+        return column.map(lambda ids: lattice.texts(np.asarray(ids), np.array([0, len(ids)]))[0], na_action="ignore")
 
     return encoded.withColumn("restored", restore("ids"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three best segmentations of every document, and whether the pieces spell its text exactly."""
-    model = piece_model(spark)
-    found = restore_texts(segment_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), model)
-    exact = F.col("restored") == F.coalesce("text", F.lit(""))
-    return found.select("doc_id", "n_pieces", "score", exact.alias("exact"), "ids", "alternatives")
+    return segment_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), piece_model(spark))

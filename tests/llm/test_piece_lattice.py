@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lakeshore.llm.piece_lattice import document_pieces, edited, piece_lattice, piece_model, segment_texts
+from lakeshore.llm.piece_lattice import document_pieces, edited, piece_lattice, piece_model, restore_texts, segment_texts
 
 
 @pytest.fixture(scope="module")
@@ -54,5 +54,13 @@ def test_odd_and_sample_documents(spark, odd_documents, write_documents, sf):
     assert all(r.score >= r.alternatives[0].score >= r.alternatives[1].score for r in rows)
 
 
+def test_decoding(spark, odd_documents):
+    model = piece_model(spark)
+    texts = {r.doc_id: r.text for r in odd_documents.collect()}
+    encoded = segment_texts(odd_documents, model).selectExpr("doc_id", "if(doc_id = 3, null, ids) AS ids")
+    got = {r.doc_id: r.restored for r in restore_texts(encoded, model).collect()}
+    assert got == {i: None if i == 3 else t or "" for i, t in texts.items()}
+
+
 def test_no_documents(spark, make_documents):
     assert segment_texts(make_documents([]), piece_model(spark)).collect() == []
