@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakeshore.llm.words import text_slices
 
@@ -142,13 +143,8 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred, score (0 to 1) and ambiguous to (doc_id, text), from the text alone; text is dropped.
-
-    A text that is null or has no letter gets `und` with score 0, as does every
-    text if nothing was learned. `ambiguous` marks texts whose second language is
-    nearly as near as the first; it is true for `und`.
-    """
+def _predicted(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows (row, lang_pred, score, ambiguous), where `row` is the whole row of `documents`."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
@@ -164,13 +160,31 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 answers = np.stack(answers, axis=1) if answers else np.empty((len(batch), 0))
                 best[lettered], score[lettered] = _decode(model, answers[lettered])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), names.take(pa.array(best)), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)],
-                names=["doc_id", "lang_pred", "score", "ambiguous"],
+                [batch.column("row"), names.take(pa.array(best)), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)],
+                names=["row", "lang_pred", "score", "ambiguous"],
             )
 
     text = F.col("text").cast("string")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), has_letter(text).alias("lettered"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    rows = documents.select(F.struct("*").alias("row"), text.alias("text"), has_letter(text).alias("lettered"))
+    schema = StructType([StructField("row", documents.schema)])
+    return rows.mapInArrow(predict, schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean"))
+
+
+def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Predict from the text alone: doc_id, lang_pred, score (0 to 1) and ambiguous.
+
+    A text that is null or has no letter gets `und` with score 0, as does every
+    text if nothing was learned. `ambiguous` marks texts whose second language is
+    nearly as near as the first; it is true for `und`. Other columns are ignored.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _predicted(rows, model).select("row.doc_id", "lang_pred", "score", "ambiguous")
+
+
+def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language can be told, with the predicted one as `lang`. All other columns are kept."""
+    found = _predicted(documents, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select([F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in documents.columns])
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lakeshore.llm.language_id import codewords, language_predictions, learn_languages, predict_languages
+from lakeshore.llm.language_id import codewords, in_known_languages, language_predictions, learn_languages, predict_languages
 
 
 def test_codewords_stay_apart():
@@ -42,6 +42,13 @@ def test_odd_texts(make_documents, labelled):
     assert got[6].ambiguous
 
 
+def test_documents_in_known_languages_stay(make_documents, labelled):
+    documents = make_documents([("tik bok", None, "s"), ("вода", "aa", None), ("123", "aa", "s"), (None, "aa", "s")]).selectExpr("*", "1 AS row")
+    kept = in_known_languages(documents, learn_languages(labelled))
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == [(0, "tik bok", "aa", "s", 7, 1), (1, "вода", "dd", None, 4, 1)]
+
+
 def test_few_or_no_languages(make_documents, labelled):
     texts = make_documents(["bok", "1", None])
     alone = predict_languages(texts, learn_languages(labelled.where("lang = 'aa'"))).collect()
