@@ -116,8 +116,9 @@ def full_sets(documents: DataFrame) -> DataFrame:
 
 
 def posting_lists(signed: DataFrame) -> DataFrame:
-    """Post rows (id, signature) under their rarest coordinate values: rows (coordinate, value, id).
+    """Post rows (id, signature) under their rarest coordinate values: rows (coordinate, value, id, posted).
 
+    `posted` holds the keys of all lists an id is posted in (see `_list_key`).
     Values that no other row has are counted as part of the prefix but not posted.
     """
     elements = signed.select("id", F.posexplode("signature").alias("coordinate", "value"))
@@ -126,8 +127,13 @@ def posting_lists(signed: DataFrame) -> DataFrame:
     ranked = found.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "coordinate", "value"))).alias("found"))
     # Of the prefix, the values this row has alone take the first places.
     places = F.size("found") - F.lit(AGREEING - 1)
-    posts = ranked.where(places > 0).select("id", F.explode(F.slice("found", F.lit(1), places)).alias("post"))
-    return posts.select("post.coordinate", "post.value", "id")
+    posts = ranked.where(places > 0).select("id", F.slice("found", F.lit(1), places).alias("posts"))
+    keys = F.transform("posts", lambda x: _list_key(x["coordinate"], x["value"]))
+    return posts.select(F.explode("posts").alias("post"), "id", keys.alias("posted")).select("post.coordinate", "post.value", "id", "posted")
+
+
+def _list_key(coordinate: Column, value: Column) -> Column:
+    return F.xxhash64(coordinate, value)
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,12 +198,15 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     links = saved(_similar(led.select(_ordered(F.col("id"), F.col("l.id"))).distinct(), nodes, sets), "links")
 
     reached = connected_components(links)
-    grouped = posts.join(reached, "id", "left").select("coordinate", "value", "id", "set", F.coalesce("component", "id").alias("component"))
+    grouped = posts.join(reached, "id", "left").select("coordinate", "value", "id", "set", "posted", F.coalesce("component", "id").alias("component"))
     open_lists = grouped.groupBy("coordinate", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     left = saved(grouped.join(open_lists.select("coordinate", "value"), ["coordinate", "value"], "left_semi"), "open-lists")
-    other = left.toDF("coordinate", "value", "other", "other_set", "other_component")
-    across = left.join(other, ["coordinate", "value"]).where((F.col("component") < F.col("other_component")) & _can_link(F.col("set"), F.col("other_set")))
-    more = _similar(across.select(_ordered(F.col("id"), F.col("other"))).distinct(), nodes, sets)
+    other = left.toDF("coordinate", "value", "other", "other_set", "other_posted", "other_component")
+    # Two documents that share several lists are paired in one of them only.
+    first = F.array_min(F.array_intersect("posted", "other_posted")) == _list_key(F.col("coordinate"), F.col("value"))
+    apart = F.col("component") < F.col("other_component")
+    across = left.join(other, ["coordinate", "value"]).where(apart & _can_link(F.col("set"), F.col("other_set")) & first)
+    more = _similar(across.select(_ordered(F.col("id"), F.col("other"))), nodes, sets)
     reached = connected_components(saved(links.union(more), "links"))
     ids = classes.select("set_digest", "id").join(reached, "id", "left")
     components = ids.select(F.col("set_digest").alias("digest"), F.coalesce("component", "id").alias("component"))
