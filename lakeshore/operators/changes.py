@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -47,10 +47,6 @@ def delete_where(df: DataFrame, condition: ColumnLike) -> DataFrame:
     return df.where(~F.coalesce(_expr(condition), F.lit(False)))
 
 
-# Largest source (in rows) whose keys are broadcast to split the target without a shuffle.
-BROADCAST_SOURCE_ROWS = 5_000_000
-
-
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -60,8 +56,6 @@ def merge_upsert(
     delete_matched: ColumnLike | None = None,
     insert_when: ColumnLike | None = None,
     source_unique: bool = False,
-    broadcast_source_rows: int | None = BROADCAST_SOURCE_ROWS,
-    source_rows: int | None = None,
 ) -> DataFrame:
     """MERGE INTO target USING source ON equal keys: update matched rows, insert unmatched source rows.
 
@@ -76,75 +70,39 @@ def merge_upsert(
     `source_unique=True` skips the duplicate-match check for a source that has at
     most one row per non-null key by construction.
 
-    Plan: the source rows are counted first. When there are at most
-    `broadcast_source_rows`, only the source's keys are broadcast and the target is
-    split by them with a semi and an anti join, so the target is never shuffled;
-    just the touched target rows meet the source in a small join. A larger source
-    (or ``broadcast_source_rows=None``) takes one shuffled full outer join. A caller
-    that already knows the source's row count passes it as `source_rows`.
+    The target is left-joined to the source, and source rows whose keys the target
+    lacks are added. Spark sees the bytes of both sides, so a small source is
+    broadcast and the target not shuffled, and skewed keys are split.
     """
     on = list(on)
-    if broadcast_source_rows is None:
-        small = False
-    else:
-        n = source_rows if source_rows is not None else source.count()
-        small = n <= broadcast_source_rows
-    if not small:
-        return _merge_rows(target, source, on, update, insert, delete_matched, insert_when, source_unique)
-    keys = source.select(*on)
-    for k in on:
-        keys = keys.where(F.col(_q(k)).isNotNull())
-    keys = F.broadcast(keys.distinct())
-    untouched = target.join(keys, on, "left_anti")
-    touched = target.join(keys, on, "left_semi")
-    merged = _merge_rows(touched, source, on, update, insert, delete_matched, insert_when, source_unique)
-    return untouched.select(*[_q(c) for c in target.columns]).unionByName(merged)
-
-
-def _merge_rows(
-    target: DataFrame,
-    source: DataFrame,
-    on: list[str],
-    update: Mapping[str, ColumnLike] | None,
-    insert: Mapping[str, ColumnLike] | None,
-    delete_matched: ColumnLike | None,
-    insert_when: ColumnLike | None,
-    source_unique: bool,
-) -> DataFrame:
-    """The merge as one full outer join of target and source on the keys."""
     tcols = target.columns
     if update is None:
         update = {c: F.col(f"s.{_q(c)}") for c in tcols if c in source.columns and c not in on}
     if insert is None:
         insert = {c: F.col(f"s.{_q(c)}") for c in tcols if c in source.columns}
-    # Count source rows per key. The window partitions the source by the merge keys,
-    # which is the partitioning the join needs, so it adds no shuffle of its own.
-    per_key = Window.partitionBy(*[F.col(_q(k)) for k in on])
-    counted = source.withColumn("__src_rows", F.lit(1) if source_unique else F.count(F.lit(1)).over(per_key))
-    s = counted.withColumn("__in_src", F.lit(True)).alias("s")
-    t = target.withColumn("__in_tgt", F.lit(True)).alias("t")
-    cond = [F.col(f"t.{_q(k)}") == F.col(f"s.{_q(k)}") for k in on]
-    joined = t.join(s, cond, "full")
-    in_t = F.col("t.__in_tgt").isNotNull()
-    in_s = F.col("s.__in_src").isNotNull()
-    matched = in_t & in_s
-    check = F.when(
-        matched & (F.col("s.__src_rows") > 1),
-        F.raise_error(F.lit("MERGE: a target row matched more than one source row")),
-    ).otherwise(F.lit(True))
-    joined = joined.where(check.cast("boolean"))
+    types = {f.name: f.dataType for f in target.schema.fields}
+
+    rows = target
+    if not source_unique:
+        # Keys that occur more than once in the source, with counts taken map-side first.
+        repeated = source.groupBy(*[_q(k) for k in on]).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+        found = rows.alias("t").join(repeated.alias("r"), [F.col(f"t.{_q(k)}") == F.col(f"r.{_q(k)}") for k in on], "left")
+        error = F.raise_error(F.lit("MERGE: a target row matched more than one source row")).cast("boolean")
+        rows = found.where(F.when(F.col("r.__n").isNotNull(), error).otherwise(F.lit(True))).select("t.*")
+
+    same = [F.col(f"t.{_q(k)}") == F.col(f"s.{_q(k)}") for k in on]
+    joined = rows.alias("t").join(source.withColumn("__in_src", F.lit(True)).alias("s"), same, "left")
+    matched = F.col("s.__in_src").isNotNull()
     if delete_matched is not None:
         joined = joined.where(~(matched & F.coalesce(_expr(delete_matched), F.lit(False))))
+    old = {c: F.col(f"t.{_q(c)}") for c in tcols}
+    updated = {c: F.when(matched, _expr(update[c]).cast(types[c])).otherwise(old[c]) if c in update else old[c] for c in tcols}
+
+    new = source.alias("s").join(target.select(*[_q(k) for k in on]).alias("t"), same, "left_anti")
     if insert_when is not None:
-        joined = joined.where(in_t | F.coalesce(_expr(insert_when), F.lit(False)))
-    types = dict((f.name, f.dataType) for f in target.schema.fields)
-    out = []
-    for c in tcols:
-        old = F.col(f"t.{_q(c)}")
-        upd = _expr(update[c]).cast(types[c]) if c in update else old
-        ins = _expr(insert[c]).cast(types[c]) if c in insert else F.lit(None).cast(types[c])
-        out.append(F.when(matched, upd).when(in_t, old).otherwise(ins).alias(c))
-    return joined.select(*out)
+        new = new.where(F.coalesce(_expr(insert_when), F.lit(False)))
+    inserted = [(_expr(insert[c]) if c in insert else F.lit(None)).cast(types[c]).alias(c) for c in tcols]
+    return joined.select(*[updated[c].alias(c) for c in tcols]).unionByName(new.select(*inserted))
 
 
 def rows_to_delete(target: DataFrame, source: DataFrame, on: Sequence[str] | str, null_safe: bool = False) -> DataFrame:
@@ -162,23 +120,6 @@ def rows_to_delete(target: DataFrame, source: DataFrame, on: Sequence[str] | str
     return t.join(s, cond, "left_anti")
 
 
-def removed_objects(
-    watched: DataFrame,
-    listing: DataFrame,
-    keys: Sequence[str] = ("bucket", "key"),
-    broadcast_watch_rows: int | None = BROADCAST_SOURCE_ROWS,
-) -> DataFrame:
-    """Watched objects missing from an object listing, compared exactly; every watch row counts.
-
-    Watch lists are usually far smaller than a listing. When the watched rows are
-    at most `broadcast_watch_rows` (counted first), their keys are broadcast and
-    the listing is reduced to watched objects by a semi join without shuffling it;
-    the anti join then runs between two small sides. Beyond the limit it is one
-    anti join of the full sides.
-    """
-    keys = list(keys)
-    if broadcast_watch_rows is None or watched.count() > broadcast_watch_rows:
-        return rows_to_delete(watched, listing, keys)
-    wanted = F.broadcast(watched.select(*keys).distinct())
-    present = listing.select(*keys).join(wanted, keys, "left_semi")
-    return rows_to_delete(watched, present, keys)
+def removed_objects(watched: DataFrame, listing: DataFrame, keys: Sequence[str] = ("bucket", "key")) -> DataFrame:
+    """Watched objects missing from an object listing, compared exactly; every watch row counts."""
+    return rows_to_delete(watched, listing, list(keys))

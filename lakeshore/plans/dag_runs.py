@@ -91,7 +91,7 @@ def check_required_keys(df: DataFrame, column: str = "conf", required: tuple[str
     A key is present whatever its value, JSON null included. Without an object,
     every required key is missing and none is unknown.
     """
-    keys = F.json_object_keys(F.col(column))
+    keys = F.when(json_object(column).isNotNull(), F.json_object_keys(column))
     req = F.array(*[F.lit(k) for k in required])
     missing = F.when(keys.isNull(), req).otherwise(F.filter(req, lambda k: ~F.array_contains(keys, k)))
     unknown = F.when(keys.isNull(), F.array().cast("array<string>")).otherwise(
@@ -286,8 +286,8 @@ c AS (SELECT *, max(en) OVER (PARTITION BY dag_id ORDER BY st, en ROWS BETWEEN U
 gaps AS (SELECT dag_id, epoch_us(covered) AS g0, epoch_us(st) AS g1 FROM c WHERE st > covered),
 lens AS (SELECT dag_id, epoch_us(en) - epoch_us(st) AS l, count(*) AS n FROM s GROUP BY 1, 2),
 len AS (SELECT dag_id, arg_max(l, (n, -l)) AS l FROM lens WHERE l > 0 GROUP BY 1),
-p AS (SELECT g.dag_id, g.g0, g.g1, len.l, unnest(range(0, CAST(ceil((g.g1 - g.g0) / len.l) AS BIGINT))) AS i
-      FROM gaps g JOIN len USING (dag_id))
+gl AS (SELECT g.dag_id, g.g0, g.g1, coalesce(len.l, g.g1 - g.g0) AS l FROM gaps g LEFT JOIN len USING (dag_id)),
+p AS (SELECT *, unnest(range(0, CAST(ceil((g1 - g0) / l) AS BIGINT))) AS i FROM gl)
 SELECT dag_id, make_timestamp(g0 + i * l) AS interval_start, make_timestamp(least(g0 + (i + 1) * l, g1)) AS interval_end
 FROM p
 """
@@ -299,7 +299,8 @@ def dag_run_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     The interval length of a workflow is the most common (end - start) of its
     scheduled runs (ties: the shorter). Each gap found by `dag_schedule_gaps` is
     cut into consecutive intervals of that length from the gap's start, the last
-    one ending at the gap's end. One row per interval: dag_id, interval_start,
+    one ending at the gap's end; a workflow whose intervals all have zero length has
+    its whole gap as one. One row per interval: dag_id, interval_start,
     interval_end. Each gap expands by a generator, so no rows meet in a join
     except the one-row-per-workflow length table.
     """
@@ -319,7 +320,9 @@ def dag_run_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "dag_id", F.unix_micros("gap_start").alias("g0"), F.unix_micros("gap_end").alias("g1")
     )
     steps = F.ceil((F.col("g1") - F.col("g0")) / F.col("l")).cast("long")
-    planned = gaps.join(lengths, "dag_id").select(
+    # A workflow whose intervals all have zero length has no usual one: its gap is one interval.
+    sized = gaps.join(lengths, "dag_id", "left").withColumn("l", F.coalesce("l", F.col("g1") - F.col("g0")))
+    planned = sized.select(
         "dag_id", "g0", "g1", "l", F.explode(F.sequence(F.lit(0).cast("long"), steps - 1)).alias("i")
     )
     start = F.col("g0") + F.col("i") * F.col("l")

@@ -5,10 +5,10 @@ a retry, worker type and count, capacity, execution class, version, argument
 names with the word tokens of their values. The start time only splits the
 runs: earlier ones train the model, later ones are scored. Training and
 scoring are Spark ML pipelines (distributed feature encoding and optimisation),
-so they scale with the number of runs. The latest-run records are checkpointed
-once, categorical columns are indexed and encoded in one pass each, and the
-regressions cache their own training instances for the optimiser iterations. Hour-of-day and weekday encodings were
-left out: on short histories they only added noise to held-out scores.
+so they scale with the number of runs. Categories and argument words are hashed
+into vectors of fixed width, so any number of job names gives the same number of
+features. The latest-run records are checkpointed once, and the regressions cache
+their own training instances for the optimiser iterations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,11 @@ from lakeshore.sources.job_runs import read_job_run_pages
 CUTOFF = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 _CATEGORIES = ["JobName", "WorkerType", "ExecutionClass", "GlueVersion"]
 
+# Widths of the hashed features; with the five numbers they stay below the 4,096
+# features that solving the normal equations allows.
+CATEGORY_FEATURES = 1 << 11
+ARGUMENT_FEATURES = 1 << 10
+
 
 def start_features(runs: DataFrame) -> DataFrame:
     """Add model inputs that are known at start time.
@@ -61,26 +66,19 @@ def start_features(runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("MaxCapacity"), F.lit(0.0)).cast("double").alias("capacity"),
         F.col("MaxCapacity").isNull().cast("double").alias("no_capacity"),
         tokens.alias("arg_tokens"),
+        F.array(*[F.concat(F.lit(f"{c}="), F.coalesce(c, F.lit(""))) for c in _CATEGORIES]).alias("categories"),
     )
 
 
-def _encoders(num_hash_features: int = 1 << 10) -> list:
-    # One indexer and one encoder for all categorical columns: a single pass each.
-    stages = [
-        StringIndexer(inputCols=_CATEGORIES, outputCols=[f"{c}_ix" for c in _CATEGORIES], handleInvalid="keep"),
-        OneHotEncoder(
-            inputCols=[f"{c}_ix" for c in _CATEGORIES], outputCols=[f"{c}_oh" for c in _CATEGORIES], handleInvalid="keep"
-        ),
-    ]
-    stages.append(HashingTF(inputCol="arg_tokens", outputCol="arg_hash", numFeatures=num_hash_features, binary=True))
-    stages.append(
+def _encoders() -> list:
+    return [
+        HashingTF(inputCol="categories", outputCol="category_hash", numFeatures=CATEGORY_FEATURES, binary=True),
+        HashingTF(inputCol="arg_tokens", outputCol="arg_hash", numFeatures=ARGUMENT_FEATURES, binary=True),
         VectorAssembler(
-            inputCols=[f"{c}_oh" for c in _CATEGORIES]
-            + ["arg_hash", "attempt_f", "is_retry", "log_workers", "capacity", "no_capacity"],
+            inputCols=["category_hash", "arg_hash", "attempt_f", "is_retry", "log_workers", "capacity", "no_capacity"],
             outputCol="features",
-        )
-    )
-    return stages
+        ),
+    ]
 
 
 def _split(runs: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -95,9 +93,8 @@ def failure_scores(runs: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
         "label", F.col("JobRunState").isin(*FAILED_STATES).cast("double")
     )
     train, test = _split(final, cutoff)
-    # A tolerance of 1e-4 stops after about 26 iterations with the same held-out AUC as 1e-6 (39 iterations).
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100, tol=1e-4
+        featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100
     )
     model = Pipeline(stages=_encoders() + [lr]).fit(train)
     scored = model.transform(test)
@@ -110,8 +107,7 @@ def runtime_forecasts(runs: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFram
         runs.where((F.col("JobRunState") == "SUCCEEDED") & (F.col("ExecutionTime") >= 1))
     ).withColumn("label", F.log(F.col("ExecutionTime").cast("double")))
     train, test = _split(ok, cutoff)
-    # Ridge regression by the normal equations: one distributed pass over the runs
-    # (the feature count stays below the solver's 4096 limit).
+    # Ridge regression by the normal equations: one distributed pass over the runs.
     reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, solver="normal")
     model = Pipeline(stages=_encoders() + [reg]).fit(train)
     return model.transform(test).select(F.col("Id").alias("id"), F.exp("prediction").alias("predicted_seconds"))

@@ -330,13 +330,6 @@ def job_run_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_pages(read_job_run_pages(spark, data_dir))
 
 
-def require_valid_exports(validation: DataFrame) -> None:
-    """Raise listing up to 20 invalid export ids, so that a load stops before it starts."""
-    bad = [r.export_id for r in validation.where(~F.col("valid")).select("export_id").limit(20).collect()]
-    if bad:
-        raise ValueError(f"invalid job-run exports (first {len(bad)}): {bad}")
-
-
 # ---------------------------------------------------------------- ETL
 
 ETL_DAY = dt.date(2024, 1, 25)
@@ -404,7 +397,7 @@ def job_run_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     listing kept reporting a run as RUNNING or STOPPING. Null states do not count
     as a state of their own.
     """
-    entries = job_run_entries(read_job_run_pages(spark, data_dir)).where(F.col("Id").isNotNull())
+    entries = job_run_entries(read_job_run_pages(spark, data_dir), fields=("Id", "JobName", "JobRunState")).where(F.col("Id").isNotNull())
     order = F.struct("exported_at", "export_id")
     per_run = entries.groupBy(F.col("Id").alias("id")).agg(
         F.min_by("JobName", order).alias("job_name"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.functions.json import STRICT, is_one_json_value, json_object
 from lakeshore.functions.text import utf8_text
 from lakeshore.functions.time import floor_time, seconds_between, utc_date
 from lakeshore.operators.windows import prior_max, sessionize, tumbling_counts
@@ -292,21 +293,19 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
     rare payloads the parser flags are checked again, to tell a malformed or
     non-object text from an object whose field has an unexpected type (which is
     readable, with that field null). Spark's JSON reader stops after the first
-    complete value, so text after the closing brace is rejected separately.
+    complete value, so the text is also checked to hold nothing after it.
     """
     raw = F.col("value").cast("string")
-    parsed = F.from_json(raw, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_json(raw, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"} | STRICT)
     # The parse sits in a one-row generator: filters on its fields then stay above
     # it instead of being pushed below with a second copy of the parse.
     with_parse = messages.withColumn("__raw", raw).select("*", F.explode(F.array(parsed)).alias("__p"))
-    is_object = F.when(F.col("__p._corrupt_record").isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(F.col("__raw")).isNotNull()
-    )
+    is_object = F.when(F.col("__p._corrupt_record").isNull(), F.lit(True)).otherwise(json_object("__raw").isNotNull())
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(F.col("__raw")), F.lit("invalid_utf8"))
         .when(F.startswith(F.col("__raw"), F.lit("\ufeff")), F.lit("leading_bytes"))
-        .when(~is_object | ~F.col("__raw").rlike(r"\}\s*\z"), F.lit("not_a_json_object"))
+        .when(~is_object | ~is_one_json_value("__raw"), F.lit("not_a_json_object"))
     )
     return (
         with_parse.withColumn("reason", reason)

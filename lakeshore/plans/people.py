@@ -20,6 +20,7 @@ from lakeshore.operators.changes import delete_where, merge_upsert, rows_to_dele
 from lakeshore.session import work_dir
 from lakeshore.sources.files import load
 from lakeshore.sources.tables import (
+    VersionNotFoundError,
     create_table,
     insert_into,
     overwrite_table,
@@ -117,11 +118,10 @@ def last_change_per_id(
     return keyed.unionByName(distinct.where(F.col("id").isNull()).select(*per, "op", *PEOPLE_COLUMNS))
 
 
-def apply_changes(table: DataFrame, net: DataFrame, net_rows: int | None = None) -> DataFrame:
+def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
     """Merge net changes on id: upserts replace or insert the whole row (nulls included), deletes remove it.
 
-    `net` comes from `last_change_per_id`, so it holds at most one row per non-null id;
-    `net_rows`, when known, spares the merge from counting it.
+    `net` comes from `last_change_per_id`, so it holds at most one row per non-null id.
     """
     return merge_upsert(
         table,
@@ -132,7 +132,6 @@ def apply_changes(table: DataFrame, net: DataFrame, net_rows: int | None = None)
         delete_matched=F.col("s.op") == "delete",
         insert_when=F.col("s.op") == "upsert",
         source_unique=True,
-        source_rows=net_rows,
     )
 
 
@@ -156,24 +155,37 @@ def people_upsert(spark: SparkSession, data_dir: str, batch: int = 1, path: str
     return read_version(spark, target, v)
 
 
-def apply_change_batches(people: DataFrame, changes: DataFrame, path: str) -> list[int]:
-    """Write people as version 0, then each change batch in batch_id order as the next version.
+def write_change_history(people: DataFrame, changes: DataFrame, path: str) -> None:
+    """Write people once, and the net changes of every batch beside it, partitioned by batch.
 
-    The net change per (batch, id) is computed for all batches in one aggregation
-    and written once, partitioned by batch, so each version reads only its own
-    batch's folder. Only batch numbers and their sizes pass through the driver;
-    the sizes choose each merge's plan. Returns the versions written.
+    `people_at_version` reads any version from the two, so no batch rewrites the table.
     """
-    spark = people.sparkSession
-    write_table(people, path)
-    net_path = work_dir(spark, "net_changes")
-    last_change_per_id(changes, per=("batch_id",)).write.partitionBy("batch_id").parquet(net_path)
-    net = spark.read.parquet(net_path)
-    sizes = {r[0]: r[1] for r in net.groupBy("batch_id").count().collect()}
-    for b in sorted(sizes):
-        batch = net.where(F.col("batch_id") == F.lit(b)).drop("batch_id")
-        overwrite_table(apply_changes(read_table(spark, path), batch, sizes[b]), path)
-    return versions(spark, path)
+    write_table(people, f"{path}/people")
+    net = last_change_per_id(changes, per=("batch_id",))
+    write_table(net.select(*[c for c in net.columns if c != "batch_id"], "batch_id"), f"{path}/changes", ["batch_id"])
+
+
+def people_at_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The people table after all change batches up to number `version` (the last one if not given).
+
+    Versions bear the numbers of the batches: 0 is the table before any change, and
+    a batch that is missing changes nothing. A version beyond the last batch raises
+    VersionNotFoundError. Of each id only its last change up to the version is merged.
+    """
+    people, changes = read_table(spark, f"{path}/people"), read_table(spark, f"{path}/changes")
+    last = changes.agg(F.max("batch_id")).first()[0] or 0
+    if version is None:
+        version = last
+    if not 0 <= version <= last:
+        raise VersionNotFoundError(f"the change feed at {path} has no version {version}")
+    return apply_changes(people, last_change_per_batch(changes.where(F.col("batch_id") <= version)))
+
+
+def last_change_per_batch(net: DataFrame) -> DataFrame:
+    """Of the net changes of several batches, each id's last one, and all changes without an id."""
+    row = F.struct("op", *PEOPLE_COLUMNS)
+    keyed = net.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("key")).agg(F.max_by(row, "batch_id").alias("r"))
+    return keyed.select("r.*").unionByName(net.where(F.col("id").isNull()).select("op", *PEOPLE_COLUMNS))
 
 
 def _apply_sql(max_batch: int | None) -> str:
@@ -193,17 +205,17 @@ PEOPLE_VERSION_AS_OF_SQL = _apply_sql(5) + f"SELECT {_P} FROM after"
 
 
 def people_apply_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Apply every change batch in order, one version per batch, and return the final version."""
+    """The people table after every change batch, in order."""
     target = path or work_dir(spark, "people_versions")
-    apply_change_batches(read_people(spark, data_dir), read_changes(spark, data_dir), target)
-    return read_table(spark, target)
+    write_change_history(read_people(spark, data_dir), read_changes(spark, data_dir), target)
+    return people_at_version(spark, target)
 
 
 def people_version_as_of(spark: SparkSession, data_dir: str, version: int = 5, path: str | None = None) -> DataFrame:
     """The people table as it was after `version` change batches; an unknown version raises."""
     target = path or work_dir(spark, "people_versions")
-    apply_change_batches(read_people(spark, data_dir), read_changes(spark, data_dir), target)
-    return read_version(spark, target, version)
+    write_change_history(read_people(spark, data_dir), read_changes(spark, data_dir), target)
+    return people_at_version(spark, target, version)
 
 
 PEOPLE_CHANGE_AUDIT_SQL = (
@@ -243,8 +255,8 @@ def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def people_change_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Which ids all change batches inserted, deleted or updated."""
     target = path or work_dir(spark, "people_versions")
-    apply_change_batches(read_people(spark, data_dir), read_changes(spark, data_dir), target)
-    return audit_changes(read_version(spark, target, 0), read_table(spark, target))
+    write_change_history(read_people(spark, data_dir), read_changes(spark, data_dir), target)
+    return audit_changes(people_at_version(spark, target, 0), people_at_version(spark, target))
 
 
 # ---------------------------------------------------------------- other reads

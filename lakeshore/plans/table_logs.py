@@ -165,7 +165,11 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- live files
 
 def file_events(actions: DataFrame) -> DataFrame:
-    """Add and remove actions as rows: table_path, path, version, line_no, is_add and the add's details."""
+    """Add and remove actions as rows: table_path, path, version, line_no, is_add and the add's details.
+
+    Of an add's statistics, often the longest text of the log, only the record count
+    and whether there are any go on.
+    """
     return actions.where(F.col("add").isNotNull() | F.col("remove").isNotNull()).select(
         "table_path",
         F.coalesce(F.col("add.path"), F.col("remove.path")).alias("path"),
@@ -174,7 +178,8 @@ def file_events(actions: DataFrame) -> DataFrame:
         F.col("add").isNotNull().alias("is_add"),
         F.col("add.size").alias("size"),
         F.col("add.partitionValues").alias("partition_values"),
-        F.col("add.stats").alias("stats"),
+        F.from_json(F.col("add.stats"), "numRecords long")["numRecords"].alias("num_records"),
+        F.col("add.stats").isNotNull().alias("has_stats"),
     )
 
 
@@ -194,7 +199,7 @@ def last_file_actions(events: DataFrame) -> DataFrame:
     """
     return events.groupBy("table_path", "path").agg(
         F.max_by(
-            F.struct("is_add", "size", "partition_values", "stats", "version"),
+            F.struct("is_add", "size", "partition_values", "num_records", "has_stats", "version"),
             F.struct("version", "line_no"),
         ).alias("last")
     )
@@ -206,10 +211,10 @@ def live_columns(last: DataFrame) -> DataFrame:
         "table_path",
         "path",
         F.col("last.size").alias("size"),
-        F.from_json(F.col("last.stats"), FILE_STATS)["numRecords"].alias("num_records"),
+        F.col("last.num_records").alias("num_records"),
         F.col("last.partition_values").alias("partition_values"),
         F.col("last.version").alias("added_version"),
-        F.col("last.stats").isNotNull().alias("has_stats"),
+        F.col("last.has_stats").alias("has_stats"),
     )
 
 

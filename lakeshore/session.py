@@ -8,7 +8,6 @@ session's checkpoint directory, which on a cluster is shared storage.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,17 +54,41 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     On a cluster this comes from ``spark.checkpoint.dir`` and is shared storage.
-    Only when nothing is set, as in tests and local runs, a local folder is made.
+    Where nothing is set, a folder on Hadoop's default file system is made, which
+    is the cluster's own storage, or the local disk of a local run.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakeshore-ckpt-"))
+    if not configured:
+        fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        folder = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/lakeshore-{uuid.uuid4().hex[:12]}")
+        configured = folder.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+# Folders handed out by `work_dir` in this process, by session application.
+_WORK_DIRS: dict[str, list[str]] = {}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one job's tables and checkpoints."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _WORK_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the folders that `work_dir` handed out in this session, once their tables are no longer read.
+
+    Returns how many were deleted. Results that still read them must have been written elsewhere.
+    """
+    sc = spark.sparkContext
+    removed = 0
+    for path in _WORK_DIRS.pop(sc.applicationId, []):
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        removed += bool(folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True))
+    return removed

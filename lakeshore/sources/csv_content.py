@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Header of the regional population files (province, district, base date,
 # population, remark) and the English column names given to its fields.
 REGIONAL_HEADER = ("시도", "시군구", "기준일자", "인구수", "비고")
+# Files labelled EUC-KR often hold characters of its superset, which reads both.
+KOREAN = "x-windows-949"
+
 REGIONAL_COLUMNS = ("province", "district", "base_date", "population", "remark")
 
 
@@ -24,7 +27,7 @@ def parse_csv_content(
     df: DataFrame,
     content_col: str = "content",
     columns: Sequence[str] = REGIONAL_COLUMNS,
-    encoding: str = "EUC-KR",
+    encoding: str = KOREAN,
     keep: Sequence[str] = ("file_name",),
 ) -> DataFrame:
     """One row per CSV record of every content cell, fields named by position after `columns`.

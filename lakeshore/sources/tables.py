@@ -107,9 +107,9 @@ def _write_version(df: DataFrame, path: str, version: int, partition_by: tuple[s
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> int:
-    """Create the table as version 0. Fails if a table already exists at `path`."""
+    """Create the table as version 0. Fails if `path` has a committed version; a failed creation can be repeated."""
     spark = df.sparkSession
-    if versions(spark, path) or _exists(spark, f"{path}/_schema"):
+    if versions(spark, path):
         raise TableExistsError(f"a table already exists at {path}")
     return _write_version(df, path, 0, tuple(partition_by))
 

@@ -70,30 +70,13 @@ def test_anti_join_matches_not_exists(spark, target, source):
     assert _spark_rows(got) == want
 
 
-@settings(max_examples=10, deadline=None)
-@given(target=rows, source=rows)
-def test_merge_plans_agree(spark, target, source):
-    seen, src = set(), []
-    for k, v in source:
-        if k is None or k not in seen:
-            src.append((k, v))
-            if k is not None:
-                seen.add(k)
-    t, s = _frame(spark, target), _frame(spark, src)
-    small = _spark_rows(merge_upsert(t, s, ["k"]))
-    shuffled = _spark_rows(merge_upsert(t, s, ["k"], broadcast_source_rows=None))
-    assert small == shuffled
-
-
 @settings(max_examples=10, deadline=None)
 @given(watched=st.lists(st.tuples(st.sampled_from(["b1", "b2"]), st.sampled_from(["k", "K", "k ", "x/y"])), max_size=8),
        listing=st.lists(st.tuples(st.sampled_from(["b1", "b2"]), st.sampled_from(["k", "K", "x/y", "z"])), max_size=8))
-def test_removed_objects_plans_agree(spark, watched, listing):
+def test_removed_objects(spark, watched, listing):
     from lakeshore.operators.changes import removed_objects
 
     w = spark.createDataFrame([(i, b, k) for i, (b, k) in enumerate(watched)], "watch_id long, bucket string, key string")
     lst = spark.createDataFrame(listing, "bucket string, key string")
     want = sorted(i for i, (b, k) in enumerate(watched) if (b, k) not in set(listing))
-    for limit in (None, 100):
-        got = sorted(r.watch_id for r in removed_objects(w, lst, broadcast_watch_rows=limit).collect())
-        assert got == want
+    assert sorted(r.watch_id for r in removed_objects(w, lst).collect()) == want

@@ -102,3 +102,14 @@ def test_stuck_runs_rules(spark):
     got = {r.id: r.hours_waiting for r in D.stuck_runs(runs, as_of).collect()}
     assert got == {1: 25.0, 3: 26.0, 4: 27.0}
     assert not D.stuck_runs(runs, None).collect()
+
+
+def test_backfill_of_a_workflow_with_empty_intervals(spark, tmp_dir):
+    # Two runs made up for the test, each over a moment: the time between them is one gap without a usual length.
+    spark.sql(
+        """SELECT id, 'w' AS dag_id, concat('r', id) AS run_id, 'scheduled' AS run_type, t AS logical_date, t AS data_interval_start,
+           t AS data_interval_end, t AS start_date, t AS end_date, 'success' AS state, false AS external_trigger, '{}' AS conf
+           FROM VALUES (1L, timestamp'2024-01-01 00:00:00'), (2L, timestamp'2024-01-03 00:00:00') AS v(id, t)"""
+    ).write.parquet(f"{tmp_dir}/dag_runs.parquet")
+    (row,) = D.dag_run_backfill_plan(spark, tmp_dir).collect()
+    assert (row.interval_start.day, row.interval_end.day) == (1, 3)

@@ -50,3 +50,15 @@ def test_runtime_forecast_rmse(spark, data_root, scale):
     if len(m) >= 100:
         rmse = math.sqrt(((m.predicted_seconds.map(math.log) - m.x.map(math.log)) ** 2).mean())
         assert rmse <= 0.6, rmse
+
+
+def test_forecast_with_thousands_of_job_names(spark):
+    # Runs made up for the test: 5,000 jobs, before and after the cut-off.
+    runs = spark.range(10_000).selectExpr(
+        "concat('r', id) AS Id", "concat('job', id % 5000) AS JobName", "'SUCCEEDED' AS JobRunState", "60 + cast(id % 7 AS int) AS ExecutionTime",
+        "0 AS Attempt", "cast(null AS string) AS PreviousRunId", "2 AS NumberOfWorkers", "cast(null AS double) AS MaxCapacity",
+        "'G.1X' AS WorkerType", "'STANDARD' AS ExecutionClass", "'4.0' AS GlueVersion", "cast(null AS map<string,string>) AS Arguments",
+        "if(id < 5000, timestamp'2024-02-01', timestamp'2024-03-05') AS StartedOn",
+    )
+    scored = M.runtime_forecasts(runs).collect()
+    assert len(scored) == 5000 and all(40 < r.predicted_seconds < 90 for r in scored)

@@ -98,7 +98,10 @@ def test_archive_round_trip_and_pruning(spark, odd, tmp_dir):
     path = f"{tmp_dir}/archive"
     back = M.message_archive_partitioned(spark, odd, path)
     src = M.read_messages(spark, odd)
-    assert back.count() == src.count()
+    text = lambda raw: None if raw is None else bytes(raw).decode("utf-8", "replace")
+    wanted = [(r.topic, r.partition, r.offset, r.timestamp, text(r.key), text(r.value)) for r in src.collect()]
+    kept = [(r.topic, r.partition, r.offset, r.timestamp, r.key_text, r.value_text) for r in back.collect()]
+    assert sorted(kept, key=str) == sorted(wanted, key=str)
     one = back.where((F.col("topic") == "billing.ledger") & (F.col("day") == F.lit("2024-01-02").cast("date")))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "topic" in plan
@@ -113,12 +116,12 @@ def test_quarantine_summary_matches_duckdb(spark, request, which):
 
 
 def test_trailing_text_is_not_an_object(spark):
-    # Made-up payloads: an object followed by more text is not one JSON object.
-    df = spark.createDataFrame(
-        [(bytearray(b'{"id":"a"} tail'),), (bytearray(b'{"id":"b"}\n'),)], "value binary"
-    )
+    # Payloads made up for the test: one object with white space around it, and texts that are not one JSON object.
+    good = ['{"id":"b"}\n', ' {"id":"a","reading":{"v":1}} ']
+    bad = ['{"id":"a"} tail', '{"id":"a"} {"id":"b"}', '{"id":"a"}}', "{'id':'a'}", '{"id":NaN}', '[{"id":"a"}]', '{"id":"a"}] }']
+    df = spark.createDataFrame([(bytearray(x.encode()),) for x in good + bad], "value binary").coalesce(1)
     reasons = [r.reason for r in M.classify_payloads(df).collect()]
-    assert reasons == ["not_a_json_object", None]
+    assert reasons == [None] * len(good) + ["not_a_json_object"] * len(bad)
 
 
 def test_value_quantiles_within_rank_bound(spark, sf):

@@ -221,10 +221,11 @@ def test_hot_key_sessions_and_prior_max_against_pandas(spark):
 def test_literal_rows_infer_types(spark):
     from lakeshore.sources.files import from_rows
 
-    # Made-up people rows as plain values: trailing space, non-ASCII, a null.
-    df = from_rows(spark, [("Alice ", 34), ("Bøb", None), (None, 29)], ["name", "age"])
-    assert dict(df.dtypes) == {"name": "string", "age": "bigint"}
-    assert [tuple(r) for r in df.collect()] == [("Alice ", 34), ("Bøb", None), (None, 29)]
+    # Stations and water levels made up for the test: non-ASCII, a blank at the end, nulls.
+    levels = [(7.25, "Søndre kai", True), (None, "mouth ", False), (-0.5, None, None)]
+    df = from_rows(spark, levels, ["metres", "station", "tidal"])
+    assert dict(df.dtypes) == {"metres": "double", "station": "string", "tidal": "boolean"}
+    assert [tuple(r) for r in df.collect()] == levels
     assert all(f.nullable for f in df.schema.fields)
 
 
@@ -270,3 +271,22 @@ def test_trailing_percentile_matches_brute_force(spark, rows, days):
     assert got.keys() == want.keys()
     for key, (n, p) in want.items():
         assert got[key][0] == n and got[key][1] == pytest.approx(p)
+
+
+def test_filter_rows_keeps_only_true(spark):
+    from lakeshore.operators.basic import filter_rows
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    assert [r.k for r in filter_rows(df, "k > 1").collect()] == [2]
+    assert [r.k for r in filter_rows(df, F.col("k") < 2).collect()] == [1]
+
+
+def test_work_dirs_can_be_removed(spark):
+    from lakeshore.session import remove_work_dirs, work_dir
+
+    path = work_dir(spark, "scratch")
+    spark.range(1).write.parquet(path)
+    assert remove_work_dirs(spark) >= 1
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(path)
+    assert remove_work_dirs(spark) == 0

@@ -53,13 +53,31 @@ def test_create_twice_fails_and_keeps_first(spark, sf, tmp_dir):
     assert read_table(spark, path).count() == first and versions(spark, path) == [0]
 
 
-def test_versions_of_change_feed(spark, sf, tmp_dir):
-    path = f"{tmp_dir}/v"
-    written = P.apply_change_batches(P.read_people(spark, sf), P.read_changes(spark, sf), path)
-    assert written == list(range(11))
+def test_versions_bear_batch_numbers(spark, sf, tmp_dir):
+    people, changes = P.read_people(spark, sf), P.read_changes(spark, sf)
+    P.write_change_history(people, changes, f"{tmp_dir}/all")
+    P.write_change_history(people, changes.where("batch_id <> 3"), f"{tmp_dir}/gap")
+    assert versions(spark, f"{tmp_dir}/all/people") == [0]
     for bad in (11, -1):
         with pytest.raises(VersionNotFoundError):
-            read_version(spark, path, bad)
+            P.people_at_version(spark, f"{tmp_dir}/all", bad)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(P.people_at_version(spark, f"{tmp_dir}/all", 0)) == rows(people)
+    # Without batch 3, version 3 is version 2, and version 4 holds batch 4.
+    two, three, four = (rows(P.people_at_version(spark, f"{tmp_dir}/gap", v)) for v in (2, 3, 4))
+    assert two == three != four
+    step = P.apply_changes(P.people_at_version(spark, f"{tmp_dir}/gap", 3), P.last_change_per_id(changes.where("batch_id = 4")))
+    assert four == rows(step)
+
+
+def test_creation_can_be_repeated_after_a_failed_write(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    with pytest.raises(Exception, match="broken"):
+        write_table(spark.range(3).selectExpr("if(id = 2, raise_error('broken'), id) AS id"), path)
+    assert versions(spark, path) == []
+    assert write_table(spark.range(3), path) == 0
+    with pytest.raises(TableExistsError):
+        write_table(spark.range(3), path)
 
 
 def _kv(spark, rows):
