@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,6 +259,57 @@ def people_change_audit(spark: SparkSession, data_dir: str, path: str | None = N
     return audit_changes(people_at_version(spark, target, 0), people_at_version(spark, target))
 
 
+# ---------------------------------------------------------------- history
+
+PEOPLE_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM people_changes WHERE id IS NOT NULL),
+d AS (SELECT DISTINCT ON (id, changed_at) * FROM c ORDER BY id, changed_at, change_id DESC),
+e AS (SELECT id, NULL::TIMESTAMPTZ AS since, true AS live, {{'a': "firstName", 'b': "middleName", 'c': "lastName", 'd': gender,
+             'e': "birthDate", 'f': ssn, 'g': salary}} AS v FROM people
+      UNION ALL
+      SELECT id, changed_at, op = 'upsert', CASE WHEN op = 'upsert' THEN {{'a': "firstName", 'b': "middleName", 'c': "lastName",
+             'd': gender, 'e': "birthDate", 'f': ssn, 'g': salary}} END FROM d),
+s AS (SELECT *, lag(live) OVER w AS was_live, lag(v) OVER w AS was FROM e WINDOW w AS (PARTITION BY id ORDER BY since NULLS FIRST)),
+b AS (SELECT * FROM s WHERE was_live IS NULL OR live <> was_live OR (live AND v IS DISTINCT FROM was)),
+r AS (SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS ends FROM b)
+SELECT id, v.a AS "firstName", v.b AS "middleName", v.c AS "lastName", v.d AS gender, v.e AT TIME ZONE 'UTC' AS "birthDate",
+       v.f AS ssn, v.g AS salary, since AT TIME ZONE 'UTC' AS valid_from, ends AT TIME ZONE 'UTC' AS valid_to
+FROM r WHERE live
+"""
+
+
+def record_history(people: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of every person record with the time it held: the people columns, valid_from and valid_to.
+
+    A record starts with its people row, valid_from null. An upsert that changes a
+    value, or creates the record, begins a new state; a delete ends the current one.
+    valid_to is null while a state holds. Repeated change rows count once, of
+    changes at the same moment the one with the greatest change_id, and changes
+    without an id not at all. A window follows each id through its own changes.
+    """
+    state = F.struct(*VALUE_COLUMNS)
+    last = (
+        changes.where(F.col("id").isNotNull())
+        .groupBy("id", F.col("changed_at").alias("at"))
+        .agg(F.max_by(F.struct("op", state.alias("state")), "change_id").alias("c"))
+    )
+    upserted = F.col("c.op") == "upsert"
+    steps = people.select("id", F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("live"), state.alias("state")).union(
+        last.select("id", "at", upserted, F.when(upserted, F.col("c.state")))
+    )
+    in_time = Window.partitionBy("id").orderBy(F.col("at").asc_nulls_first())
+    # A deleted or not yet created record is a null state, so a change of state is a change of value.
+    began = F.coalesce(F.lag("live").over(in_time), F.lit(False))
+    turns = steps.withColumn("turn", (began != F.col("live")) | ~F.lag("state").over(in_time).eqNullSafe(F.col("state"))).where("turn")
+    ended = turns.withColumn("valid_to", F.lead("at").over(in_time)).where("live")
+    return ended.select("id", "state.*", F.col("at").alias("valid_from"), "valid_to")
+
+
+def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every person record from the people table and all its changes."""
+    return record_history(read_people(spark, data_dir), read_changes(spark, data_dir))
+
+
 # ---------------------------------------------------------------- other reads
 
 PEOPLE_ROWS_TO_DELETE_SQL = f"""

@@ -177,6 +177,7 @@ def file_events(actions: DataFrame) -> DataFrame:
         "line_no",
         F.col("add").isNotNull().alias("is_add"),
         F.col("add.size").alias("size"),
+        F.col("remove.size").alias("removed_size"),
         F.col("add.partitionValues").alias("partition_values"),
         F.from_json(F.col("add.stats"), "numRecords long")["numRecords"].alias("num_records"),
         F.col("add.stats").isNotNull().alias("has_stats"),
@@ -726,8 +727,8 @@ FROM v LEFT JOIN per USING (table_path, version)
 )
 
 
-def table_version_file_counts_from(lines: DataFrame, bucket_versions: int = 1000) -> DataFrame:
-    """Per table and log version: add and remove actions, bytes added, and live files and bytes after it.
+def version_totals(lines: DataFrame, bucket_versions: int = 1000) -> DataFrame:
+    """Per table and log version: its add and remove actions with their bytes, and live files and bytes before and after.
 
     Counts come from the actions themselves, not from what the commit reports.
     A file's action changes the live count only when it changes that file's
@@ -737,43 +738,102 @@ def table_version_file_counts_from(lines: DataFrame, bucket_versions: int = 1000
     versions with earlier ranges carried in (see `prior_sums`), so a table with a
     very long log is still summed by many tasks.
     """
+    zero = F.lit(0)
     ev = file_events(parse_actions(lines, ("add", "remove"))).select(
-        "table_path", "path", "version", "line_no", "is_add", F.coalesce(F.col("size"), F.lit(0)).alias("add_size")
+        "table_path", "path", "version", "line_no", "is_add",
+        F.coalesce("size", zero).alias("add_size"), F.coalesce("removed_size", zero).alias("removed_size"),
     )
     w = Window.partitionBy("table_path", "path").orderBy("version", "line_no")
     was_live = F.coalesce(F.lag("is_add").over(w), F.lit(False))
-    was_size = F.coalesce(F.lag("add_size").over(w), F.lit(0))
-    one = F.lit(1)
-    zero = F.lit(0)
+    was_size = F.coalesce(F.lag("add_size").over(w), zero)
+    added = F.when(F.col("is_add"), F.col("add_size")).otherwise(zero)
     steps = ev.select(
-        "table_path", "version", "is_add", "add_size",
-        (F.when(F.col("is_add"), one).otherwise(zero) - F.when(was_live, one).otherwise(zero)).alias("d_files"),
-        (F.when(F.col("is_add"), F.col("add_size")).otherwise(zero) - F.when(was_live, was_size).otherwise(zero)).alias(
-            "d_bytes"
-        ),
+        "table_path", "version", "is_add", added.alias("added"), F.when(~F.col("is_add"), F.col("removed_size")).alias("removed"),
+        (F.col("is_add").cast("int") - was_live.cast("int")).alias("d_files"),
+        (added - F.when(was_live, was_size).otherwise(zero)).alias("d_bytes"),
     )
     per = steps.groupBy("table_path", "version").agg(
         F.count_if(F.col("is_add")).alias("files_added"),
         F.count_if(~F.col("is_add")).alias("files_removed"),
-        F.sum(F.when(F.col("is_add"), F.col("add_size")).otherwise(zero)).alias("bytes_added"),
+        F.sum("added").alias("bytes_added"),
+        F.sum("removed").alias("bytes_removed"),
         F.sum("d_files").alias("d_files"),
         F.sum("d_bytes").alias("d_bytes"),
     )
     versions = lines.select("table_path", version_of().alias("version")).distinct()
+    totals = ("files_added", "files_removed", "bytes_added", "bytes_removed", "d_files", "d_bytes")
     rows = versions.join(per, ["table_path", "version"], "left").select(
-        "table_path", "version",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("files_added", "files_removed", "bytes_added",
-                                                                          "d_files", "d_bytes")],
+        "table_path", "version", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in totals]
     )
     bucket = F.floor(F.col("version") / F.lit(bucket_versions)).cast("long")
     rows = prior_sums(rows, ["table_path"], ["version"], {"files_before": "d_files", "bytes_before": "d_bytes"}, bucket)
-    return rows.select(
+    after = {"files_after": F.col("files_before") + F.col("d_files"), "bytes_after": F.col("bytes_before") + F.col("d_bytes")}
+    return rows.withColumns(after).drop("d_files", "d_bytes")
+
+
+def table_version_file_counts_from(lines: DataFrame) -> DataFrame:
+    """Per table and log version: add and remove actions, bytes added, and live files and bytes after it."""
+    return version_totals(lines).select(
         "table_path", "version", "files_added", "files_removed", "bytes_added",
-        (F.col("files_before") + F.col("d_files")).alias("live_files"),
-        (F.col("bytes_before") + F.col("d_bytes")).alias("live_bytes"),
+        F.col("files_after").alias("live_files"), F.col("bytes_after").alias("live_bytes"),
     )
 
 
 def table_version_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """File actions and live totals per version of each table in the ``commit_log`` table in `data_dir`."""
     return table_version_file_counts_from(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- effect of optimising
+
+TABLE_OPTIMIZE_EFFECT_SQL = (
+    _LINES_SQL
+    + """,
+e AS (SELECT table_path, version, line_no, coalesce(json_type(line, '$.add') = 'OBJECT', false) AS is_add,
+             coalesce(json_extract_string(line, '$.add.path'), json_extract_string(line, '$.remove.path')) AS path,
+             coalesce(CAST(coalesce(json_extract(line, '$.add.size'), json_extract(line, '$.remove.size')) AS BIGINT), 0) AS size
+      FROM l WHERE json_type(line, '$.add') = 'OBJECT' OR json_type(line, '$.remove') = 'OBJECT'),
+o AS (SELECT table_path, version, make_timestamp(1000 * CAST(json_extract(line, '$.commitInfo.timestamp') AS BIGINT)) AS commit_time
+      FROM l WHERE json_extract_string(line, '$.commitInfo.operation') = 'OPTIMIZE'),
+own AS (SELECT table_path, version, count(*) FILTER (WHERE NOT is_add) AS files_removed,
+               coalesce(sum(size) FILTER (WHERE NOT is_add), 0) AS bytes_removed,
+               count(*) FILTER (WHERE is_add) AS files_added, coalesce(sum(size) FILTER (WHERE is_add), 0) AS bytes_added
+        FROM e GROUP BY 1, 2),
+upto AS (SELECT o.table_path, o.version, s.before, arg_max(e.is_add, (e.version, e.line_no)) AS live,
+                arg_max(e.size, (e.version, e.line_no)) AS size
+         FROM o, (VALUES (true), (false)) s(before), e
+         WHERE e.table_path = o.table_path AND e.version <= o.version AND NOT (s.before AND e.version = o.version)
+         GROUP BY o.table_path, o.version, s.before, e.path),
+n AS (SELECT table_path, version, count(*) FILTER (WHERE before AND live) AS files_before,
+             coalesce(sum(size) FILTER (WHERE before AND live), 0) AS bytes_before,
+             count(*) FILTER (WHERE NOT before AND live) AS files_after,
+             coalesce(sum(size) FILTER (WHERE NOT before AND live), 0) AS bytes_after
+      FROM upto GROUP BY 1, 2)
+SELECT o.table_path, o.version, o.commit_time, coalesce(files_removed, 0) AS files_removed, coalesce(bytes_removed, 0) AS bytes_removed,
+       coalesce(files_added, 0) AS files_added, coalesce(bytes_added, 0) AS bytes_added, coalesce(files_before, 0) AS files_before,
+       coalesce(bytes_before, 0) AS bytes_before, coalesce(files_after, 0) AS files_after, coalesce(bytes_after, 0) AS bytes_after,
+       bytes_before / nullif(files_before, 0) AS mean_size_before, bytes_after / nullif(files_after, 0) AS mean_size_after
+FROM o LEFT JOIN own USING (table_path, version) LEFT JOIN n USING (table_path, version)
+"""
+)
+
+
+def table_optimize_effect_from(lines: DataFrame) -> DataFrame:
+    """What each OPTIMIZE commit did: files replaced, and live files, bytes and mean file size before and after.
+
+    One row per OPTIMIZE commit, even one that changed no file. Everything is
+    counted from the file actions; the commit's own metrics are not used.
+    """
+    commits = parse_actions(lines, ("commitInfo",)).where(F.col("commitInfo.operation") == "OPTIMIZE")
+    commits = commits.select("table_path", "version", F.timestamp_millis("commitInfo.timestamp").alias("commit_time"))
+    found = commits.join(version_totals(lines), ["table_path", "version"])
+    means = [F.try_divide(f"bytes_{x}", f"files_{x}").alias(f"mean_size_{x}") for x in ("before", "after")]
+    return found.select(
+        "table_path", "version", "commit_time", "files_removed", "bytes_removed", "files_added", "bytes_added",
+        "files_before", "bytes_before", "files_after", "bytes_after", *means,
+    )
+
+
+def table_optimize_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of every OPTIMIZE commit in the ``commit_log`` table in `data_dir` (see `table_optimize_effect_from`)."""
+    return table_optimize_effect_from(read_log(spark, data_dir))

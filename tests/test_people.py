@@ -16,6 +16,7 @@ CASES = [
     (P.people_apply_changes, P.PEOPLE_APPLY_CHANGES_SQL),
     (P.people_version_as_of, P.PEOPLE_VERSION_AS_OF_SQL),
     (P.people_change_audit, P.PEOPLE_CHANGE_AUDIT_SQL),
+    (P.people_history, P.PEOPLE_HISTORY_SQL),
     (P.people_rows_to_delete, P.PEOPLE_ROWS_TO_DELETE_SQL),
     (P.people_preview, P.PEOPLE_PREVIEW_SQL),
 ]

@@ -16,6 +16,7 @@ CASES = [
     (L.table_live_files, L.TABLE_LIVE_FILES_SQL),
     (L.table_snapshot_summary, L.TABLE_SNAPSHOT_SUMMARY_SQL),
     (L.table_small_files, L.TABLE_SMALL_FILES_SQL),
+    (L.table_optimize_effect, L.TABLE_OPTIMIZE_EFFECT_SQL),
     (L.table_version_as_of_time, L.TABLE_VERSION_AS_OF_TIME_SQL),
     (L.table_schema_history, L.TABLE_SCHEMA_HISTORY_SQL),
     (L.table_write_volume_daily, L.TABLE_WRITE_VOLUME_DAILY_SQL),
