@@ -39,6 +39,12 @@ LONGEST_CONTEXT = 3
 CONTEXT_SHARE = 1e-3
 COMMON_SHARE = 1e-5
 
+# Followers at least this likely in a state are known to every task: at most 200 a state.
+COMMON_FOLLOWER = 0.005
+
+# Smaller than elsewhere, as every token of a slice is held in several arrays.
+SLICE_BYTES = 8 << 20
+
 # A context must save this many nats over all its occurrences, about what storing it costs.
 LEAST_GAIN = 20.0
 
@@ -104,7 +110,7 @@ def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             words, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], names=["word", "n"])
 
@@ -116,7 +122,7 @@ def _follower_counts(texts: DataFrame, length: int, contexts: np.ndarray) -> Dat
     shared = texts.sparkSession.sparkContext.broadcast(np.sort(contexts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
             at, found = _find(shared.value, _contexts(words, offsets, length))
             at, words = at[found], words[found]
@@ -233,6 +239,9 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     common = tree.words.where(F.col("count") >= COMMON_SHARE * tree.tokens).select("word", "count").toArrow()
     order = np.argsort(_unsigned(common["word"]))
     counts = common["count"].to_numpy()[order]
+    likely = tree.words.select("word", F.explode("follows").alias("state", "p")).where(F.col("p") >= COMMON_FOLLOWER).toArrow()
+    pairs = _unsigned(likely["state"]) * _STEP + _unsigned(likely["word"])
+    by_pair = np.argsort(pairs)
     base_total = tree.tokens + BASE_COUNT * (tree.distinct + 1)
     shared = documents.sparkSession.sparkContext.broadcast(
         (
@@ -240,13 +249,15 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             np.log10((counts + BASE_COUNT) / base_total),
             np.log10(np.maximum(counts, 1) * (1 - tree.unknown_share) / max(tree.tokens, 1)),
             tree.states.key,
+            pairs[by_pair],
+            np.log10(likely["p"].to_numpy()[by_pair]),
         )
     )
     schema = "text_key long, doc_id long, state long, word long, n long, n_open long, n_tokens long, n_known long, base double, score double"
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_base, common_score, states = shared.value
-        for batch in text_slices(batches):
+        common, common_base, common_score, states, pairs, pair_score = shared.value
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
             texts = np.repeat(np.arange(len(batch)), np.diff(offsets))
             state = np.zeros(len(words), dtype=np.uint64)
@@ -254,11 +265,16 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                 keys = _contexts(words, offsets, length)
                 state = np.where(_find(states, keys)[1], keys, state)
             at, is_common = _find(common, words)
+            pair, is_pair = _find(pairs, state * _STEP + words)
+            is_pair &= state != ROOT
+            settled = is_common & ((state == ROOT) | is_pair)
+            scores = np.zeros(len(words))
+            scores[settled] = common_score[at[settled]]
+            scores[settled & is_pair] = pair_score[pair[settled & is_pair]]
             at = at[is_common]
-            settled = is_common & (state == ROOT)
             totals = [np.diff(offsets), np.bincount(texts[is_common], minlength=len(batch))]
             totals.append(np.bincount(texts[is_common], common_base[at], len(batch)))
-            totals.append(np.bincount(texts[is_common], np.where(settled[is_common], common_score[at], 0.0), len(batch)))
+            totals.append(np.bincount(texts, scores, len(batch)))
             ids = batch.column("doc_id").to_pylist()
             keys = np.array(
                 [xxhash.xxh3_64_intdigest(f"{i} {t}".encode("utf-8", "surrogatepass")) for i, t in zip(ids, batch.column("text").to_pylist(), strict=True)],

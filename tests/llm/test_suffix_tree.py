@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.llm import suffix_tree
 from lakeshore.llm.suffix_tree import _resolved, grow_suffix_tree, held_out, score_texts, text_scores
 
 
@@ -64,6 +65,17 @@ def test_contexts_are_retained_where_they_tell_more(spark, make_documents, chain
     assert rows[0] > rows[1] + 0.8 and rows[2] > rows[3] + 0.8
 
 
+def test_joined_and_shared_knowledge_agree(make_documents, chain_texts, monkeypatch):
+    documents = make_documents([*chain_texts[:40], "a b zz c", None])
+    tree = grow_suffix_tree(make_documents(chain_texts))
+    shared = {r.doc_id: pytest.approx((r.n_known, r.base_score, r.score)) for r in score_texts(documents, tree).collect()}
+    # With no word or follower known to the tasks, everything comes from the join.
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 2.0)
+    monkeypatch.setattr(suffix_tree, "COMMON_FOLLOWER", 2.0)
+    joined = {r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(documents, tree).collect()}
+    assert joined == shared
+
+
 def test_odd_texts(make_documents, odd_documents):
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
     tree = grow_suffix_tree(odd_documents.selectExpr("*", "1 AS word", "2 AS state"))
