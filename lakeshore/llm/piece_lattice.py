@@ -8,8 +8,8 @@ path first, then the second best, and so on.
 
 No piece reaches from a word into the space after it or over a line break. The
 lattice of a text is therefore a chain of small lattices, one for each word with
-the spaces before it. A worker searches each distinct word once, and a text's
-best segmentations replace the words whose alternatives cost least.
+the spaces before it. The best segmentations of a text differ from the first in
+the few words whose alternatives cost least, and only those are searched.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lakeshore.llm.words import spread, text_slices
 
-# Words remembered by a worker; when more have been seen, it starts afresh.
+# Words remembered by a worker; when so many new ones have been seen, those not met since are forgotten.
 REMEMBERED_WORDS = 1 << 16
 
 SLICE_BYTES = 2 << 20
@@ -61,7 +61,8 @@ class PieceLattice:
             self.spellings[i] = bytes([byte])
         self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
-        self.known: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
+        self.known: dict[str, tuple[float, float, tuple[int, ...]]] = {}
+        self.before = self.known
 
     def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score up to every place of the word, and the pieces that end there as (start, score, ids)."""
@@ -103,13 +104,43 @@ class PieceLattice:
                 heapq.heappush(heap, (-(best[start] + piece_score + score), start, made, piece_score + score, (ids, path)))
         return found
 
-    def words(self, words: list[str], n: int) -> list[list[tuple[float, tuple[int, ...]]]]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+    def best(self, word: str) -> tuple[float, float, tuple[int, ...]]:
+        """The best segmentation of a word: its score, how much the second best loses, and its ids.
+
+        Any other path has a piece that is not on the best one, so the best path
+        through one of those pieces is the second best.
+        """
+        best, ending = self._lattice(word)
+        after = [-np.inf] * len(word) + [0.0]
+        path, second, on_path = [], -np.inf, len(word)
+        for j in range(len(word), 0, -1):
+            rest, chosen = after[j], None
+            if rest == -np.inf:
+                continue
+            for piece in ending[j]:
+                i, score, _ = piece
+                if rest + score > after[i]:
+                    after[i] = rest + score
+                if j == on_path and chosen is None and best[i] + score == best[j]:
+                    chosen = piece
+                elif best[i] + score + rest > second:
+                    second = best[i] + score + rest
+            if chosen:
+                path.append(chosen[2])
+                on_path = chosen[0]
+        return best[-1], best[-1] - second, tuple(i for ids in reversed(path) for i in ids)
+
+    def words(self, words: list[str]) -> list[tuple[float, float, tuple[int, ...]]]:
+        """`best` of every word, from memory where it is known."""
+        found = []
         for word in words:
-            if (word, n) not in self.known:
-                self.known[word, n] = self.segmentations(word, n)
-        return [self.known[word, n] for word in words]
+            ways = self.known.get(word)
+            if ways is None:
+                if len(self.known) >= REMEMBERED_WORDS:
+                    self.before, self.known = self.known, {}
+                ways = self.known[word] = self.before.get(word) or self.best(word)
+            found.append(ways)
+        return found
 
     def texts(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts that runs of ids spell, without the space that was added before them."""
@@ -130,8 +161,8 @@ def piece_model(spark: SparkSession, folder: str | None = None, name: str = "pie
         return spark.sparkContext.broadcast(file.read())
 
 
-def _cheapest(losses: np.ndarray, codes: np.ndarray, found: list, n: int) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
-    """The n cheapest ways to segment a chain of words, as (loss, ((place, alternative), ...)), the best one first.
+def _cheapest(losses: np.ndarray, codes: np.ndarray, search, n: int) -> list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]]:
+    """The n cheapest ways to segment a chain of words, as (loss, ((place, ids), ...)), the best one first.
 
     A way among the n cheapest changes only words among the n - 1 with the smallest first loss.
     """
@@ -139,13 +170,13 @@ def _cheapest(losses: np.ndarray, codes: np.ndarray, found: list, n: int) -> lis
     places = np.arange(len(codes)) if len(codes) < n else np.argpartition(first, n - 2)[: n - 1]
     ways: list = [(0.0, ())]
     for place in sorted(places.tolist()):
-        options = found[codes[place]]
+        options = search(codes[place])
         ways = heapq.nsmallest(
             n,
             (
-                (loss + options[0][0] - score, changes + ((place, k),) if k else changes)
+                (loss + options[0][0] - score, changes + ((place, ids),) if k else changes)
                 for loss, changes in ways
-                for k, (score, _) in enumerate(options)
+                for k, (score, ids) in enumerate(options)
             ),
         )
     return ways
@@ -171,24 +202,31 @@ def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in chains], dtype=np.int64)])
             codes, distinct = pd.factorize(np.array([word for chain in chains for word in chain], dtype=object))
             del chains
-            found = lattice.words(list(distinct), n)
-            best = np.array([ways[0][0] for ways in found], dtype=np.float64)
-            losses = np.array([ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf for ways in found])
-            lengths = np.array([len(ways[0][1]) for ways in found], dtype=np.int64)
-            flat = np.array([i for ways in found for i in ways[0][1]], dtype=np.int32)
+            found = lattice.words(distinct.tolist())
+            best = np.array([score for score, _, _ in found], dtype=np.float64)
+            losses = np.array([loss for _, loss, _ in found], dtype=np.float64)
+            lengths = np.array([len(ids) for _, _, ids in found], dtype=np.int64)
+            flat = np.array([i for _, _, ids in found for i in ids], dtype=np.int32)
+
+            @functools.cache
+            def search(code: int, words=distinct, found=found) -> list[tuple[float, tuple[int, ...]]]:
+                score, _, ids = found[code]
+                # Of equally good segmentations, the one already chosen stays the first.
+                return [(score, ids), *[way for way in lattice.segmentations(words[code], n) if way[1] != ids][: n - 1]]
+
             ids, ends = spread(flat, lengths, codes)
             totals = np.concatenate([[0.0], np.cumsum(best[codes])])
             scores = totals[offsets[1:]] - totals[offsets[:-1]]
             alternatives = []
             for start, end, score in zip(offsets[:-1], offsets[1:], scores.tolist(), strict=True):
                 chain = codes[start:end]
-                ways = _cheapest(losses, chain, found, n)[1:]
+                ways = _cheapest(losses, chain, search, n)[1:]
                 place = ends[start : end + 1] - ends[start]
                 alternatives.append(
                     [
                         {
                             "score": score - loss,
-                            "edits": [{"at": place[p], "drop": lengths[chain[p]], "put": found[chain[p]][k][1]} for p, k in changes],
+                            "edits": [{"at": place[p], "drop": lengths[chain[p]], "put": put} for p, put in changes],
                         }
                         for loss, changes in ways
                     ]

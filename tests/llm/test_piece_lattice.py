@@ -35,7 +35,7 @@ def _all_scores(lattice, text, n):
 
 
 def test_n_best_of_whole_texts(spark, make_documents, lattice):
-    texts = ["the n best ways", "  a  b ", "x", "in\n\nthe  end", "▁marks ▁", "naïve 水は \U0001f600", "aaaaaaaaaaaaaaaaaaaa", "seen seen seen", "\t"]
+    texts = ["the n best ways", "  a  b ", "x", "in\n\nthe  end", "▁marks ▁", "naïve 水は \U0001f600", "aaaaaaaaaaaaaaaaaaaa", "seen seen seen", "\t", "a" * 7, "\x02\x02"]
     rows = {r.doc_id: r for r in segment_texts(make_documents(texts), piece_model(spark), n=6).collect()}
     for i, text in enumerate(texts):
         row = rows[i]
