@@ -136,15 +136,17 @@ def _list_key(coordinate: Column, value: Column) -> Column:
     return F.xxhash64(coordinate, value)
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of distinct pairs (a, b), those whose signatures agree often enough and whose full sets are similar."""
-    a, b = (signed.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
+def _similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Of distinct pairs (a, b), those whose signatures agree often enough and whose full sets are similar.
+
+    `known` has (id, signature, shingles).
+    """
+    a, b = (known.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    likely = pairs.join(a, "a").join(b, "b").where(agree >= AGREEING).select("a", "b")
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
-    return likely.join(a, "a").join(b, "b").where(100 * both >= SIMILAR_PERCENT * either).select("a", "b")
+    similar = F.when(agree >= AGREEING, 100 * both >= SIMILAR_PERCENT * either)
+    return pairs.join(a, "a").join(b, "b").where(similar).select("a", "b")
 
 
 def _linkable_posts(posts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -188,6 +190,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     sets = saved(full_sets(documents.join(posted, "doc_id", "left_semi")), "shingle-sets")
 
     posts = saved(_linkable_posts(posts, sets), "linkable-posts").withColumn("set", F.struct("size", "shared"))
+    known = sets.withColumnRenamed("doc_id", "id").join(posts.select("id").distinct(), "id", "left_semi")
+    known = saved(known.join(nodes, "id"), "linkable-sets")
 
     own = 1 - F.col("shared") / F.col("size")
     chosen = [F.min(F.struct(own.alias("own"), F.xxhash64("id", F.lit(i)).alias("order"), "id", "set")) for i in range(LEADERS)]
@@ -195,7 +199,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     leaders = leaders.select("coordinate", "value", F.array_distinct(F.array(*[F.struct(f"l{i}.id", f"l{i}.set") for i in range(LEADERS)])).alias("l"))
     led = posts.join(leaders, ["coordinate", "value"]).select("id", "set", F.explode("l").alias("l"))
     led = led.where((F.col("id") != F.col("l.id")) & _can_link(F.col("set"), F.col("l.set")))
-    links = saved(_similar(led.select(_ordered(F.col("id"), F.col("l.id"))).distinct(), nodes, sets), "links")
+    links = saved(_similar(led.select(_ordered(F.col("id"), F.col("l.id"))).distinct(), known), "links")
 
     reached = connected_components(links)
     grouped = posts.join(reached, "id", "left").select("coordinate", "value", "id", "set", "posted", F.coalesce("component", "id").alias("component"))
@@ -206,7 +210,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     first = F.array_min(F.array_intersect("posted", "other_posted")) == _list_key(F.col("coordinate"), F.col("value"))
     apart = F.col("component") < F.col("other_component")
     across = left.join(other, ["coordinate", "value"]).where(apart & _can_link(F.col("set"), F.col("other_set")) & first)
-    more = _similar(across.select(_ordered(F.col("id"), F.col("other"))), nodes, sets)
+    more = _similar(across.select(_ordered(F.col("id"), F.col("other"))), known)
     reached = connected_components(saved(links.union(more), "links"))
     ids = classes.select("set_digest", "id").join(reached, "id", "left")
     components = ids.select(F.col("set_digest").alias("digest"), F.coalesce("component", "id").alias("component"))
