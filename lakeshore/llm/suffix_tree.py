@@ -1,11 +1,10 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of one to three words. A context is considered if
-it makes up at least a thousandth of all training tokens, which bounds the number
-of states at any corpus size, and retained if the words that follow it diverge
-from what its suffix predicts: predicting each occurrence from all others must be
-clearly better with the context than without. A word is scored in the state of
-the longest retained suffix of the text before it.
+The tree's states are contexts of one to three words. A context is retained if the
+words that follow it diverge from what its suffix predicts: predicting each
+occurrence from all others must be clearly better with the context than without.
+Nothing else limits the contexts, so they grow with the corpus. A word is scored
+in the state of the longest retained suffix of the text before it.
 
 In a state, a word seen n times of N has the probability (n - 1) / N plus its
 probability in the state's suffix times the share of distinct followers, so
@@ -13,14 +12,17 @@ words seen once there say nothing of their own. The root gives known words their
 share of the tokens, less the share of words seen once, which is kept for unknown
 words. All unknown words are one symbol.
 
-What is known of the words is a table that grows with the corpus: each word's
-count, and its probability in every state in which it was seen twice. It is joined
-once, never broadcast, and only with a text's rarer words and those that follow a
-retained context.
+A text's score is a sum over the sequences of one to four words in it: a word seen
+twice in a state adds what the state gives it beyond its suffix, and a retained
+context adds its share of distinct followers to the word after it. All these terms
+are one table that grows with the corpus and is joined once. Tasks only hold the
+most common sequences, and a sieve of fixed size that tells most sequences that
+are not in the table; it saves work and changes no result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,12 +37,11 @@ from lakeshore.llm.words import code_words, hash_words, text_slices
 
 LONGEST_CONTEXT = 3
 
-# Shares of all training tokens: of a context to be considered, and of a word to be known to every task.
-CONTEXT_SHARE = 1e-3
+# Sequences that make up this share of all training tokens are known to every task.
 COMMON_SHARE = 1e-5
 
-# Followers at least this likely in a state are known to every task: at most 200 a state.
-COMMON_FOLLOWER = 0.005
+# A sieve holds 2 ** SIEVE_BITS bits at any corpus size.
+SIEVE_BITS = 27
 
 # Smaller than elsewhere, as every token of a slice is held in several arrays.
 SLICE_BYTES = 8 << 20
@@ -52,27 +53,23 @@ BASE_COUNT = 0.1
 
 ROOT = 0
 _END = np.uint64(0x5BD1E9955BD1E995)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass
-class States:
-    """Contexts of up to LONGEST_CONTEXT words, sorted by key; `parent` is the key of the longest retained proper suffix."""
-
-    key: np.ndarray
-    backoff: np.ndarray
-    parent: np.ndarray
+_TURN = 21
 
 
 @dataclass
 class SuffixTree:
-    """`words` has (word, count, follows): a map from each state in which the word was seen twice to its probability there."""
+    """`sequences` has a row (key, seen, count, gain, backoff) for every sequence of words that adds to a score.
+
+    `gain` is the log10 probability of a single word in the root, or by how much its
+    last word is likelier in the state of the others than their suffix makes it.
+    `backoff` is the log10 weight a retained context leaves to its suffix, else null.
+    `count` is null for sequences of several words.
+    """
 
     tokens: int
     distinct: int
     unknown_share: float
-    words: DataFrame
-    states: States
+    sequences: DataFrame
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,16 +79,41 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, coded.offsets + np.arange(len(coded.offsets))
 
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of sequences followed by one more word."""
+    return (keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)) ^ words
+
+
+def _longer_key(key: str, word: str) -> Column:
+    """The same as `_longer` for columns."""
+    return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(F.col(word))
+
+
 def _contexts(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """The key of the `length` words before each token, ROOT where the text has fewer."""
     keys = np.zeros(len(words), dtype=np.uint64)
     for back in range(length, 0, -1):
-        keys[back:] = keys[back:] * _STEP + words[:-back]
+        keys[back:] = _longer(keys[back:], words[:-back])
     place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
     keys[place < length] = ROOT
     return keys
 
 
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all of the rows (key), and by chance for a few others."""
+    slot = F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    found = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << SIEVE_BITS - 6, dtype=np.uint64)
+    bits[found["at"].to_numpy()] = _unsigned(found["bits"])
+    return bits
+
+
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
+    return (sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool) & (keys != ROOT)
+
+
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key would stand among sorted keys, and whether it is there."""
     if len(sorted_keys) == 0:
@@ -117,116 +139,78 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _follower_counts(texts: DataFrame, length: int, contexts: np.ndarray) -> DataFrame:
-    """How often each word follows each of the given contexts: rows (state, word, n)."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.sort(contexts))
+def _follower_counts(texts: DataFrame, length: int, contexts: DataFrame) -> DataFrame:
+    """What follows the given contexts (state): rows (state, word, n) of words seen there more than once.
+
+    A row without a word has the number of words seen once. A few other contexts are counted too.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_sieve(contexts.select(F.col("state").alias("key"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
-            at, found = _find(shared.value, _contexts(words, offsets, length))
-            at, words = at[found], words[found]
-            order = np.lexsort((words, at))
-            at, words = at[order], words[order]
-            first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (words[1:] != words[:-1]))) if len(at) else np.empty(0, np.int64)
-            n = np.diff(np.append(first, len(at)))
-            yield pa.RecordBatch.from_arrays([_signed(shared.value[at[first]]), _signed(words[first]), pa.array(n)], names=["state", "word", "n"])
-
-    return texts.mapInArrow(count, "state long, word long, n long").groupBy("state", "word").agg(F.sum("n").alias("n"))
-
-
-def _root_probability(count: Column, tree: SuffixTree) -> Column:
-    return F.coalesce(count * (1 - tree.unknown_share) / tree.tokens, F.lit(tree.unknown_share))
-
-
-def _paths(states: States) -> pa.Table:
-    """For every state, the states to ask for a word, itself first, and the weight of what each says; the root is last."""
-    place = {key: i for i, key in enumerate(states.key.tolist())}
-    rows = []
-    for key in place:
-        path, weight, at = [], 1.0, key
-        while at != ROOT:
-            path.append((at, weight))
-            weight *= states.backoff[place[at]]
-            at = int(states.parent[place[at]])
-        path += [(ROOT, weight)] * (LONGEST_CONTEXT + 1 - len(path))
-        rows.append(path)
-    columns = {"path_of": _signed(states.key)}
-    for i in range(LONGEST_CONTEXT + 1):
-        columns[f"state{i}"] = _signed(np.array([row[i][0] for row in rows], dtype=np.uint64))
-        columns[f"weight{i}"] = pa.array([row[i][1] for row in rows], pa.float64())
-    return pa.table(columns)
-
-
-def _resolved(rows: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Add to rows (state, word) the word's training `count` (null if unknown) and its probability `p` in the state.
-
-    The paths of all states, whose number CONTEXT_SHARE bounds, are broadcast.
+            states = _contexts(words, offsets, length)
+            passed = _passes(shared.value, states)
+            states, words = states[passed], words[passed]
+            _, first, n = np.unique(_longer(states, words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_signed(states[first]), _signed(words[first]), pa.array(n)], names=["state", "word", "n"])
+
+    counts = texts.mapInArrow(count, "state long, word long, n long").groupBy("state", "word").agg(F.sum("n").alias("n"))
+    return counts.groupBy("state", F.when(F.col("n") > 1, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+
+
+def _judged(counted: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Followers seen more than once, with whether their context is `retained`.
+
+    `contexts` has (state, suffix), and `shorter` has the probability `p` of words (word) in every suffix (state).
+    The rows (state, suffix, word, n, size, backoff, p, retained) have it as `p`.
     """
-    paths = F.broadcast(rows.sparkSession.createDataFrame(_paths(tree.states)))
-    found = rows.join(tree.words, "word", "left").join(paths, F.col("state") == F.col("path_of"), "left")
-    told = [F.try_element_at("follows", F.col(f"state{i}")) * F.col(f"weight{i}") for i in range(LONGEST_CONTEXT)]
-    root = _root_probability(F.col("count"), tree) * F.coalesce(f"weight{LONGEST_CONTEXT}", F.lit(1.0))
-    return found.withColumn("p", F.coalesce(*told, root)).select(*rows.columns, "count", "p")
+    once = F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("n"))), F.lit(0))
+    sizes = counted.groupBy("state").agg(
+        F.sum("n").alias("size"), (F.count("word") + once).alias("distinct"), once.alias("once"), F.max(F.when(F.col("word").isNotNull(), F.col("n"))).alias("most")
+    )
+    # Words seen once or twice never speak for a context, as they are predicted from their other occurrences.
+    sizes = sizes.where("most > 2").join(contexts, "state").withColumn("backoff", F.col("distinct") / F.col("size"))
+    sizes = saved(sizes.select("state", "suffix", "size", "once", "backoff"), "contexts")
+    again = counted.where(F.col("word").isNotNull()).join(sizes.drop("once"), "state")
+    known = saved(again.join(shorter.withColumnRenamed("state", "suffix"), ["suffix", "word"]), "followers")
+    # An occurrence predicted from the others finds its word once less.
+    left_out = F.col("n") * F.log((F.col("n") - 2) / F.col("size") / F.col("p") + F.col("backoff"))
+    gains = known.groupBy("state").agg(F.sum(left_out).alias("gain")).join(sizes.select("state", "once", "backoff"), "state")
+    kept = gains.select("state", (F.col("gain") + F.col("once") * F.log("backoff") > LEAST_GAIN).alias("retained"))
+    return saved(known.join(kept, "state"), "judged-followers")
 
 
 def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
     """Learn a tree from all rows of (text). Each context length takes one pass over the texts."""
     texts = texts.select(F.col("text").cast("string").alias("text"))
-    words = saved(_word_counts(texts).withColumn("follows", F.lit(None).cast("map<bigint,double>")), "word-counts")
+    words = saved(_word_counts(texts), "word-counts")
     total, distinct, once = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum((F.col("count") == 1).cast("long")), F.lit(0))
     ).first()
-    nothing = np.empty(0, dtype=np.uint64)
-    tree = SuffixTree(total, distinct, (once + 1) / (total + 2), words, States(nothing, np.empty(0), nothing))
-
-    frequent = words.where((F.col("count") >= CONTEXT_SHARE * total) & (F.col("word") != int(_END.astype(np.int64))))
-    keys = _unsigned(frequent.select("word").toArrow()["word"])
-    suffixes = np.zeros(len(keys), dtype=np.uint64)
+    unknown_share = (once + 1) / (total + 2)
+    root = F.lit(ROOT).cast("long")
+    nothing = F.lit(None).cast("double")
+    p = F.col("count") * (1 - unknown_share) / max(total, 1)
+    terms = words.select(F.col("word").alias("key"), F.col("count").alias("seen"), "count", F.log10(p).alias("gain"), nothing.alias("backoff"))
+    shorter = words.select(root.alias("state"), "word", p.alias("p"))
+    followers = words.select(root.alias("state"), root.alias("suffix"), "word", F.col("count").alias("n"))
     for length in range(1, LONGEST_CONTEXT + 1):
-        if len(keys) == 0:
-            break
-        counted = saved(_follower_counts(texts, length, keys), "follower-counts")
-        tree = _retain(tree, counted, keys, suffixes)
-        frequent = counted.where((F.col("n") >= CONTEXT_SHARE * total) & (F.col("word") != int(_END.astype(np.int64)))).toArrow()
-        at = _unsigned(frequent["state"])
-        order = np.argsort(keys)
-        suffix = suffixes[order][_find(keys[order], at)[0]]
-        last = _unsigned(frequent["word"])
-        keys, suffixes = at * _STEP + last, suffix * _STEP + last
-    return tree
-
-
-def _retain(tree: SuffixTree, counted: DataFrame, keys: np.ndarray, suffixes: np.ndarray) -> SuffixTree:
-    """Add those of the contexts `keys` whose followers diverge from what their suffixes predict."""
-    spark = counted.sparkSession
-    at, found = _find(tree.states.key, suffixes)
-    # The suffix itself may not have been retained; then its own parent is not either, as it was shorter and tested before.
-    parents = np.where(found, suffixes, ROOT).astype(np.uint64)
-    contexts = spark.createDataFrame(pa.table({"state": _signed(keys), "parent": _signed(parents)}))
-    sizes = counted.groupBy("state").agg(
-        F.sum("n").alias("size"), F.count(F.lit(1)).alias("distinct"), F.sum((F.col("n") == 1).cast("long")).alias("once")
+        # A word seen more than twice after a context implies that the context itself was seen as often.
+        longer = followers.where((F.col("n") > 2) & (F.col("word") != int(_END.astype(np.int64))))
+        suffix = F.lit(ROOT).cast("long") if length == 1 else _longer_key("suffix", "word")
+        contexts = longer.select(_longer_key("state", "word").alias("state"), suffix.alias("suffix"))
+        followers = _judged(saved(_follower_counts(texts, length, contexts), "follower-counts"), contexts, shorter)
+        own = (F.col("n") - 1) / F.col("size")
+        below = F.col("backoff") * F.col("p")
+        shorter = followers.select("state", "word", F.when(F.col("retained"), own + below).otherwise(F.col("p")).alias("p"))
+        retained, no_count = followers.where("retained"), F.lit(None).cast("long").alias("count")
+        terms = terms.union(retained.select(_longer_key("state", "word"), "n", no_count, F.log10(1 + own / below), nothing))
+        terms = terms.union(retained.select("state", "size", "backoff").distinct().select("state", "size", no_count, F.lit(0.0), F.log10("backoff")))
+    sequences = terms.groupBy("key").agg(
+        F.max("seen").alias("seen"), F.max("count").alias("count"), F.sum("gain").alias("gain"), F.max("backoff").alias("backoff")
     )
-    sizes = saved(sizes.join(contexts, "state"), "contexts").withColumn("backoff", F.col("distinct") / F.col("size"))
-    again = counted.where("n > 1").join(sizes, "state").withColumnsRenamed({"state": "context", "parent": "state"})
-    known = saved(_resolved(again.drop("distinct", "once"), tree).drop("count"), "followers")
-    # An occurrence predicted from the others finds its word once less.
-    left_out = F.col("n") * F.log((F.col("n") - 2) / F.col("size") / F.col("p") + F.col("backoff"))
-    gains = known.groupBy("context").agg(F.sum(left_out).alias("gain"))
-    judged = sizes.join(gains, sizes["state"] == gains["context"])
-    kept = judged.where(F.col("gain") + F.col("once") * F.log("backoff") > LEAST_GAIN).select("state", "backoff", "parent").toArrow()
-
-    added = States(_unsigned(kept["state"]), kept["backoff"].to_numpy(), _unsigned(kept["parent"]))
-    joined = [np.concatenate(pair) for pair in zip(vars(tree.states).values(), vars(added).values(), strict=True)]
-    order = np.argsort(joined[0])
-    states = States(*(values[order] for values in joined))
-    retained = spark.createDataFrame(pa.table({"context": kept["state"]}))
-    probability = (F.col("n") - 1) / F.col("size") + F.col("backoff") * F.col("p")
-    new = known.join(retained, "context").groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("context", probability))).alias("new"))
-    nothing = F.create_map().cast("map<bigint,double>")
-    follows = F.when(F.col("new").isNull(), F.col("follows")).otherwise(F.map_concat(F.coalesce("follows", nothing), "new"))
-    words = saved(tree.words.join(new, "word", "left").select("word", "count", follows.alias("follows")), "words")
-    return SuffixTree(tree.tokens, tree.distinct, tree.unknown_share, words, states)
+    return SuffixTree(total, distinct, unknown_share, saved(sequences, "sequences"))
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -236,91 +220,90 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     that of single words with 0.1 added to every count. A null or blank text is
     its end alone. Rows that repeat both doc_id and text give one row.
     """
-    common = tree.words.where(F.col("count") >= COMMON_SHARE * tree.tokens).select("word", "count").toArrow()
-    order = np.argsort(_unsigned(common["word"]))
-    counts = common["count"].to_numpy()[order]
-    likely = tree.words.select("word", F.explode("follows").alias("state", "p")).where(F.col("p") >= COMMON_FOLLOWER).toArrow()
-    pairs = _unsigned(likely["state"]) * _STEP + _unsigned(likely["word"])
-    by_pair = np.argsort(pairs)
     base_total = tree.tokens + BASE_COUNT * (tree.distinct + 1)
+    terms = tree.sequences.select(
+        "key",
+        "seen",
+        "count",
+        F.log10((F.col("count") + BASE_COUNT) / base_total).alias("word_base"),
+        (F.col("gain") + F.coalesce("backoff", F.lit(0.0))).alias("term"),
+    )
+    common = terms.where(F.col("seen") >= COMMON_SHARE * tree.tokens).select("key", "word_base", "term").toArrow()
+    order = np.argsort(_unsigned(common["key"]))
     shared = documents.sparkSession.sparkContext.broadcast(
         (
-            _unsigned(common["word"])[order],
-            np.log10((counts + BASE_COUNT) / base_total),
-            np.log10(np.maximum(counts, 1) * (1 - tree.unknown_share) / max(tree.tokens, 1)),
-            tree.states.key,
-            pairs[by_pair],
-            np.log10(likely["p"].to_numpy()[by_pair]),
+            _unsigned(common["key"])[order],
+            common["word_base"].to_numpy()[order].astype(float),
+            common["term"].to_numpy()[order],
+            _sieve(terms.where(F.col("count").isNull()).select("key")),
         )
     )
-    schema = "text_key long, doc_id long, state long, word long, n long, n_open long, n_tokens long, n_known long, base double, score double"
+    totals = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    schema = f"text_key long, key long, n long, n_words long, totals {totals}"
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_base, common_score, states, pairs, pair_score = shared.value
+        common, common_base, common_term, sieve = shared.value
         for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
             texts = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            state = np.zeros(len(words), dtype=np.uint64)
-            for length in range(1, LONGEST_CONTEXT + 1 if len(states) else 1):
-                keys = _contexts(words, offsets, length)
-                state = np.where(_find(states, keys)[1], keys, state)
-            at, is_common = _find(common, words)
-            pair, is_pair = _find(pairs, state * _STEP + words)
-            is_pair &= state != ROOT
-            settled = is_common & ((state == ROOT) | is_pair)
-            scores = np.zeros(len(words))
-            scores[settled] = common_score[at[settled]]
-            scores[settled & is_pair] = pair_score[pair[settled & is_pair]]
-            at = at[is_common]
-            totals = [np.diff(offsets), np.bincount(texts[is_common], minlength=len(batch))]
-            totals.append(np.bincount(texts[is_common], common_base[at], len(batch)))
-            totals.append(np.bincount(texts, scores, len(batch)))
+            n_known, base, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch)), np.zeros(len(batch))
             ids = batch.column("doc_id").to_pylist()
-            keys = np.array(
+            text_keys = np.array(
                 [xxhash.xxh3_64_intdigest(f"{i} {t}".encode("utf-8", "surrogatepass")) for i, t in zip(ids, batch.column("text").to_pylist(), strict=True)],
                 dtype=np.uint64,
             )
-            # One row for the totals of each text, under a word of its own, and one for each word and state still open.
+            for length in range(LONGEST_CONTEXT + 1):
+                keys, of_text = words, texts
+                if length:
+                    contexts = _contexts(words, offsets, length)
+                    keys = _longer(contexts, words)
+                    passed = (contexts != ROOT) & _passes(sieve, keys)
+                    keys, of_text = keys[passed], texts[passed]
+                at, found = _find(common, keys)
+                score += np.bincount(of_text[found], common_term[at[found]], len(batch))
+                if not length:
+                    n_known += np.bincount(of_text[found], minlength=len(batch))
+                    base += np.bincount(of_text[found], common_base[at[found]], len(batch))
+                # One row for each sequence of a text that is still open.
+                keys, of_text = keys[~found], of_text[~found]
+                order = np.lexsort((keys, of_text))
+                keys, of_text = keys[order], of_text[order]
+                new = np.ones(len(keys), dtype=bool)
+                new[1:] = (of_text[1:] != of_text[:-1]) | (keys[1:] != keys[:-1])
+                first = np.flatnonzero(new)
+                n = np.diff(np.append(first, len(keys)))
+                yield _rows(text_keys[of_text[first]], keys[first], n, np.zeros_like(n) if length else n)
+            # And one for the totals of each text, under a key of its own.
             blank = np.zeros(len(batch), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [_signed(keys), batch.column("doc_id"), pa.array(blank), _signed(keys), pa.array(blank), pa.array(blank), *map(pa.array, totals)],
-                schema=_row_schema(),
-            )
-            texts, state, words, is_common = (x[~settled] for x in (texts, state, words, is_common))
-            order = np.lexsort((state, words, texts))
-            texts, state, words, is_common = (x[order] for x in (texts, state, words, is_common))
-            new = np.ones(len(texts), dtype=bool)
-            new[1:] = (texts[1:] != texts[:-1]) | (state[1:] != state[:-1]) | (words[1:] != words[:-1])
-            first = np.flatnonzero(new)
-            n = np.diff(np.append(first, len(texts)))
-            zero, none = np.zeros(len(first), dtype=np.int64), pa.nulls(len(first), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [_signed(keys[texts[first]]), none, _signed(state[first]), _signed(words[first]), pa.array(n), pa.array(np.where(is_common[first], 0, n))]
-                + [pa.array(zero), pa.array(zero), pa.array(zero.astype(float)), pa.array(zero.astype(float))],
-                schema=_row_schema(),
-            )
+            columns = [batch.column("doc_id"), *map(pa.array, (np.diff(offsets), n_known, base, score))]
+            yield _rows(text_keys, text_keys, blank, blank, pa.StructArray.from_arrays(columns, fields=list(_TOTALS)))
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(look, schema)
-    found = _resolved(rows, tree)
-    count = F.coalesce("count", F.lit(0))
-    base = F.col("base") + F.col("n_open") * F.log10((count + BASE_COUNT) / base_total)
-    copies = F.sum((F.col("n") == 0).cast("long"))
+    found = rows.join(terms.drop("seen"), "key", "left")
+    is_word, zero = F.col("n_words") > 0, F.lit(0.0)
+    word_base = F.coalesce("word_base", F.lit(math.log10(BASE_COUNT / base_total)))
+    term = F.coalesce("term", F.when(is_word, math.log10(tree.unknown_share)), zero)
+    copies = F.count("totals")
     sums = {
-        "n_tokens": F.sum("n_tokens"),
-        "n_known": F.sum(F.col("n_known") + F.when(count > 0, F.col("n_open")).otherwise(0)),
-        "base_score": F.sum(base),
-        "score": F.sum(F.col("score") + F.col("n") * F.log10("p")),
+        "n_tokens": F.sum("totals.n_tokens"),
+        "n_known": F.sum(F.coalesce("totals.n_known", F.lit(0)) + F.when(F.col("count").isNotNull(), F.col("n_words")).otherwise(0)),
+        "base_score": F.sum(F.coalesce("totals.base", zero) + F.col("n_words") * word_base),
+        "score": F.sum(F.coalesce("totals.score", zero) + F.col("n") * term),
     }
     whole = {"n_tokens", "n_known"}
     summed = found.groupBy("text_key").agg(
-        F.max("doc_id").alias("doc_id"), *[(v / copies).cast("long" if k in whole else "double").alias(k) for k, v in sums.items()]
+        F.max("totals.doc_id").alias("doc_id"), *[(v / copies).cast("long" if k in whole else "double").alias(k) for k, v in sums.items()]
     )
     return summed.drop("text_key")
 
 
-def _row_schema() -> pa.Schema:
-    names = ["text_key", "doc_id", "state", "word", "n", "n_open", "n_tokens", "n_known"]
-    return pa.schema([(name, pa.int64()) for name in names] + [("base", pa.float64()), ("score", pa.float64())])
+_TOTALS = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+
+
+def _rows(text_keys: np.ndarray, keys: np.ndarray, n: np.ndarray, n_words: np.ndarray, totals: pa.Array | None = None) -> pa.RecordBatch:
+    totals = pa.nulls(len(keys), _TOTALS) if totals is None else totals
+    columns = [_signed(text_keys), _signed(keys), pa.array(n), pa.array(n_words), totals]
+    return pa.RecordBatch.from_arrays(columns, names=["text_key", "key", "n", "n_words", "totals"])
 
 
 def held_out(doc_id: Column) -> Column:

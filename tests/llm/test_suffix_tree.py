@@ -1,15 +1,18 @@
 """Suffix tree scores: exact base scores, a proper distribution, and gains on held-out text."""
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.llm import suffix_tree
-from lakeshore.llm.suffix_tree import _resolved, grow_suffix_tree, held_out, score_texts, text_scores
+from lakeshore.llm.suffix_tree import _END, _longer, grow_suffix_tree, held_out, score_texts, text_scores
+from lakeshore.llm.words import hash_words
 
 
 def _words(text):
@@ -52,26 +55,44 @@ def chain_texts():
     return texts
 
 
-def test_contexts_are_retained_where_they_tell_more(spark, make_documents, chain_texts):
+def test_contexts_are_retained_where_they_tell_more(make_documents, chain_texts):
     tree = grow_suffix_tree(make_documents(chain_texts))
-    assert 4 <= len(tree.states.key) < 40
-    # In every state, the probabilities of all words, with all unknown ones as one, add up to one.
-    states = [0, *tree.states.key.astype("int64").tolist()]
-    words = tree.words.select("word").union(spark.sql("SELECT 12345L"))
-    rows = words.select(F.explode(F.array(*[F.lit(x) for x in states])).alias("state"), "word").withColumn("of", F.col("state"))
-    sums = _resolved(rows, tree).groupBy("of").agg(F.sum("p").alias("p")).collect()
-    assert len(sums) == len(states) and all(r.p == pytest.approx(1) for r in sums)
+    rows = {r.key: r for r in tree.sequences.collect()}
+    assert 4 <= sum(r.backoff is not None for r in rows.values()) < 40
+    # After every context, the probabilities of all words, with all unknown ones as one, add up to one.
+    codes = [*hash_words(pa.array(list("abcd"))), _END]
+
+    def row(words):
+        key = np.zeros(1, dtype=np.uint64)
+        for word in words:
+            key = _longer(key, word)
+        return rows.get(int(key.view(np.int64)[0]))
+
+    for context in (c for length in range(4) for c in itertools.product(codes[:4], repeat=length)):
+        suffixes = [context[i:] for i in range(len(context))]
+        left = sum(r.backoff or 0 for r in map(row, suffixes) if r)
+        told = [sum(r.gain for r in (row((*x, word)) for x in [*suffixes, ()]) if r) for word in codes]
+        assert sum(10 ** (left + x) for x in [*told, math.log10(tree.unknown_share)]) == pytest.approx(1)
     rows = {r.doc_id: r.score for r in score_texts(make_documents(["b c d", "b c b", "a c a", "a c d"]), tree).collect()}
     assert rows[0] > rows[1] + 0.8 and rows[2] > rows[3] + 0.8
 
 
+def test_rare_contexts_are_learned_in_a_large_corpus(make_documents):
+    # Invented words: "key" is always followed by "lock", in 30 of 60,000 tokens.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=198)) for _ in range(300)]
+    texts[::10] = [f"{text} key lock" for text in texts[::10]]
+    tree = grow_suffix_tree(make_documents(texts))
+    rows = {r.doc_id: r.score for r in score_texts(make_documents(["a key lock", "a lock key"]), tree).collect()}
+    assert rows[0] > rows[1] + 3
+
+
 def test_joined_and_shared_knowledge_agree(make_documents, chain_texts, monkeypatch):
     documents = make_documents([*chain_texts[:40], "a b zz c", None])
     tree = grow_suffix_tree(make_documents(chain_texts))
     shared = {r.doc_id: pytest.approx((r.n_known, r.base_score, r.score)) for r in score_texts(documents, tree).collect()}
-    # With no word or follower known to the tasks, everything comes from the join.
+    # With no sequence known to the tasks, everything comes from the join.
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 2.0)
-    monkeypatch.setattr(suffix_tree, "COMMON_FOLLOWER", 2.0)
     joined = {r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(documents, tree).collect()}
     assert joined == shared
 
