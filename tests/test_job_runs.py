@@ -58,6 +58,12 @@ def test_chain_roots_handles_depth_and_cycles(spark):
     assert not {"c1", "c2", "t1", "s"} & set(got)
 
 
+def test_chain_roots_takes_no_limit_of_rounds(spark):
+    nodes = spark.createDataFrame([("a", None), ("b", "a")], "id string, parent string")
+    with pytest.raises(TypeError):
+        chain_roots(nodes, "id", "parent", 1)
+
+
 def test_etl_day_bounds(spark, tmp_dir):
     # Made-up runs around the Seoul day 2024-01-15 (UTC 01-14 15:00 to 01-15 15:00).
     starts = [dt.datetime(2024, 1, 14, 15, 0, 0), dt.datetime(2024, 1, 14, 14, 59, 59), dt.datetime(2024, 1, 15, 15, 0, 0)]
