@@ -4,7 +4,7 @@ Every distinct vector is a node that knows its nearest other nodes found so far.
 First neighbours come from random cells of the space. Then the graph improves
 itself: whoever is near my neighbour is likely near me, so in each pass every
 node introduces its neighbours, in both directions, to each other, and all keep
-the nearest they have met. A query starts at a node and walks the graph, always
+the nearest they have met, until hardly any list changes. A query starts at a node and walks the graph, always
 to the nearest nodes not yet visited, until none of those it holds leads on.
 
 All passes and steps are joins. Rows with equal vectors share one node, so a
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.storage import saved
 
-# Neighbours a node keeps, and those it introduces to each other in a pass.
+# Neighbours a node keeps, and the new ones it introduces in a pass.
 DEGREE = 32
 INTRODUCED = 32
-PASSES = 3
+
+# The graph is done when a pass changes at most this share of all neighbours.
+SETTLED = 0.001
 
 # Cells for the first neighbours: how many random divisions, and nodes in a cell.
 DIVISIONS = 3
@@ -143,23 +145,29 @@ def build_graph(nodes: DataFrame, seed: int = 0) -> DataFrame:
     """Build the neighbour graph of rows (node, vector): rows (node, near), nearest first."""
     everywhere = _member(F.lit(True), F.lit(float("inf")))
     cells = _cells(nodes, nodes.count(), seed).groupBy("division", "cell", "part").agg(F.collect_list(everywhere).alias("members"))
-    graph = saved(_nearest(_introduced(cells), "node", DEGREE).withColumn("met", F.array().cast("array<bigint>")), "neighbours")
-    for _ in range(PASSES):
-        edges = graph.select("node", F.explode("near").alias("n"), "met").select(
-            "node", "n.id", "n.distance", (~F.array_contains("met", F.col("n.id"))).alias("fresh")
-        )
-        both = edges.union(edges.select(F.col("id").alias("node"), F.col("node").alias("id"), "distance", "fresh"))
-        both = both.groupBy("node", "id", "distance").agg(F.max("fresh").alias("fresh"))
-        order = Window.partitionBy("node").orderBy(F.col("fresh").desc(), "distance", "id")
-        chosen = both.withColumn("n", F.row_number().over(order)).where(F.col("n") <= INTRODUCED).select(F.col("node").alias("host"), "id", "fresh")
+    first = _nearest(_introduced(cells), "node", DEGREE)
+    graph = saved(first.select("node", "near", F.array().cast("array<bigint>").alias("met"), F.size("near").alias("changed")), "neighbours")
+    while True:
+        held, changed = graph.agg(F.coalesce(F.sum(F.size("near")), F.lit(0)), F.coalesce(F.sum("changed"), F.lit(0))).first()
+        if changed <= SETTLED * held:
+            return graph.select("node", "near")
+        known = graph.select("node", F.explode("near").alias("n")).select("node", "n.distance", "n.id")
+        both = known.union(known.select(F.col("id").alias("node"), "distance", F.col("node").alias("id"))).distinct()
+        both = both.join(graph.select("node", "met"), "node").withColumn("fresh", ~F.array_contains("met", F.col("id")))
+        # Fresh neighbours meet each other and all that the node introduced before, so no pair is left out for good.
+        order = Window.partitionBy("node", "fresh").orderBy("distance", "id")
+        chosen = both.withColumn("n", F.row_number().over(order)).where(~F.col("fresh") | (F.col("n") <= INTRODUCED))
+        chosen = saved(chosen.select(F.col("node").alias("host"), "id", "fresh"), "introduced")
         reach = F.when(F.size("near") == DEGREE, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
         guests = nodes.join(graph, "node").select(F.col("node").alias("id"), "vector", reach.alias("reach"))
-        groups = chosen.join(guests, "id").groupBy("host").agg(F.collect_list(_member(F.col("fresh"), F.col("reach"))).alias("members"))
-        known = graph.select("node", F.explode("near").alias("n")).select("node", "n.distance", "n.id")
+        hosts = chosen.where("fresh").select("host").distinct()
+        members = F.collect_list(_member(F.col("fresh"), F.col("reach"))).alias("members")
+        groups = chosen.join(hosts, "host").join(guests, "id").groupBy("host").agg(members)
         better = _nearest(_introduced(groups).union(known), "node", DEGREE)
-        met = graph.select("node", F.transform("near", lambda n: n["id"]).alias("met"))
-        graph = saved(better.join(met, "node"), "neighbours")
-    return graph.select("node", "near")
+        met = chosen.groupBy(F.col("host").alias("node")).agg(F.collect_list("id").alias("met"))
+        before = graph.select("node", F.transform("near", lambda n: n["id"]).alias("before"))
+        news = F.size(F.array_except(F.transform("near", lambda n: n["id"]), "before"))
+        graph = saved(better.join(met, "node").join(before, "node").select("node", "near", "met", news.alias("changed")), "neighbours")
 
 
 def _measured(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm.neighbour_graph import embedding_neighbours, nearest_neighbours
+from lakeshore.llm import neighbour_graph
+from lakeshore.llm.neighbour_graph import build_graph, embedding_neighbours, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -36,6 +37,19 @@ def test_recall_on_sample_embeddings(spark, data_root):
     assert np.mean(hits) >= 0.95
 
 
+def test_graph_settles_on_a_table_much_larger_than_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "CELL_NODES", 16)
+    vectors = np.random.default_rng(3).normal(size=(6000, 12)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    near = {r.node: [n.id for n in r.near[:10]] for r in build_graph(nodes).where("node % 20 = 0").collect()}
+    hits = []
+    for i in range(0, len(vectors), 20):
+        distances = ((vectors - vectors[i]) ** 2).sum(axis=1)
+        distances[i] = np.inf
+        hits.append(len({*np.argsort(distances)[:10].tolist()} & {*near[i]}) / 10)
+    assert np.mean(hits) >= 0.998
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=4).astype(np.float32).tolist(), 0) for i in range(40)]
