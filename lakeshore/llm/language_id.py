@@ -182,8 +182,11 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, with the predicted one as `lang`. All other columns are kept."""
-    found = _predicted(documents, model).where(F.col("lang_pred") != UNKNOWN)
+    """The documents whose language can be told, with the predicted one as `lang`. All other columns are kept.
+
+    Dropped are texts that are null or have no letter, and ambiguous ones, such as texts in two languages.
+    """
+    found = _predicted(documents, model).where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous"))
     return found.select([F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in documents.columns])
 
 

@@ -49,6 +49,11 @@ def test_documents_in_known_languages_stay(make_documents, labelled):
     assert sorted(map(tuple, kept.collect())) == [(0, "tik bok", "aa", "s", 7, 1), (1, "вода", "dd", None, 4, 1)]
 
 
+def test_ambiguous_documents_are_dropped(make_documents, labelled):
+    documents = make_documents([("水は流れる", "aa", "s"), ("tik bok", "aa", "s")])
+    assert [r.doc_id for r in in_known_languages(documents, learn_languages(labelled)).collect()] == [1]
+
+
 def test_few_or_no_languages(make_documents, labelled):
     texts = make_documents(["bok", "1", None])
     alone = predict_languages(texts, learn_languages(labelled.where("lang = 'aa'"))).collect()
