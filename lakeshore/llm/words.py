@@ -39,6 +39,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             yield batch.slice(start, end - start)
 
 
+def mapped_bytes(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """Texts with every byte replaced by its entry in `table`, which must leave bytes of 0x80 and more as they are. Null gives an empty text."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, dtype=np.int64)
+    raw = np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]] if data else np.empty(0, dtype=np.uint8)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(ends - ends[0])), pa.py_buffer(table[raw]))
+
+
 def code_words(texts: pa.Array, lower: bool = False) -> CodedWords:
     """Split texts at ASCII white space; null and blank texts have no words. `lower` lower-cases A-Z only."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
