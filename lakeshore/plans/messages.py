@@ -416,6 +416,19 @@ def message_payload_parse(spark: SparkSession, data_dir: str, path: str | None =
     return read_parsed(spark, target)
 
 
+DEVICE_STATE_SQL = f"""
+WITH parsed AS ({MESSAGE_PAYLOAD_PARSE_SQL})
+SELECT src AS device, unit, v, kind, "timestamp" AS read_at, topic, "partition", "offset" FROM parsed WHERE src IS NOT NULL AND v IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY src, unit ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+
+def device_readings(messages: DataFrame) -> DataFrame:
+    """The reading in each readable payload that has a device and a value. Works on batch and streaming frames."""
+    parsed = parse_payloads(classify_payloads(messages)).where("src IS NOT NULL AND v IS NOT NULL")
+    return parsed.select(F.col("src").alias("device"), "unit", "v", "kind", F.col("timestamp").alias("read_at"), "topic", "partition", "offset")
+
+
 def message_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of reading values per topic and event kind.
 

@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# A file with the number of the latest version, or of an earlier one if a writer died before updating it.
+LATEST_NOTE = "_latest"
+
+
 class TableExistsError(RuntimeError):
     """Raised when creating a table at a location that already holds one."""
 
@@ -77,9 +81,23 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def _committed(spark: SparkSession, path: str, version: int) -> bool:
+    return _exists(spark, f"{path}/v{version}/_SUCCESS")
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    found = versions(spark, path)
-    return found[-1] if found else None
+    """The highest committed version, None when there is no table.
+
+    Writers note the version they commit. The search starts there and goes on as
+    long as there is a next one, so it takes as many calls for old tables as for
+    new ones, and a lost or outdated note only makes it longer.
+    """
+    note = f"{path}/{LATEST_NOTE}"
+    text = _read_text(spark, note) if _exists(spark, note) else ""
+    version = int(text) if text.isdigit() and _committed(spark, path, int(text)) else -1
+    while _committed(spark, path, version + 1):
+        version += 1
+    return version if version >= 0 else None
 
 
 def _write_version(df: DataFrame, path: str, version: int, partition_by: tuple[str, ...]) -> int:
@@ -96,20 +114,21 @@ def _write_version(df: DataFrame, path: str, version: int, partition_by: tuple[s
     writer.parquet(attempt)
     jvm, fs, _ = _jvm_fs(spark, path)
     target = jvm.org.apache.hadoop.fs.Path(f"{path}/v{version}")
-    if fs.exists(target) and _exists(spark, f"{path}/v{version}/_SUCCESS"):
+    if _committed(spark, path, version):
         raise TableExistsError(f"version {version} of {path} was written by another writer")
     if fs.exists(target):
         # A folder left by an attempt that died before committing: keep it aside, unread.
         fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}/_attempts/failed-v{version}-{uuid.uuid4().hex}"))
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
         raise TableExistsError(f"could not commit version {version} of {path}")
+    _write_text(spark, f"{path}/{LATEST_NOTE}", str(version))
     return version
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> int:
     """Create the table as version 0. Fails if `path` has a committed version; a failed creation can be repeated."""
     spark = df.sparkSession
-    if versions(spark, path):
+    if latest_version(spark, path) is not None:
         raise TableExistsError(f"a table already exists at {path}")
     return _write_version(df, path, 0, tuple(partition_by))
 
@@ -137,7 +156,7 @@ def table_schema(spark: SparkSession, path: str, version: int | None = None) ->
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     """The table as of `version`. An unknown version raises VersionNotFoundError."""
-    if version not in versions(spark, path):
+    if not _committed(spark, path, version):
         raise VersionNotFoundError(f"table at {path} has no version {version}")
     schema = table_schema(spark, path, version)
     df = spark.read.schema(schema).parquet(f"{path}/v{version}")

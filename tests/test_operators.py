@@ -1,6 +1,7 @@
 """Operators checked against brute-force Python on small made-up rows, including ties and copies."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from lakeshore.functions.text import snake_case
 from lakeshore.operators.basic import filter_local_date, flatten_nested, snake_case_columns
 from lakeshore.operators.grouping import ordered_concat, trailing_percentile
 from lakeshore.operators.windows import prior_max, prior_sum, sessionize, tumbling_counts
+from lakeshore.sources import tables
 from lakeshore.sources.tables import VersionNotFoundError, overwrite_table, read_table, read_version, versions, write_table
 
 GAP = 30 * 60 * 1_000_000
@@ -290,3 +292,22 @@ def test_work_dirs_can_be_removed(spark):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(path)
     assert remove_work_dirs(spark) == 0
+
+
+def test_finding_the_latest_version_takes_the_same_calls_for_every_table(spark, tmp_dir, monkeypatch):
+    looked = []
+    exists = tables._exists
+    monkeypatch.setattr(tables, "_exists", lambda spark, path: looked.append(path) or exists(spark, path))
+    counts = []
+    for version in range(9):
+        overwrite_table(spark.range(1), f"{tmp_dir}/t")
+        looked.clear()
+        assert tables.latest_version(spark, f"{tmp_dir}/t") == version
+        counts.append(len(looked))
+    assert len(set(counts)) == 1
+    # Without its note, or with an outdated one, the version is still found.
+    for note in ("", "3", "77"):
+        with open(f"{tmp_dir}/t/{tables.LATEST_NOTE}", "w") as file:
+            file.write(note)
+        os.remove(f"{tmp_dir}/t/.{tables.LATEST_NOTE}.crc") if os.path.exists(f"{tmp_dir}/t/.{tables.LATEST_NOTE}.crc") else None
+        assert tables.latest_version(spark, f"{tmp_dir}/t") == 8
