@@ -36,7 +36,10 @@ COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 
 # Text in a shard; a longer single text is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+
+# Phrases sent from a task at once.
+BATCH_ROWS = 1 << 16
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -165,7 +168,8 @@ def _counted(texts: DataFrame, count: Callable[[str, pa.Array], tuple[list[pa.Ar
             words, n = count(lang, shard)
             phrases = pc.binary_join_element_wise(*words, " ") if len(words) > 1 else words[0]
             langs = pa.array([lang]).take(pa.array(np.zeros(len(n), dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(n)], names=["lang", "phrase", "n"])
+            found = pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(n)], names=["lang", "phrase", "n"])
+            yield from (found.slice(at, BATCH_ROWS) for at in range(0, len(n), BATCH_ROWS))
 
     return texts.mapInArrow(rows, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lakeshore.session import work_dir
+from lakeshore.session import remove_work_dir, work_dir
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -16,3 +16,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete tables that `saved` returned, once nothing reads them any more."""
+    for table in tables:
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            remove_work_dir(table.sparkSession, folder)

@@ -28,11 +28,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import saved
+from lakeshore.llm.sieve import passes, sieve_of
+from lakeshore.llm.storage import dropped, saved
 from lakeshore.llm.words import code_words, hash_words, text_slices
 
 LONGEST_CONTEXT = 3
@@ -40,9 +40,6 @@ LONGEST_CONTEXT = 3
 # Sequences that make up this share of all training tokens are known to every task.
 COMMON_SHARE = 1e-5
 
-# A sieve holds 2 ** SIEVE_BITS bits at any corpus size.
-SIEVE_BITS = 27
-
 # Smaller than elsewhere, as every token of a slice is held in several arrays.
 SLICE_BYTES = 8 << 20
 
@@ -99,21 +96,6 @@ def _contexts(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray
     return keys
 
 
-def _sieve(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for all of the rows (key), and by chance for a few others."""
-    slot = F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    found = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << SIEVE_BITS - 6, dtype=np.uint64)
-    bits[found["at"].to_numpy()] = _unsigned(found["bits"])
-    return bits
-
-
-def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
-    return (sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool) & (keys != ROOT)
-
-
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key would stand among sorted keys, and whether it is there."""
     if len(sorted_keys) == 0:
@@ -144,13 +126,13 @@ def _follower_counts(texts: DataFrame, length: int, contexts: DataFrame) -> Data
 
     A row without a word has the number of words seen once. A few other contexts are counted too.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(_sieve(contexts.select(F.col("state").alias("key"))))
+    shared = texts.sparkSession.sparkContext.broadcast(sieve_of(contexts.select(F.col("state").alias("key"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
             states = _contexts(words, offsets, length)
-            passed = _passes(shared.value, states)
+            passed = (states != ROOT) & passes(shared.value, states)
             states, words = states[passed], words[passed]
             _, first, n = np.unique(_longer(states, words), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([_signed(states[first]), _signed(words[first]), pa.array(n)], names=["state", "word", "n"])
@@ -178,7 +160,9 @@ def _judged(counted: DataFrame, contexts: DataFrame, shorter: DataFrame) -> Data
     left_out = F.col("n") * F.log((F.col("n") - 2) / F.col("size") / F.col("p") + F.col("backoff"))
     gains = known.groupBy("state").agg(F.sum(left_out).alias("gain")).join(sizes.select("state", "once", "backoff"), "state")
     kept = gains.select("state", (F.col("gain") + F.col("once") * F.log("backoff") > LEAST_GAIN).alias("retained"))
-    return saved(known.join(kept, "state"), "judged-followers")
+    judged = saved(known.join(kept, "state"), "judged-followers")
+    dropped(counted, sizes, known)
+    return judged
 
 
 def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
@@ -195,12 +179,14 @@ def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
     terms = words.select(F.col("word").alias("key"), F.col("count").alias("seen"), "count", F.log10(p).alias("gain"), nothing.alias("backoff"))
     shorter = words.select(root.alias("state"), "word", p.alias("p"))
     followers = words.select(root.alias("state"), root.alias("suffix"), "word", F.col("count").alias("n"))
+    judged = []
     for length in range(1, LONGEST_CONTEXT + 1):
         # A word seen more than twice after a context implies that the context itself was seen as often.
         longer = followers.where((F.col("n") > 2) & (F.col("word") != int(_END.astype(np.int64))))
         suffix = F.lit(ROOT).cast("long") if length == 1 else _longer_key("suffix", "word")
         contexts = longer.select(_longer_key("state", "word").alias("state"), suffix.alias("suffix"))
-        followers = _judged(saved(_follower_counts(texts, length, contexts), "follower-counts"), contexts, shorter)
+        judged.append(_judged(saved(_follower_counts(texts, length, contexts), "follower-counts"), contexts, shorter))
+        followers = judged[-1]
         own = (F.col("n") - 1) / F.col("size")
         below = F.col("backoff") * F.col("p")
         shorter = followers.select("state", "word", F.when(F.col("retained"), own + below).otherwise(F.col("p")).alias("p"))
@@ -210,7 +196,9 @@ def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
     sequences = terms.groupBy("key").agg(
         F.max("seen").alias("seen"), F.max("count").alias("count"), F.sum("gain").alias("gain"), F.max("backoff").alias("backoff")
     )
-    return SuffixTree(total, distinct, unknown_share, saved(sequences, "sequences"))
+    tree = SuffixTree(total, distinct, unknown_share, saved(sequences, "sequences"))
+    dropped(words, *judged)
+    return tree
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -218,7 +206,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Scores are log10 probabilities of the whole text and its end; `base_score` is
     that of single words with 0.1 added to every count. A null or blank text is
-    its end alone. Rows that repeat both doc_id and text give one row.
+    its end alone. Every row gives one row, whatever its doc_id. Rows are told apart
+    by their place in the table, so it should be one read from files.
     """
     base_total = tree.tokens + BASE_COUNT * (tree.distinct + 1)
     terms = tree.sequences.select(
@@ -235,11 +224,11 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             _unsigned(common["key"])[order],
             common["word_base"].to_numpy()[order].astype(float),
             common["term"].to_numpy()[order],
-            _sieve(terms.where(F.col("count").isNull()).select("key")),
+            sieve_of(terms.where(F.col("count").isNull()).select("key")),
         )
     )
     totals = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
-    schema = f"text_key long, key long, n long, n_words long, totals {totals}"
+    schema = f"row long, key long, n long, n_words long, totals {totals}"
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_base, common_term, sieve = shared.value
@@ -247,17 +236,13 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             words, offsets = _tokens(batch.column("text"))
             texts = np.repeat(np.arange(len(batch)), np.diff(offsets))
             n_known, base, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch)), np.zeros(len(batch))
-            ids = batch.column("doc_id").to_pylist()
-            text_keys = np.array(
-                [xxhash.xxh3_64_intdigest(f"{i} {t}".encode("utf-8", "surrogatepass")) for i, t in zip(ids, batch.column("text").to_pylist(), strict=True)],
-                dtype=np.uint64,
-            )
+            rows = batch.column("row").to_numpy()
             for length in range(LONGEST_CONTEXT + 1):
                 keys, of_text = words, texts
                 if length:
                     contexts = _contexts(words, offsets, length)
                     keys = _longer(contexts, words)
-                    passed = (contexts != ROOT) & _passes(sieve, keys)
+                    passed = (contexts != ROOT) & (keys != ROOT) & passes(sieve, keys)
                     keys, of_text = keys[passed], texts[passed]
                 at, found = _find(common, keys)
                 score += np.bincount(of_text[found], common_term[at[found]], len(batch))
@@ -272,38 +257,36 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                 new[1:] = (of_text[1:] != of_text[:-1]) | (keys[1:] != keys[:-1])
                 first = np.flatnonzero(new)
                 n = np.diff(np.append(first, len(keys)))
-                yield _rows(text_keys[of_text[first]], keys[first], n, np.zeros_like(n) if length else n)
-            # And one for the totals of each text, under a key of its own.
+                yield _rows(rows[of_text[first]], keys[first], n, np.zeros_like(n) if length else n)
+            # And one for the totals of each text, under a key of its own that spreads them over the tasks.
             blank = np.zeros(len(batch), dtype=np.int64)
             columns = [batch.column("doc_id"), *map(pa.array, (np.diff(offsets), n_known, base, score))]
-            yield _rows(text_keys, text_keys, blank, blank, pa.StructArray.from_arrays(columns, fields=list(_TOTALS)))
+            yield _rows(rows, (rows.astype(np.uint64) + np.uint64(1)) * _END, blank, blank, pa.StructArray.from_arrays(columns, fields=list(_TOTALS)))
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(look, schema)
-    found = rows.join(terms.drop("seen"), "key", "left")
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    )
+    found = texts.mapInArrow(look, schema).join(terms.drop("seen"), "key", "left")
     is_word, zero = F.col("n_words") > 0, F.lit(0.0)
     word_base = F.coalesce("word_base", F.lit(math.log10(BASE_COUNT / base_total)))
     term = F.coalesce("term", F.when(is_word, math.log10(tree.unknown_share)), zero)
-    copies = F.count("totals")
     sums = {
         "n_tokens": F.sum("totals.n_tokens"),
         "n_known": F.sum(F.coalesce("totals.n_known", F.lit(0)) + F.when(F.col("count").isNotNull(), F.col("n_words")).otherwise(0)),
         "base_score": F.sum(F.coalesce("totals.base", zero) + F.col("n_words") * word_base),
         "score": F.sum(F.coalesce("totals.score", zero) + F.col("n") * term),
     }
-    whole = {"n_tokens", "n_known"}
-    summed = found.groupBy("text_key").agg(
-        F.max("totals.doc_id").alias("doc_id"), *[(v / copies).cast("long" if k in whole else "double").alias(k) for k, v in sums.items()]
-    )
-    return summed.drop("text_key")
+    summed = found.groupBy("row").agg(F.max("totals.doc_id").alias("doc_id"), *[v.alias(k) for k, v in sums.items()])
+    return summed.drop("row")
 
 
 _TOTALS = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
-def _rows(text_keys: np.ndarray, keys: np.ndarray, n: np.ndarray, n_words: np.ndarray, totals: pa.Array | None = None) -> pa.RecordBatch:
+def _rows(rows: np.ndarray, keys: np.ndarray, n: np.ndarray, n_words: np.ndarray, totals: pa.Array | None = None) -> pa.RecordBatch:
     totals = pa.nulls(len(keys), _TOTALS) if totals is None else totals
-    columns = [_signed(text_keys), _signed(keys), pa.array(n), pa.array(n_words), totals]
-    return pa.RecordBatch.from_arrays(columns, names=["text_key", "key", "n", "n_words", "totals"])
+    columns = [pa.array(rows), _signed(keys), pa.array(n), pa.array(n_words), totals]
+    return pa.RecordBatch.from_arrays(columns, names=["row", "key", "n", "n_words", "totals"])
 
 
 def held_out(doc_id: Column) -> Column:

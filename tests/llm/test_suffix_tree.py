@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,43 @@ def test_contexts_are_retained_where_they_tell_more(make_documents, chain_texts)
     assert rows[0] > rows[1] + 0.8 and rows[2] > rows[3] + 0.8
 
 
+def _plain_scores(train, texts):
+    """Scores by a tree of plain dictionaries."""
+    train = [_words(t) for t in train]
+    root = Counter(w for t in train for w in t)
+    total, once = sum(root.values()), sum(n == 1 for n in root.values())
+    unknown = (once + 1) / (total + 2)
+    after = defaultdict(Counter)
+    for words in train:
+        for i, word in enumerate(words):
+            for k in range(1, min(i, 3) + 1):
+                after[tuple(words[i - k : i])][word] += 1
+    retained = {}
+
+    def chance(word, context):
+        while context and context not in retained:
+            context = context[1:]
+        if not context:
+            return root[word] * (1 - unknown) / total if word in root else unknown
+        size, share = retained[context]
+        return max(after[context][word] - 1, 0) / size + share * chance(word, context[1:])
+
+    for context in sorted(after, key=len):
+        seen, size = after[context], sum(after[context].values())
+        share = len(seen) / size
+        gain = sum(n * math.log((n - 2) / size / chance(w, context[1:]) + share) if n > 1 else math.log(share) for w, n in seen.items())
+        if gain > suffix_tree.LEAST_GAIN:
+            retained[context] = size, share
+    texts = [_words(t) for t in texts]
+    return [sum(math.log10(chance(w, tuple(t[max(i - 3, 0) : i]))) for i, w in enumerate(t)) for t in texts]
+
+
+def test_scores_equal_those_of_a_plain_tree(make_documents, chain_texts):
+    texts = [*chain_texts[:20], "a b new c a", "c", "", "d d d d d"]
+    rows = score_texts(make_documents(texts), grow_suffix_tree(make_documents(chain_texts))).collect()
+    assert [r.score for r in sorted(rows, key=lambda r: r.doc_id)] == pytest.approx(_plain_scores(chain_texts, texts))
+
+
 def test_rare_contexts_are_learned_in_a_large_corpus(make_documents):
     # Invented words: "key" is always followed by "lock", in 30 of 60,000 tokens.
     rng = random.Random(5)
@@ -107,5 +144,5 @@ def test_odd_texts(make_documents, odd_documents):
     assert score_texts(make_documents([]), nothing).collect() == []
     (row,) = score_texts(make_documents(["x y"]), nothing).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score)
-    twice = score_texts(make_documents(["word x", "word x", None], ids=[1, 1, None]), tree).collect()
-    assert sorted((str(r.doc_id), r.n_tokens) for r in twice) == [("1", 3), ("None", 1)]
+    copies = score_texts(make_documents(["word x", "word x", "word x", None, None], ids=[1, 1, 1, None, None]), tree).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in copies) == [("1", 3)] * 3 + [("None", 1)] * 2
