@@ -81,14 +81,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _delete(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True))
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> bool:
+    """Delete one folder, if `work_dir` handed it out in this session. Tells whether it did."""
+    name = path.rstrip("/").rpartition("/")[2]
+    own = _WORK_DIRS.get(spark.sparkContext.applicationId, [])
+    known = next((p for p in own if p.rpartition("/")[2] == name), None)
+    if known is None:
+        return False
+    own.remove(known)
+    return _delete(spark, known)
+
+
 def remove_work_dirs(spark: SparkSession) -> int:
     """Delete the folders that `work_dir` handed out in this session, once their tables are no longer read.
 
     Returns how many were deleted. Results that still read them must have been written elsewhere.
     """
-    sc = spark.sparkContext
-    removed = 0
-    for path in _WORK_DIRS.pop(sc.applicationId, []):
-        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
-        removed += bool(folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True))
-    return removed
+    return sum(_delete(spark, path) for path in _WORK_DIRS.pop(spark.sparkContext.applicationId, []))
