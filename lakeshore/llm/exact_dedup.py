@@ -16,10 +16,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import saved
+from lakeshore.llm.storage import ROW, numbered, saved
 from lakeshore.llm.words import text_slices
 
 # A chunk ends where the hash of the 8 bytes before it starts with 10 zero bits,
@@ -70,7 +70,7 @@ def _chunked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[bytes]]]:
 
 
 def text_recipes(documents: DataFrame, seed: int = 0, identifier: Callable[[bytes, int], bytes] = identify) -> DataFrame:
-    """One row per document: doc_id, n_code_points, text_sha256 and recipe, its chunk identifiers joined in order.
+    """One row per document: ROW, doc_id, n_code_points, text_sha256 and recipe, its chunk identifiers joined in order.
 
     The checksum is of the text without white space. A null text counts as empty and has an empty recipe.
     """
@@ -83,11 +83,12 @@ def text_recipes(documents: DataFrame, seed: int = 0, identifier: Callable[[byte
             ]
             points, digests, recipes = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(points, pa.int64()), pa.array(digests, pa.string()), pa.array(recipes, pa.binary())],
-                names=["doc_id", "n_code_points", "text_sha256", "recipe"],
+                [batch.column(ROW), batch.column("doc_id"), pa.array(points, pa.int64()), pa.array(digests, pa.string()), pa.array(recipes, pa.binary())],
+                names=[ROW, "doc_id", "n_code_points", "text_sha256", "recipe"],
             )
 
-    return _texts(documents).mapInArrow(cook, "doc_id long, n_code_points long, text_sha256 string, recipe binary")
+    rows = F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id()
+    return _texts(documents, rows.alias(ROW)).mapInArrow(cook, f"{ROW} long, doc_id long, n_code_points long, text_sha256 string, recipe binary")
 
 
 def ambiguous_identifiers(documents: DataFrame, seed: int = 0, identifier: Callable[[bytes, int], bytes] = identify) -> DataFrame:
@@ -104,40 +105,44 @@ def ambiguous_identifiers(documents: DataFrame, seed: int = 0, identifier: Calla
     return distinct.groupBy("id").count().where("count > 1").select("id")
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _texts(documents: DataFrame, *more: Column) -> DataFrame:
+    return documents.select(*more, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def equal_text_groups(documents: DataFrame, identifier: Callable[[bytes, int], bytes] = identify) -> DataFrame:
-    """Group documents whose texts are equal but for white space.
-
-    Returns one row per document: doc_id, keep_id, group_size, kept, text_sha256.
-    Of each group the row with the most code points stays, then the smallest
-    doc_id (a null id last), then one of the repeated rows. Null and blank texts
-    are equal. Other columns are ignored.
-    """
+def _grouped(documents: DataFrame, identifier: Callable[[bytes, int], bytes]) -> DataFrame:
+    """The rows of `equal_text_groups` with their ROW."""
     seed = 0
     while not ambiguous_identifiers(documents, seed, identifier).isEmpty():
         seed += 1
-    recipes = saved(text_recipes(documents, seed, identifier).withColumn("row", F.monotonically_increasing_id()), "text-recipes")
-    best = F.struct((-F.col("n_code_points")).alias("n"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    recipes = saved(text_recipes(documents, seed, identifier), "text-recipes")
+    best = F.struct((-F.col("n_code_points")).alias("n"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     groups = recipes.groupBy("recipe").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("group_size"))
     return recipes.join(groups, "recipe").select(
+        ROW,
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"),
+        (F.col(ROW) == F.col("best")[ROW]).alias("kept"),
         "text_sha256",
     )
 
 
-def without_equal_texts(documents: DataFrame) -> DataFrame:
-    """The documents without those whose text equals that of a document that stays. All columns are kept.
+def equal_text_groups(documents: DataFrame, identifier: Callable[[bytes, int], bytes] = identify) -> DataFrame:
+    """Group documents whose texts are equal but for white space.
 
-    Documents are told apart by doc_id: rows that repeat one stay or go together, and rows without one stay.
+    Returns one row per document: doc_id, keep_id, group_size, kept, text_sha256.
+    Of each group the row with the most code points stays, then the smallest
+    doc_id (a null id last), then one of the repeated rows. Null and blank texts
+    are equal. Other columns are ignored.
     """
-    dropped = equal_text_groups(documents).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id")
-    return documents.join(saved(dropped, "equal-texts"), "doc_id", "left_anti").select(documents.columns)
+    return _grouped(documents, identifier).drop(ROW)
+
+
+def without_equal_texts(documents: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, see `equal_text_groups`. All columns are kept."""
+    rows = numbered(documents)
+    kept = saved(_grouped(rows, identify).where("kept").select(ROW), "distinct-texts")
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import saved
+from lakeshore.llm.storage import ROW, numbered, saved
 
 # No document is taken more often than this, so no source gives more than this times its size.
 MOST_PASSES = 3
@@ -142,10 +142,12 @@ def sized_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     `row` numbers the rows of the saved table, so repeated ids stay apart; `chance` orders a source's documents.
     """
+    row = (F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id()).alias("row")
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
-    sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"), word_count(text).alias("size"))
-    chance = _chance(F.lit(seed), F.col("doc_id"))
-    return saved(sized.select(F.monotonically_increasing_id().alias("row"), "*", chance.alias("chance")), "sized-documents")
+    sized = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"), word_count(text).alias("size"))
+    # Rows without an id would all stand at the same place of their source.
+    chance = _chance(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("row")))
+    return saved(sized.select("*", chance.alias("chance")), "sized-documents")
 
 
 def mix_plan(sized: DataFrame, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -222,17 +224,13 @@ def mixed_documents(documents: DataFrame, shards: int = SHARDS, seed: int = 0) -
     """The mix itself: the taken documents with all their columns, once for each time they are taken.
 
     Rows are laid out shard by shard, shuffled within each. Documents are told
-    apart by doc_id; rows without one are left out, and rows that repeat one are
-    taken as often as the first of them.
+    apart by row, so repeated ids and rows without one are mixed like all others.
     """
-    sized = sized_documents(documents, seed)
-    plan, _ = mix_plan(sized, shards, seed)
-    first = sized.groupBy(F.col("doc_id").alias("__doc_id")).agg(F.min("row").alias("row"))
-    wanted = plan.join(first, "row").select("__doc_id", F.col("shard").alias("__shard"), F.col("place").alias("__place"))
-    wanted = saved(wanted, "mix-documents")
-    mixed = documents.join(wanted, documents["doc_id"] == wanted["__doc_id"])
-    laid_out = mixed.repartitionByRange("__shard", "__place").sortWithinPartitions("__shard", "__place")
-    return laid_out.select([documents[c] for c in documents.columns])
+    rows = numbered(documents)
+    plan, _ = mix_plan(sized_documents(rows, seed), shards, seed)
+    wanted = saved(plan.select(F.col("row").alias(ROW), F.col("shard").alias("__shard"), F.col("place").alias("__place")), "mix-documents")
+    laid_out = rows.join(wanted, ROW).repartitionByRange("__shard", "__place").sortWithinPartitions("__shard", "__place")
+    return laid_out.select(documents.columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

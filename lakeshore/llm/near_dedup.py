@@ -29,12 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.storage import saved
+from lakeshore.llm.storage import ROW, numbered, saved
 from lakeshore.llm.words import code_words, hash_words, text_slices
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 
+# Smaller than elsewhere, as all shingles of a slice are held in several arrays.
+SLICE_BYTES = 4 << 20
+
 COORDINATES = 32
 AGREEING = 16
 LEADERS = 3
@@ -86,7 +89,7 @@ def signatures(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, set_digest (equal for equal sets) and signature (null for an empty set)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             shingles, offsets = shingle_sets(batch.column("text"))
             filled = np.diff(offsets) > 0
             least = np.zeros((int(filled.sum()), COORDINATES), dtype=np.uint64)
@@ -109,7 +112,7 @@ def full_sets(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id and its shingles."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(*shingle_sets(batch.column("text")))], names=["doc_id", "shingles"])
 
     return _ids_and_texts(documents).mapInArrow(shingle, "doc_id long, shingles array<long>")
@@ -221,9 +224,18 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each group of near duplicates, the one with the smallest doc_id. All columns are kept."""
-    dropped = near_duplicate_components(documents).where("NOT kept").select("doc_id").distinct()
-    return documents.join(saved(dropped, "near-duplicates"), "doc_id", "left_anti").select(documents.columns)
+    """The documents with one of each group of near duplicates, the one with the smallest doc_id (null last). All columns are kept.
+
+    Documents are told apart by row, so repeated ids and rows without one are compared like all others.
+    """
+    rows = numbered(documents)
+    groups = near_duplicate_components(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = saved(groups, "near-duplicates")
+    several = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id")
+    members = rows.select(ROW, "doc_id").join(groups.join(several, "component_id"), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    extra = saved(members.join(first, "component_id").where(F.col(ROW) != F.col("first")[ROW]).select(ROW), "extra-copies")
+    return rows.join(extra, ROW, "left_anti").select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeshore.session import remove_work_dir, work_dir
 
@@ -18,6 +19,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW = "__row"
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number for each row, ROW, saved so that it stays the same in all later steps."""
+    return saved(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def dropped(*tables: DataFrame) -> None:
     """Delete tables that `saved` returned, once nothing reads them any more."""
     for table in tables:

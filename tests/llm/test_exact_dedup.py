@@ -52,7 +52,7 @@ def test_repeated_rows_null_ids_and_remaining_columns(make_documents):
     assert [(r.doc_id, r.keep_id, r.group_size) for r in got if r.kept] == [(2, 2, 1), (4, 4, 3), (9, 9, 1)]
     left = without_equal_texts(documents)
     assert left.columns == documents.columns
-    assert sorted(str(r.doc_id) for r in left.collect()) == ["2", "4", "4", "9", "None"]
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["2", "4", "9"]
 
 
 def test_no_documents(make_documents):

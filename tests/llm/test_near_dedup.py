@@ -90,7 +90,7 @@ def test_odd_rows_and_remaining_columns(odd_documents, make_documents):
     documents = make_documents(["a b", "a b", "a b", None], ids=[None, 3, 8, 9]).selectExpr("1 AS component_id", "*", "2 AS id")
     left = without_near_duplicates(documents)
     assert left.columns == documents.columns
-    assert sorted(str(r.doc_id) for r in left.collect()) == ["3", "9", "None"]
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["3", "9"]
     assert near_duplicate_components(make_documents([])).collect() == []
 
 
