@@ -1,15 +1,18 @@
-"""The n best segmentations of texts into SentencePiece pieces, and back to text.
+"""SentencePiece ids of texts, and the n likeliest other ways to cut them into pieces.
 
-All pieces that match somewhere in a text form a lattice, and a segmentation is a
-path through it, scored by the sum of its pieces' scores. A forward Viterbi pass
-finds the best score up to every place. Used as the heuristic of an A* search
-from the end backwards, these scores are exact, so the search completes the best
-path first, then the second best, and so on.
+The ids are those of the model's own encoder. For training with varied
+segmentations, all pieces that match somewhere in a text form a lattice, and a
+segmentation is a path through it. The model merges pieces by rank and has no
+probabilities, so pieces are scored by how often its encoder uses them. A forward
+Viterbi pass finds the best score up to every place. Used as the heuristic of an A*
+search from the end backwards, these scores are exact, so the search completes the
+best path first, then the second best, and so on.
 
 No piece reaches from a word into the space after it or over a line break. The
 lattice of a text is therefore a chain of small lattices, one for each word with
-the spaces before it. The best segmentations of a text differ from the first in
-the few words whose alternatives cost least, and only those are searched.
+the spaces before it, and the encoder works on words one by one. The best
+segmentations of a text differ from the first in the few words whose alternatives
+cost least, and only those are searched.
 """
 
 from __future__ import annotations
@@ -29,28 +32,65 @@ from sentencepiece import SentencePieceProcessor
 
 from lakeshore.llm.words import spread, text_slices
 
-# Words remembered by a worker; when so many new ones have been seen, those not met since are forgotten.
-REMEMBERED_WORDS = 1 << 16
-
 SLICE_BYTES = 2 << 20
 
+# Words remembered by a worker; when so many new ones have been seen, those not met since are forgotten.
+REMEMBERED_WORDS = 1 << 17
+
 # A character that no piece covers is spelled in bytes and costs this much more than the worst piece.
 SPELLING_COST = 10.0
 
+# Longer words, and those with characters to spell, are searched one by one.
+LONGEST_WORD = 64
+
+SCORE_STEPS = 1 << 16
+
 _SPACE = "▁"
 _LINKS = re.compile(r" *[^ \n]+| +|\n")
 _EDITS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("put", pa.list_(pa.int32()))])))]))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 20
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+
+
+class _PieceTable:
+    """Pieces of one length, found by hashes of their characters."""
+
+    def __init__(self, pieces: list[tuple[str, int, float]]):
+        hashes = np.zeros(len(pieces), dtype=np.uint64)
+        for column in np.array([_letters(piece) for piece, _, _ in pieces], dtype=np.uint64).T:
+            hashes = hashes * _STEP + column
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([i for _, i, _ in pieces], dtype=np.int32)[order]
+        self.scores = np.array([score for _, _, score in pieces])[order]
+        self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.filter[self._slots(hashes)] = True
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(64 - _FILTER_BITS)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of pieces, and which pieces."""
+        maybe = np.flatnonzero(self.filter[self._slots(hashes)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
+        found = self.hashes[at] == hashes[maybe]
+        return maybe[found], at[found]
 
 
 class PieceLattice:
-    """Segments words with the pieces and scores of a SentencePiece model (the bytes of its file)."""
+    """Encodes and segments words with a SentencePiece model (the bytes of its file) and a score for each of its pieces."""
 
-    def __init__(self, model: bytes):
-        sp = SentencePieceProcessor(model_proto=model)
+    def __init__(self, model: bytes, scores: np.ndarray):
+        sp = self.encoder = SentencePieceProcessor(model_proto=model)
         every = range(sp.get_piece_size())
         plain = [i for i in every if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         # In the pieces, a mark stands for the space; texts are matched as they are.
-        self.pieces = {sp.id_to_piece(i).replace(_SPACE, " "): (i, sp.get_score(i)) for i in plain}
+        self.pieces = {sp.id_to_piece(i).replace(_SPACE, " "): (i, float(scores[i])) for i in plain}
         self.starts = {piece[:n] for piece in self.pieces for n in range(1, len(piece))}
         self.bytes = {int(sp.id_to_piece(i)[1:-1], 16): i for i in every if sp.is_byte(i)}
         self.spelled_score = min(score for _, score in self.pieces.values()) - SPELLING_COST
@@ -61,8 +101,12 @@ class PieceLattice:
             self.spellings[i] = bytes([byte])
         self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
-        self.known: dict[str, tuple[float, float, tuple[int, ...]]] = {}
+        self.known: dict[str, tuple[list[int], float, float, list[int]]] = {}
         self.before = self.known
+        by_length: dict[int, list[tuple[str, int, float]]] = {}
+        for piece, (i, score) in self.pieces.items():
+            by_length.setdefault(len(piece), []).append((piece, i, score))
+        self.tables = {length: _PieceTable(pieces) for length, pieces in sorted(by_length.items())}
 
     def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score up to every place of the word, and the pieces that end there as (start, score, ids)."""
@@ -130,18 +174,110 @@ class PieceLattice:
                 on_path = chosen[0]
         return best[-1], best[-1] - second, tuple(i for ids in reversed(path) for i in ids)
 
-    def words(self, words: list[str]) -> list[tuple[float, float, tuple[int, ...]]]:
-        """`best` of every word, from memory where it is known."""
+    def encoded(self, words: list[str]) -> list[list[int]]:
+        """The encoder's ids of words with the spaces before them.
+
+        It puts a space before every text, so each word follows a line break, and the ids of both are taken away again.
+        """
+        return [ids[2:] for ids in self.encoder.encode(["\n" + word for word in words], num_threads=1)]
+
+    def words(self, words: list[str]) -> list[tuple[list[int], float, float, list[int]]]:
+        """For each distinct word the encoder's ids, and the score, loss and ids of its best segmentation (see `best`)."""
+        if len(self.known) >= REMEMBERED_WORDS:
+            self.before, self.known = self.known, {}
+        new = [word for word in words if word not in self.known and word not in self.before]
+        scores, losses, lengths, ids = (x.tolist() for x in self.ways(new))
+        end = 0
+        for word, encoded, score, loss, length in zip(new, self.encoded(new), scores, losses, lengths, strict=True):
+            self.known[word] = encoded, score, loss, ids[end : end + length]
+            end += length
         found = []
         for word in words:
-            ways = self.known.get(word)
-            if ways is None:
-                if len(self.known) >= REMEMBERED_WORDS:
-                    self.before, self.known = self.known, {}
-                ways = self.known[word] = self.before.get(word) or self.best(word)
-            found.append(ways)
+            entry = self.known.get(word)
+            if entry is None:
+                entry = self.known[word] = self.before[word]
+            found.append(entry)
         return found
 
+    def ways(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """`best` of many words at once: their scores, losses and numbers of ids, and all ids in order."""
+        short = np.array([len(word) <= LONGEST_WORD for word in words], dtype=bool)
+        chosen = np.flatnonzero(short)
+        scores, losses, lengths, ids, whole = self._short_ways([words[i] for i in chosen])
+        rest = np.concatenate([np.flatnonzero(~short), chosen[~whole]])
+        found = [self.best(words[i]) for i in rest]
+        scores = np.concatenate([scores, [score for score, _, _ in found]])
+        losses = np.concatenate([losses, [loss for _, loss, _ in found]])
+        lengths = np.concatenate([lengths, np.array([len(x) for _, _, x in found], dtype=np.int64)])
+        ids = np.concatenate([ids, np.array([i for _, _, x in found for i in x], dtype=np.int64)])
+        # Words found one by one stand last and count.
+        at = np.empty(len(words), dtype=np.int64)
+        at[chosen] = np.arange(len(chosen))
+        at[rest] = len(chosen) + np.arange(len(rest))
+        return scores[at], losses[at], lengths[at], spread(ids, lengths, at)[0].astype(np.int32)
+
+    def _short_ways(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """`ways` of words, and whether pieces cover all of a word; if not, its ids are wrong.
+
+        All words are searched side by side, one place after another. A word has one
+        more place than characters, so places have numbers of their own.
+        """
+        size = np.array([len(word) for word in words], dtype=np.int64)
+        letters = _letters("".join(words))
+        start, word = np.cumsum(size) - size, np.repeat(np.arange(len(size)), size)
+        column = np.arange(len(letters)) - start[word]
+
+        # Every piece found, by the character it ends with.
+        hashes, found = np.zeros(len(letters), dtype=np.uint64), []
+        for k in range(1, max(self.tables) + 1):
+            hashes = np.append(np.zeros(1, dtype=np.uint64), hashes[:-1])[: len(letters)] * _STEP + letters
+            if k in self.tables:
+                ends, at = self.tables[k].find(hashes)
+                inside = column[ends] >= k - 1
+                ends, at = ends[inside], at[inside]
+                found.append((ends, np.full(len(ends), k), self.tables[k].scores[at], self.tables[k].ids[at].astype(np.int64)))
+        spelled = np.ones(len(letters), dtype=bool)
+        spelled[found[0][0]] = False
+        ends = np.flatnonzero(spelled)
+        found.append((ends, np.ones_like(ends), np.full(len(ends), self.spelled_score), np.full(len(ends), -1)))
+        end, length, score, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        # Groups of pieces that end in the same column and are equally long: no two of a group share a place.
+        group = (column[end] * (max(self.tables) + 1) + length).astype(np.int16)
+        in_order = np.argsort(group, kind="stable")
+        end, length, score, piece = end[in_order], length[in_order], score[in_order], piece[in_order]
+        bounds = [0, *(np.flatnonzero(np.diff(group[in_order])) + 1).tolist(), len(end)]
+        groups = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if a < b]
+
+        ends_at = end + word[end] + 1
+        starts_at = ends_at - length
+        first = start + np.arange(len(size))
+        best, after = np.full((2, len(letters) + len(size)), -np.inf)
+        back = np.zeros(len(best), dtype=np.int64)
+        best[first] = after[first + size] = 0.0
+        for some in groups:
+            to, way = ends_at[some], best[starts_at[some]] + score[some]
+            better = np.flatnonzero(way > best[to])
+            best[to[better]], back[to[better]] = way[better], some.start + better
+        for some in reversed(groups):
+            to = starts_at[some]
+            after[to] = np.maximum(after[to], after[ends_at[some]] + score[some])
+
+        on_path = np.zeros(len(end), dtype=bool)
+        at, stop = first + size, first
+        while len(at):
+            on_path[back[at]] = True
+            at = starts_at[back[at]]
+            at, stop = at[at > stop], stop[at > stop]
+
+        # Any other path has a piece that is not on the best one.
+        second, others = np.full(len(size), -np.inf), ~on_path
+        np.maximum.at(second, word[end[others]], (best[starts_at] + score + after[ends_at])[others])
+        path = np.flatnonzero(on_path)
+        path = path[np.argsort(end[path])]
+        total = best[first + size]
+        covered = np.bincount(word[spelled], minlength=len(size)) == 0
+        return total, total - second, np.bincount(word[end[path]], minlength=len(size)), piece[path], covered
+
     def texts(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts that runs of ids spell, without the space that was added before them."""
         raw, ends = spread(self.spelled_bytes, self.spelled_sizes, ids)
@@ -150,9 +286,15 @@ class PieceLattice:
 
 
 @functools.lru_cache(maxsize=2)
-def piece_lattice(model: bytes) -> PieceLattice:
-    """The worker's lattice for a model, kept between tasks."""
-    return PieceLattice(model)
+def _lattice_of(model: bytes, scores: bytes) -> PieceLattice:
+    return PieceLattice(model, np.frombuffer(scores))
+
+
+def piece_lattice(model: bytes, scores: np.ndarray | None = None) -> PieceLattice:
+    """The worker's lattice for a model, kept between tasks. Without scores, it serves to encode and decode."""
+    if scores is None:
+        scores = np.zeros(SentencePieceProcessor(model_proto=model).get_piece_size())
+    return _lattice_of(model, scores.tobytes())
 
 
 def piece_model(spark: SparkSession, folder: str | None = None, name: str = "piece_bpe_32k.model"):
@@ -161,6 +303,41 @@ def piece_model(spark: SparkSession, folder: str | None = None, name: str = "pie
         return spark.sparkContext.broadcast(file.read())
 
 
+def _links(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The words of texts, coded as numbers into a list of distinct ones, and the texts' offsets."""
+    chains = [_LINKS.findall(" " + text) if text else [] for text in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(c) for c in chains], dtype=np.int64)])
+    codes, distinct = pd.factorize(np.array([word for chain in chains for word in chain], dtype=object))
+    return codes, offsets, distinct.tolist()
+
+
+def _in_order(ids: list[list[int]], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of distinct words, put together in the order of `codes`, and where those of each word end."""
+    return spread(np.array([i for x in ids for i in x], dtype=np.int32), np.array([len(x) for x in ids], dtype=np.int64), codes)
+
+
+def learn_piece_scores(documents: DataFrame, model) -> np.ndarray:
+    """The log probability of each piece, by how often the encoder uses it in all texts (text); unused ones count as half a use."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = piece_lattice(model.value)
+        used = np.zeros(len(lattice.spellings), dtype=np.int64)
+        for batch in text_slices(batches, limit=SLICE_BYTES):
+            codes, _, distinct = _links(batch.column("text").to_pylist())
+            encoded = lattice.encoded(distinct)
+            times = np.repeat(np.bincount(codes, minlength=len(distinct)), [len(ids) for ids in encoded])
+            used += np.bincount([i for ids in encoded for i in ids], times, len(used)).astype(np.int64)
+        pieces = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(used[pieces])], names=["piece", "n"])
+
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    counts = texts.mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    used = np.full(SentencePieceProcessor(model_proto=model.value).get_piece_size(), 0.5)
+    used[counts["piece"].to_numpy()] = counts["n"].to_numpy()
+    # In steps of a binary fraction, sums are exact, and the search sees which segmentations are equally good.
+    return np.round(np.log(used / used.sum()) * SCORE_STEPS) / SCORE_STEPS
+
+
 def _cheapest(losses: np.ndarray, codes: np.ndarray, search, n: int) -> list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]]:
     """The n cheapest ways to segment a chain of words, as (loss, ((place, ids), ...)), the best one first.
 
@@ -182,43 +359,40 @@ def _cheapest(losses: np.ndarray, codes: np.ndarray, search, n: int) -> list[tup
     return ways
 
 
-def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
-    """Encode rows of (doc_id, text): doc_id, n_pieces, score, exact, ids and alternatives.
+def segment_texts(documents: DataFrame, model, scores: np.ndarray, n: int = 3) -> DataFrame:
+    """Encode rows of (doc_id, text): doc_id, n_pieces, exact, ids, score, likeliest and alternatives.
 
-    `ids` is the best segmentation. `alternatives` holds the next best ones, n - 1
-    at most, each with its score and its edits of `ids`: at place `at`, `drop` ids
-    are replaced by `put`. `exact` tells whether the ids, decoded, give the text
-    again. As SentencePiece does, a space is added before the text. Null and empty
-    texts have no pieces and score 0.
+    `ids` is the model's own encoding, and `exact` tells whether it gives the text
+    again. `likeliest` is the segmentation with the best `score`, the sum of the
+    `scores` of its pieces (see `learn_piece_scores`). `alternatives` holds the next
+    best ones, n - 1 at most, each with its score and its edits of `likeliest`: at
+    place `at`, `drop` ids are replaced by `put`. Null and empty texts have no pieces
+    and score 0.
     """
     if n < 2:
         raise ValueError("ask for at least two segmentations")
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = piece_lattice(model.value)
+        lattice = piece_lattice(model.value, scores)
         for batch in text_slices(batches, limit=SLICE_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            chains = [_LINKS.findall(" " + text) if text else [] for text in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(c) for c in chains], dtype=np.int64)])
-            codes, distinct = pd.factorize(np.array([word for chain in chains for word in chain], dtype=object))
-            del chains
-            found = lattice.words(distinct.tolist())
-            best = np.array([score for score, _, _ in found], dtype=np.float64)
-            losses = np.array([loss for _, loss, _ in found], dtype=np.float64)
-            lengths = np.array([len(ids) for _, _, ids in found], dtype=np.int64)
-            flat = np.array([i for _, _, ids in found for i in ids], dtype=np.int32)
+            codes, offsets, distinct = _links(texts)
+            known = lattice.words(distinct)
+            ids, id_ends = _in_order([x[0] for x in known], codes)
+            best, losses = (np.array([x[i] for x in known], dtype=np.float64) for i in (1, 2))
+            lengths = np.array([len(x[3]) for x in known], dtype=np.int64)
 
             @functools.cache
-            def search(code: int, words=distinct, found=found) -> list[tuple[float, tuple[int, ...]]]:
-                score, _, ids = found[code]
+            def search(code: int, words=distinct, known=known) -> list[tuple[float, tuple[int, ...]]]:
+                _, score, _, ids = known[code]
                 # Of equally good segmentations, the one already chosen stays the first.
-                return [(score, ids), *[way for way in lattice.segmentations(words[code], n) if way[1] != ids][: n - 1]]
+                return [(score, tuple(ids)), *[way for way in lattice.segmentations(words[code], n) if way[1] != tuple(ids)][: n - 1]]
 
-            ids, ends = spread(flat, lengths, codes)
+            likeliest, ends = _in_order([x[3] for x in known], codes)
             totals = np.concatenate([[0.0], np.cumsum(best[codes])])
-            scores = totals[offsets[1:]] - totals[offsets[:-1]]
+            found = totals[offsets[1:]] - totals[offsets[:-1]]
             alternatives = []
-            for start, end, score in zip(offsets[:-1], offsets[1:], scores.tolist(), strict=True):
+            for start, end, score in zip(offsets[:-1], offsets[1:], found.tolist(), strict=True):
                 chain = codes[start:end]
                 ways = _cheapest(losses, chain, search, n)[1:]
                 place = ends[start : end + 1] - ends[start]
@@ -231,16 +405,23 @@ def segment_texts(documents: DataFrame, model, n: int = 3) -> DataFrame:
                         for loss, changes in ways
                     ]
                 )
-            lists = pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids))
-            exact = [a == b for a, b in zip(lattice.texts(ids, ends[offsets]), texts, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends[offsets])), pa.array(scores), pa.array(exact, pa.bool_()), lists, pa.array(alternatives, _EDITS)],
-                names=["doc_id", "n_pieces", "score", "exact", "ids", "alternatives"],
-            )
+            exact = [a == b for a, b in zip(lattice.texts(ids, id_ends[offsets]), texts, strict=True)]
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "n_pieces": pa.array(np.diff(id_ends[offsets])),
+                "exact": pa.array(exact, pa.bool_()),
+                "ids": pa.ListArray.from_arrays(pa.array(id_ends[offsets], pa.int32()), pa.array(ids)),
+                "score": pa.array(found),
+                "likeliest": pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(likeliest)),
+                "alternatives": pa.array(alternatives, _EDITS),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     edits = "array<struct<score: double, edits: array<struct<at: int, drop: int, put: array<int>>>>>"
-    return rows.mapInArrow(segment, f"doc_id long, n_pieces long, score double, exact boolean, ids array<int>, alternatives {edits}")
+    return rows.mapInArrow(
+        segment, f"doc_id long, n_pieces long, exact boolean, ids array<int>, score double, likeliest array<int>, alternatives {edits}"
+    )
 
 
 def edited(ids: list[int], edits: list) -> list[int]:
@@ -262,6 +443,11 @@ def restore_texts(encoded: DataFrame, model) -> DataFrame:
     return encoded.withColumn("restored", restore("ids"))
 
 
+def encoded_documents(documents: DataFrame, model) -> DataFrame:
+    """`segment_texts` with the scores learned from the same documents."""
+    return segment_texts(documents, model, learn_piece_scores(documents, model))
+
+
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three best segmentations of every document, and whether the pieces spell its text exactly."""
-    return segment_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), piece_model(spark))
+    """The pieces of every document, whether they spell its text exactly, and its three likeliest segmentations."""
+    return encoded_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), piece_model(spark))

@@ -1,18 +1,36 @@
-"""N-best segmentations against an exhaustive search of the whole text, and exact round trips."""
+"""Ids against the model's own encoder, n-best segmentations against an exhaustive search, and exact round trips."""
 
 import functools
 import heapq
 import os
 
+import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from lakeshore.llm.piece_lattice import document_pieces, edited, piece_lattice, piece_model, restore_texts, segment_texts
+from lakeshore.llm.piece_lattice import document_pieces, edited, encoded_documents, learn_piece_scores, piece_lattice, piece_model, restore_texts, segment_texts
 
 
 @pytest.fixture(scope="module")
-def lattice():
+def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return piece_lattice(file.read())
+        return file.read()
+
+
+@pytest.fixture(scope="module")
+def encoder(model):
+    return SentencePieceProcessor(model_proto=model)
+
+
+@pytest.fixture(scope="module")
+def scores(encoder):
+    """Made-up scores of all pieces, many of them equal."""
+    return -np.random.default_rng(1).integers(1, 40, encoder.get_piece_size()).astype(float)
+
+
+@pytest.fixture(scope="module")
+def lattice(model, scores):
+    return piece_lattice(model, scores)
 
 
 def _all_scores(lattice, text, n):
@@ -34,33 +52,48 @@ def _all_scores(lattice, text, n):
     return best(0)
 
 
-def test_n_best_of_whole_texts(spark, make_documents, lattice):
-    texts = ["the n best ways", "  a  b ", "x", "in\n\nthe  end", "▁marks ▁", "naïve 水は \U0001f600", "aaaaaaaaaaaaaaaaaaaa", "seen seen seen", "\t", "a" * 7, "\x02\x02"]
-    rows = {r.doc_id: r for r in segment_texts(make_documents(texts), piece_model(spark), n=6).collect()}
+def test_n_best_of_whole_texts(spark, make_documents, lattice, scores):
+    texts = ["the n best ways", "  a  b ", "x", "in\n\nthe  end", "▁marks ▁", "naïve 水は \U0001f600", "aaaaaaaaaaaaaaaaaaaa", "seen seen seen", "\t", "a" * 7, "\x02\x02", "long" * 20]
+    rows = {r.doc_id: r for r in segment_texts(make_documents(texts), piece_model(spark), scores, n=6).collect()}
     for i, text in enumerate(texts):
         row = rows[i]
         assert [row.score, *[a.score for a in row.alternatives]] == pytest.approx(_all_scores(lattice, text, 6))
-        ways = [row.ids, *[edited(row.ids, a.edits) for a in row.alternatives]]
+        ways = [row.likeliest, *[edited(row.likeliest, a.edits) for a in row.alternatives]]
         assert len({tuple(w) for w in ways}) == len(ways)
         assert all(b"".join(lattice.spellings[p] for p in w).decode() == " " + text for w in ways)
 
 
-def test_odd_and_sample_documents(spark, odd_documents, write_documents, sf):
+def _check_encoding(rows, documents, encoder):
+    texts = [(r.doc_id, r.text) for r in documents.collect()]
+    assert sorted((r.doc_id, r.ids) for r in rows) == sorted((i, encoder.encode(t) if t else []) for i, t in texts)
+    assert all(r.exact and r.n_pieces == len(r.ids) for r in rows)
+
+
+def test_odd_and_sample_documents(spark, odd_documents, write_documents, sf, encoder):
     rows = document_pieces(spark, write_documents(odd_documents.selectExpr("*", "1 AS ids"))).collect()
-    assert len(rows) == odd_documents.count() and all(r.exact for r in rows)
+    _check_encoding(rows, odd_documents, encoder)
     assert {r.doc_id: (r.n_pieces, r.score) for r in rows}[0] == (0, 0.0)
     rows = document_pieces(spark, sf).collect()
-    assert all(r.exact and r.n_pieces == len(r.ids) and len(r.alternatives) == 2 for r in rows)
+    _check_encoding(rows, spark.read.parquet(f"{sf}/documents.parquet"), encoder)
     assert all(r.score >= r.alternatives[0].score >= r.alternatives[1].score for r in rows)
 
 
+def test_learned_scores_are_shares_of_use(spark, make_documents, encoder):
+    texts = ["the end of the line", "the the\nthe", None]
+    scores = np.exp(learn_piece_scores(make_documents(texts), piece_model(spark)))
+    used = [i for t in texts if t for i in encoder.encode(t)]
+    the = encoder.piece_to_id("▁the")
+    assert scores.sum() == pytest.approx(1, rel=1e-4)
+    assert scores[the] / scores[encoder.piece_to_id("▁line")] == pytest.approx(used.count(the), rel=1e-4)
+
+
 def test_decoding(spark, odd_documents):
     model = piece_model(spark)
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
-    encoded = segment_texts(odd_documents, model).selectExpr("doc_id", "if(doc_id = 3, null, ids) AS ids")
+    encoded = encoded_documents(odd_documents, model).selectExpr("doc_id", "if(doc_id = 3, null, ids) AS ids")
     got = {r.doc_id: r.restored for r in restore_texts(encoded, model).collect()}
     assert got == {i: None if i == 3 else t or "" for i, t in texts.items()}
 
 
 def test_no_documents(spark, make_documents):
-    assert segment_texts(make_documents([]), piece_model(spark)).collect() == []
+    assert encoded_documents(make_documents([]), piece_model(spark)).collect() == []
