@@ -13,7 +13,7 @@ from lakeshore.llm.exact_dedup import without_equal_texts
 from lakeshore.llm.language_id import in_known_languages, learn_languages
 from lakeshore.llm.mixing import mixed_documents
 from lakeshore.llm.near_dedup import without_near_duplicates
-from lakeshore.llm.piece_lattice import piece_model, segment_texts
+from lakeshore.llm.piece_lattice import encoded_documents, piece_model
 from lakeshore.llm.storage import saved
 
 
@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mix: the best segmentation of every document and its nearest alternatives."""
-    return segment_texts(docs, piece_model(spark))
+    """Encode the mix: the ids of every document, and its likeliest segmentations for training with varied ones."""
+    return encoded_documents(docs, piece_model(spark))
 
 
 STAGES = [
