@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from lakeshore.plans import consumers, dag_runs, inventory, job_runs, messages, notebooks, people, regional_csv, table_logs
+from lakeshore.plans import consumers, dag_runs, device_activity, inventory, job_runs, messages, notebooks, people, regional_csv, table_logs
 
-MODULES = [messages, consumers, table_logs, job_runs, dag_runs, notebooks, people, regional_csv, inventory]
+MODULES = [messages, consumers, device_activity, table_logs, job_runs, dag_runs, notebooks, people, regional_csv, inventory]
 
 
 def _jobs():
