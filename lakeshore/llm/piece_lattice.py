@@ -21,7 +21,8 @@ import functools
 import heapq
 import os
 import re
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,32 @@ class _PieceTable:
         return maybe[found], at[found]
 
 
+class _Memory:
+    """What a worker knows of words. When it has met many new ones, it forgets those not met since."""
+
+    def __init__(self):
+        self.known: dict[str, object] = {}
+        self.before = self.known
+
+    def look_up(self, words: list[str], learn: Callable[[list[str]], Iterable]) -> list:
+        """An entry for each of the distinct `words`; `learn` gives those of new ones."""
+        if len(self.known) >= REMEMBERED_WORDS:
+            self.before, self.known = self.known, {}
+        known, before = self.known, self.before
+        found = [known.get(word) or before.get(word) for word in words]
+        new = [i for i, entry in enumerate(found) if entry is None]
+        for i, entry in zip(new, learn([words[i] for i in new]), strict=True):
+            found[i] = entry
+        known.update(zip(words, found, strict=True))
+        return found
+
+
+def _as_bytes(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Runs of ids as bytes, which are cheap to keep and to join."""
+    raw, ends = np.asarray(ids, dtype=np.int32).tobytes(), (4 * np.cumsum(lengths)).tolist()
+    return [raw[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=False)]
+
+
 class PieceLattice:
     """Encodes and segments words with a SentencePiece model (the bytes of its file) and a score for each of its pieces."""
 
@@ -101,8 +128,7 @@ class PieceLattice:
             self.spellings[i] = bytes([byte])
         self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
-        self.known: dict[str, tuple[list[int], float, float, list[int]]] = {}
-        self.before = self.known
+        self.encodings, self.best_ways = _encodings(model), _Memory()
         by_length: dict[int, list[tuple[str, int, float]]] = {}
         for piece, (i, score) in self.pieces.items():
             by_length.setdefault(len(piece), []).append((piece, i, score))
@@ -174,30 +200,28 @@ class PieceLattice:
                 on_path = chosen[0]
         return best[-1], best[-1] - second, tuple(i for ids in reversed(path) for i in ids)
 
-    def encoded(self, words: list[str]) -> list[list[int]]:
-        """The encoder's ids of words with the spaces before them.
+    def encoded(self, words: list[str]) -> list[tuple[bytes]]:
+        """The encoder's ids of distinct words with the spaces before them.
 
         It puts a space before every text, so each word follows a line break, and the ids of both are taken away again.
         """
-        return [ids[2:] for ids in self.encoder.encode(["\n" + word for word in words], num_threads=1)]
 
-    def words(self, words: list[str]) -> list[tuple[list[int], float, float, list[int]]]:
-        """For each distinct word the encoder's ids, and the score, loss and ids of its best segmentation (see `best`)."""
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.before, self.known = self.known, {}
-        new = [word for word in words if word not in self.known and word not in self.before]
-        scores, losses, lengths, ids = (x.tolist() for x in self.ways(new))
-        end = 0
-        for word, encoded, score, loss, length in zip(new, self.encoded(new), scores, losses, lengths, strict=True):
-            self.known[word] = encoded, score, loss, ids[end : end + length]
-            end += length
-        found = []
-        for word in words:
-            entry = self.known.get(word)
-            if entry is None:
-                entry = self.known[word] = self.before[word]
-            found.append(entry)
-        return found
+        def encode(words: list[str]) -> Iterable[tuple[bytes]]:
+            ids = self.encoder.encode(["\n" + word for word in words], num_threads=1)
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, int(lengths.sum()))
+            return ((run[8:],) for run in _as_bytes(flat, lengths))
+
+        return self.encodings.look_up(words, encode)
+
+    def words(self, words: list[str]) -> list[tuple[float, float, bytes]]:
+        """The score, loss and ids of the best segmentation of distinct words (see `best`)."""
+
+        def search(words: list[str]) -> Iterable[tuple[float, float, bytes]]:
+            scores, losses, lengths, ids = self.ways(words)
+            return zip(scores.tolist(), losses.tolist(), _as_bytes(ids, lengths), strict=True)
+
+        return self.best_ways.look_up(words, search)
 
     def ways(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """`best` of many words at once: their scores, losses and numbers of ids, and all ids in order."""
@@ -285,6 +309,12 @@ class PieceLattice:
         return [raw[start + 1 : end].decode("utf-8", "surrogatepass") for start, end in zip(ends[:-1], ends[1:], strict=True)]
 
 
+@functools.lru_cache(maxsize=2)
+def _encodings(model: bytes) -> _Memory:
+    """Encoded words, the same for all scores."""
+    return _Memory()
+
+
 @functools.lru_cache(maxsize=2)
 def _lattice_of(model: bytes, scores: bytes) -> PieceLattice:
     return PieceLattice(model, np.frombuffer(scores))
@@ -311,9 +341,10 @@ def _links(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes, offsets, distinct.tolist()
 
 
-def _in_order(ids: list[list[int]], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of distinct words, put together in the order of `codes`, and where those of each word end."""
-    return spread(np.array([i for x in ids for i in x], dtype=np.int32), np.array([len(x) for x in ids], dtype=np.int64), codes)
+def _joined(runs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ids one after another, and their lengths."""
+    runs = list(runs)
+    return np.frombuffer(b"".join(runs), dtype=np.int32), np.fromiter(map(len, runs), np.int64, len(runs)) // 4
 
 
 def learn_piece_scores(documents: DataFrame, model) -> np.ndarray:
@@ -324,9 +355,8 @@ def learn_piece_scores(documents: DataFrame, model) -> np.ndarray:
         used = np.zeros(len(lattice.spellings), dtype=np.int64)
         for batch in text_slices(batches, limit=SLICE_BYTES):
             codes, _, distinct = _links(batch.column("text").to_pylist())
-            encoded = lattice.encoded(distinct)
-            times = np.repeat(np.bincount(codes, minlength=len(distinct)), [len(ids) for ids in encoded])
-            used += np.bincount([i for ids in encoded for i in ids], times, len(used)).astype(np.int64)
+            ids, lengths = _joined(run for run, in lattice.encoded(distinct))
+            used += np.bincount(ids, np.repeat(np.bincount(codes, minlength=len(distinct)), lengths), len(used)).astype(np.int64)
         pieces = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(used[pieces])], names=["piece", "n"])
 
@@ -378,17 +408,18 @@ def segment_texts(documents: DataFrame, model, scores: np.ndarray, n: int = 3) -
             texts = [text or "" for text in batch.column("text").to_pylist()]
             codes, offsets, distinct = _links(texts)
             known = lattice.words(distinct)
-            ids, id_ends = _in_order([x[0] for x in known], codes)
-            best, losses = (np.array([x[i] for x in known], dtype=np.float64) for i in (1, 2))
-            lengths = np.array([len(x[3]) for x in known], dtype=np.int64)
+            ids, id_ends = spread(*_joined(run for run, in lattice.encoded(distinct)), codes)
+            best, losses = (np.array([x[i] for x in known], dtype=np.float64) for i in (0, 1))
 
             @functools.cache
             def search(code: int, words=distinct, known=known) -> list[tuple[float, tuple[int, ...]]]:
-                _, score, _, ids = known[code]
+                score, _, run = known[code]
+                ids = tuple(np.frombuffer(run, dtype=np.int32).tolist())
                 # Of equally good segmentations, the one already chosen stays the first.
-                return [(score, tuple(ids)), *[way for way in lattice.segmentations(words[code], n) if way[1] != tuple(ids)][: n - 1]]
+                return [(score, ids), *[way for way in lattice.segmentations(words[code], n) if way[1] != ids][: n - 1]]
 
-            likeliest, ends = _in_order([x[3] for x in known], codes)
+            flat, lengths = _joined(x[2] for x in known)
+            likeliest, ends = spread(flat, lengths, codes)
             totals = np.concatenate([[0.0], np.cumsum(best[codes])])
             found = totals[offsets[1:]] - totals[offsets[:-1]]
             alternatives = []
