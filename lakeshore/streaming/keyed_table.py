@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.sources.tables import latest_version, overwrite_table, read_table
 
-BUCKETS = 64
+BUCKETS = 16
 
 _BUCKET = "__bucket"
 
