@@ -8,7 +8,9 @@ the nearest they have met, until hardly any list changes. A query starts at a no
 to the nearest nodes not yet visited, until none of those it holds leads on.
 
 All passes and steps are joins. Rows with equal vectors share one node, so a
-large group of copies neither fills neighbour lists nor meets in one task.
+large group of copies neither fills neighbour lists nor meets in one task. The
+graph keeps each node's vector, as bytes, beside its neighbours: a pass or a step
+finds both with one join.
 """
 
 from __future__ import annotations
@@ -21,23 +23,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import saved
+from lakeshore.llm.storage import dropped, saved
 
-# Neighbours a node keeps, and the new ones it introduces in a pass.
+# Neighbours a node keeps.
 DEGREE = 32
-INTRODUCED = 32
+
+# Neighbours a node introduces to each other in a pass, its own and those that chose it;
+# who is both counts twice.
+INTRODUCED = 96
 
 # The graph is done when a pass changes at most this share of all neighbours.
-SETTLED = 0.001
+SETTLED = 0.002
 
 # Cells for the first neighbours: how many random divisions, and nodes in a cell.
-DIVISIONS = 3
+DIVISIONS = 4
 CELL_NODES = 512
 
+# So many vector lengths, the most frequent ones, have cells of near vectors; cells of others are random.
+DIVIDED_LENGTHS = 16
+
 # Nodes a query holds on its walk.
 HELD = 150
 
-_NEAR = "array<struct<distance: double, id: bigint>>"
+# Distances and vector components that a task handles at once.
+AT_ONCE = 2_000_000
+
+_NEAR = "array<struct<distance: double, id: bigint, fresh: boolean>>"
+_GRAPH = f"node long, point binary, near {_NEAR}"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -56,16 +68,54 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
     return found.select(F.col("copies")[0].alias("node"), "vector", "copies")
 
 
+def _components(points: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of all vectors of a binary column in one array, and the place where each vector starts, with the end."""
+    if not len(points):
+        return np.empty(0, np.float32), np.zeros(1, np.int64)
+    _, bounds, data = points.buffers()
+    starts = np.frombuffer(bounds, np.int32)[points.offset : points.offset + len(points) + 1].astype(np.int64) // 4
+    return np.frombuffer(data, np.float32, count=starts[-1])[starts[0] :], starts - starts[0]
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances of all rows of a to all rows of b, taken from their differences."""
-    return np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
+    """Euclidean distance of each row of a to the same row of b."""
+    return np.sqrt(((a.astype(np.float64) - b) ** 2).sum(axis=1))
+
+
+def _near_lists(counts: np.ndarray, distances: np.ndarray, ids: np.ndarray, fresh: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([pa.array(distances), pa.array(ids), pa.array(fresh)], names=["distance", "id", "fresh"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), entries)
+
+
+def _news(vectors: np.ndarray, ids: np.ndarray, reach: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the members of groups of one size: who (by place) is news to whom, and how far away.
+
+    Arrays have one row per group; places beyond a group's members have a reach of -1.
+    An id is news to a member if one of both is fresh and it is nearer than the member's reach.
+    """
+    groups, size, length = vectors.shape
+    squares = (vectors**2).sum(axis=2)
+    # Products are quick but round a little, so distances that are kept are taken again from differences.
+    found = squares[:, :, None] + squares[:, None, :] - 2 * (vectors @ vectors.transpose(0, 2, 1))
+    news = (fresh[:, :, None] | fresh[:, None, :]) & (reach[:, None, :] >= 0) & (found < reach[:, :, None] ** 2) & (reach[:, :, None] >= 0)
+    news[:, np.arange(size), np.arange(size)] = False
+    if size > 2 * DEGREE:
+        found[~news] = np.inf
+        nearest = np.argpartition(found, DEGREE - 1, axis=2)[:, :, :DEGREE]
+        few = np.zeros_like(news)
+        np.put_along_axis(few, nearest, True, axis=2)
+        news &= few
+    group, member, other = np.nonzero(news)
+    flat, member, other = vectors.reshape(groups * size, length), group * size + member, group * size + other
+    step = max(1, AT_ONCE // length)
+    parts = [_distances(flat[member[i : i + step]], flat[other[i : i + step]]) for i in range(0, len(member), step)]
+    return member, other, np.concatenate([np.empty(0), *parts])
 
 
 def _introduced(groups: DataFrame) -> DataFrame:
-    """Compare the members of each group: rows (node, near), each member's nearest others that are news to it.
+    """Compare the members of each group: rows (node, point, near) with each member's news, point being null.
 
-    Members are structs (id, vector, reach, fresh). Two members are compared if one
-    is fresh and both vectors have the same length; an id is news if it is nearer than `reach`.
+    Members are structs (id, point, reach, fresh), with vectors of one length in a group.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,135 +124,169 @@ def _introduced(groups: DataFrame) -> DataFrame:
             members = lists.flatten()
             ids, reach = (members.field(x).to_numpy() for x in ("id", "reach"))
             fresh = members.field("fresh").to_numpy(zero_copy_only=False)
-            flat = members.field("vector")
-            values, at = flat.flatten().to_numpy().astype(np.float64), flat.offsets.to_numpy() - flat.offsets[0].as_py()
-            size = np.diff(at)
-            nodes, others, distances = [], [], []
-            bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                for length in np.unique(size[start:end]):
-                    rows = start + np.flatnonzero(size[start:end] == length)
-                    vectors = values[at[rows][:, None] + np.arange(length)]
-                    step = max(1, 2_000_000 // (len(rows) * length))
-                    for i in range(0, len(rows), step):
-                        part = rows[i : i + step]
-                        found = _distances(vectors[i : i + step], vectors)
-                        news = (fresh[part][:, None] | fresh[rows]) & (ids[part][:, None] != ids[rows]) & (found < reach[part][:, None])
-                        found[~news] = np.inf
-                        nearest = np.argpartition(found, DEGREE - 1, axis=1)[:, :DEGREE] if len(rows) > DEGREE else np.tile(np.arange(len(rows)), (len(part), 1))
-                        x, y = np.nonzero(np.isfinite(np.take_along_axis(found, nearest, axis=1)))
-                        nodes.append(ids[part[x]])
-                        others.append(ids[rows[nearest[x, y]]])
-                        distances.append(found[x, nearest[x, y]])
-            if nodes:
-                columns = [np.concatenate(c) for c in (nodes, distances, others)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "distance", "id"])
-
-    return groups.select("members").mapInArrow(compare, "node long, distance double, id long")
-
-
-def _nearest(pairs: DataFrame, key: str, keep: int) -> DataFrame:
-    """Per key, the `keep` nearest of rows (key, distance, id) as an array in order."""
-    near = F.slice(F.array_sort(F.collect_set(F.struct("distance", "id"))), 1, keep)
-    return pairs.groupBy(key).agg(near.alias("near"))
-
-
-def _member(fresh: Column, reach: Column) -> Column:
-    return F.struct("id", "vector", reach.alias("reach"), fresh.alias("fresh"))
-
-
-def _cells(nodes: DataFrame, count: int, seed: int) -> DataFrame:
-    """Deal every node into one cell of each random division: rows (division, cell, part, id, vector).
-
-    A cell is the side of several random planes, each through the middle of the
-    data; one that is still too large is cut at random.
+            values, starts = _components(members.field("point"))
+            first = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            sizes, lengths = np.diff(first), np.diff(starts)[first[:-1]]
+            order = np.lexsort((-sizes, lengths))
+            while len(order):
+                size, length = sizes[order[0]], lengths[order[0]]
+                some = order[: max(1, AT_ONCE // (size * max(size, length)))]
+                some = some[lengths[some] == length]
+                order = order[len(some) :]
+                inside = np.arange(size) < sizes[some][:, None]
+                at = np.where(inside, first[some][:, None] + np.arange(size), first[some][:, None])
+                vectors = values[starts[at][:, :, None] + np.arange(length)].astype(np.float64)
+                member, other, distances = _news(vectors, ids[at], np.where(inside, reach[at], -1.0), fresh[at])
+                if len(member):
+                    nodes, counts = np.unique(member, return_counts=True)
+                    near = _near_lists(counts, distances, ids[at].ravel()[other], np.ones(len(other), bool))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[at].ravel()[nodes]), pa.nulls(len(nodes), pa.binary()), near], names=["node", "point", "near"])
+
+    return groups.select("members").mapInArrow(compare, _GRAPH)
+
+
+def _improved(graph: DataFrame, news: DataFrame) -> DataFrame:
+    """Add news to the graph: each node keeps its nearest, and only those that are new to it are fresh."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outer = batch.column("lists")
+            inner = outer.flatten()
+            entries = inner.flatten()
+            bounds = inner.offsets.to_numpy()[outer.offsets.to_numpy() - outer.offsets[0].as_py()]
+            rows = np.repeat(np.arange(len(outer)), np.diff(bounds))
+            distances, ids = (entries.field(x).to_numpy() for x in ("distance", "id"))
+            fresh = entries.field("fresh").to_numpy(zero_copy_only=False)
+            order = np.lexsort((fresh, ids, rows))
+            again = (np.diff(rows[order]) == 0) & (np.diff(ids[order]) == 0)
+            order = order[np.concatenate([[True], ~again])[: len(order)]]
+            order = order[np.lexsort((ids[order], distances[order], rows[order]))]
+            place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            order = order[place < DEGREE]
+            near = _near_lists(np.bincount(rows[order], minlength=len(outer)), distances[order], ids[order], fresh[order])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("point"), near], names=["node", "point", "near"])
+
+    known = graph.withColumn("near", F.transform("near", lambda n: n.withField("fresh", F.lit(False))).cast(_NEAR))
+    lists = known.unionByName(news).groupBy("node").agg(F.first("point", ignorenulls=True).alias("point"), F.collect_list("near").alias("lists"))
+    return lists.mapInArrow(keep, _GRAPH)
+
+
+def _cells(points: DataFrame, count: int, seed: int) -> DataFrame:
+    """Deal every node into one cell of each random division: rows (division, length, cell, part, id, point).
+
+    A cell is the side of several random planes, each through the middle of all
+    vectors of one length; one that is still too large is cut at random.
     """
-    planes = max(0, math.ceil(math.log2(max(count, 1) / CELL_NODES)))
+    most = max(0, math.ceil(math.log2(max(count, 1) / CELL_NODES)))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = {}
         for batch in batches:
-            places = []
-            for vector in batch.column("vector"):
-                vector = np.array(vector.as_py(), dtype=np.float64)
-                places.append(np.random.default_rng([seed, len(vector)]).normal(size=(DIVISIONS * planes, len(vector))) @ vector)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("vector"), pa.array(places, pa.list_(pa.float64()))], names=["id", "vector", "places"]
-            )
-
-    placed = nodes.select("node", "vector").mapInArrow(project, "id long, vector array<float>, places array<double>")
-    middles = placed.agg(*[F.percentile_approx(F.col("places")[i], 0.5).alias(f"m{i}") for i in range(DIVISIONS * planes)]).first() if planes else []
+            values, starts = _components(batch.column("point"))
+            lengths = np.diff(starts)
+            places = np.empty((len(lengths), DIVISIONS * most))
+            for length in np.unique(lengths).tolist():
+                if length not in planes:
+                    planes = {length: np.random.default_rng([seed, length]).normal(size=(length, DIVISIONS * most))}
+                rows = np.flatnonzero(lengths == length)
+                places[rows] = values[starts[rows][:, None] + np.arange(length)] @ planes[length]
+            bounds = pa.array(np.arange(len(lengths) + 1, dtype=np.int32) * (DIVISIONS * most))
+            columns = [batch.column("node"), batch.column("point"), pa.array(lengths), pa.ListArray.from_arrays(bounds, pa.array(places.ravel()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "point", "length", "places"])
+
+    placed = points.select("node", "point").mapInArrow(project, "id long, point binary, length long, places array<double>")
+    middles = F.array(*[F.percentile_approx(F.col("places")[i], 0.5) for i in range(DIVISIONS * most)]).cast("array<double>")
+    lengths = placed.groupBy("length").agg(F.count(F.lit(1)).alias("nodes"), middles.alias("middles")).orderBy(F.desc("nodes"), "length").limit(DIVIDED_LENGTHS)
+    planes = F.ceil(F.log2(F.col("nodes") / CELL_NODES))
     divided = []
     for d in range(DIVISIONS):
-        sides = [F.shiftleft((F.col("places")[d * planes + i] > middles[d * planes + i]).cast("long"), i) for i in range(planes)]
+        beyond = [(i < planes) & (F.col("places")[d * most + i] > F.col("middles")[d * most + i]) for i in range(most)]
+        sides = [F.when(b, F.lit(1 << i)).otherwise(0).cast("long") for i, b in enumerate(beyond)]
         divided.append(F.struct(F.lit(d).alias("division"), sum(sides, F.lit(0).cast("long")).alias("cell")))
-    dealt = placed.select("id", "vector", F.explode(F.array(*divided)).alias("c")).select("c.division", "c.cell", "id", "vector")
-    sizes = dealt.groupBy("division", "cell").count()
+    dealt = placed.join(F.broadcast(lengths), "length", "left").select("id", "point", "length", F.explode(F.array(*divided)).alias("c"))
+    dealt = dealt.select("c.division", "length", "c.cell", "id", "point")
+    sizes = dealt.groupBy("division", "length", "cell").count()
     part = F.pmod(F.xxhash64("id", "division"), F.ceil(F.col("count") / (2 * CELL_NODES)))
-    return dealt.join(sizes, ["division", "cell"]).select("division", "cell", part.alias("part"), "id", "vector")
+    return dealt.join(sizes, ["division", "length", "cell"]).select("division", "length", "cell", part.alias("part"), "id", "point")
+
+
+def _members(fresh: Column, reach: Column) -> Column:
+    return F.collect_list(F.struct("id", "point", reach.alias("reach"), fresh.alias("fresh"))).alias("members")
+
+
+def _points(nodes: DataFrame) -> DataFrame:
+    """A graph without neighbours: the nodes with their vectors as bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column("vector")
+            bounds = (vectors.offsets.to_numpy() - vectors.offsets[0].as_py()) * 4
+            data = np.ascontiguousarray(vectors.flatten().to_numpy(), dtype=np.float32)
+            points = pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), points], names=["node", "point"])
+
+    return nodes.select("node", "vector").mapInArrow(pack, "node long, point binary").withColumn("near", F.array().cast(_NEAR))
 
 
 def build_graph(nodes: DataFrame, seed: int = 0) -> DataFrame:
-    """Build the neighbour graph of rows (node, vector): rows (node, near), nearest first."""
-    everywhere = _member(F.lit(True), F.lit(float("inf")))
-    cells = _cells(nodes, nodes.count(), seed).groupBy("division", "cell", "part").agg(F.collect_list(everywhere).alias("members"))
-    first = _nearest(_introduced(cells), "node", DEGREE)
-    graph = saved(first.select("node", "near", F.array().cast("array<bigint>").alias("met"), F.size("near").alias("changed")), "neighbours")
+    """Build the neighbour graph of rows (node, vector): rows (node, point, near), nearest first; point is the vector as bytes."""
+    points = saved(_points(nodes), "points")
+    everywhere = _members(F.lit(True), F.lit(float("inf")))
+    cells = _cells(points, points.count(), seed).groupBy("division", "length", "cell", "part").agg(everywhere)
+    graph = saved(_improved(points, _introduced(cells)), "neighbours")
+    dropped(points)
     while True:
-        held, changed = graph.agg(F.coalesce(F.sum(F.size("near")), F.lit(0)), F.coalesce(F.sum("changed"), F.lit(0))).first()
+        fresh = F.size(F.filter("near", lambda n: n["fresh"]))
+        held, changed = graph.agg(F.coalesce(F.sum(F.size("near")), F.lit(0)), F.coalesce(F.sum(fresh), F.lit(0))).first()
         if changed <= SETTLED * held:
-            return graph.select("node", "near")
-        known = graph.select("node", F.explode("near").alias("n")).select("node", "n.distance", "n.id")
-        both = known.union(known.select(F.col("id").alias("node"), "distance", F.col("node").alias("id"))).distinct()
-        both = both.join(graph.select("node", "met"), "node").withColumn("fresh", ~F.array_contains("met", F.col("id")))
-        # Fresh neighbours meet each other and all that the node introduced before, so no pair is left out for good.
-        order = Window.partitionBy("node", "fresh").orderBy("distance", "id")
-        chosen = both.withColumn("n", F.row_number().over(order)).where(~F.col("fresh") | (F.col("n") <= INTRODUCED))
-        chosen = saved(chosen.select(F.col("node").alias("host"), "id", "fresh"), "introduced")
+            return graph
+        own = graph.select(F.col("node").alias("host"), F.explode("near").alias("n")).select("host", "n.distance", "n.id", "n.fresh")
+        both = own.union(own.select(F.col("id").alias("host"), "distance", F.col("host").alias("id"), "fresh"))
+        nearest = F.row_number().over(Window.partitionBy("host").orderBy("distance", "id"))
+        chosen = both.withColumn("n", nearest).where(F.col("n") <= INTRODUCED).groupBy("host", "id").agg(F.max("fresh").alias("fresh"))
+        # Neighbours that have all met before need no introduction.
+        chosen = chosen.withColumn("news", F.max("fresh").over(Window.partitionBy("host"))).where("news")
         reach = F.when(F.size("near") == DEGREE, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
-        guests = nodes.join(graph, "node").select(F.col("node").alias("id"), "vector", reach.alias("reach"))
-        hosts = chosen.where("fresh").select("host").distinct()
-        members = F.collect_list(_member(F.col("fresh"), F.col("reach"))).alias("members")
-        groups = chosen.join(hosts, "host").join(guests, "id").groupBy("host").agg(members)
-        better = _nearest(_introduced(groups).union(known), "node", DEGREE)
-        met = chosen.groupBy(F.col("host").alias("node")).agg(F.collect_list("id").alias("met"))
-        before = graph.select("node", F.transform("near", lambda n: n["id"]).alias("before"))
-        news = F.size(F.array_except(F.transform("near", lambda n: n["id"]), "before"))
-        graph = saved(better.join(met, "node").join(before, "node").select("node", "near", "met", news.alias("changed")), "neighbours")
+        guests = graph.select(F.col("node").alias("id"), "point", reach.alias("reach"))
+        groups = chosen.join(guests, "id").groupBy("host").agg(_members(F.col("fresh"), F.col("reach")))
+        before, graph = graph, saved(_improved(graph, _introduced(groups)), "neighbours")
+        dropped(before)
 
 
-def _measured(pairs: DataFrame) -> DataFrame:
-    """Replace `vector` and `query_vector` by their distance; pairs of different length are dropped."""
+def _measured(steps: DataFrame) -> DataFrame:
+    """Rows (query, distance, id, near) for steps (query, query_point, id, point, near) between vectors of one length."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(x).flatten().to_numpy().astype(np.float64) for x in ("vector", "query_vector"))
-            offsets = batch.column("vector").offsets.to_numpy()
-            squares = np.add.reduceat((a - b) ** 2, offsets[:-1] - offsets[0]) if len(batch) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column("query"), pa.array(np.sqrt(squares)), batch.column("id")], names=["query", "distance", "id"])
+            (a, starts), (b, _) = (_components(batch.column(x)) for x in ("point", "query_point"))
+            squares = np.add.reduceat((a.astype(np.float64) - b) ** 2, starts[:-1]) if len(batch) else np.empty(0)
+            columns = [batch.column("query"), pa.array(np.sqrt(squares)), batch.column("id"), batch.column("near")]
+            yield pa.RecordBatch.from_arrays(columns, names=["query", "distance", "id", "near"])
 
-    same = pairs.where(F.size("vector") == F.size("query_vector")).select("query", "id", "vector", "query_vector")
-    return same.mapInArrow(measure, "query long, distance double, id long")
+    return steps.mapInArrow(measure, "query long, distance double, id long, near array<bigint>")
 
 
-def search_graph(nodes: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
+def search_graph(graph: DataFrame, queries: DataFrame) -> DataFrame:
     """Walk the graph from each of the given nodes (query): rows (query, near), the nearest nodes found, itself first."""
-    itself = F.array(F.struct(F.lit(0.0).alias("distance"), F.col("node").alias("id"))).cast(_NEAR)
-    start = queries.join(nodes.select("node"), queries["query"] == nodes["node"]).join(graph, "node", "left")
-    held = F.concat(itself, F.coalesce("near", F.array().cast(_NEAR)))
-    walk = saved(start.select("query", held.alias("near"), F.array("node").alias("visited")), "walks")
-    asked = nodes.select(F.col("node").alias("query"), F.col("vector").alias("query_vector"))
-    while True:
-        ahead = walk.select("query", "near", F.array_except(F.transform("near", lambda n: n["id"]), "visited").alias("ahead"))
-        steps = ahead.select("query", F.explode("ahead").alias("node"))
-        if steps.isEmpty():
-            return walk.select("query", "near")
-        met = steps.join(graph, "node").select("query", F.explode("near.id").alias("id")).distinct()
-        known = walk.select("query", F.explode("near").alias("n")).select("query", "n.distance", "n.id")
-        new = met.join(known.select("query", "id"), ["query", "id"], "left_anti")
-        measured = _measured(new.join(nodes.select(F.col("node").alias("id"), "vector"), "id").join(asked, "query"))
-        nearest = _nearest(measured.union(known), "query", HELD)
-        visited = walk.select("query", F.array_union("visited", F.transform("near", lambda n: n["id"])).alias("visited"))
-        walk = saved(nearest.join(visited, "query"), "walks")
+    itself = F.array(F.struct(F.lit(0.0).alias("distance"), F.col("node").alias("id")))
+    start = queries.join(graph, queries["query"] == graph["node"])
+    walk = start.select("query", F.col("point").alias("query_point"), itself.alias("near"), F.array("node").alias("seen"), F.col("near.id").alias("ahead"))
+    walk = saved(walk, "walks")
+    stops = graph.select(F.col("node").alias("id"), "point", F.col("near.id").alias("near"))
+    while not walk.where(F.size("ahead") > 0).isEmpty():
+        steps = walk.select("query", "query_point", F.explode("ahead").alias("id")).join(stops, "id")
+        met = _measured(steps.select("query", "query_point", "id", "point", "near"))
+        met = met.groupBy("query").agg(F.collect_list(F.struct("distance", "id", "near")).alias("met"))
+        arrived = F.transform(F.coalesce("met", F.array()), lambda m: F.struct(m["distance"].alias("distance"), m["id"].alias("id")))
+        held = F.slice(F.array_sort(F.concat("near", arrived)), 1, HELD)
+        walked = walk.join(met, "query", "left").select("query", "query_point", held.alias("near"), F.concat("seen", "ahead").alias("seen"), "met")
+        # Only nodes that the query holds lead on.
+        leading = F.filter("met", lambda m: m["distance"] <= F.element_at("near", -1)["distance"])
+        ahead = F.array_except(F.flatten(F.transform(leading, lambda m: m["near"])), "seen")
+        ahead = F.coalesce(ahead, F.array().cast("array<bigint>"))
+        before, walk = walk, saved(walked.select("query", "query_point", "near", "seen", ahead.alias("ahead")), "walks")
+        dropped(before)
+    return walk.select("query", "near")
 
 
 def nearest_neighbours(rows: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
@@ -220,7 +304,7 @@ def nearest_neighbours(rows: DataFrame, wanted: Column, k: int = 10) -> DataFram
     graph = build_graph(nodes)
     asked = vectors.where(wanted).distinct().join(nodes.select("node", "vector"), "vector").select(F.col("vec_id").alias("query_id"), "node")
     asked = saved(asked, "queries")
-    found = search_graph(nodes, graph, asked.select(F.col("node").alias("query")).distinct())
+    found = search_graph(graph, asked.select(F.col("node").alias("query")).distinct())
     found = found.select("query", F.explode("near").alias("n")).select(F.col("query").alias("node"), "n.distance", "n.id")
     copies = nodes.select(F.col("node").alias("id"), F.explode("copies").alias("vec_id"))
     pairs = asked.join(found, "node").join(copies, "id").where("vec_id <> query_id")

@@ -66,6 +66,17 @@ def test_copies_ties_and_odd_vectors(spark):
     assert all(100 < q < 400 for q in found)
 
 
+def test_vectors_of_a_rare_length_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "CELL_NODES", 64)
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=4).astype(np.float32).tolist(), 0) for i in range(3000)]
+    rows += [(i, rng.normal(size=2).astype(np.float32).tolist(), 0) for i in range(5000, 5003)]
+    found = _by_query(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") >= 5000).collect())
+    vectors = {i: np.array(v, dtype=np.float64) for i, v, _ in rows[3000:]}
+    for query in vectors:
+        assert [(r, i) for r, i, _ in found[query]] == [(r, i) for r, i, _ in _expected(vectors, query)]
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0], 0)], SCHEMA)
     assert nearest_neighbours(one, F.lit(True)).collect() == []
