@@ -33,7 +33,7 @@ DEGREE = 32
 INTRODUCED = 96
 
 # The graph is done when a pass changes at most this share of all neighbours.
-SETTLED = 0.002
+SETTLED = 0.001
 
 # Cells for the first neighbours: how many random divisions, and nodes in a cell.
 DIVISIONS = 4
