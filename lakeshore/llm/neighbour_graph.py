@@ -266,6 +266,13 @@ def _measured(steps: DataFrame) -> DataFrame:
     return steps.mapInArrow(measure, "query long, distance double, id long, near array<bigint>")
 
 
+def _steps(walk: DataFrame, stops: DataFrame) -> DataFrame:
+    """Rows (query, query_point, id, point, near) for all nodes (id, point, near) ahead of each query."""
+    # A small file of walks may hold a great many steps, each with its query's vector: too much to broadcast.
+    steps = walk.select("query", "query_point", F.explode("ahead").alias("id")).hint("merge")
+    return steps.join(stops, "id").select("query", "query_point", "id", "point", "near")
+
+
 def search_graph(graph: DataFrame, queries: DataFrame) -> DataFrame:
     """Walk the graph from each of the given nodes (query): rows (query, near), the nearest nodes found, itself first."""
     itself = F.array(F.struct(F.lit(0.0).alias("distance"), F.col("node").alias("id")))
@@ -274,8 +281,7 @@ def search_graph(graph: DataFrame, queries: DataFrame) -> DataFrame:
     walk = saved(walk, "walks")
     stops = graph.select(F.col("node").alias("id"), "point", F.col("near.id").alias("near"))
     while not walk.where(F.size("ahead") > 0).isEmpty():
-        steps = walk.select("query", "query_point", F.explode("ahead").alias("id")).join(stops, "id")
-        met = _measured(steps.select("query", "query_point", "id", "point", "near"))
+        met = _measured(_steps(walk, stops))
         met = met.groupBy("query").agg(F.collect_list(F.struct("distance", "id", "near")).alias("met"))
         arrived = F.transform(F.coalesce("met", F.array()), lambda m: F.struct(m["distance"].alias("distance"), m["id"].alias("id")))
         held = F.slice(F.array_sort(F.concat("near", arrived)), 1, HELD)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm import neighbour_graph
 from lakeshore.llm.neighbour_graph import build_graph, embedding_neighbours, nearest_neighbours
+from lakeshore.llm.storage import saved
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -83,3 +84,11 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours(one.where("false"), F.lit(True)).collect() == []
     two = one.union(spark.createDataFrame([(1, [1.0, 3.0], 0)], SCHEMA))
     assert sorted(map(tuple, nearest_neighbours(two, F.lit(True)).collect())) == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
+
+
+def test_steps_of_a_small_table_of_walks_are_not_broadcast(spark):
+    # One file of a few kilobytes stands for two million steps, each with a vector.
+    walk = spark.range(1000).selectExpr("id AS query", "cast(repeat('x', 400) AS binary) AS query_point", "sequence(1L, 2000L) AS ahead")
+    stops = spark.range(5000).selectExpr("id", "cast('x' AS binary) AS point", "array(id) AS near")
+    plan = neighbour_graph._steps(saved(walk, "walks"), saved(stops, "stops"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
