@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.storage import short_lived_shuffles
+
 # A sieve holds 2 ** SIEVE_BITS bits.
 SIEVE_BITS = 27
 
@@ -18,7 +20,8 @@ def sieve_of(keys: DataFrame) -> np.ndarray:
     """The sieve of all rows (key). Only its bits are sent to the driver."""
     slot = F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    found = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with short_lived_shuffles(keys.sparkSession):
+        found = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << SIEVE_BITS - 6, dtype=np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().astype(np.int64).view(np.uint64)
     return bits

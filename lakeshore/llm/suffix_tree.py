@@ -18,6 +18,10 @@ context adds its share of distinct followers to the word after it. All these ter
 are one table that grows with the corpus and is joined once. Tasks only hold the
 most common sequences, and a sieve of fixed size that tells most sequences that
 are not in the table; it saves work and changes no result.
+
+Nearly every sequence of a corpus is rare, so there are about as many to count and
+to look up as there are tokens. They travel as packed arrays: a slice of texts
+gives one row for each range of keys instead of one for each sequence.
 """
 
 from __future__ import annotations
@@ -43,6 +47,12 @@ COMMON_SHARE = 1e-5
 # Smaller than elsewhere, as every token of a slice is held in several arrays.
 SLICE_BYTES = 8 << 20
 
+# Sequences are dealt into ranges of keys, each with those of about so many tokens.
+RANGE_TOKENS = 1 << 20
+
+# The followers of a context seen as often as this are dealt by themselves, as they may be too many for one range.
+SPREAD_COUNT = 1 << 17
+
 # A context must save this many nats over all its occurrences, about what storing it costs.
 LEAST_GAIN = 20.0
 
@@ -121,24 +131,74 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _follower_counts(texts: DataFrame, length: int, contexts: DataFrame) -> DataFrame:
-    """What follows the given contexts (state): rows (state, word, n) of words seen there more than once.
+def _range_bits(tokens: int) -> int:
+    """How many of the first bits of a key tell its range."""
+    return max(1, math.ceil(math.log2(max(tokens, 1) / RANGE_TOKENS)))
+
+
+def _packed(groups: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Sorted `groups`, each once, and for each column the values of every group as bytes."""
+    starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]])[: len(groups)])
+    bounds = np.append(starts, len(groups))
+    packed = [
+        pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((bounds * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))])
+        for c in columns
+    ]
+    return groups[starts], packed
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
-    A row without a word has the number of words seen once. A few other contexts are counted too.
+
+def _follower_counts(texts: DataFrame, length: int, contexts: DataFrame, tokens: int) -> DataFrame:
+    """What follows the given contexts (state, n): rows (state, word, n) of words seen there more than once.
+
+    Rows without a word have the number of words seen once. Contexts without a word
+    seen more than twice may be left out, and a few other contexts are counted too.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(sieve_of(contexts.select(F.col("state").alias("key"))))
+    bits = _range_bits(tokens)
+    spread = np.sort(_unsigned(contexts.where(F.col("n") >= SPREAD_COUNT).select("state").toArrow()["state"]))
+    shared = texts.sparkSession.sparkContext.broadcast((sieve_of(contexts.select(F.col("state").alias("key"))), spread))
+    low = np.uint64((1 << 32) - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve, spread = shared.value
         for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
             states = _contexts(words, offsets, length)
-            passed = (states != ROOT) & passes(shared.value, states)
+            passed = (states != ROOT) & passes(sieve, states)
             states, words = states[passed], words[passed]
-            _, first, n = np.unique(_longer(states, words), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(states[first]), _signed(words[first]), pa.array(n)], names=["state", "word", "n"])
-
-    counts = texts.mapInArrow(count, "state long, word long, n long").groupBy("state", "word").agg(F.sum("n").alias("n"))
-    return counts.groupBy("state", F.when(F.col("n") > 1, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+            keys = _longer(states, words)
+            places = np.where(_find(spread, states)[1], keys, states)
+            # Equal sequences come together, and those of one context, which compress well.
+            order = np.argsort(places & ~low | keys & low)
+            keys = keys[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            n = np.diff(np.append(first, len(keys))).astype(np.uint32)
+            picks = order[first]
+            ranges, columns = _packed(places[picks] >> np.uint64(64 - bits), states[picks], words[picks], n)
+            yield pa.RecordBatch.from_arrays([_signed(ranges), *columns], names=["range", "states", "words", "n"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        states, words, n = _unpacked(table["states"], np.uint64), _unpacked(table["words"], np.uint64), _unpacked(table["n"], np.uint32)
+        order = np.lexsort((words, states))
+        states, words = states[order], words[order]
+        first = np.flatnonzero(np.concatenate([[True], (states[1:] != states[:-1]) | (words[1:] != words[:-1])]))
+        n = np.add.reduceat(n[order].astype(np.int64), first)
+        states, words = states[first], words[first]
+        start = np.flatnonzero(np.concatenate([[True], states[1:] != states[:-1]]))
+        once = np.add.reduceat((n == 1).astype(np.int64), start)
+        # Only a context that is not spread has all its followers here.
+        kept = (np.maximum.reduceat(n, start) > 2) | _find(shared.value[1], states[start])[1]
+        again = (n > 1) & np.repeat(kept, np.diff(np.append(start, len(states))))
+        rest = kept & (once > 0)
+        found = [np.concatenate([states[again], states[start][rest]]), np.concatenate([n[again], once[rest]])]
+        followers = pa.concat_arrays([_signed(words[again]), pa.nulls(int(rest.sum()), pa.int64())])
+        return pa.table({"state": _signed(found[0]), "word": followers, "n": found[1]})
+
+    counted = texts.mapInArrow(count, "range long, states binary, words binary, n binary")
+    return counted.groupBy("range").applyInArrow(merge, "state long, word long, n long")
 
 
 def _judged(counted: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -184,8 +244,8 @@ def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
         # A word seen more than twice after a context implies that the context itself was seen as often.
         longer = followers.where((F.col("n") > 2) & (F.col("word") != int(_END.astype(np.int64))))
         suffix = F.lit(ROOT).cast("long") if length == 1 else _longer_key("suffix", "word")
-        contexts = longer.select(_longer_key("state", "word").alias("state"), suffix.alias("suffix"))
-        judged.append(_judged(saved(_follower_counts(texts, length, contexts), "follower-counts"), contexts, shorter))
+        contexts = longer.select(_longer_key("state", "word").alias("state"), suffix.alias("suffix"), "n")
+        judged.append(_judged(saved(_follower_counts(texts, length, contexts, total), "follower-counts"), contexts, shorter))
         followers = judged[-1]
         own = (F.col("n") - 1) / F.col("size")
         below = F.col("backoff") * F.col("p")
@@ -227,16 +287,17 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             sieve_of(terms.where(F.col("count").isNull()).select("key")),
         )
     )
-    totals = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
-    schema = f"row long, key long, n long, n_words long, totals {totals}"
+    bits = _range_bits(tree.tokens)
+    unknown_word = math.log10(BASE_COUNT / base_total), math.log10(tree.unknown_share)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_base, common_term, sieve = shared.value
         for batch in text_slices(batches, limit=SLICE_BYTES):
             words, offsets = _tokens(batch.column("text"))
-            texts = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            texts = np.repeat(np.arange(len(batch), dtype=np.uint32), np.diff(offsets))
             n_known, base, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch)), np.zeros(len(batch))
-            rows = batch.column("row").to_numpy()
+            # The row of its first text names a slice.
+            name = batch.column("row")[0].as_py()
             for length in range(LONGEST_CONTEXT + 1):
                 keys, of_text = words, texts
                 if length:
@@ -249,44 +310,75 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                 if not length:
                     n_known += np.bincount(of_text[found], minlength=len(batch))
                     base += np.bincount(of_text[found], common_base[at[found]], len(batch))
-                # One row for each sequence of a text that is still open.
+                # What is still open is asked for, in the order of the texts.
                 keys, of_text = keys[~found], of_text[~found]
-                order = np.lexsort((keys, of_text))
-                keys, of_text = keys[order], of_text[order]
-                new = np.ones(len(keys), dtype=bool)
-                new[1:] = (of_text[1:] != of_text[:-1]) | (keys[1:] != keys[:-1])
-                first = np.flatnonzero(new)
-                n = np.diff(np.append(first, len(keys)))
-                yield _rows(rows[of_text[first]], keys[first], n, np.zeros_like(n) if length else n)
-            # And one for the totals of each text, under a key of its own that spreads them over the tasks.
-            blank = np.zeros(len(batch), dtype=np.int64)
-            columns = [batch.column("doc_id"), *map(pa.array, (np.diff(offsets), n_known, base, score))]
-            yield _rows(rows, (rows.astype(np.uint64) + np.uint64(1)) * _END, blank, blank, pa.StructArray.from_arrays(columns, fields=list(_TOTALS)))
+                ranges = keys >> np.uint64(64 - bits)
+                order = np.argsort(ranges.astype(np.uint16) if bits <= 16 else ranges, kind="stable")
+                ranges, (keys, of_text) = _packed(ranges[order], keys[order], of_text[order])
+                count = len(ranges)
+                yield _rows(_ASKED, count, range=_signed(ranges), slice=pa.repeat(name, count), is_word=pa.repeat(not length, count), keys=keys, texts=of_text)
+            # What is known already goes the same way, in any range.
+            _, sums = _packed(np.zeros(len(batch)), np.arange(len(batch), dtype=np.uint32), n_known, base, score)
+            whole = pa.array([0, len(batch)], pa.int32())
+            doc_ids, n_tokens = (pa.ListArray.from_arrays(whole, x) for x in (pa.concat_arrays([batch.column("doc_id")]), pa.array(np.diff(offsets))))
+            sums = dict(zip(_SUMS, sums, strict=True))
+            yield _rows(_ASKED, 1, range=pa.array([name % (1 << bits)]), slice=pa.array([name]), doc_ids=doc_ids, n_tokens=n_tokens, **sums)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(asked):
+            return _ANSWERS.empty_table()
+        done, asked = asked.filter(asked["keys"].is_null()), asked.filter(asked["keys"].is_valid())
+        done = done.select(_ANSWERS.names).cast(_ANSWERS)
+        if not len(asked):
+            return done
+        order = np.argsort(_unsigned(known["key"]))
+        at, found = _find(_unsigned(known["key"])[order], _unpacked(asked["keys"], np.uint64))
+        base, term, is_count = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at), dtype=bool)
+        places = order[at[found]]
+        lengths = np.array([len(x) // 8 for x in asked["keys"].to_pylist()])
+        is_word = np.repeat(asked["is_word"].to_numpy(), lengths).astype(bool)
+        base[is_word], term[is_word] = unknown_word
+        word_base = known["word_base"].to_numpy()[places].astype(float)
+        is_count[found] = ~np.isnan(word_base)
+        base[found] = np.where(np.isnan(word_base), unknown_word[0], word_base)
+        term[found] = known["term"].to_numpy()[places]
+        texts = _unpacked(asked["texts"], np.uint32)
+        names, slices = np.unique(asked["slice"].to_numpy(), return_inverse=True)
+        # One sum for each text of a slice.
+        texts, of = np.unique(np.repeat(slices, lengths) << 32 | texts, return_inverse=True)
+        sums = [np.bincount(of, x, len(texts)) for x in (is_word & is_count, is_word * base, term)]
+        slices, columns = _packed(texts >> 32, (texts & (1 << 32) - 1).astype(np.uint32), sums[0].astype(np.int64), *sums[1:])
+        answers = _rows(_ANSWERS, len(slices), slice=pa.array(names[slices]), **dict(zip(_SUMS, columns, strict=True)))
+        return pa.concat_tables([done, pa.Table.from_batches([answers])])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        own = parts.filter(parts["doc_ids"].is_valid())
+        texts = _unpacked(parts["texts"], np.uint32)
+        doc_ids = own["doc_ids"].combine_chunks().flatten()
+        sums = [np.bincount(texts, _unpacked(parts[x], kind), len(doc_ids)) for x, kind in (("n_known", np.int64), ("base", float), ("score", float))]
+        n_tokens = own["n_tokens"].combine_chunks().flatten()
+        return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 
     texts = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    found = texts.mapInArrow(look, schema).join(terms.drop("seen"), "key", "left")
-    is_word, zero = F.col("n_words") > 0, F.lit(0.0)
-    word_base = F.coalesce("word_base", F.lit(math.log10(BASE_COUNT / base_total)))
-    term = F.coalesce("term", F.when(is_word, math.log10(tree.unknown_share)), zero)
-    sums = {
-        "n_tokens": F.sum("totals.n_tokens"),
-        "n_known": F.sum(F.coalesce("totals.n_known", F.lit(0)) + F.when(F.col("count").isNotNull(), F.col("n_words")).otherwise(0)),
-        "base_score": F.sum(F.coalesce("totals.base", zero) + F.col("n_words") * word_base),
-        "score": F.sum(F.coalesce("totals.score", zero) + F.col("n") * term),
-    }
-    summed = found.groupBy("row").agg(F.max("totals.doc_id").alias("doc_id"), *[v.alias(k) for k, v in sums.items()])
-    return summed.drop("row")
-
-
-_TOTALS = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-
-
-def _rows(rows: np.ndarray, keys: np.ndarray, n: np.ndarray, n_words: np.ndarray, totals: pa.Array | None = None) -> pa.RecordBatch:
-    totals = pa.nulls(len(keys), _TOTALS) if totals is None else totals
-    columns = [pa.array(rows), _signed(keys), pa.array(n), pa.array(n_words), totals]
-    return pa.RecordBatch.from_arrays(columns, names=["row", "key", "n", "n_words", "totals"])
+    answers = "slice long, texts binary, n_known binary, base binary, score binary, doc_ids array<long>, n_tokens array<long>"
+    asked = texts.mapInArrow(look, f"range long, is_word boolean, keys binary, {answers}")
+    known = terms.select(F.shiftrightunsigned("key", 64 - bits).alias("range"), "key", "word_base", "term")
+    answered = asked.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(answer, answers)
+    return answered.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+
+
+_SUMS = ("texts", "n_known", "base", "score")
+_ANSWERS = pa.schema(
+    [("slice", pa.int64()), *[(x, pa.binary()) for x in _SUMS], ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))]
+)
+_ASKED = pa.schema([("range", pa.int64()), ("is_word", pa.bool_()), ("keys", pa.binary()), *_ANSWERS])
+
+
+def _rows(schema: pa.Schema, count: int, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows with the given columns; all others are null."""
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in schema], schema=schema)
 
 
 def held_out(doc_id: Column) -> Column:
