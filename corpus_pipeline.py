@@ -1,8 +1,9 @@
 """Prepare a document corpus for training: keep known languages, remove copies, mix sources, encode.
 
 Every stage works on all documents the one before it kept, and its result is
-written before the next one reads it. All stages but the last return the columns
-of the documents table.
+written before the next one reads it. Rows are therefore told apart by their place
+in the files, and no stage keeps a copy of the texts. All stages but the last
+return the columns of the documents table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from lakeshore.llm.language_id import in_known_languages, learn_languages
 from lakeshore.llm.mixing import mixed_documents
 from lakeshore.llm.near_dedup import without_near_duplicates
 from lakeshore.llm.piece_lattice import encoded_documents, piece_model
-from lakeshore.llm.storage import saved
+from lakeshore.llm.storage import ROW, numbered_in_place, saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,17 +25,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that differ only in white space."""
-    return without_equal_texts(docs)
+    return without_equal_texts(numbered_in_place(docs)).drop(ROW)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(numbered_in_place(docs)).drop(ROW)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents up to each source's target, some of them several times, in shuffled shards."""
-    return mixed_documents(docs)
+    return mixed_documents(numbered_in_place(docs)).drop(ROW)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Intermediate tables leave nothing else behind."""
 
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import saved
+from corpus_pipeline import STAGES
+from lakeshore.llm.storage import ROW, numbered_in_place, saved
+from lakeshore.session import checkpoint_root
 
 
 def test_shuffle_files_are_deleted_once_a_table_is_saved(spark):
@@ -26,3 +29,34 @@ def test_shuffle_files_are_deleted_once_a_table_is_saved(spark):
     assert shuffled() <= before
     assert spark.conf.get(setting) == kept
     assert counts.count() == rows.count() == 7
+
+
+def test_rows_are_numbered_by_their_place_in_files(spark, tmp_dir):
+    spark.range(1000).selectExpr("id % 10 AS k").repartition(7).write.parquet(f"{tmp_dir}/rows")
+    rows = numbered_in_place(spark.read.parquet(f"{tmp_dir}/rows"))
+    first = {r[ROW]: r.k for r in rows.collect()}
+    assert sorted(first) == list(range(1000))
+    # Other plans and another way to split the files find the same numbers.
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "600")
+    try:
+        again = numbered_in_place(spark.read.parquet(f"{tmp_dir}/rows")).where("k > 4").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r[ROW]: r.k for r in again} == {row: k for row, k in first.items() if k > 4}
+
+
+def test_stages_keep_no_copy_of_the_texts(spark, make_documents, write_documents):
+    # Made-up texts of words that do not compress.
+    texts = [" ".join(f"{hash((i, j)) & (1 << 60) - 1:x}" for j in range(2000)) for i in range(40)]
+    docs = spark.read.parquet(f"{write_documents(make_documents([(t, 'en', 'a') for t in texts]))}/documents.parquet")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def tables_with_texts():
+        return {p.parent for p in folder.rglob("*.parquet") if "text" in spark.read.parquet(str(p)).columns}
+
+    before = tables_with_texts()
+    for name, stage in STAGES[1:4]:
+        assert stage(spark, docs, "").count() == 40, name
+    assert tables_with_texts() == before
