@@ -310,13 +310,19 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                 if not length:
                     n_known += np.bincount(of_text[found], minlength=len(batch))
                     base += np.bincount(of_text[found], common_base[at[found]], len(batch))
-                # What is still open is asked for, in the order of the texts.
+                # What is still open is asked for once in a slice, with the texts that it stands in.
                 keys, of_text = keys[~found], of_text[~found]
+                order = np.argsort(keys)
+                keys, of_text = keys[order], of_text[order]
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+                times = np.diff(np.append(first, len(keys))).astype(np.uint32)
                 ranges = keys >> np.uint64(64 - bits)
-                order = np.argsort(ranges.astype(np.uint16) if bits <= 16 else ranges, kind="stable")
-                ranges, (keys, of_text) = _packed(ranges[order], keys[order], of_text[order])
+                # The high halves are nearly always zeros, which take no room once compressed.
+                _, (low, high) = _packed(ranges, of_text.astype(np.uint16), (of_text >> 16).astype(np.uint16))
+                ranges, (keys, times) = _packed(ranges[first], keys[first], times)
                 count = len(ranges)
-                yield _rows(_ASKED, count, range=_signed(ranges), slice=pa.repeat(name, count), is_word=pa.repeat(not length, count), keys=keys, texts=of_text)
+                asked = {"keys": keys, "times": times, "low": low, "high": high}
+                yield _rows(_ASKED, count, range=_signed(ranges), slice=pa.repeat(name, count), is_word=pa.repeat(not length, count), **asked)
             # What is known already goes the same way, in any range.
             _, sums = _packed(np.zeros(len(batch)), np.arange(len(batch), dtype=np.uint32), n_known, base, score)
             whole = pa.array([0, len(batch)], pa.int32())
@@ -342,11 +348,12 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         is_count[found] = ~np.isnan(word_base)
         base[found] = np.where(np.isnan(word_base), unknown_word[0], word_base)
         term[found] = known["term"].to_numpy()[places]
-        texts = _unpacked(asked["texts"], np.uint32)
+        texts = _unpacked(asked["high"], np.uint16).astype(np.int64) << 16 | _unpacked(asked["low"], np.uint16)
+        times = _unpacked(asked["times"], np.uint32)
         names, slices = np.unique(asked["slice"].to_numpy(), return_inverse=True)
         # One sum for each text of a slice.
-        texts, of = np.unique(np.repeat(slices, lengths) << 32 | texts, return_inverse=True)
-        sums = [np.bincount(of, x, len(texts)) for x in (is_word & is_count, is_word * base, term)]
+        texts, of = np.unique(np.repeat(np.repeat(slices, lengths), times) << 32 | texts, return_inverse=True)
+        sums = [np.bincount(of, np.repeat(x, times), len(texts)) for x in (is_word & is_count, is_word * base, term)]
         slices, columns = _packed(texts >> 32, (texts & (1 << 32) - 1).astype(np.uint32), sums[0].astype(np.int64), *sums[1:])
         answers = _rows(_ANSWERS, len(slices), slice=pa.array(names[slices]), **dict(zip(_SUMS, columns, strict=True)))
         return pa.concat_tables([done, pa.Table.from_batches([answers])])
@@ -363,7 +370,7 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
     answers = "slice long, texts binary, n_known binary, base binary, score binary, doc_ids array<long>, n_tokens array<long>"
-    asked = texts.mapInArrow(look, f"range long, is_word boolean, keys binary, {answers}")
+    asked = texts.mapInArrow(look, f"range long, is_word boolean, keys binary, times binary, low binary, high binary, {answers}")
     known = terms.select(F.shiftrightunsigned("key", 64 - bits).alias("range"), "key", "word_base", "term")
     answered = asked.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(answer, answers)
     return answered.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
@@ -373,7 +380,8 @@ _SUMS = ("texts", "n_known", "base", "score")
 _ANSWERS = pa.schema(
     [("slice", pa.int64()), *[(x, pa.binary()) for x in _SUMS], ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))]
 )
-_ASKED = pa.schema([("range", pa.int64()), ("is_word", pa.bool_()), ("keys", pa.binary()), *_ANSWERS])
+_ASKS = ("keys", "times", "low", "high")
+_ASKED = pa.schema([("range", pa.int64()), ("is_word", pa.bool_()), *[(x, pa.binary()) for x in _ASKS], *_ANSWERS])
 
 
 def _rows(schema: pa.Schema, count: int, **columns: pa.Array) -> pa.RecordBatch:

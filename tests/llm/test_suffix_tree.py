@@ -146,3 +146,21 @@ def test_odd_texts(make_documents, odd_documents):
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score)
     copies = score_texts(make_documents(["word x", "word x", "word x", None, None], ids=[1, 1, 1, None, None]), tree).collect()
     assert sorted((str(r.doc_id), r.n_tokens) for r in copies) == [("1", 3)] * 3 + [("None", 1)] * 2
+
+
+def test_a_repeated_word_is_looked_up_once(spark, make_documents, monkeypatch):
+    # Made-up texts of the same 500 words, each in an order of its own.
+    random.seed(5)
+    words = [f"word{i}" for i in range(500)]
+    documents = make_documents([" ".join(random.sample(words, 500)) for _ in range(1000)]).coalesce(1)
+    tree = grow_suffix_tree(make_documents([" ".join(words[:250])]))
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 2.0)
+
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {file.getName(): file.length() for file in map(files.apply, range(files.size())) if file.getName().endswith(".data")}
+
+    before = shuffled()
+    assert {r.n_known for r in score_texts(documents, tree).collect()} == {251}
+    # A place in a text takes little more than the two bytes that name the text.
+    assert sum(size for name, size in shuffled().items() if name not in before) < 3 * 1000 * 500
