@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import functools
 import heapq
-import os
-import re
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,8 +35,8 @@ from lakeshore.llm.words import spread, text_slices
 
 SLICE_BYTES = 2 << 20
 
-# Words remembered by a worker; when so many new ones have been seen, those not met since are forgotten.
-REMEMBERED_WORDS = 1 << 17
+# Words remembered by a worker; when it knows more, it forgets all but those it has just met.
+REMEMBERED_WORDS = 1 << 18
 
 # A character that no piece covers is spelled in bytes and costs this much more than the worst piece.
 SPELLING_COST = 10.0
@@ -47,7 +47,7 @@ LONGEST_WORD = 64
 SCORE_STEPS = 1 << 16
 
 _SPACE = "▁"
-_LINKS = re.compile(r" *[^ \n]+| +|\n")
+_GAP, _BREAK = b" \n"
 _EDITS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("put", pa.list_(pa.int32()))])))]))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
@@ -84,29 +84,32 @@ class _PieceTable:
 
 
 class _Memory:
-    """What a worker knows of words. When it has met many new ones, it forgets those not met since."""
-
-    def __init__(self):
-        self.known: dict[str, object] = {}
-        self.before = self.known
-
-    def look_up(self, words: list[str], learn: Callable[[list[str]], Iterable]) -> list:
-        """An entry for each of the distinct `words`; `learn` gives those of new ones."""
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.before, self.known = self.known, {}
-        known, before = self.known, self.before
-        found = [known.get(word) or before.get(word) for word in words]
-        new = [i for i, entry in enumerate(found) if entry is None]
-        for i, entry in zip(new, learn([words[i] for i in new]), strict=True):
-            found[i] = entry
-        known.update(zip(words, found, strict=True))
-        return found
-
-
-def _as_bytes(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """Runs of ids as bytes, which are cheap to keep and to join."""
-    raw, ends = np.asarray(ids, dtype=np.int32).tobytes(), (4 * np.cumsum(lengths)).tolist()
-    return [raw[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=False)]
+    """What a worker knows of words, in arrays: a run of ids for each, and `columns` numbers."""
+
+    def __init__(self, columns: int = 0):
+        self.columns = columns
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.lengths, self.ids, self.numbers = np.empty(0, np.int64), np.empty(0, np.int32), np.empty((self.columns, 0))
+
+    def look_up(self, words: pa.Array, learn: Callable[[list[str]], tuple[np.ndarray, ...]]) -> np.ndarray:
+        """Where each of the distinct `words` stands here; `learn` gives the lengths and ids, and the numbers, of new ones."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        at = found.fill_null(-1).to_numpy().astype(np.int64)
+        if len(new):
+            at[at < 0] = len(self.words) + np.arange(len(new))
+            lengths, ids, *numbers = learn(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids.astype(np.int32)])
+            self.numbers = np.concatenate([self.numbers, np.array(numbers).reshape(self.columns, len(new))], axis=1)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.numbers = words, self.numbers[:, at]
+            self.ids, self.lengths = spread(self.ids, self.lengths, at)[0], self.lengths[at]
+            at = np.arange(len(words))
+        return at
 
 
 class PieceLattice:
@@ -128,7 +131,7 @@ class PieceLattice:
             self.spellings[i] = bytes([byte])
         self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
-        self.encodings, self.best_ways = _encodings(model), _Memory()
+        self.encodings, self.best_ways = _encodings(model), _Memory(columns=2)
         by_length: dict[int, list[tuple[str, int, float]]] = {}
         for piece, (i, score) in self.pieces.items():
             by_length.setdefault(len(piece), []).append((piece, i, score))
@@ -200,28 +203,29 @@ class PieceLattice:
                 on_path = chosen[0]
         return best[-1], best[-1] - second, tuple(i for ids in reversed(path) for i in ids)
 
-    def encoded(self, words: list[str]) -> list[tuple[bytes]]:
-        """The encoder's ids of distinct words with the spaces before them.
+    def encoded(self, words: pa.Array) -> tuple[_Memory, np.ndarray]:
+        """The encoder's ids of distinct words with the spaces before them: a memory, and where the words stand in it.
 
-        It puts a space before every text, so each word follows a line break, and the ids of both are taken away again.
+        The encoder puts a space before every text, so each word follows a line break, and the ids of both are taken away again.
         """
 
-        def encode(words: list[str]) -> Iterable[tuple[bytes]]:
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             ids = self.encoder.encode(["\n" + word for word in words], num_threads=1)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, int(lengths.sum()))
-            return ((run[8:],) for run in _as_bytes(flat, lengths))
+            added = (np.cumsum(lengths) - lengths)[:, None] + np.arange(2)
+            return lengths - 2, np.delete(flat, added.ravel())
 
-        return self.encodings.look_up(words, encode)
+        return self.encodings, self.encodings.look_up(words, encode)
 
-    def words(self, words: list[str]) -> list[tuple[float, float, bytes]]:
-        """The score, loss and ids of the best segmentation of distinct words (see `best`)."""
+    def words(self, words: pa.Array) -> tuple[_Memory, np.ndarray]:
+        """The ids, score and loss of the best segmentation of distinct words (see `best`), in the same form."""
 
-        def search(words: list[str]) -> Iterable[tuple[float, float, bytes]]:
+        def search(words: list[str]) -> tuple[np.ndarray, ...]:
             scores, losses, lengths, ids = self.ways(words)
-            return zip(scores.tolist(), losses.tolist(), _as_bytes(ids, lengths), strict=True)
+            return lengths, ids, scores, losses
 
-        return self.best_ways.look_up(words, search)
+        return self.best_ways, self.best_ways.look_up(words, search)
 
     def ways(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """`best` of many words at once: their scores, losses and numbers of ids, and all ids in order."""
@@ -333,18 +337,24 @@ def piece_model(spark: SparkSession, folder: str | None = None, name: str = "pie
         return spark.sparkContext.broadcast(file.read())
 
 
-def _links(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The words of texts, coded as numbers into a list of distinct ones, and the texts' offsets."""
-    chains = [_LINKS.findall(" " + text) if text else [] for text in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(c) for c in chains], dtype=np.int64)])
-    codes, distinct = pd.factorize(np.array([word for chain in chains for word in chain], dtype=object))
-    return codes, offsets, distinct.tolist()
+def _links(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of texts, coded as numbers into an array of distinct ones, and the texts' offsets.
 
-
-def _joined(runs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ids one after another, and their lengths."""
-    runs = list(runs)
-    return np.frombuffer(b"".join(runs), dtype=np.int32), np.fromiter(map(len, runs), np.int64, len(runs)) // 4
+    A word has the spaces before it, and a line break is a word. A space is put before every text that is not empty.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    space, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    texts = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(space, texts, empty))
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
+    raw = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[: ends[-1]]
+    gap, line_break = raw == _GAP, raw == _BREAK
+    starts = line_break.copy()
+    starts[1:] |= line_break[:-1] | gap[1:] & ~gap[:-1]
+    starts[ends[:-1][np.diff(ends) > 0]] = True
+    at = np.flatnonzero(starts)
+    bounds = np.append(at, len(raw))
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(bounds), pa.py_buffer(raw)).dictionary_encode()
+    return words.indices.to_numpy().astype(np.int64), np.searchsorted(at, ends), words.dictionary
 
 
 def learn_piece_scores(documents: DataFrame, model) -> np.ndarray:
@@ -354,9 +364,11 @@ def learn_piece_scores(documents: DataFrame, model) -> np.ndarray:
         lattice = piece_lattice(model.value)
         used = np.zeros(len(lattice.spellings), dtype=np.int64)
         for batch in text_slices(batches, limit=SLICE_BYTES):
-            codes, _, distinct = _links(batch.column("text").to_pylist())
-            ids, lengths = _joined(run for run, in lattice.encoded(distinct))
-            used += np.bincount(ids, np.repeat(np.bincount(codes, minlength=len(distinct)), lengths), len(used)).astype(np.int64)
+            codes, _, distinct = _links(batch.column("text"))
+            known, at = lattice.encoded(distinct)
+            ids, _ = spread(known.ids, known.lengths, at)
+            times = np.repeat(np.bincount(codes, minlength=len(distinct)), known.lengths[at])
+            used += np.bincount(ids, times, len(used)).astype(np.int64)
         pieces = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(used[pieces])], names=["piece", "n"])
 
@@ -406,20 +418,21 @@ def segment_texts(documents: DataFrame, model, scores: np.ndarray, n: int = 3) -
         lattice = piece_lattice(model.value, scores)
         for batch in text_slices(batches, limit=SLICE_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            codes, offsets, distinct = _links(texts)
-            known = lattice.words(distinct)
-            ids, id_ends = spread(*_joined(run for run, in lattice.encoded(distinct)), codes)
-            best, losses = (np.array([x[i] for x in known], dtype=np.float64) for i in (0, 1))
+            codes, offsets, distinct = _links(batch.column("text"))
+            known, at = lattice.encoded(distinct)
+            ids, id_ends = spread(known.ids, known.lengths, at[codes])
+            known, at = lattice.words(distinct)
+            lengths, (best, losses) = known.lengths[at], known.numbers[:, at]
+            flat, starts = spread(known.ids, known.lengths, at)
+            likeliest, ends = spread(flat, lengths, codes)
 
             @functools.cache
-            def search(code: int, words=distinct, known=known) -> list[tuple[float, tuple[int, ...]]]:
-                score, _, run = known[code]
-                ids = tuple(np.frombuffer(run, dtype=np.int32).tolist())
+            def search(code: int, words=distinct, best=best, flat=flat, starts=starts) -> list[tuple[float, tuple[int, ...]]]:
+                ids = tuple(flat[starts[code] : starts[code + 1]].tolist())
                 # Of equally good segmentations, the one already chosen stays the first.
-                return [(score, ids), *[way for way in lattice.segmentations(words[code], n) if way[1] != ids][: n - 1]]
+                others = [way for way in lattice.segmentations(words[code].as_py(), n) if way[1] != ids]
+                return [(float(best[code]), ids), *others[: n - 1]]
 
-            flat, lengths = _joined(x[2] for x in known)
-            likeliest, ends = spread(flat, lengths, codes)
             totals = np.concatenate([[0.0], np.cumsum(best[codes])])
             found = totals[offsets[1:]] - totals[offsets[:-1]]
             alternatives = []

@@ -5,6 +5,7 @@ import heapq
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -97,3 +98,17 @@ def test_decoding(spark, odd_documents):
 
 def test_no_documents(spark, make_documents):
     assert encoded_documents(make_documents([]), piece_model(spark)).collect() == []
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("lakeshore.llm.piece_lattice.REMEMBERED_WORDS", 4)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    lattice, encoder = piece_lattice(model), SentencePieceProcessor(model_proto=model)
+    lattice.encodings.forget()
+    for words in ([" one", " two", "\n"], [" two", " three", " four"], [" one", "  Σ水"], [" four", " one"]):
+        known, at = lattice.encoded(pa.array(words, pa.large_string()))
+        ends = np.cumsum(known.lengths)
+        found = [known.ids[ends[i] - known.lengths[i] : ends[i]].tolist() for i in at]
+        assert found == [encoder.encode("\n" + word)[2:] for word in words]
+        assert len(known.words) <= 4
