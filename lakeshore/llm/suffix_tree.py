@@ -26,6 +26,7 @@ gives one row for each range of keys instead of one for each sequence.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.sieve import passes, sieve_of
 from lakeshore.llm.storage import dropped, saved
-from lakeshore.llm.words import code_words, hash_words, text_slices
+from lakeshore.llm.words import hashed_texts, text_slices
 
 LONGEST_CONTEXT = 3
 
@@ -53,6 +54,9 @@ RANGE_TOKENS = 1 << 20
 # The followers of a context seen as often as this are dealt by themselves, as they may be too many for one range.
 SPREAD_COUNT = 1 << 17
 
+# Texts are scored in so many portions, one after another, as what a portion looks up takes several times its size on disk.
+PORTIONS = 4
+
 # A context must save this many nats over all its occurrences, about what storing it costs.
 LEAST_GAIN = 20.0
 
@@ -81,9 +85,8 @@ class SuffixTree:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of each text followed by its end, and the texts' offsets."""
-    coded = code_words(texts, lower=True)
-    words = np.insert(hash_words(coded.distinct)[coded.codes], coded.offsets[1:], _END)
-    return words, coded.offsets + np.arange(len(coded.offsets))
+    words, offsets = hashed_texts(texts, lower=True)
+    return np.insert(words, offsets[1:], _END), offsets + np.arange(len(offsets))
 
 
 def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -305,21 +308,24 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                     keys = _longer(contexts, words)
                     passed = (contexts != ROOT) & (keys != ROOT) & passes(sieve, keys)
                     keys, of_text = keys[passed], texts[passed]
-                at, found = _find(common, keys)
-                score += np.bincount(of_text[found], common_term[at[found]], len(batch))
-                if not length:
-                    n_known += np.bincount(of_text[found], minlength=len(batch))
-                    base += np.bincount(of_text[found], common_base[at[found]], len(batch))
-                # What is still open is asked for once in a slice, with the texts that it stands in.
-                keys, of_text = keys[~found], of_text[~found]
                 order = np.argsort(keys)
                 keys, of_text = keys[order], of_text[order]
                 first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
                 times = np.diff(np.append(first, len(keys))).astype(np.uint32)
+                keys = keys[first]
+                at, found = _find(common, keys)
+                known = np.repeat(found, times)
+                at, known_texts = np.repeat(at[found], times[found]), of_text[known]
+                score += np.bincount(known_texts, common_term[at], len(batch))
+                if not length:
+                    n_known += np.bincount(known_texts, minlength=len(batch))
+                    base += np.bincount(known_texts, common_base[at], len(batch))
+                # What is still open is asked for once in a slice, with the texts that it stands in.
+                keys, times, of_text = keys[~found], times[~found], of_text[~known]
                 ranges = keys >> np.uint64(64 - bits)
                 # The high halves are nearly always zeros, which take no room once compressed.
-                _, (low, high) = _packed(ranges, of_text.astype(np.uint16), (of_text >> 16).astype(np.uint16))
-                ranges, (keys, times) = _packed(ranges[first], keys[first], times)
+                _, (low, high) = _packed(np.repeat(ranges, times), of_text.astype(np.uint16), (of_text >> 16).astype(np.uint16))
+                ranges, (keys, times) = _packed(ranges, keys, times)
                 count = len(ranges)
                 asked = {"keys": keys, "times": times, "low": low, "high": high}
                 yield _rows(_ASKED, count, range=_signed(ranges), slice=pa.repeat(name, count), is_word=pa.repeat(not length, count), **asked)
@@ -330,6 +336,12 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             sums = dict(zip(_SUMS, sums, strict=True))
             yield _rows(_ASKED, 1, range=pa.array([name % (1 << bits)]), slice=pa.array([name]), doc_ids=doc_ids, n_tokens=n_tokens, **sums)
 
+    def pack(known: pa.Table) -> pa.Table:
+        order = np.argsort(_unsigned(known["key"]))
+        columns = _unsigned(known["key"]), known["word_base"].to_numpy().astype(float), known["term"].to_numpy()
+        _, packed = _packed(np.zeros(len(order)), *(x[order] for x in columns))
+        return pa.table([known["range"][:1], *packed], names=["range", "keys", "word_bases", "terms"])
+
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         if not len(asked):
             return _ANSWERS.empty_table()
@@ -337,17 +349,16 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         done = done.select(_ANSWERS.names).cast(_ANSWERS)
         if not len(asked):
             return done
-        order = np.argsort(_unsigned(known["key"]))
-        at, found = _find(_unsigned(known["key"])[order], _unpacked(asked["keys"], np.uint64))
+        at, found = _find(_unpacked(known["keys"], np.uint64), _unpacked(asked["keys"], np.uint64))
         base, term, is_count = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at), dtype=bool)
-        places = order[at[found]]
+        places = at[found]
         lengths = np.array([len(x) // 8 for x in asked["keys"].to_pylist()])
         is_word = np.repeat(asked["is_word"].to_numpy(), lengths).astype(bool)
         base[is_word], term[is_word] = unknown_word
-        word_base = known["word_base"].to_numpy()[places].astype(float)
+        word_base = _unpacked(known["word_bases"], float)[places]
         is_count[found] = ~np.isnan(word_base)
         base[found] = np.where(np.isnan(word_base), unknown_word[0], word_base)
-        term[found] = known["term"].to_numpy()[places]
+        term[found] = _unpacked(known["terms"], float)[places]
         texts = _unpacked(asked["high"], np.uint16).astype(np.int64) << 16 | _unpacked(asked["low"], np.uint16)
         times = _unpacked(asked["times"], np.uint32)
         names, slices = np.unique(asked["slice"].to_numpy(), return_inverse=True)
@@ -366,14 +377,21 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         n_tokens = own["n_tokens"].combine_chunks().flatten()
         return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 
-    texts = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-    )
+    # Every range of known sequences is packed into one row, which is sorted once and moved fast for each portion.
+    ranged = terms.select(F.shiftrightunsigned("key", 64 - bits).alias("range"), "key", "word_base", "term")
+    known = saved(ranged.groupBy("range").applyInArrow(pack, "range long, keys binary, word_bases binary, terms binary"), "packed-sequences")
     answers = "slice long, texts binary, n_known binary, base binary, score binary, doc_ids array<long>, n_tokens array<long>"
-    asked = texts.mapInArrow(look, f"range long, is_word boolean, keys binary, times binary, low binary, high binary, {answers}")
-    known = terms.select(F.shiftrightunsigned("key", 64 - bits).alias("range"), "key", "word_base", "term")
-    answered = asked.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(answer, answers)
-    return answered.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    scored = []
+    for portion in range(PORTIONS):
+        texts = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(PORTIONS)) == portion)
+        texts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+        asked = texts.mapInArrow(look, f"range long, is_word boolean, keys binary, times binary, low binary, high binary, {answers}")
+        answered = asked.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(answer, answers)
+        scores = answered.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        scored.append(saved(scores, "text-scores"))
+    dropped(known)
+    return functools.reduce(DataFrame.union, scored)
 
 
 _SUMS = ("texts", "n_known", "base", "score")

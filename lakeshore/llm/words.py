@@ -8,17 +8,26 @@ the results over the texts with array operations.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts worked on at once inside a task; a longer single text is worked on alone.
 SLICE_BYTES = 16 << 20
 
+# Words of up to so many bytes are hashed side by side, eight bytes at a time.
+SHORT_WORD = 64
+
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_AS_IS = np.arange(256, dtype=np.uint8)
+_LOWER = np.where((_AS_IS >= ord("A")) & (_AS_IS <= ord("Z")), _AS_IS + 32, _AS_IS).astype(np.uint8)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass
 class CodedWords:
@@ -64,11 +73,49 @@ def code_words(texts: pa.Array, lower: bool = False) -> CodedWords:
     return CodedWords(codes, kept[starts - starts[0]], distinct)
 
 
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array as `mapped_bytes` returns it, and the texts' offsets."""
+    _, offsets, data = texts.buffers()
+    return np.frombuffer(data, dtype=np.uint8), np.frombuffer(offsets, dtype=np.int64)[: len(texts) + 1]
+
+
+def _hash_runs(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes."""
+    eights = np.ndarray(len(raw) + 1, dtype="<u8", buffer=np.append(raw, np.zeros(8, dtype=np.uint8)), strides=(1,))
+    hashes = (lengths.astype(np.uint64) + np.uint64(1)) * _MIX
+    at = np.flatnonzero(lengths <= SHORT_WORD)
+    for done in range(0, SHORT_WORD, 8):
+        at = at[lengths[at] > done]
+        mixed = (hashes[at] ^ eights[starts[at] + done] & _FIRST_BYTES[np.minimum(lengths[at] - done, 8)]) * _MIX
+        hashes[at] = mixed ^ mixed >> np.uint64(32)
+    for i in np.flatnonzero(lengths > SHORT_WORD):
+        digest = hashlib.blake2b(raw[starts[i] : starts[i] + lengths[i]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    hashes *= _MIX
+    return hashes ^ hashes >> np.uint64(29)
+
+
 def hash_words(distinct: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     if len(distinct) == 0:
         return np.empty(0, dtype=np.uint64)
-    return pd.util.hash_array(distinct.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    raw, offsets = _bytes_of(mapped_bytes(distinct, _AS_IS))
+    return _hash_runs(raw, offsets[:-1], np.diff(offsets))
+
+
+def hashed_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts in order, and the texts' offsets in them; words are those of `code_words`."""
+    raw, ends = _bytes_of(mapped_bytes(texts, _LOWER if lower else _AS_IS))
+    filled = ends[:-1] < ends[1:]
+    inside = ~_BLANK[raw]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    # A word never reaches from one text into the next.
+    for marks, edges in ((first, ends[:-1][filled]), (last, ends[1:][filled] - 1)):
+        marks[edges] = inside[edges]
+    starts = np.flatnonzero(first)
+    return _hash_runs(raw, starts, np.flatnonzero(last) + 1 - starts), np.searchsorted(starts, ends)
 
 
 def spread(values: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,18 @@
 """Suffix tree scores: exact base scores, a proper distribution, and gains on held-out text."""
 
+import contextlib
 import itertools
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeshore.llm import suffix_tree
+from lakeshore.llm import storage, suffix_tree
 from lakeshore.llm.suffix_tree import _END, _longer, grow_suffix_tree, held_out, score_texts, text_scores
 from lakeshore.llm.words import hash_words
 
@@ -148,6 +150,25 @@ def test_odd_texts(make_documents, odd_documents):
     assert sorted((str(r.doc_id), r.n_tokens) for r in copies) == [("1", 3)] * 3 + [("None", 1)] * 2
 
 
+def _shuffled(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {file.getName(): file.length() for file in map(files.apply, range(files.size())) if file.getName().endswith(".data")}
+
+
+def test_scored_portions_leave_no_shuffle_files(spark, make_documents, chain_texts):
+    tree = grow_suffix_tree(make_documents(chain_texts))
+    before = _shuffled(spark)
+    rows = score_texts(make_documents(chain_texts), tree).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(chain_texts)))
+    # Spark deletes them in the background.
+    for _ in range(50):
+        left = _shuffled(spark).keys() - before.keys()
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left
+
+
 def test_a_repeated_word_is_looked_up_once(spark, make_documents, monkeypatch):
     # Made-up texts of the same 500 words, each in an order of its own.
     random.seed(5)
@@ -156,11 +177,9 @@ def test_a_repeated_word_is_looked_up_once(spark, make_documents, monkeypatch):
     tree = grow_suffix_tree(make_documents([" ".join(words[:250])]))
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 2.0)
 
-    def shuffled():
-        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-        return {file.getName(): file.length() for file in map(files.apply, range(files.size())) if file.getName().endswith(".data")}
-
-    before = shuffled()
+    # Files of a finished step stay, so that they can be measured.
+    monkeypatch.setattr(storage, "short_lived_shuffles", lambda _: contextlib.nullcontext())
+    before = _shuffled(spark)
     assert {r.n_known for r in score_texts(documents, tree).collect()} == {251}
     # A place in a text takes little more than the two bytes that name the text.
-    assert sum(size for name, size in shuffled().items() if name not in before) < 3 * 1000 * 500
+    assert sum(size for name, size in _shuffled(spark).items() if name not in before) < 3 * 1000 * 500
