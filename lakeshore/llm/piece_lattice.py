@@ -21,7 +21,7 @@ import functools
 import heapq
 import itertools
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lakeshore.llm.words import spread, text_slices
+from lakeshore.llm.words import WordMemory, spread, text_slices
 
 SLICE_BYTES = 2 << 20
 
@@ -83,35 +83,6 @@ class _PieceTable:
         return maybe[found], at[found]
 
 
-class _Memory:
-    """What a worker knows of words, in arrays: a run of ids for each, and `columns` numbers."""
-
-    def __init__(self, columns: int = 0):
-        self.columns = columns
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.lengths, self.ids, self.numbers = np.empty(0, np.int64), np.empty(0, np.int32), np.empty((self.columns, 0))
-
-    def look_up(self, words: pa.Array, learn: Callable[[list[str]], tuple[np.ndarray, ...]]) -> np.ndarray:
-        """Where each of the distinct `words` stands here; `learn` gives the lengths and ids, and the numbers, of new ones."""
-        found = pc.index_in(words, value_set=self.words)
-        new = words.filter(found.is_null())
-        at = found.fill_null(-1).to_numpy().astype(np.int64)
-        if len(new):
-            at[at < 0] = len(self.words) + np.arange(len(new))
-            lengths, ids, *numbers = learn(new.to_pylist())
-            self.words = pa.concat_arrays([self.words, new])
-            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids.astype(np.int32)])
-            self.numbers = np.concatenate([self.numbers, np.array(numbers).reshape(self.columns, len(new))], axis=1)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.numbers = words, self.numbers[:, at]
-            self.ids, self.lengths = spread(self.ids, self.lengths, at)[0], self.lengths[at]
-            at = np.arange(len(words))
-        return at
-
-
 class PieceLattice:
     """Encodes and segments words with a SentencePiece model (the bytes of its file) and a score for each of its pieces."""
 
@@ -131,7 +102,7 @@ class PieceLattice:
             self.spellings[i] = bytes([byte])
         self.spelled_bytes = np.frombuffer(b"".join(self.spellings), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in self.spellings], dtype=np.int64)
-        self.encodings, self.best_ways = _encodings(model), _Memory(columns=2)
+        self.encodings, self.best_ways = _encodings(model), WordMemory(columns=2)
         by_length: dict[int, list[tuple[str, int, float]]] = {}
         for piece, (i, score) in self.pieces.items():
             by_length.setdefault(len(piece), []).append((piece, i, score))
@@ -203,7 +174,7 @@ class PieceLattice:
                 on_path = chosen[0]
         return best[-1], best[-1] - second, tuple(i for ids in reversed(path) for i in ids)
 
-    def encoded(self, words: pa.Array) -> tuple[_Memory, np.ndarray]:
+    def encoded(self, words: pa.Array) -> tuple[WordMemory, np.ndarray]:
         """The encoder's ids of distinct words with the spaces before them: a memory, and where the words stand in it.
 
         The encoder puts a space before every text, so each word follows a line break, and the ids of both are taken away again.
@@ -216,16 +187,16 @@ class PieceLattice:
             added = (np.cumsum(lengths) - lengths)[:, None] + np.arange(2)
             return lengths - 2, np.delete(flat, added.ravel())
 
-        return self.encodings, self.encodings.look_up(words, encode)
+        return self.encodings, self.encodings.look_up(words, encode, REMEMBERED_WORDS)
 
-    def words(self, words: pa.Array) -> tuple[_Memory, np.ndarray]:
+    def words(self, words: pa.Array) -> tuple[WordMemory, np.ndarray]:
         """The ids, score and loss of the best segmentation of distinct words (see `best`), in the same form."""
 
         def search(words: list[str]) -> tuple[np.ndarray, ...]:
             scores, losses, lengths, ids = self.ways(words)
             return lengths, ids, scores, losses
 
-        return self.best_ways, self.best_ways.look_up(words, search)
+        return self.best_ways, self.best_ways.look_up(words, search, REMEMBERED_WORDS)
 
     def ways(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """`best` of many words at once: their scores, losses and numbers of ids, and all ids in order."""
@@ -314,9 +285,9 @@ class PieceLattice:
 
 
 @functools.lru_cache(maxsize=2)
-def _encodings(model: bytes) -> _Memory:
+def _encodings(model: bytes) -> WordMemory:
     """Encoded words, the same for all scores."""
-    return _Memory()
+    return WordMemory()
 
 
 @functools.lru_cache(maxsize=2)

@@ -9,7 +9,7 @@ the results over the texts with array operations.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,3 +127,35 @@ def spread(values: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[
     ends = np.concatenate([[0], np.cumsum(lengths[picks], dtype=np.int64)])
     index = np.repeat(starts[picks] - ends[:-1], lengths[picks]) + np.arange(ends[-1])
     return values[index], ends
+
+
+class WordMemory:
+    """What a worker knows of words, in arrays: a run of ids for each, and `columns` numbers."""
+
+    def __init__(self, columns: int = 0):
+        self.columns = columns
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.lengths, self.ids, self.numbers = np.empty(0, np.int64), np.empty(0, np.int32), np.empty((self.columns, 0))
+
+    def look_up(self, words: pa.Array, learn: Callable[[list[str]], tuple[np.ndarray, ...]], limit: int) -> np.ndarray:
+        """Where each of the distinct `words` stands here; `learn` gives the lengths and ids, and the numbers, of new ones.
+
+        With more than `limit` words, all but those just met are forgotten.
+        """
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        at = found.fill_null(-1).to_numpy().astype(np.int64)
+        if len(new):
+            at[at < 0] = len(self.words) + np.arange(len(new))
+            lengths, ids, *numbers = learn(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids.astype(np.int32)])
+            self.numbers = np.concatenate([self.numbers, np.array(numbers).reshape(self.columns, len(new))], axis=1)
+        if len(self.words) > limit:
+            self.words, self.numbers = words, self.numbers[:, at]
+            self.ids, self.lengths = spread(self.ids, self.lengths, at)[0], self.lengths[at]
+            at = np.arange(len(words))
+        return at

@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeshore.llm.token_encoding import tokenizer_definition
+from lakeshore.llm.token_encoding import WordEncoder, tokenizer_definition
 from lakeshore.llm.token_files import read_token_files, token_file_index, token_files, write_token_files
 from lakeshore.llm.token_lengths import length_curve, length_histogram, token_length_totals, totals_at_limits
 
@@ -70,3 +71,18 @@ def test_length_totals_for_every_limit(spark, odd_documents, encode):
     limits = [0, 1, 17, 5000, 10**9]
     got = {r.context_limit: (r.documents_over, r.truncated_tokens) for r in totals_at_limits(histogram, limits).collect()}
     assert got == {x: (sum(n > x for n in lengths), sum(min(n, x) for n in lengths)) for x in limits}
+
+
+def test_a_word_is_encoded_once_in_any_case_and_remembered(spark, encode, monkeypatch):
+    encoder = WordEncoder(tokenizer_definition(spark).value)
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.extend(words) or learn(words))
+    # Made-up texts; J with a caron has a composed form in lower case only.
+    texts = ["Word word, WORD, don't", "word J̌ ǰ a\x01b end.", "Don't İx, x,y, 12ab ½ end."]
+    for text in texts * 2:
+        ids, offsets = encoder.encode_texts(pa.array([text, None]))
+        assert (ids.tolist(), offsets.tolist()) == (encode(text), [0, len(ids), len(ids)])
+    assert len(learned) == len(set(learned)) and {"word", "word,", "don't"} <= set(learned) and "Word" not in learned
+    monkeypatch.setattr("lakeshore.llm.token_encoding.REMEMBERED_WORDS", 2)
+    for text in texts:
+        assert encoder.encode_texts(pa.array([text]))[0].tolist() == encode(text)
