@@ -33,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lakeshore.llm.words import WordMemory, spread, text_slices
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 # Words remembered by a worker; when it knows more, it forgets all but those it has just met.
 REMEMBERED_WORDS = 1 << 18
@@ -227,13 +227,14 @@ class PieceLattice:
         column = np.arange(len(letters)) - start[word]
 
         # Every piece found, by the character it ends with.
-        hashes, found = np.zeros(len(letters), dtype=np.uint64), []
+        hashes, found, inside = np.zeros(len(letters), dtype=np.uint64), [], np.arange(len(letters))
         for k in range(1, max(self.tables) + 1):
             hashes = np.append(np.zeros(1, dtype=np.uint64), hashes[:-1])[: len(letters)] * _STEP + letters
+            # Only these places have k characters of their word up to them.
+            inside = inside[column[inside] >= k - 1]
             if k in self.tables:
-                ends, at = self.tables[k].find(hashes)
-                inside = column[ends] >= k - 1
-                ends, at = ends[inside], at[inside]
+                ends, at = self.tables[k].find(hashes[inside])
+                ends = inside[ends]
                 found.append((ends, np.full(len(ends), k), self.tables[k].scores[at], self.tables[k].ids[at].astype(np.int64)))
         spelled = np.ones(len(letters), dtype=bool)
         spelled[found[0][0]] = False

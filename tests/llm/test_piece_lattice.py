@@ -112,3 +112,14 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
         found = [known.ids[ends[i] - known.lengths[i] : ends[i]].tolist() for i in at]
         assert found == [encoder.encode("\n" + word)[2:] for word in words]
         assert len(known.words) <= 4
+
+
+def test_pieces_are_searched_only_inside_words(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        lattice = piece_lattice(file.read())
+    asked = []
+    for length, table in lattice.tables.items():
+        monkeypatch.setattr(table, "find", lambda hashes, n=length, find=table.find: asked.append((n, len(hashes))) or find(hashes))
+    words = [" a", " seven", "\n", " longer"]
+    lattice.ways(words)
+    assert dict(asked) == {n: sum(max(len(word) - n + 1, 0) for word in words) for n in lattice.tables}
