@@ -38,6 +38,9 @@ SLICE_BYTES = 4 << 20
 # Words remembered by a worker; when it knows more, it forgets all but those it has just met.
 REMEMBERED_WORDS = 1 << 18
 
+# Words searched side by side; each takes several kilobytes meanwhile.
+SEARCHED_WORDS = 1 << 13
+
 # A character that no piece covers is spelled in bytes and costs this much more than the worst piece.
 SPELLING_COST = 10.0
 
@@ -193,7 +196,8 @@ class PieceLattice:
         """The ids, score and loss of the best segmentation of distinct words (see `best`), in the same form."""
 
         def search(words: list[str]) -> tuple[np.ndarray, ...]:
-            scores, losses, lengths, ids = self.ways(words)
+            parts = [self.ways(words[start : start + SEARCHED_WORDS]) for start in range(0, len(words), SEARCHED_WORDS)]
+            scores, losses, lengths, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
             return lengths, ids, scores, losses
 
         return self.best_ways, self.best_ways.look_up(words, search, REMEMBERED_WORDS)

@@ -3,6 +3,7 @@
 import functools
 import heapq
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -123,3 +124,20 @@ def test_pieces_are_searched_only_inside_words(monkeypatch):
     words = [" a", " seven", "\n", " longer"]
     lattice.ways(words)
     assert dict(asked) == {n: sum(max(len(word) - n + 1, 0) for word in words) for n in lattice.tables}
+
+
+def test_many_new_words_are_searched_in_little_memory(lattice):
+    # Made-up words, all different.
+    words = [f" word{i}of{i * 7919}" for i in range(40_000)]
+    lattice.best_ways.forget()
+    tracemalloc.start()
+    try:
+        known, at = lattice.words(pa.array(words, pa.large_string()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
+    for i in range(0, len(words), 997):
+        assert known.numbers[:, at[i]].tolist() == list(lattice.best(words[i])[:2])
+    spelled = lattice.texts(known.ids, np.concatenate([[0], np.cumsum(known.lengths)]))
+    assert [spelled[i] for i in at] == [word[1:] for word in words]
