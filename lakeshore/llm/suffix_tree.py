@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.sieve import passes, sieve_of
-from lakeshore.llm.storage import dropped, saved
+from lakeshore.llm.storage import dropped, saved, unsorted_joins
 from lakeshore.llm.words import hashed_texts, text_slices
 
 LONGEST_CONTEXT = 3
@@ -248,7 +248,9 @@ def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
         longer = followers.where((F.col("n") > 2) & (F.col("word") != int(_END.astype(np.int64))))
         suffix = F.lit(ROOT).cast("long") if length == 1 else _longer_key("suffix", "word")
         contexts = longer.select(_longer_key("state", "word").alias("state"), suffix.alias("suffix"), "n")
-        judged.append(_judged(saved(_follower_counts(texts, length, contexts, total), "follower-counts"), contexts, shorter))
+        counted = saved(_follower_counts(texts, length, contexts, total), "follower-counts")
+        with unsorted_joins(texts.sparkSession):
+            judged.append(_judged(counted, contexts, shorter))
         followers = judged[-1]
         own = (F.col("n") - 1) / F.col("size")
         below = F.col("backoff") * F.col("p")

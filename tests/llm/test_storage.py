@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
-from lakeshore.llm.storage import ROW, numbered_in_place, saved
+from lakeshore.llm.storage import ROW, numbered_in_place, saved, unsorted_joins
 from lakeshore.session import checkpoint_root
 
 
@@ -60,3 +60,21 @@ def test_stages_keep_no_copy_of_the_texts(spark, make_documents, write_documents
     for name, stage in STAGES[1:4]:
         assert stage(spark, docs, "").count() == 40, name
     assert tables_with_texts() == before
+
+
+def test_small_sides_are_joined_without_sorting(spark):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = dict(spark.conf.getAll)
+    spark.conf.set(advisory, "8m")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with unsorted_joins(spark):
+            joined = spark.range(1000).join(spark.range(500, 1500), "id")
+            assert joined.count() == 500
+            joined.collect()
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in (advisory, "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.set(key, before[key]) if key in before else spark.conf.unset(key)
+    assert "ShuffledHashJoin" in plan.split("Initial Plan")[0]
+    assert dict(spark.conf.getAll) == before
